@@ -1,0 +1,28 @@
+"""Preparing rows for MLlib so that a fit can be repeated."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fieldmart.runtime import materialize
+
+_FEWEST_PARTITIONS = 8
+_ROWS_PER_PARTITION = 2_000_000
+
+
+def feature_vector(features: Sequence[Column]) -> Column:
+    return array_to_vector(F.array(*features)).alias("features")
+
+
+def in_fixed_order(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Lay rows out by their unique ``key`` and their number alone, and checkpoint them.
+
+    MLlib seeds its draws per partition, so its result follows the layout of its input.
+    """
+    partitions = max(_FEWEST_PARTITIONS, math.ceil(row_count / _ROWS_PER_PARTITION))
+    return materialize(rows.repartition(partitions, key).sortWithinPartitions(key))
