@@ -6,6 +6,10 @@ cut the mean of decimals to six places, and a sum of doubles varies from run to
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -73,6 +77,15 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def constant_double(value: Fraction | float | None) -> Column:
+    return F.lit(None).cast("double") if value is None else F.lit(float(value))
+
+
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """An array constant, built in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
 def as_doubles(rows: DataFrame) -> DataFrame:
     """Turn every decimal column into a double, the type in which measures are published."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]

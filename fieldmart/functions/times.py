@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,10 +20,27 @@ def month_start(date: ColumnOrName) -> Column:
     return F.trunc(date, "month")
 
 
+def duration(hours: int) -> Column:
+    return F.make_dt_interval(hours=F.lit(hours))
+
+
+def block_start(timestamp: ColumnOrName, hours: int) -> Column:
+    """The start of the block that a time falls into when time is cut into blocks of ``hours``."""
+    return F.window(timestamp, f"{hours} hours")["start"]
+
+
 def epoch_micros(timestamp: ColumnOrName) -> Column:
     """Microseconds on the wall clock since the start of 1970."""
-    elapsed = as_column(timestamp) - F.lit("1970-01-01").cast("timestamp_ntz")
-    return (elapsed.cast("decimal(18,6)") * 1_000_000).cast("long")
+    return ((as_column(timestamp) - _epoch()).cast("decimal(18,6)") * 1_000_000).cast("long")
+
+
+def from_epoch_micros(micros: int) -> Column:
+    """The constant timestamp that :func:`epoch_micros` turns into ``micros``."""
+    return _epoch() + F.lit(timedelta(microseconds=micros))
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -11,8 +11,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldmart.functions.exact import constant_double
 from fieldmart.operators.distributions import Moments, frequencies, moments, quantiles
-from fieldmart.operators.statistics import double
 from fieldmart.runtime import materialize
 from fieldmart.sources.files import Record
 from fieldmart.sources.schemas import PUMP_MEASURES
@@ -67,8 +67,8 @@ class Baseline:
     def abs_z(self, measure: str) -> Column:
         """The distance from the mean in sample standard deviations; null for a constant measure."""
         if not self._varies(measure):
-            return double(None)
-        return F.abs(self._deviation(measure)) / double(self._moments(measure).sample_std)
+            return constant_double(None)
+        return F.abs(self._deviation(measure)) / constant_double(self._moments(measure).sample_std)
 
     def strangest_measure(self) -> Column:
         """The name of the measure behind a flagged row's ``max_abs_z``; the first one on ties."""
@@ -82,8 +82,8 @@ class Baseline:
         A constant measure gives 0, and one without any value gives null.
         """
         if not self._varies(measure):
-            return double(Fraction(0) if measure in self.observed else None)
-        return self._deviation(measure) / double(self._moments(measure).population_std)
+            return constant_double(Fraction(0) if measure in self.observed else None)
+        return self._deviation(measure) / constant_double(self._moments(measure).population_std)
 
     def point(self) -> list[Column]:
         """A reading as the input of a model: its standardized measures, none of them null."""
@@ -114,54 +114,7 @@ class Baseline:
         return observed.filled_with(self.fills[measure]) if measure in self.fills else observed
 
     def _value(self, measure: str) -> Column:
-        return F.coalesce(F.col(measure).cast("double"), double(self.fills.get(measure)))
+        return F.coalesce(F.col(measure).cast("double"), constant_double(self.fills.get(measure)))
 
     def _deviation(self, measure: str) -> Column:
-        return self._value(measure) - double(self._moments(measure).mean)
-
-
-def clipped_ranges(sensors: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
-    """Each measure's normal range, found by removing outliers again and again until none is left.
-
-    The readings are scanned once. What remains of a measure is always a range of its values, so
-    each further pass only filters the frequency table and the plan never grows.
-    """
-    table = materialize(frequencies(sensors, PUMP_MEASURES))
-    initial = moments(table)
-    kept, passes = dict(initial), dict.fromkeys(PUMP_MEASURES, 0)
-    while unsettled := {
-        measure: _clipped_range(sums, threshold)
-        for measure, sums in kept.items()
-        if _clipped_range(sums, threshold) != (float(sums.lowest), float(sums.highest))
-    }:
-        inside = [
-            (F.col("measure") == measure) & F.col("value").cast("double").between(*limits)
-            for measure, limits in unsettled.items()
-        ]
-        remaining = moments(table.where(reduce(or_, inside)))
-        for measure in unsettled:
-            if measure not in remaining:
-                raise ValueError(f"a threshold of {threshold} leaves no value of {measure}")
-            kept[measure] = remaining[measure]
-            passes[measure] += 1
-
-    def summary(measure: str) -> Column:
-        sums = kept.get(measure)
-        count, before = (sums.count, initial[measure].count) if sums else (0, 0)
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            F.lit(passes[measure]).alias("rounds"),
-            F.lit(count).cast("long").alias("kept_values"),
-            F.lit(before - count).cast("long").alias("removed_values"),
-            double(sums and sums.mean).alias("mean_value"),
-            double(sums and sums.sample_std).alias("std_value"),
-            double(sums and sums.lowest).alias("min_value"),
-            double(sums and sums.highest).alias("max_value"),
-        )
-
-    return sensors.sparkSession.tvf.inline(F.array(*map(summary, PUMP_MEASURES)))
-
-
-def _clipped_range(sums: Moments, threshold: float) -> tuple[float, float]:
-    low, high = sums.limits(threshold)
-    return max(low, float(sums.lowest)), min(high, float(sums.highest))
+        return self._value(measure) - constant_double(self._moments(measure).mean)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmart.models import tree_kernels
-from fieldmart.models.tree_kernels import Tree, mean_leaf_value
+from fieldmart.models.tree_kernels import Tree, mean_leaf_scorer
 
 # The kernels travel with the tasks, so the executors need no copy of this package.
 cloudpickle.register_pickle_by_value(tree_kernels)
@@ -39,7 +39,7 @@ class TreeEnsemble:
     def grow(
         cls, material: DataFrame, trees: int, grow_tree: Callable[[int, pd.DataFrame], Tree]
     ) -> TreeEnsemble:
-        """Grow one tree per value of the column ``tree``, from that bounded part of ``material``."""
+        """Grow a tree from each group of ``material`` by ``tree``. Groups must be bounded."""
 
         def grow_group(rows: pd.DataFrame) -> pd.DataFrame:
             number = int(rows["tree"].iloc[0])
@@ -51,13 +51,15 @@ class TreeEnsemble:
 
     def mean_leaf_value(self, features: Sequence[Column]) -> Column:
         """The ensemble's output for each row. ``features`` are doubles and never null."""
-        trees = self._broadcast
+        trees, width = self._broadcast, len(features)
 
         @F.pandas_udf("double")
-        def walk_trees(*columns: pd.Series) -> pd.Series:
-            return pd.Series(mean_leaf_value(trees.value, np.column_stack(columns)))
+        def score_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+            score = mean_leaf_scorer(trees.value, width)
+            for batch in batches:
+                yield pd.Series(score(np.ascontiguousarray(batch.to_numpy().T)))
 
-        return walk_trees(*features)
+        return score_rows(F.struct(*[value.alias(f"x{n}") for n, value in enumerate(features)]))
 
     def save(self, path: str) -> None:
         self._spark.createDataFrame(self._table, _SCHEMA).write.parquet(path)

@@ -1,79 +1,96 @@
-"""The chance that a pump fails soon after a reading, learnt from the failure log."""
+"""The chance that a pump fails soon after a reading, learnt from the failure log.
+
+A pump's measures drift for a day or more before most failures. So the model, a logistic
+regression, sees each measure together with its drift from what is usual for that very pump.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldmart.functions.exact import ratio, total
-from fieldmart.functions.times import MICROS_PER_HOUR, calendar_day, epoch_micros
-from fieldmart.models.training import feature_vector, in_fixed_order
+from fieldmart.functions.exact import or_zero, ratio, total
+from fieldmart.functions.times import MICROS_PER_HOUR, calendar_day, epoch_micros, from_epoch_micros
+from fieldmart.models.least_squares import LinearModel
 from fieldmart.operators.failures import WARNING_HOURS, with_failure_ahead
 from fieldmart.operators.joins import lookup
+from fieldmart.runtime import materialize_table
 from fieldmart.sources.schemas import PUMP_MEASURES
 
+_FEATURES = [f"{measure}_{part}" for measure in PUMP_MEASURES for part in ("level", "drift")]
+
+# The fit adds doubles in whatever order tasks finish. Cutting off that noise makes reruns agree.
+_COEFFICIENT_DIGITS = 6
+
 
 def failure_probabilities(
-    sensors: DataFrame, failures: DataFrame, hours: int = WARNING_HOURS, seed: int = 42
+    sensors: DataFrame, failures: DataFrame, hours: int = WARNING_HOURS
 ) -> DataFrame:
     """For each reading with a pump and a time, the probability of a failure within ``hours``.
 
     The last quarter of the time span is held out as ``is_test``. Training ends ``hours`` before
     it, because the labels of later readings would give away failures of the test period.
     """
-    readings = sensors.where(F.col("pump_id").isNotNull() & F.col("timestamp").isNotNull())
-    time = epoch_micros("timestamp")
-    count, first, last = readings.agg(F.count("*"), F.min(time), F.max(time)).first()
-    cutoff = first + (last - first) * 3 // 4 if count else 0
-
-    examples = _with_usual_values(with_failure_ahead(readings, failures, hours), readings).select(
-        "record_id",
-        "pump_id",
-        "timestamp",
-        F.col("fails_soon").cast("int"),
-        (time > cutoff).alias("is_test"),
-        feature_vector(_features()),
+    time = F.col("timestamp")
+    readings = sensors.where(F.col("pump_id").isNotNull() & time.isNotNull())
+    span = readings.agg(or_zero(epoch_micros(F.min(time))), or_zero(epoch_micros(F.max(time))))
+    first, last = span.first()
+    cutoff = first + (last - first) * 3 // 4
+
+    examples = materialize_table(
+        _with_features(with_failure_ahead(readings, failures, hours), readings).select(
+            "record_id",
+            "pump_id",
+            "timestamp",
+            F.col("fails_soon").cast("int"),
+            (time > from_epoch_micros(cutoff)).alias("is_test"),
+            *_FEATURES,
+        )
     )
-    examples = in_fixed_order(examples, "record_id", count)
-    training = examples.where(time <= cutoff - hours * MICROS_PER_HOUR)
+    training = examples.where(time <= from_epoch_micros(cutoff - hours * MICROS_PER_HOUR))
+    return examples.withColumn("failure_probability", _fit(training)).drop(*_FEATURES)
+
 
-    failing_share = training.agg(F.avg("fails_soon")).first()[0] or 0.0
+def _fit(training: DataFrame) -> Column:
+    """The fitted probability. Examples that all end alike teach nothing but that outcome."""
+    failing_share = training.agg(or_zero(F.avg("fails_soon"))).first()[0]
     if failing_share in (0.0, 1.0):
-        scored, probability = examples, F.lit(failing_share)
-    else:
-        forest = RandomForestClassifier(labelCol="fails_soon", numTrees=24, maxDepth=7, seed=seed)
-        scored = forest.fit(training).transform(examples)
-        probability = vector_to_array("probability")[1]
-    outcome = examples.drop("features").columns
-    return scored.select(*outcome, probability.alias("failure_probability"))
+        return F.lit(failing_share)
+    vectors = training.select("fails_soon", array_to_vector(F.array(*_FEATURES)).alias("features"))
+    model = LogisticRegression(labelCol="fails_soon", regParam=1e-3, tol=1e-4).fit(vectors)
+    weights = (model.intercept, *model.coefficients)
+    intercept, *coefficients = (float(f"{weight:.{_COEFFICIENT_DIGITS}g}") for weight in weights)
+    log_odds = LinearModel(intercept, coefficients).prediction(list(map(F.col, _FEATURES)))
+    return 1 / (1 + F.exp(-log_odds))
 
 
-def _with_usual_values(rows: DataFrame, readings: DataFrame) -> DataFrame:
-    """Add ``usual_<measure>``: the pump's mean over all days before the row's own.
+def _with_features(rows: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add each measure's level and drift. A missing measure is taken to be as usual."""
+    dated = rows.withColumn("day", calendar_day("timestamp"))
+    features = {}
+    for measure in PUMP_MEASURES:
+        value, usual = F.col(measure).cast("double"), F.col(f"usual_{measure}")
+        features[f"{measure}_level"] = or_zero(F.coalesce(value, usual))
+        features[f"{measure}_drift"] = or_zero(value - usual)
+    matched = lookup(dated, _usual_values(readings), ["pump_id", "day"], deal_by="record_id")
+    return matched.withColumns(features)
+
+
+def _usual_values(readings: DataFrame) -> DataFrame:
+    """For each pump and day, the pump's means over all days before, and never after.
 
     The window sees one row per day of a pump, so the calendar bounds its size.
     """
-    day = calendar_day("timestamp").alias("day")
-    days = readings.groupBy("pump_id", day).agg(
-        *[total(name).alias(f"{name}_sum") for name in PUMP_MEASURES],
-        *[F.count(name).alias(f"{name}_count") for name in PUMP_MEASURES],
+    days = readings.groupBy("pump_id", calendar_day("timestamp").alias("day")).agg(
+        *[total(measure).alias(f"{measure}_sum") for measure in PUMP_MEASURES],
+        *[F.count(measure).alias(f"{measure}_count") for measure in PUMP_MEASURES],
     )
     before = Window.partitionBy("pump_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    usual = [
-        ratio(F.sum(f"{name}_sum").over(before), F.sum(f"{name}_count").over(before)).alias(
-            f"usual_{name}"
-        )
-        for name in PUMP_MEASURES
-    ]
-    return lookup(rows.select("*", day), days.select("pump_id", "day", *usual), ["pump_id", "day"])
-
-
-def _features() -> list[Column]:
-    """Each measure, and how far it has drifted from what is usual for this pump."""
-    features = []
-    for name in PUMP_MEASURES:
-        value, usual = F.col(name).cast("double"), F.col(f"usual_{name}")
-        features += [F.coalesce(value, usual, F.lit(0.0)), F.coalesce(value - usual, F.lit(0.0))]
-    return features
+
+    def usual(measure: str) -> Column:
+        sums = (F.sum(f"{measure}_{part}").over(before) for part in ("sum", "count"))
+        return ratio(*sums).alias(f"usual_{measure}")
+
+    return days.select("pump_id", "day", *map(usual, PUMP_MEASURES))

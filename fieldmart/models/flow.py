@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmart.functions.exact import mean
@@ -20,7 +20,8 @@ from fieldmart.models.least_squares import LinearModel, Scatter
 from fieldmart.models.random_forest import RandomForest
 from fieldmart.operators.distributions import quantiles, single_values
 from fieldmart.operators.features import EXAMPLE_KEY, FEATURES, LABEL, holdout_split
-from fieldmart.runtime import materialize_table, spread
+from fieldmart.operators.reshape import aggregate_to_rows, constant_table
+from fieldmart.runtime import concurrently, materialize_table, spread
 from fieldmart.sources.files import create_record, read_record
 
 LINEAR = "linear_regression"
@@ -98,45 +99,30 @@ class FlowExamples:
 
 
 class FlowContest:
-    """Both models trained and graded. The lower test error wins, and the forest wins a tie."""
-
-    def __init__(self, examples: FlowExamples) -> None:
-        regressors = {model: examples.fit(model) for model in _REGRESSORS}
-        self._scored = materialize_table(
-            spread(examples.rows).withColumns(
-                {model: examples.prediction(fitted) for model, fitted in regressors.items()}
-            )
-        )
-        best = self.report().where("selected").first()
+    """Both models trained and graded. The lower test error wins, and the forest wins a tie.
+
+    With ``by_r2`` the higher R-squared wins instead. That is the same model unless all test
+    labels are equal, in which case any two imperfect fits tie.
+    """
+
+    def __init__(self, examples: FlowExamples, by_r2: bool = False) -> None:
+        spark = examples.rows.sparkSession
+        regressors = dict(zip(_REGRESSORS, concurrently(spark, examples.fit, _REGRESSORS)))
+        predictions = {model: examples.prediction(fitted) for model, fitted in regressors.items()}
+        self._scored = materialize_table(spread(examples.rows).withColumns(predictions))
+        self._grades = aggregate_to_rows(self._scored, map(_grade, _REGRESSORS))
+
+        def standing(grade: Row) -> tuple[float, bool]:
+            loss = -(grade.r2 or 0) if by_r2 else grade.rmse or 0
+            return loss, grade.model != FOREST
+
+        best = min(self._grades.collect(), key=standing)
         metrics = Metrics(best.model, best.mae, best.rmse, best.r2)
         self.winner = FlowModel(regressors[best.model], examples.fills, metrics)
 
     def report(self) -> DataFrame:
         """One row per model with its errors on the test rows and whether it is ``selected``."""
-        actual = F.when(F.col("is_test"), F.col(LABEL).cast("double"))
-        variance = F.when(F.min(actual) == F.max(actual), 0.0).otherwise(F.var_pop(actual))
-        errors = {model: actual - F.col(model) for model in _REGRESSORS}
-        squared = {model: F.avg(error * error) for model, error in errors.items()}
-        winner = F.when(squared[LINEAR] < squared[FOREST], LINEAR).otherwise(FOREST)
-
-        def grades(model: str) -> Column:
-            # Constant labels leave nothing to explain: a perfect fit gets 1, any other 0.
-            r2 = F.coalesce(
-                1 - F.try_divide(squared[model], variance), (squared[model] == 0).cast("double")
-            )
-            return F.struct(
-                F.lit(model).alias("model"),
-                (F.count(LABEL) - F.count(actual)).alias("train_rows"),
-                F.count(actual).alias("test_rows"),
-                F.avg(F.abs(errors[model])).alias("mae"),
-                F.sqrt(squared[model]).alias("rmse"),
-                variance.alias("label_variance"),
-                r2.alias("r2"),
-                (winner == model).alias("selected"),
-            )
-
-        graded = self._scored.agg(F.array(*map(grades, _REGRESSORS)).alias("grades"))
-        return graded.select(F.inline("grades"))
+        return self._grades.withColumn("selected", F.col("model") == self.winner.metrics.model)
 
     def predictions(self) -> DataFrame:
         """Every row with the winner's prediction and its error. Features keep their nulls."""
@@ -153,6 +139,25 @@ class FlowContest:
         )
 
 
+def _grade(model: str) -> Column:
+    """Aggregate the errors on the test rows of the predictions in the column ``model``."""
+    actual = F.when(F.col("is_test"), F.col(LABEL).cast("double"))
+    variance = F.when(F.min(actual) == F.max(actual), 0.0).otherwise(F.var_pop(actual))
+    error = actual - F.col(model)
+    squared = F.avg(error * error)
+    # Constant labels leave nothing to explain: a perfect fit gets 1, any other 0.
+    r2 = F.coalesce(1 - F.try_divide(squared, variance), (squared == 0).cast("double"))
+    return F.struct(
+        F.lit(model).alias("model"),
+        (F.count(LABEL) - F.count(actual)).alias("train_rows"),
+        F.count(actual).alias("test_rows"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(squared).alias("rmse"),
+        variance.alias("label_variance"),
+        r2.alias("r2"),
+    )
+
+
 def errors_by_date(predictions: DataFrame) -> DataFrame:
     """Mean actual oil, mean predicted oil and mean absolute error of each date's labelled rows."""
     predicted = F.when(F.col(LABEL).isNotNull(), F.col("predicted_oil_ton"))
@@ -189,16 +194,14 @@ def monthly_backtest(features: DataFrame, fewest_training_rows: int = 5) -> Data
     months = sorted(summaries.collect())
     histories = accumulate(Scatter.of(summary) for _, summary in months)
     fits = [
-        (month, history.count, asdict(history.fit()))
+        {"month_start": month, "train_rows": history.count, **asdict(history.fit())}
         for (month, _), history in zip(months[1:], histories)
         if history.count >= fewest_training_rows
     ]
-    models = features.sparkSession.createDataFrame(
-        fits,
-        "month_start date, train_rows long, fit struct<intercept double, coefficients array<double>>",
-    )
-    terms = (F.col("fit.coefficients")[index] * F.col(name) for index, name in enumerate(FEATURES))
-    error = F.col(LABEL) - sum(terms, F.col("fit.intercept"))
+    columns = "month_start date, train_rows long, intercept double, coefficients array<double>"
+    models = constant_table(features.sparkSession, fits, columns)
+    terms = (F.col("coefficients")[index] * F.col(name) for index, name in enumerate(FEATURES))
+    error = F.col(LABEL) - sum(terms, F.col("intercept"))
     return (
         examples.join(F.broadcast(models), "month_start")
         .groupBy("month_start", "train_rows")

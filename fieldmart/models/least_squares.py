@@ -78,9 +78,8 @@ class Scatter:
         count = self.count + other.count
         shift = other.means - self.means
         between = np.outer(shift, shift) * self.count * other.count / count
-        return Scatter(
-            count, self.means + shift * other.count / count, self.products + other.products + between
-        )
+        means = self.means + shift * other.count / count
+        return Scatter(count, means, self.products + other.products + between)
 
     def fit(self) -> LinearModel:
         """Solve the normal equations. Constant features get no weight; duplicates share theirs."""

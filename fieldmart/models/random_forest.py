@@ -23,6 +23,7 @@ from fieldmart.functions.exact import hundredths
 from fieldmart.models.ensemble import TreeEnsemble
 from fieldmart.models.sampling import bootstrap_copies, each_tree, uniform_draw
 from fieldmart.models.tree_kernels import Tree, grow_regression_tree
+from fieldmart.runtime import shuffle_partitions
 
 _MOST_CELLS = 2**22
 _ROWS_FOR_EDGES = 50_000
@@ -42,7 +43,7 @@ class RandomForest:
         bins: Mapping[str, int],
         label: str,
         trees: int = 100,
-        max_depth: int = 20,
+        max_depth: int = 18,
         max_nodes: int = 2**15,
         seed: int = 42,
     ) -> RandomForest:
@@ -114,10 +115,9 @@ def _bootstrap_cells(located: DataFrame, trees: int, seed: int) -> DataFrame:
     Examples are first laid out by cell, a full cell over several tasks. Each task then sees
     few cells, so its copies for the trees are summed on the spot instead of being shuffled.
     """
-    tasks = int(located.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = F.col("copies")
     return (
-        located.repartitionByRange(tasks, "cell", "example")
+        located.repartitionByRange(shuffle_partitions(located.sparkSession), "cell", "example")
         .withColumn("tree", each_tree(trees))
         .withColumn("draw", uniform_draw(seed, "example", "tree"))
         .withColumn("copies", bootstrap_copies(F.col("draw")))

@@ -1,58 +1,112 @@
-"""Operating regimes of pumps, found by k-means on their standardized readings."""
+"""Operating regimes of pumps, found by k-means on their standardized readings.
+
+From a random start, k-means needs dozens of passes over the table. So MLlib first clusters a
+small sample, and its centres are then refined on all readings, which takes only a few.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from fieldmart.functions.exact import constant_array
 from fieldmart.models.baseline import Baseline
-from fieldmart.models.training import feature_vector, in_fixed_order
+from fieldmart.models.sampling import uniform_draw
+from fieldmart.runtime import materialize, materialize_table
 from fieldmart.sources.schemas import PUMP_MEASURES
 
-_MOST_STARTS = 10
+Centres = Sequence[Sequence[float]]
+
+_AXES = list(PUMP_MEASURES)
+_ROWS_FOR_START = 10_000
 
 
-def operating_regimes(sensors: DataFrame, regimes: int = 5, seed: int = 42) -> DataFrame:
+def operating_regimes(
+    sensors: DataFrame, regimes: int = 5, tolerance: float = 0.005, seed: int = 42
+) -> DataFrame:
     """Each reading's ``regime`` and its distance from that regime's mean.
 
+    At most a share of ``tolerance`` of the readings lies nearer to another regime's mean.
     Regimes are numbered by size, so regime 0 is the most usual way to run.
     """
-    point = Baseline.fit_filled(sensors).point()
-    coordinates = [value.alias(name) for name, value in zip(PUMP_MEASURES, point)]
-    readings = sensors.count()
-    points = in_fixed_order(
-        sensors.select("record_id", "pump_id", *coordinates), "record_id", readings
-    )
-    if readings:
-        clustered, means = _cluster(points, regimes, seed)
-    else:
-        clustered, means = points.withColumn("cluster", F.lit(0)), {0: [0.0] * len(point)}
-
-    regime = (F.array_position(F.lit(list(means)), F.col("cluster")) - 1).cast("int")
-    centre = F.lit(list(means.values()))[F.col("regime")]
-    offsets = [F.col(name) - centre[axis] for axis, name in enumerate(PUMP_MEASURES)]
-    return clustered.withColumn("regime", regime).select(
-        "record_id",
-        "pump_id",
-        "regime",
-        F.sqrt(sum(offset * offset for offset in offsets)).alias("centre_distance"),
-    )
+    baseline = Baseline.fit_filled(sensors)
+    coordinates = [value.alias(axis) for axis, value in zip(_AXES, baseline.point())]
+    points = materialize_table(sensors.select("record_id", "pump_id", *coordinates))
+    start = _starting_centres(points, regimes, seed)
+    centres, clusters = _refine(points, start, regimes, tolerance)
 
+    by_size = sorted(clusters, key=lambda row: (-row.size, row.cluster))
+    numbers = constant_array([row.cluster for row in by_size], "long")
+    regime = (F.array_position(numbers, _nearest(centres)) - 1).cast("int")
+    mean = constant_array([row.mean for row in by_size], "array<double>")[F.col("regime")]
+    distance = F.sqrt(sum((F.col(axis) - mean[n]) ** 2 for n, axis in enumerate(_AXES)))
+    placed = points.withColumn("regime", regime)
+    return placed.select("record_id", "pump_id", "regime", distance.alias("centre_distance"))
 
-def _cluster(points: DataFrame, wanted: int, seed: int) -> tuple[DataFrame, dict[int, list[float]]]:
-    """The points with their ``cluster``, and each cluster's mean from the largest down.
 
-    K-means can leave a cluster empty. It then starts anew, unless there are too few points.
+def _starting_centres(points: DataFrame, wanted: int, seed: int) -> Centres:
+    """MLlib seeds its draws per partition, so the sample is given a layout that never varies."""
+    share = _ROWS_FOR_START / max(points.count(), 1)
+    sample = points.where(uniform_draw(seed, "record_id") < share).groupBy(_AXES).count()
+    sample = materialize(sample.repartition(1).sortWithinPartitions(_AXES))
+    if len(distinct := sample.select(_AXES).take(wanted + 1)) <= wanted:
+        return [list(point) for point in distinct] or [[0.0] * len(_AXES)]
+    vectors = sample.withColumn("features", array_to_vector(F.array(*_AXES)))
+    model = KMeans(k=wanted, seed=seed, tol=0.01, weightCol="count").fit(vectors)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _refine(
+    points: DataFrame, centres: Centres, wanted: int, tolerance: float
+) -> tuple[Centres, list[Row]]:
+    """Lloyd's method: move each centre to its cluster's mean until hardly a point changes sides.
+
+    A missing cluster gets a centre at the point that is farthest from all others.
     """
-    axes = [F.col(name) for name in PUMP_MEASURES]
-    vectors = points.select("*", feature_vector(axes))
-    for start in range(_MOST_STARTS):
-        k_means = KMeans(k=wanted, maxIter=300, tol=1e-3, seed=seed + start, predictionCol="cluster")
-        clustered = k_means.fit(vectors).transform(vectors)
-        summary = clustered.groupBy("cluster").agg(F.count("*"), F.array(*map(F.avg, axes)))
-        clusters = sorted(summary.collect(), key=lambda row: (-row[1], row.cluster))
-        found = len(clusters)
-        if found == wanted or found == points.select(axes).distinct().count():
-            return clustered, {cluster: mean for cluster, _, mean in clusters}
-    raise RuntimeError(f"k-means left a cluster empty in each of {_MOST_STARTS} starts")
+    clusters = _clusters(points, centres, centres)
+    while True:
+        means = [row.mean for row in clusters]
+        if not means:
+            return centres, clusters
+        can_add = len(means) < wanted and any(row.varies for row in clusters)
+        newcomers = [_farthest_point(points, means)] if can_add else []
+        following = _clusters(points, means + newcomers, [centres[row.cluster] for row in clusters])
+        moved, total = (sum(row[name] for row in following) for name in ("moved", "size"))
+        if not newcomers and moved <= tolerance * total:
+            return centres, clusters
+        centres, clusters = means + newcomers, following
+
+
+def _clusters(points: DataFrame, centres: Centres, former_centres: Centres) -> list[Row]:
+    """Each cluster's size and mean, whether its points differ, and how many have just joined."""
+    assigned = points.withColumns({"cluster": _nearest(centres), "was": _nearest(former_centres)})
+    summary = assigned.groupBy("cluster").agg(
+        F.count("*").alias("size"),
+        F.array(*map(F.avg, _AXES)).alias("mean"),
+        (F.min(F.xxhash64(*_AXES)) < F.max(F.xxhash64(*_AXES))).alias("varies"),
+        F.count_if(F.col("cluster") != F.col("was")).alias("moved"),
+    )
+    return sorted(summary.collect())
+
+
+def _farthest_point(points: DataFrame, centres: Centres) -> list[float]:
+    gap = F.array_min(_squared_distances(centres))
+    return list(points.select(_AXES).orderBy(gap.desc(), *_AXES).first())
+
+
+def _nearest(centres: Centres) -> Column:
+    distances = _squared_distances(centres)
+    return F.array_position(distances, F.array_min(distances)) - 1
+
+
+def _squared_distances(centres: Centres) -> Column:
+    """Written as one SQL expression, which is far quicker to build than its many columns."""
+    distances = (
+        " + ".join(f"({axis} - {at!r}D) * ({axis} - {at!r}D)" for axis, at in zip(_AXES, centre))
+        for centre in centres
+    )
+    return F.expr(f"array({', '.join(distances)})")

@@ -7,26 +7,84 @@ leaf has an infinite threshold and is its own ``left``, so rows that reach it st
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import iand
 
 import numpy as np
 
 Tree = dict[str, np.ndarray | int]
+Scorer = Callable[[np.ndarray], np.ndarray]
 
+_WORD_BITS = 64
+_ROWS_PER_CACHE_BLOCK = 256
 
-def mean_leaf_value(trees: Sequence[Tree], points: np.ndarray) -> np.ndarray:
-    """For each row of ``points``, the mean over the trees of the value of the leaf it reaches."""
-    rows, width = points.shape
-    coordinates, row_starts = points.ravel(), np.arange(rows) * width
-    total = np.zeros(rows)
-    for tree in trees:
-        node = np.zeros(rows, dtype=np.intp)
-        left = tree["left"].astype(np.intp)
-        for _ in range(tree["depth"]):
-            coordinate = coordinates.take(row_starts + tree["feature"].take(node))
-            node = left.take(node) + (coordinate > tree["threshold"].take(node))
-        total += tree["value"].take(node)
-    return total / len(trees)
+# Leaf sets grow with the square of the nodes: at this many they take about 40 MB.
+_MOST_NODES_FOR_LEAF_SETS = 32_000
+
+
+def mean_leaf_scorer(trees: Sequence[Tree], features: int) -> Scorer:
+    """A function from feature columns, as ``columns[feature, row]``, to mean leaf values."""
+    if sum(len(tree["left"]) for tree in trees) <= _MOST_NODES_FOR_LEAF_SETS:
+        return _leaf_set_scorer(trees, features)
+    return lambda columns: sum(_walk(tree, columns) for tree in trees) / len(trees)
+
+
+def _walk(tree: Tree, columns: np.ndarray) -> np.ndarray:
+    """Move all rows down one tree together, a level at a time, and return their leaves' values."""
+    rows = columns.shape[1]
+    values, row = columns.ravel(), np.arange(rows)
+    left, column_start = tree["left"].astype(np.intp), tree["feature"].astype(np.intp) * rows
+    node = np.zeros(rows, dtype=np.intp)
+    for _ in range(tree["depth"]):
+        goes_right = values.take(column_start.take(node) + row) > tree["threshold"].take(node)
+        node = left.take(node) + goes_right
+    return tree["value"].take(node)
+
+
+def _leaf_set_scorer(trees: Sequence[Tree], features: int) -> Scorer:
+    """Score without walking, after Lucchese et al., "QuickScorer" (SIGIR 2015).
+
+    Between two neighbouring thresholds of a feature, the same leaves remain possible. These sets
+    are tabulated as bits, and intersecting a row's sets leaves one bit per tree.
+    """
+    lows, highs, values = map(np.concatenate, zip(*(_leaf_boxes(tree, features) for tree in trees)))
+    cuts = [np.unique(high) for high in highs.T]
+    leaf_sets = [
+        np.packbits((low < at[:, None]) & (at[:, None] <= high), axis=1, bitorder="little")
+        .view(np.uint64)
+        for at, low, high in zip(cuts, lows.T.copy(), highs.T.copy())
+    ]
+    # A word without any bit gets position 64, where the value is 0.
+    word_values = np.pad(values.reshape(-1, _WORD_BITS), [(0, 0), (0, 1)])
+    word_starts = np.arange(len(word_values)) * (_WORD_BITS + 1)
+
+    def score_block(ranks: np.ndarray) -> np.ndarray:
+        words = reduce(iand, (sets.take(rank, axis=0) for sets, rank in zip(leaf_sets, ranks)))
+        return word_values.take(word_starts + np.bitwise_count(words - 1)).sum(axis=1)
+
+    def score(columns: np.ndarray) -> np.ndarray:
+        ranks = np.stack([at.searchsorted(column) for at, column in zip(cuts, columns)])
+        blocks = np.array_split(ranks, ranks.shape[1] // _ROWS_PER_CACHE_BLOCK + 1, axis=1)
+        return np.concatenate([score_block(block) for block in blocks]) / len(trees)
+
+    return score
+
+
+def _leaf_boxes(tree: Tree, features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each leaf's lower and upper bounds and value, padded with empty boxes to whole words."""
+    is_inner = np.isfinite(tree["threshold"])
+    lows, highs = (np.full((len(is_inner), features), bound) for bound in (-np.inf, np.inf))
+    for node in np.flatnonzero(is_inner):
+        left, feature = tree["left"][node], tree["feature"][node]
+        lows[left : left + 2], highs[left : left + 2] = lows[node], highs[node]
+        highs[left, feature] = lows[left + 1, feature] = tree["threshold"][node]
+    empty = np.full((-np.count_nonzero(~is_inner) % _WORD_BITS, features), np.inf)
+    return (
+        np.concatenate([lows[~is_inner], empty]),
+        np.concatenate([highs[~is_inner], empty]),
+        np.pad(tree["value"][~is_inner], (0, len(empty))),
+    )
 
 
 def expected_path_length(points: int) -> float:
@@ -76,7 +134,7 @@ def grow_regression_tree(
     levels, first, width = [], 0, 1
     while width:
         in_level = np.arange(width)
-        gains, cuts = np.stack([_best_cuts(node, width, of, weights, sums) for of in bins], axis=1)
+        gains, cuts = np.stack([_best_cuts(node, of, weights, sums) for of in bins], axis=1)
         feature = gains.argmax(axis=0)
         cut = cuts[feature, in_level].astype(np.intp)
         splits = gains.max(axis=0) > 0
@@ -100,22 +158,27 @@ def grow_regression_tree(
 
 
 def _best_cuts(
-    node: np.ndarray, nodes: int, bins: np.ndarray, weights: np.ndarray, sums: np.ndarray
+    node: np.ndarray, bins: np.ndarray, weights: np.ndarray, sums: np.ndarray
 ) -> np.ndarray:
     """For each node, the gain of its best cut along one feature, and the last bin to go left."""
-    bin_count = bins.max() + 1
-    slot = node * bin_count + bins
-    left_weight, left_sum = (
-        np.bincount(slot, amounts, nodes * bin_count).reshape(nodes, bin_count).cumsum(axis=1)
-        for amounts in (weights, sums)
-    )
-    right_weight, right_sum = left_weight[:, -1:] - left_weight, left_sum[:, -1:] - left_sum
+    order = np.argsort(node * (bins.max() + 1) + bins)
+    node, bins = node[order], bins[order]
+    starts = np.flatnonzero(np.diff(node, prepend=-1))
+
+    def left_and_right(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        so_far = np.concatenate([[0], amounts[order].cumsum()])
+        borders = np.append(so_far[starts], so_far[-1])
+        return so_far[1:] - borders[node], borders[node + 1] - so_far[1:]
+
+    (left_weight, right_weight), (left_sum, right_sum) = map(left_and_right, (weights, sums))
+    gap = np.diff(bins, append=0)
     contrast = left_sum * right_weight - right_sum * left_weight
-    gain = contrast**2 / np.maximum(left_weight * right_weight, 1)
-    best = gain.argmax(axis=1)
-    # Empty bins after the best one give the same cut; the middle of that gap is the safest.
-    last_equal = (left_weight <= left_weight[np.arange(nodes), best, None]).sum(axis=1) - 1
-    return np.stack([gain.max(axis=1), (best + last_equal) // 2])
+    gain = (gap > 0) * contrast**2 / np.maximum(left_weight * right_weight, 1)
+    best_gain = np.maximum.reduceat(gain, starts)
+    candidates = np.flatnonzero(gain == best_gain[node])
+    best = candidates[np.searchsorted(candidates, starts)]
+    # Any cut through a run of empty bins is as good; the middle one is the safest.
+    return np.stack([best_gain, bins[best] + (gap[best] - 1) // 2])
 
 
 def _tree(

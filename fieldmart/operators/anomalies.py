@@ -12,7 +12,7 @@ from fieldmart.functions.exact import flag, hundredths, ratio
 from fieldmart.functions.times import calendar_day
 from fieldmart.models.baseline import Z_THRESHOLD, Baseline
 from fieldmart.models.isolation_forest import IsolationForest
-from fieldmart.operators.intervals import trailing_sums
+from fieldmart.operators.intervals import Timed, trailing_sums
 from fieldmart.operators.ordered import SUM, running
 
 READING_COLUMNS = ["record_id", "pump_id", "timestamp"]
@@ -78,20 +78,17 @@ def trailing_anomalies(
     sensors: DataFrame, hours: int = 24, threshold: float = Z_THRESHOLD
 ) -> DataFrame:
     """Judge each vibration value against those of the same pump in the ``hours`` before it."""
-    value = hundredths("vibration")
-    summed = trailing_sums(
-        sensors.where(F.col("vibration").isNotNull()).select(*READING_COLUMNS, "vibration"),
-        {"count": F.lit(1), "sum": value, "squares": value * value},
-        key="pump_id",
-        reading_id="record_id",
-        reading_time="timestamp",
-        hours=hours,
-    ).withColumn("value", value)
+    value = F.col("value")
+    readings = sensors.where(F.col("vibration").isNotNull()).select(
+        *READING_COLUMNS, hundredths("vibration").alias("value")
+    )
+    amounts = {"count": F.lit(1), "sum": value, "squares": value * value}
+    summed = trailing_sums(Timed(readings, "record_id", "timestamp"), "pump_id", hours, amounts)
     # Whole numbers decide exactly; doubles take over only where 38 digits would overflow.
     departs = F.coalesce(_departs(threshold, "decimal(38,0)"), _departs(threshold, "double"))
     return summed.select(
         *READING_COLUMNS,
-        F.col("vibration").cast("double"),
+        (value / 100).alias("vibration"),
         F.col("count").alias("baseline_readings"),
         ratio("sum", F.col("count") * 100).alias("baseline_mean"),
         flag(departs).alias("is_anomaly"),

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmart.functions.exact import flag, hundredths, mean, or_zero, ratio, total
+from fieldmart.functions.exact import as_doubles, flag, hundredths, mean, or_zero, ratio, total
 from fieldmart.functions.times import calendar_day, hours_between
 from fieldmart.models.baseline import Baseline
-from fieldmart.operators.intervals import followed_by, lookback
+from fieldmart.operators.intervals import Timed, followed_by, lookback
 from fieldmart.operators.joins import lookup
 from fieldmart.operators.ordered import MAX, MIN, SUM, Fold
+from fieldmart.operators.reshape import aggregate_to_rows
 
 WARNING_HOURS = 24
 ALERT_THRESHOLDS = (2.0, 2.5, 3.0, 3.5, 4.0)
@@ -70,31 +71,25 @@ def _before_failures(
     sensors: DataFrame, failures: DataFrame, hours: int, **figures: tuple[Fold, Column]
 ) -> DataFrame:
     values = [value.alias(name) for name, (_, value) in figures.items()]
-    return lookback(
-        failures,
-        sensors.select("record_id", "pump_id", "timestamp", *values),
-        {name: fold for name, (fold, _) in figures.items()},
-        key="pump_id",
-        event_id="failure_id",
-        event_time="failure_date",
-        reading_time="timestamp",
-        hours=hours,
-    )
+    folds = {name: fold for name, (fold, _) in figures.items()}
+    readings = _timed_readings(sensors.select("record_id", "pump_id", "timestamp", *values))
+    return lookback(_timed_failures(failures), readings, "pump_id", hours, folds)
 
 
 def with_failure_ahead(
     sensors: DataFrame, failures: DataFrame, hours: int = WARNING_HOURS
 ) -> DataFrame:
     """The readings that have a pump and a time, with ``fails_soon``: it fails within ``hours``."""
-    return followed_by(
-        sensors,
-        failures,
-        "fails_soon",
-        key="pump_id",
-        reading_time="timestamp",
-        event_time="failure_date",
-        hours=hours,
-    )
+    readings, events = _timed_readings(sensors), _timed_failures(failures)
+    return followed_by(readings, events, "pump_id", hours, "fails_soon")
+
+
+def _timed_readings(sensors: DataFrame) -> Timed:
+    return Timed(sensors, "record_id", "timestamp")
+
+
+def _timed_failures(failures: DataFrame) -> Timed:
+    return Timed(failures, "failure_id", "failure_date")
 
 
 def alert_hit_rates(
@@ -113,16 +108,12 @@ def alert_hit_rates(
             F.count_if(~alert & fails_soon).alias("misses"),
         )
 
-    return (
-        with_failure_ahead(sensors, failures)
-        .agg(F.array(*map(counts, thresholds)).alias("per_threshold"))
-        .select(F.inline("per_threshold"))
-        .withColumns(
-            {
-                "alert_precision": ratio("hits", "alerts"),
-                "alert_recall": ratio("hits", F.col("hits") + F.col("misses")),
-            }
-        )
+    readings = with_failure_ahead(as_doubles(sensors), failures)
+    return aggregate_to_rows(readings, map(counts, thresholds)).withColumns(
+        {
+            "alert_precision": ratio("hits", "alerts"),
+            "alert_recall": ratio("hits", F.col("hits") + F.col("misses")),
+        }
     )
 
 
@@ -166,10 +157,12 @@ def production_impact(
         pumps.select("pump_id", "well_id"),
         "pump_id",
         "inner",
+        deal_by="failure_id",
     ).dropna()
     daily_oil = production.groupBy("well_id", "date").agg(F.max("oil_ton").alias("oil"))
     days_before = F.col("days_before")
-    usual, on_the_day = F.when(days_before > 0, F.col("oil")), F.when(days_before == 0, F.col("oil"))
+    usual = F.when(days_before > 0, F.col("oil"))
+    on_the_day = F.when(days_before == 0, F.col("oil"))
     # All failures of a well on one day share their figures, which are computed once.
     figures = (
         located.select("well_id", "failure_day")
@@ -185,7 +178,7 @@ def production_impact(
         )
     )
     kept_share = ratio("failure_day_oil_ton", "baseline_oil_ton")
-    return lookup(located, figures, ["well_id", "failure_day"]).select(
+    return lookup(located, figures, ["well_id", "failure_day"], deal_by="failure_id").select(
         "failure_id",
         "pump_id",
         "well_id",

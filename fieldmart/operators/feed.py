@@ -26,7 +26,7 @@ def screen_lines(feed: DataFrame, wells: DataFrame) -> DataFrame:
         .when(parse_date("date").isNull(), "bad_date")
         .when(F.col("well_id").isNotNull() & F.col("is_known").isNull(), "unknown_well")
     )
-    lines = lookup(feed.distinct(), known_wells, "well_id")
+    lines = lookup(feed.distinct(), known_wells, "well_id", deal_by="line_id")
     return lines.select(*feed.columns, reason.alias("reject_reason"))
 
 

@@ -2,30 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from functools import reduce
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmart.functions.exact import or_zero
 from fieldmart.operators.joins import lookup
+from fieldmart.operators.reshape import aggregate_to_rows, stack
 from fieldmart.sources.schemas import SPECS, TableSpec
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def row_counts(tables: Mapping[str, DataFrame], label: str, count: str = "row_count") -> DataFrame:
-    """One row per table, with its name in the column ``label``."""
-    return stack(
-        rows.agg(F.lit(name).alias(label), F.count("*").alias(count))
-        for name, rows in tables.items()
-    )
-
-
 def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column with the number of rows and of nulls."""
 
@@ -39,11 +26,31 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
             )
             for name in rows.columns
         ]
-        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        return aggregate_to_rows(rows, columns)
 
     return stack(profile(table, rows) for table, rows in tables.items())
 
 
+def repeat_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table with the number of rows that repeat an earlier one under a new id."""
+
+    def repeats(table: str, rows: DataFrame) -> DataFrame:
+        contents = rows.drop(SPECS[table].primary_key).columns
+        copies = F.col("count")
+        return (
+            rows.groupBy(contents)
+            .count()
+            .agg(
+                F.lit(table).alias("table_name"),
+                or_zero(F.sum(copies)).alias("row_count"),
+                or_zero(F.sum(copies - 1)).alias("repeated_rows"),
+                or_zero(F.max(copies)).alias("most_copies"),
+            )
+        )
+
+    return stack(repeats(table, rows) for table, rows in tables.items())
+
+
 def violation_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per declared rule of ``tables`` with the number of rows that break it."""
     return stack(
@@ -77,11 +84,14 @@ def _offending_values(
         yield column, "foreign_key", orphans
 
 
-def screen_rows(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+def screen_rows(
+    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], row_id: str
+) -> DataFrame:
     """Add each row's ``reject_reason``: the first rule that it breaks, or null.
 
     All rows that share a key are rejected, since nothing tells which of them is right.
-    ``parents`` holds the accepted rows of the tables that this one points at.
+    ``parents`` holds the accepted rows of the tables that this one points at. ``row_id``
+    tells even exact copies apart, so that they can be dealt out over tasks.
     """
     key = spec.primary_key
     required = [key, *spec.required] if key else spec.required
@@ -89,13 +99,12 @@ def screen_rows(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFram
     marked = rows
     if key:
         shared = rows.groupBy(key).agg(F.count("*").alias("_sharers")).where(F.col("_sharers") > 1)
-        # Exact copies have nothing else to tell them apart when they are dealt out over tasks.
-        marked = lookup(rows.withColumn("_row", F.monotonically_increasing_id()), shared, key)
+        marked = lookup(marked, shared, key, deal_by=row_id)
         reasons.append(F.when(F.col("_sharers").isNotNull(), f"repeated_{key}"))
     for column, parent in spec.foreign_keys.items():
         found = f"_found_{column}"
         keys = _parent_keys(parents, parent, column).withColumn(found, F.lit(True))
-        marked = lookup(marked, keys, column)
+        marked = lookup(marked, keys, column, deal_by=row_id)
         is_orphan = F.col(column).isNotNull() & F.col(found).isNull()
         reasons.append(F.when(is_orphan, f"unknown_{column}"))
     reason = F.coalesce(*reasons, F.lit(None).cast("string"))

@@ -8,101 +8,94 @@ so handle every row a fixed number of times. A null key or time matches nothing.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmart.functions.times import MICROS_PER_HOUR, epoch_micros
+from fieldmart.functions.times import block_start, duration
 from fieldmart.operators.joins import lookup
 from fieldmart.operators.ordered import SUM, Fold, aggregates, running
 
 
+class Timed(NamedTuple):
+    """Rows with the names of their unique id and of their timestamp."""
+
+    rows: DataFrame
+    id: str
+    time: str
+
+    def placed(self, key: str) -> DataFrame:
+        """The rows that have both a key and a time."""
+        return self.rows.where(F.col(key).isNotNull() & F.col(self.time).isNotNull())
+
+
 def lookback(
-    events: DataFrame,
-    readings: DataFrame,
-    folds: Mapping[str, Fold],
-    *,
-    key: str,
-    event_id: str,
-    event_time: str,
-    reading_time: str,
-    hours: int,
+    events: Timed, readings: Timed, key: str, hours: int, folds: Mapping[str, Fold]
 ) -> DataFrame:
     """Aggregate, per event, its key's readings from ``hours`` before (included) to it (excluded).
 
     That period is the start of the event's own block plus the end of the block before. So each
     event reads one running aggregate that goes forwards in time and one that goes backwards.
-    The result has ``event_id`` and the columns in ``folds``, which are null without readings.
+    The result has the event's id and the columns in ``folds``, which are null without readings.
     """
-    length = hours * MICROS_PER_HOUR
-    sweep = [key, "_block", "_direction"]
-    direction = F.col("_direction")
-    # Offsets are doubled to place an event just before the readings of its own instant.
-    probes = (
-        _in_blocks(events, key, event_time, length)
-        .withColumn("_direction", F.explode(F.lit([1, -1])))
-        .select(
-            key,
-            (F.col("_block") - F.when(direction < 0, length).otherwise(0)).alias("_block"),
-            direction,
-            (direction * (2 * F.col("_offset") - 1)).alias("_position"),
-            event_id,
-        )
-    )
-    placed = _in_blocks(readings, key, reading_time, length)
+    forwards, time, is_reading = F.col("_forwards"), F.col("_time"), F.col(events.id).isNull()
+    sweep = [key, "_block", "_forwards"]
+    probes = _period_ends(events, key, hours)
+    placed = readings.placed(key).withColumn("_block", block_start(readings.time, hours))
     instants = (
-        lookup(placed, probes.select(sweep).distinct(), [key, "_block"], "inner")
-        .groupBy(*sweep, (direction * 2 * F.col("_offset")).alias("_position"))
+        lookup(placed, probes.select(sweep).distinct(), sweep[:2], "inner", deal_by=readings.id)
+        .groupBy(*sweep, F.col(readings.time).alias("_time"))
         .agg(*aggregates(folds))
     )
+    # An event comes before the readings of the period's end, but after those of its start.
+    order = [
+        F.when(forwards, time).asc(),
+        F.when(~forwards, time).desc(),
+        forwards == is_reading,
+        events.id,
+    ]
     timeline = instants.unionByName(probes, allowMissingColumns=True)
-    return (
-        running(timeline, sweep, ["_position", event_id], folds)
-        .dropna(subset=[event_id])
-        .groupBy(event_id)
-        .agg(*aggregates(folds))
-    )
+    halves = running(timeline, sweep, order, folds).where(~is_reading)
+    return halves.groupBy(events.id).agg(*aggregates(folds))
 
 
-def followed_by(
-    readings: DataFrame,
-    events: DataFrame,
-    name: str,
-    *,
-    key: str,
-    reading_time: str,
-    event_time: str,
-    hours: int,
-) -> DataFrame:
+def followed_by(readings: Timed, events: Timed, key: str, hours: int, name: str) -> DataFrame:
     """Add the boolean ``name``: whether the key has an event after the reading, within ``hours``.
 
     Only two events can decide that: the last of the reading's block and the first of the next.
     Readings without a key or time are left out.
     """
-    length = hours * MICROS_PER_HOUR
-    offset, shift = F.col("_offset"), F.col("_shift")
+    forwards, time = F.col("_forwards"), F.col("_time")
     deciding = (
-        _in_blocks(events, key, event_time, length)
-        .withColumn("_shift", F.explode(F.lit([0, length])))
-        .groupBy(key, (F.col("_block") - shift).alias("_block"))
+        _period_ends(events, key, hours)
+        .groupBy(key, "_block")
         .agg(
-            F.max(F.when(shift == 0, offset)).alias("_last"),
-            F.min(F.when(shift > 0, offset)).alias("_first_of_next"),
+            F.max(F.when(forwards, time)).alias("_last_end"),
+            F.min(F.when(~forwards, time)).alias("_first_start"),
         )
     )
-    follows = (F.col("_last") > offset) | (F.col("_first_of_next") <= offset)
-    matched = lookup(_in_blocks(readings, key, reading_time, length), deciding, [key, "_block"])
-    return matched.select(*readings.columns, F.coalesce(follows, F.lit(False)).alias(name))
+    placed = readings.placed(key).withColumn("_block", block_start(readings.time, hours))
+    moment = F.col(readings.time)
+    in_a_period = (moment < F.col("_last_end")) | (moment >= F.col("_first_start"))
+    return lookup(placed, deciding, [key, "_block"], deal_by=readings.id).select(
+        *readings.rows.columns, F.coalesce(in_a_period, F.lit(False)).alias(name)
+    )
+
+
+def _period_ends(events: Timed, key: str, hours: int) -> DataFrame:
+    """Two rows per event: the end of the period before it (``_forwards``) and its start."""
+    end = F.col(events.time)
+    return (
+        events.placed(key)
+        .withColumn("_forwards", F.explode(F.lit([True, False])))
+        .withColumn("_time", F.when(F.col("_forwards"), end).otherwise(end - duration(hours)))
+        .select(key, block_start("_time", hours).alias("_block"), "_forwards", "_time", events.id)
+    )
 
 
 def trailing_sums(
-    readings: DataFrame,
-    amounts: Mapping[str, Column],
-    *,
-    key: str,
-    reading_id: str,
-    reading_time: str,
-    hours: int,
+    readings: Timed, key: str, hours: int, amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add sums of whole-number ``amounts`` over the key's readings in the ``hours`` before.
 
@@ -110,29 +103,14 @@ def trailing_sums(
     a running sum right after its instant and leaves it ``hours`` later. Readings without a key
     or time are left out.
     """
-    carried = [name for name in readings.columns if name not in (key, reading_id)]
     # A step looks at the sum (sign 0), enters it (1) or leaves it (-1).
-    sign = F.col("_sign")
-    delay = F.when(sign < 0, hours * MICROS_PER_HOUR).otherwise(0)
+    sign, moment = F.col("_sign"), F.col(readings.time)
     steps = (
-        readings.dropna(subset=[key, reading_time])
-        .withColumn("_micros", epoch_micros(reading_time))
+        readings.placed(key)
+        .withColumns(dict(amounts))
         .withColumn("_sign", F.explode(F.lit([0, 1, -1])))
-        .select(
-            key,
-            reading_id,
-            (2 * (F.col("_micros") + delay) + F.abs(sign)).alias("_position"),
-            *[F.when(sign == 0, F.col(name)).alias(name) for name in carried],
-            *[(sign * amount).alias(name) for name, amount in amounts.items()],
-        )
+        .withColumns({name: sign * F.col(name) for name in amounts})
+        .withColumn(readings.time, F.when(sign < 0, moment + duration(hours)).otherwise(moment))
     )
-    swept = running(steps, [key], ["_position", reading_id], dict.fromkeys(amounts, SUM))
-    return swept.where(F.col("_position") % 2 == 0).select(*readings.columns, *amounts)
-
-
-def _in_blocks(rows: DataFrame, key: str, time: str, length: int) -> DataFrame:
-    """Add the start of the row's block of time and its offset from there, in microseconds."""
-    micros = epoch_micros(time)
-    offset = F.pmod(micros, F.lit(length))
-    placed = {"_block": micros - offset, "_offset": offset}
-    return rows.dropna(subset=[key, time]).withColumns(placed)
+    order = [readings.time, sign != 0, readings.id]
+    return running(steps, [key], order, dict.fromkeys(amounts, SUM)).where(sign == 0).drop("_sign")

@@ -4,43 +4,64 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The busiest keys of a sample are salted, so no other key holds more than about 1/256 of the rows.
-_SAMPLED_SHARE = 0.01
+from fieldmart.runtime import shuffle_partitions
+
+_SAMPLE_ONE_IN = 128
+
+# Salts are hashed to tasks, so it takes several for each task to get an even share.
+_SALTS_PER_TASK = 16
+_MOST_SALTS = 4096
+
+# So many of a sample's busiest keys are salted, so no other key holds more than 1/256 of it.
 _SALTED_KEYS = 256
-_MOST_SALTS = 1024
 
 
 def lookup(
-    facts: DataFrame, attributes: DataFrame, on: str | Sequence[str], how: str = "left"
+    facts: DataFrame,
+    attributes: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    deal_by: str,
 ) -> DataFrame:
-    """Join ``facts`` to ``attributes``, which has one or a few rows per key.
+    """Add the columns of ``attributes``, which has one or a few rows per key, to ``facts``.
+
+    Wells, pumps and trucks grow with the business, so they are broadcast only while they are
+    within ``spark.sql.autoBroadcastJoinThreshold``. Beyond it both sides are shuffled. The facts
+    of the busiest keys, null included, are then dealt out by their id ``deal_by`` over many
+    tasks, each of which gets a copy of the key's attributes.
 
-    Wells, pumps and drivers grow with the business, so they are broadcast only while they are
-    within ``spark.sql.autoBroadcastJoinThreshold``. Beyond it both sides are shuffled, and the
-    facts of the busiest keys, null included, are dealt out over many tasks that each get a copy
-    of the key's attributes. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if _fits_broadcast(attributes):
-        return facts.join(F.broadcast(attributes), keys, how)
-
-    salts = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_SALTS)
-    key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
-    sample = facts.select(key_hash.alias("key_hash")).sample(_SAMPLED_SHARE, seed=0)
-    busiest = sample.groupBy("key_hash").count().orderBy(F.desc("count")).take(_SALTED_KEYS)
-    is_busy = key_hash.isin([row.key_hash for row in busiest])
-
-    # The salt comes from the row's values, so a task that is run again deals the same way.
-    salt = F.when(is_busy, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0))
-    copies = attributes.withColumn("_salt", F.explode(every_salt))
-    return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+        joined = facts.join(F.broadcast(attributes), keys, how)
+    else:
+        salts = min(_SALTS_PER_TASK * shuffle_partitions(facts.sparkSession), _MOST_SALTS)
+        is_busy = _has_busy_key(facts, keys, deal_by)
+        # The salt comes from the row itself, so a task that is run again deals the same way.
+        salt = F.when(is_busy, F.pmod(F.hash(deal_by), F.lit(salts))).otherwise(0)
+        every_salt = F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0))
+        copies = attributes.withColumn("_salt", F.explode(every_salt))
+        joined = facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return joined.select(*dict.fromkeys(facts.columns + joined.columns))
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(size)) <= limit
+
+
+def _has_busy_key(facts: DataFrame, keys: Sequence[str], deal_by: str) -> Column:
+    """Whether a row's key is among the busiest of a sample. That only steers the balance."""
+    typed_keys = [f"CAST(`{key}` AS {facts.schema[key].dataType.simpleString()})" for key in keys]
+    key_hash = f"xxhash64({', '.join(typed_keys)})"
+    # Unlike ``sample``, a filter is pushed below any joins that made the facts.
+    sample = facts.where(F.xxhash64(deal_by) % _SAMPLE_ONE_IN == 0)
+    counts = sample.groupBy(F.expr(key_hash)).count().orderBy(F.desc("count"))
+    busiest = ", ".join(f"{key}L" for key, _ in counts.take(_SALTED_KEYS))
+    return F.expr(f"{key_hash} IN ({busiest})") if busiest else F.lit(False)

@@ -17,6 +17,7 @@ from fieldmart.functions.exact import (
 from fieldmart.functions.measures import cost_per_km, is_delayed
 from fieldmart.operators.joins import lookup
 from fieldmart.operators.ordered import first_places, numbered
+from fieldmart.operators.reshape import aggregate_to_rows
 from fieldmart.operators.statistics import (
     QUARTILES,
     box_stats,
@@ -32,15 +33,9 @@ def enriched_deliveries(
     """Every delivery with its driver, plate, cost per km and delay flag; unmatched ones stay."""
     people = drivers.select("driver_id", F.col("name").alias("driver_name"), "experience_years")
     plates = vehicles.select("vehicle_id", "plate_number")
-    enriched = lookup(lookup(deliveries, people, "driver_id"), plates, "vehicle_id").select(
-        *deliveries.columns,
-        "driver_name",
-        "experience_years",
-        "plate_number",
-        cost_per_km().alias("cost_per_km"),
-        is_delayed().alias("is_delayed"),
-    )
-    return as_doubles(enriched)
+    trips = lookup(deliveries, people, "driver_id", deal_by="delivery_id")
+    trips = lookup(trips, plates, "vehicle_id", deal_by="delivery_id")
+    return as_doubles(trips.withColumns({"cost_per_km": cost_per_km(), "is_delayed": is_delayed()}))
 
 
 def driver_sums(deliveries: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -105,7 +100,7 @@ def delay_boxes(deliveries: DataFrame) -> DataFrame:
 
 def distance_delay_correlation(deliveries: DataFrame) -> DataFrame:
     """One row that tells whether longer trips are delayed more."""
-    return deliveries.agg(correlation("distance_km", "delay_hours").alias("of")).select("of.*")
+    return aggregate_to_rows(as_doubles(deliveries), [correlation("distance_km", "delay_hours")])
 
 
 def cost_distance_points(deliveries: DataFrame) -> DataFrame:
@@ -162,7 +157,7 @@ def vehicle_utilization(vehicles: DataFrame, deliveries: DataFrame) -> DataFrame
     capacity = F.when(F.col("capacity_ton") > 0, F.col("capacity_ton"))
     capacities = vehicles.select("vehicle_id", capacity.alias("capacity"))
     usage = (
-        lookup(deliveries, capacities, "vehicle_id", "inner")
+        lookup(deliveries, capacities, "vehicle_id", "inner", deal_by="delivery_id")
         .groupBy("vehicle_id")
         .agg(
             F.count("*").alias("deliveries"),
@@ -175,3 +170,26 @@ def vehicle_utilization(vehicles: DataFrame, deliveries: DataFrame) -> DataFrame
     fleet = vehicles.select("vehicle_id", "plate_number").join(usage, "vehicle_id", "left")
     counts = ("deliveries", "days_used", "total_km", "overloaded_trips")
     return fleet.withColumns({name: or_zero(name) for name in counts})
+
+
+def station_supply(stations: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """What trucks brought to each station, and for how many days of its flow that lasts.
+
+    A delivery names its station only as its destination, so namesakes share their figures.
+    """
+    supplied = deliveries.groupBy(F.col("destination").alias("station_name")).agg(
+        F.count("*").alias("deliveries"),
+        total_or_zero("volume_ton").alias("delivered_ton"),
+        F.max("date").alias("last_delivery_date"),
+        mean("delay_hours").alias("avg_delay"),
+    )
+    flow, delivered = F.col("oil_flow_per_day"), or_zero("delivered_ton")
+    return stations.join(supplied, "station_name", "left").select(
+        "station_id",
+        "station_name",
+        or_zero("deliveries").alias("deliveries"),
+        delivered.alias("delivered_ton"),
+        "last_delivery_date",
+        "avg_delay",
+        F.when((flow > 0) & ~F.isnan(flow), delivered / flow).alias("days_of_flow"),
+    )

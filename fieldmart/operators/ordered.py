@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldmart.functions.exact import ColumnOrName
+from fieldmart.functions.exact import ColumnOrName, constant_array
 from fieldmart.runtime import materialize
 
 # monotonically_increasing_id keeps the position within the partition in its lowest 33 bits.
@@ -45,14 +45,14 @@ def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataF
     range_number = F.shiftright(name, _POSITION_BITS).cast("int")
     sizes = dict(placed.groupBy(range_number).count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
-    start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[range_number]
+    start = constant_array(starts, "long")[range_number]
     return placed.withColumn(name, start + F.col(name) % 2**_POSITION_BITS)
 
 
 def first_places(rows: DataFrame, order: Sequence[ColumnOrName], places: int) -> DataFrame:
     """The first ``places`` rows in ``order``, with their ``place``. Only those get numbered."""
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(places).select(place.alias("place"), "*")
+    leaders = numbered(rows.orderBy(*order).limit(places), order, "place")
+    return leaders.select(F.col("place").cast("int"), *rows.columns)
 
 
 def running(
@@ -70,7 +70,9 @@ def running(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    within_range = ranged.withColumns(
+    # Hashing the range numbers would give some tasks several ranges and others none.
+    one_range_per_task = ranged.repartitionById(ranged.rdd.getNumPartitions() or 1, "_range")
+    within_range = one_range_per_task.withColumns(
         {name: fold.aggregate(name).over(so_far) for name, fold in folds.items()}
     )
     # A border between ranges cuts at most one group, so there is at most one carry per range.

@@ -54,7 +54,7 @@ def cheapest_paths(deliveries: DataFrame) -> DataFrame:
 
 def _extend(best: DataFrame, legs: DataFrame) -> DataFrame:
     frontier = best.where("improved").withColumnRenamed("place", "source")
-    offers = lookup(legs, frontier, "source", "inner").select(
+    offers = lookup(legs, frontier, "source", "inner", deal_by="destination").select(
         "origin",
         F.col("destination").alias("place"),
         (F.col("cost_per_ton") + F.col("price")).cast(_COST).alias("cost_per_ton"),

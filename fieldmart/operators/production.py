@@ -14,7 +14,7 @@ from fieldmart.functions.measures import (
 )
 from fieldmart.functions.times import month_start
 from fieldmart.operators.joins import lookup
-from fieldmart.operators.statistics import bin_index, equal_width_edges
+from fieldmart.operators.statistics import equal_width_edges, with_bins
 
 CONDITIONS = ("pressure", "temperature")
 CONDITION_BINS = 5
@@ -22,13 +22,15 @@ CONDITION_BINS = 5
 
 def producing_reports(production: DataFrame, wells: DataFrame) -> DataFrame:
     """The reports that show oil and belong to a known well."""
-    return lookup(production.where(is_producing()), wells.select("well_id"), "well_id", "left_semi")
+    producing = production.where(is_producing())
+    return lookup(producing, wells.select("well_id"), "well_id", "left_semi", deal_by="prod_id")
 
 
 def production_detail(production: DataFrame, wells: DataFrame) -> DataFrame:
     """Every producing report of a known well, with the well's name and status."""
     labels = wells.select("well_id", F.col("name").alias("well_name"), "status")
-    detail = lookup(production.where(is_producing()), labels, "well_id", "inner").select(
+    producing = production.where(is_producing())
+    detail = lookup(producing, labels, "well_id", "inner", deal_by="prod_id").select(
         "prod_id",
         "date",
         "well_id",
@@ -92,12 +94,10 @@ def field_rollup(production: DataFrame, wells: DataFrame) -> DataFrame:
 
 def oil_by_conditions(reports: DataFrame, bins: int = CONDITION_BINS) -> DataFrame:
     """Mean oil with one row per pressure bin and one column per temperature bin."""
-    edges = equal_width_edges(reports, CONDITIONS, bins)
-    binned = reports.select(
-        "oil_ton", *[bin_index(name, edges[name]).alias(f"{name}_bin") for name in CONDITIONS]
-    )
+    complete = reports.dropna(subset=list(CONDITIONS))
+    binned = with_bins(complete, equal_width_edges(reports, CONDITIONS, bins))
     cells = [
         mean(F.when(F.col("temperature_bin") == index, F.col("oil_ton"))).alias(f"temp_bin_{index}")
         for index in range(bins)
     ]
-    return binned.dropna().groupBy("pressure_bin").agg(*cells)
+    return binned.groupBy("pressure_bin").agg(*cells)

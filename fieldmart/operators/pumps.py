@@ -64,8 +64,8 @@ def _share_of_highest(condition: DataFrame, column: str, epsilon: float = 0.0) -
 
 def with_pump_risk(readings: DataFrame, risk: DataFrame) -> DataFrame:
     """Give every reading the ``risk_score`` of its pump."""
-    scored = lookup(readings, risk.select("pump_id", "risk_score"), "pump_id")
-    return as_doubles(scored.select(*readings.columns, "risk_score"))
+    scores = risk.select("pump_id", "risk_score")
+    return as_doubles(lookup(readings, scores, "pump_id", deal_by="record_id"))
 
 
 def vibration_series(sensors: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import combinations_with_replacement, product
+from itertools import combinations_with_replacement, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmart.functions.exact import flag, hundredths, ratio
+from fieldmart.functions.exact import as_doubles, constant_double, flag, hundredths, or_zero, ratio
 from fieldmart.operators.distributions import frequencies, moments, quantiles
+from fieldmart.operators.reshape import aggregate_to_rows
 from fieldmart.runtime import materialize
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
@@ -25,11 +26,6 @@ def fences(q1, q3, reach=FENCE_REACH):
     return q1 - reach * (q3 - q1), q3 + reach * (q3 - q1)
 
 
-def double(value: Fraction | None) -> Column:
-    """An exact statistic as a constant column."""
-    return F.lit(None if value is None else float(value)).cast("double")
-
-
 def correlation(first: str, second: str) -> Column:
     """Aggregate the rows that have both values into their ``pair_count`` and Pearson's ``r``.
 
@@ -53,7 +49,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return "__".join(sorted(pair))
 
     unordered = combinations_with_replacement(columns, 2)
-    computed = rows.agg(*[correlation(*pair).alias(label(pair)) for pair in unordered])
+    computed = as_doubles(rows).agg(*[correlation(*pair).alias(label(pair)) for pair in unordered])
     cells = [
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(label((a, b))).alias("of"))
         for a, b in product(columns, repeat=2)
@@ -84,26 +80,33 @@ def _edges(low: Fraction, high: Fraction, bins: int) -> list[float]:
     return [float(edge) for edge in (low - margin, *upper_edges)]
 
 
-def bin_index(measure: str, edges: Sequence[float]) -> Column:
-    """A value's bin, counted from 0. A value on an inner edge belongs to the bin below."""
-    value = F.col(measure).cast("double")
-    return F.when(value.isNotNull(), sum((flag(value > edge) for edge in edges[1:-1]), F.lit(0)))
+def with_bins(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Add ``<measure>_bin``, counted from 0. A value on an inner edge belongs to the bin below."""
+
+    def bin_index(measure: str) -> Column:
+        value = F.col(f"{measure}_bin")
+        edges_below = (flag(value > edge) for edge in edges[measure][1:-1])
+        return F.when(value.isNotNull(), sum(edges_below, F.lit(0)))
+
+    converted = rows.withColumns({f"{name}_bin": F.col(name).cast("double") for name in edges})
+    return converted.withColumns({f"{name}_bin": bin_index(name) for name in edges})
 
 
 def bin_counts(rows: DataFrame, measures: Sequence[str], bins: int) -> DataFrame:
     """The edges and row count of each measure's equal-width bins, empty ones included."""
+    edges = equal_width_edges(rows, measures, bins)
     cells = [
         F.struct(
             F.lit(measure).alias("measure"),
             F.lit(index).alias("bin_index"),
-            double(edges[index] if edges else None).alias("lower_edge"),
-            double(edges[index + 1] if edges else None).alias("upper_edge"),
-            F.count_if(bin_index(measure, edges) == index).alias("row_count"),
+            constant_double(lower).alias("lower_edge"),
+            constant_double(upper).alias("upper_edge"),
+            F.count_if(F.col(f"{measure}_bin") == index).alias("row_count"),
         )
-        for measure, edges in equal_width_edges(rows, measures, bins).items()
-        for index in range(bins)
+        for measure in measures
+        for index, (lower, upper) in enumerate(pairwise(edges[measure] or [None] * (bins + 1)))
     ]
-    counted = rows.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    counted = aggregate_to_rows(with_bins(rows, edges), cells)
     return counted.where(F.col("upper_edge").isNotNull())
 
 
@@ -114,11 +117,11 @@ def describe(rows: DataFrame, measure: str) -> DataFrame:
     quartiles = quantiles(table, list(QUARTILES.values())).get(measure, [None] * len(QUARTILES))
     known = table.where(F.col("value").isNotNull())
     return known.agg(
-        F.coalesce(F.sum("weight"), F.lit(0)).alias("value_count"),
+        or_zero(F.sum("weight")).alias("value_count"),
         ratio(F.sum(F.col("value") * F.col("weight")), F.sum("weight")).alias("mean_value"),
-        double(sums and sums.sample_std).alias("std_value"),
+        constant_double(sums and sums.sample_std).alias("std_value"),
         F.min("value").cast("double").alias("min_value"),
-        *[double(quartile).alias(name) for name, quartile in zip(QUARTILES, quartiles)],
+        *[constant_double(quartile).alias(name) for name, quartile in zip(QUARTILES, quartiles)],
         F.max("value").cast("double").alias("max_value"),
     )
 
@@ -182,9 +185,5 @@ def estimated_quantiles(
         )
         for measure in measures
     ]
-    return (
-        rows.groupBy(*keys)
-        .agg(F.array(*cells).alias("cells"))
-        .select(*keys, F.inline("cells"))
-        .select(*keys, "measure", "value_count", "estimates.*")
-    )
+    estimates = aggregate_to_rows(rows, cells, keys)
+    return estimates.select(*keys, "measure", "value_count", "estimates.*")

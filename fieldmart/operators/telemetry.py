@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmart.functions.exact import mean, or_zero, ratio, total
 from fieldmart.functions.measures import HOURS_PER_DAY
-from fieldmart.functions.times import calendar_day, month_start
+from fieldmart.functions.times import (
+    block_start,
+    calendar_day,
+    duration,
+    hours_between,
+    month_start,
+)
 
 WELL_DAY = ["well_id", "date"]
 
@@ -103,6 +109,26 @@ def reconcile_with_production(telemetry: DataFrame, production: DataFrame) -> Da
     )
 
 
+def silences(telemetry: DataFrame, hours: int = 6) -> DataFrame:
+    """Every stretch of more than ``hours`` between two consecutive readings of a well.
+
+    Such a stretch cannot lie within one block of that length. So only the first and last reading
+    of each block matter, and the calendar bounds the size of a well's window.
+    """
+    blocks = (
+        dated_readings(telemetry)
+        .withColumn("block", block_start("timestamp", hours))
+        .groupBy("well_id", "block")
+        .agg(F.min("timestamp").alias("resumed_at"), F.max("timestamp").alias("last_at"))
+    )
+    previous = F.lag("last_at").over(Window.partitionBy("well_id").orderBy("block"))
+    return (
+        blocks.select("well_id", previous.alias("last_heard_at"), "resumed_at")
+        .where(F.col("resumed_at") > F.col("last_heard_at") + duration(hours))
+        .withColumn("silent_hours", hours_between("last_heard_at", "resumed_at"))
+    )
+
+
 def reporting_wells(telemetry: DataFrame) -> DataFrame:
     """The readings and the estimated number of wells behind them per day, month and overall.
 

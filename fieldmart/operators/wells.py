@@ -24,6 +24,7 @@ from fieldmart.functions.measures import (
     is_producing,
     rounded_downtime_ratio,
 )
+from fieldmart.functions.times import month_start
 from fieldmart.operators.ordered import first_places, numbered
 
 
@@ -180,6 +181,46 @@ def decline_rates(production: DataFrame) -> DataFrame:
     )
 
 
+def deferred_oil(production: DataFrame, wells: DataFrame) -> DataFrame:
+    """The oil that each producing well lost to downtime, at the rate of its running hours.
+
+    The last report of a well-day counts, so that a repeated one does not double its downtime.
+    """
+    days = production.groupBy("well_id", "date").agg(
+        F.max_by(F.greatest("oil_ton", F.lit(0)), "prod_id").alias("oil"),
+        F.max_by(clipped_downtime_hours(), "prod_id").alias("down"),
+    )
+    down = total("down")
+    hourly = ratio(total("oil"), F.count("*") * HOURS_PER_DAY - down)
+    figures = days.groupBy("well_id").agg(
+        total_or_zero("oil").alias("total_oil_ton"),
+        down.cast("double").alias("downtime_hours"),
+        hourly.alias("oil_ton_per_hour"),
+        (hourly * down).alias("deferred_oil_ton"),
+    )
+    return with_well_name(figures.where(F.col("total_oil_ton") > 0), wells)
+
+
+def lifting_ratios(production: DataFrame) -> DataFrame:
+    """Water, gas and energy per ton of oil for each well and month. They rise as a well ages.
+
+    Each ratio is taken over the producing reports that have the measure.
+    """
+
+    def per_ton(measure: str) -> Column:
+        oil = F.when(F.col(measure).isNotNull(), F.col("oil_ton"))
+        return ratio(total(measure), total(oil)).alias(f"{measure}_per_ton")
+
+    return (
+        production.where(is_producing() & F.col("well_id").isNotNull())
+        .groupBy("well_id", month_start("date").alias("month_start"))
+        .agg(
+            total_or_zero("oil_ton").alias("total_oil_ton"),
+            *map(per_ton, ("water_m3", "gas_m3", "energy_kwh")),
+        )
+    )
+
+
 def health_overview(
     wells: DataFrame,
     production: DataFrame,

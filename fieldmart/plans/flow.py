@@ -7,11 +7,11 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldmart.functions.exact import constant_double
 from fieldmart.models import flow
 from fieldmart.models.flow import FlowContest, FlowExamples, FlowModel
 from fieldmart.operators import features
 from fieldmart.operators.features import EXAMPLE_KEY, LABEL
-from fieldmart.operators.statistics import double
 from fieldmart.sources.tables import read_table, read_tables
 from fieldmart.sources.target import Target
 
@@ -37,18 +37,13 @@ def flow_holdout_split(spark: SparkSession, source: str) -> DataFrame:
 
 def flow_linear_predictions(spark: SparkSession, source: str) -> DataFrame:
     """The linear model's prediction and error for every target well-day."""
-    predictions = FlowExamples(flow_features(spark, source)).predictions(flow.LINEAR)
+    predictions = _examples(spark, source).predictions(flow.LINEAR)
     return predictions.withColumn("error", F.col(LABEL) - F.col("predicted_oil_ton"))
 
 
 def flow_forest_predictions(spark: SparkSession, source: str) -> DataFrame:
     """The random forest's prediction for every target well-day."""
-    return FlowExamples(flow_features(spark, source)).predictions(flow.FOREST)
-
-
-def run_contest(spark: SparkSession, source: str) -> FlowContest:
-    """Train both models on the source and pick the better."""
-    return FlowContest(FlowExamples(flow_features(spark, source)))
+    return _examples(spark, source).predictions(flow.FOREST)
 
 
 def flow_model_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -56,7 +51,7 @@ def flow_model_report(spark: SparkSession, source: str, target: str | None = Non
 
     Also writes the winner's predictions, actual against predicted oil, and its error by date.
     """
-    contest = run_contest(spark, source)
+    contest = FlowContest(_examples(spark, source), by_r2=True)
     predictions = contest.predictions()
     tables = {
         "models": contest.report(),
@@ -69,12 +64,12 @@ def flow_model_report(spark: SparkSession, source: str, target: str | None = Non
 
 def flow_mae_by_date(spark: SparkSession, source: str) -> DataFrame:
     """The better model's mean absolute error on each date."""
-    return flow.errors_by_date(run_contest(spark, source).predictions())
+    return flow.errors_by_date(FlowContest(_examples(spark, source)).predictions())
 
 
 def flow_actual_vs_predicted(spark: SparkSession, source: str) -> DataFrame:
     """Actual oil against the better model's prediction, with a common axis limit."""
-    return flow.parity_points(run_contest(spark, source).predictions())
+    return flow.parity_points(FlowContest(_examples(spark, source)).predictions())
 
 
 def flow_monthly_backtest(spark: SparkSession, source: str) -> DataFrame:
@@ -87,7 +82,7 @@ def flow_saved_model_scoring(
 ) -> DataFrame:
     """Train and store the better model, then show that the stored one predicts the same."""
     output = Target(spark, target)
-    contest = run_contest(spark, source)
+    contest = FlowContest(_examples(spark, source))
     with output.marts.release() as release:
         contest.winner.save(spark, release.folder(FLOW_MODEL))
 
@@ -99,7 +94,7 @@ def flow_saved_model_scoring(
         F.col("predicted_oil_ton").alias("fitted_prediction"),
         stored.prediction().alias("loaded_prediction"),
         F.lit(errors.pop("model")).alias("model"),
-        *[double(value).alias(name) for name, value in errors.items()],
+        *[constant_double(value).alias(name) for name, value in errors.items()],
     )
 
 
@@ -112,3 +107,7 @@ def flow_scores(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Predict the source's target well-days with the stored model, without any training."""
     prediction = stored_flow_model(spark, target).prediction()
     return flow_features(spark, source).withColumn("predicted_oil_ton", prediction)
+
+
+def _examples(spark: SparkSession, source: str) -> FlowExamples:
+    return FlowExamples(flow_features(spark, source))

@@ -68,3 +68,11 @@ VIOLATION_COUNTS = "\nUNION ALL ".join(
        count(*) AS violations FROM {table} WHERE {offends}"""
     for table, column, rule, offends in _rules()
 )
+
+REPEAT_COUNTS = "\nUNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, coalesce(sum(copies), 0)::BIGINT AS row_count,
+       row_count - count(*) AS repeated_rows, coalesce(max(copies), 0) AS most_copies
+FROM (SELECT * EXCLUDE ({SPECS[table].primary_key}), count(*) AS copies FROM {table} GROUP BY ALL)
+"""
+    for table in ("production", "well_telemetry", "pump_sensors", "pump_failures", "deliveries")
+)

@@ -81,6 +81,11 @@ def vehicle_utilization(spark: SparkSession, source: str) -> DataFrame:
     return logistics.vehicle_utilization(*read_tables(spark, source, "vehicles", "deliveries"))
 
 
+def station_supply(spark: SparkSession, source: str) -> DataFrame:
+    """What was delivered to each oil station, against its daily flow."""
+    return logistics.station_supply(*read_tables(spark, source, "oil_stations", "deliveries"))
+
+
 def cheapest_delivery_paths(spark: SparkSession, source: str) -> DataFrame:
     """The lowest cost per ton from the busiest source to every place that it can reach."""
     return cheapest_paths(_deliveries(spark, source))

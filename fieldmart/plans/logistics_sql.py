@@ -118,3 +118,13 @@ reached(place, cents, legs) USING KEY (place) AS (
 SELECT source AS origin, place, (cents * 0.01)::DECIMAL(20, 2) AS cost_per_ton, legs
 FROM reached, busiest
 """
+
+STATION_SUPPLY = """
+SELECT station_id, station_name, count(delivery_id) AS deliveries,
+       coalesce(sum(volume_ton), 0)::DOUBLE AS delivered_ton, max(date) AS last_delivery_date,
+       avg(delay_hours) AS avg_delay,
+       CASE WHEN oil_flow_per_day > 0 AND NOT isnan(oil_flow_per_day)
+            THEN delivered_ton / oil_flow_per_day END AS days_of_flow
+FROM oil_stations LEFT JOIN deliveries ON destination = station_name
+GROUP BY station_id, station_name, oil_flow_per_day
+"""

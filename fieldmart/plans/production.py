@@ -49,7 +49,7 @@ def production_exploration_report(
         "avg_temperature",
         F.col("avg_downtime_ratio").alias("downtime_coef"),
     )
-    tables = {"daily": daily, "well_kpi": wells.trimmed_kpi(trimmed)}
+    tables = {"daily": daily, "well_kpi_explore": wells.trimmed_kpi(trimmed)}
     return Target(spark, target).replace("reports/production_exploration", tables)["daily"]
 
 
@@ -67,7 +67,7 @@ def production_analysis_report(
         "well_ranking": lambda: wells.ranked_by_oil(output),
         "best_worst_wells": lambda: wells.best_and_worst(output),
         "daily_oil": lambda: production.daily_oil(reports),
-        "correlation": lambda: statistics.correlation_matrix(reports, _CORRELATED),
+        "production_correlation": lambda: statistics.correlation_matrix(reports, _CORRELATED),
         "pressure_temperature_pivot": lambda: production.oil_by_conditions(reports),
     }
     return Target(spark, target).replace("reports/production_analysis", tables)["well_ranking"]
@@ -85,7 +85,7 @@ def well_kpi_explore(spark: SparkSession, source: str) -> DataFrame:
 
 def best_worst_wells(spark: SparkSession, source: str) -> DataFrame:
     """The two wells with the highest and the two with the lowest mean daily oil."""
-    return wells.best_and_worst(wells.output_kpi(*_reports_and_wells(spark, source)))
+    return wells.best_and_worst(materialize(wells.output_kpi(*_reports_and_wells(spark, source))))
 
 
 def production_correlation(spark: SparkSession, source: str) -> DataFrame:
@@ -119,6 +119,16 @@ def well_decline_rates(spark: SparkSession, source: str) -> DataFrame:
     return wells.decline_rates(read_table(spark, source, "production"))
 
 
+def well_deferred_oil(spark: SparkSession, source: str) -> DataFrame:
+    """How much oil each well lost to downtime, which tells where repairs pay most."""
+    return wells.deferred_oil(*_reports_and_wells(spark, source))
+
+
+def well_lifting_ratios(spark: SparkSession, source: str) -> DataFrame:
+    """Each well's monthly water, gas and energy per ton of oil."""
+    return wells.lifting_ratios(read_table(spark, source, "production"))
+
+
 def well_health_overview(spark: SparkSession, source: str) -> DataFrame:
     """One dashboard row per well: output, last telemetry, pump alerts and failures."""
     tables = read_tables(spark, source, "wells", "production", "well_telemetry", "pumps")
@@ -132,6 +142,11 @@ def telemetry_production_reconciliation(spark: SparkSession, source: str) -> Dat
     return telemetry.reconcile_with_production(readings, reports)
 
 
+def telemetry_gaps(spark: SparkSession, source: str) -> DataFrame:
+    """When each well's telemetry fell silent for more than six hours."""
+    return telemetry.silences(read_table(spark, source, "well_telemetry"))
+
+
 def approx_cleaning_thresholds(spark: SparkSession, source: str) -> DataFrame:
     """Estimates of the medians and outlier fences that production cleaning uses."""
     return cleaning.estimated_thresholds(read_table(spark, source, "production"))

@@ -15,7 +15,7 @@ OIL_FENCES = """
     q1 - 1.5 * (q3 - q1) AS low_fence,
     q3 + 1.5 * (q3 - q1) AS high_fence"""
 
-IS_OIL_OUTLIER = "coalesce(oil_ton > 0 AND oil_ton * 100 NOT BETWEEN low_fence AND high_fence, false)"
+IS_OIL_OUTLIER = "((oil_ton > 0 AND oil_ton * 100 NOT BETWEEN low_fence AND high_fence) IS TRUE)"
 
 
 def half_away(dividend: str, divisor: str) -> str:
@@ -162,7 +162,8 @@ WHERE p.measure = 'pressure' AND t.measure = 'temperature' GROUP BY ALL
 """
 
 FIELD_ROLLUP = f"""
-WITH {PRODUCING}, monthly AS (SELECT *, date_trunc('month', date)::DATE AS month_start FROM producing)
+WITH {PRODUCING},
+monthly AS (SELECT *, date_trunc('month', date)::DATE AS month_start FROM producing)
 SELECT ['field', 'region', 'company'][grouping(region) + grouping(field_name) + 1] AS grain,
        month_start, region, field_name, count(DISTINCT well_id) AS producing_wells,
        coalesce(sum(oil_ton), 0)::DOUBLE AS total_oil_ton,
@@ -215,3 +216,31 @@ SELECT well_id, date, coalesce(m.n, 0) AS readings, coalesce(r.n, 0) AS reports,
        CASE WHEN r.oil > 0 THEN m.oil / r.oil END AS metered_ratio
 FROM metered m FULL JOIN reported r USING (well_id, date)
 """
+
+DEFERRED_OIL = """
+WITH days AS (
+    SELECT well_id, greatest(oil_ton, 0) AS oil, least(greatest(downtime_hours, 0), 24) AS down
+    FROM production QUALIFY prod_id = max(prod_id) OVER (PARTITION BY well_id, date)
+)
+SELECT well_id, name AS well_name, sum(oil)::DOUBLE AS total_oil_ton,
+       sum(down)::DOUBLE AS downtime_hours,
+       sum(oil) / nullif(sum(24 - down), 0) AS oil_ton_per_hour,
+       oil_ton_per_hour * downtime_hours AS deferred_oil_ton
+FROM days JOIN wells USING (well_id) GROUP BY well_id, name HAVING sum(oil) > 0
+"""
+
+LIFTING_RATIOS = """
+SELECT well_id, date_trunc('month', date)::DATE AS month_start,
+       sum(oil_ton)::DOUBLE AS total_oil_ton,
+       sum(water_m3) / sum(oil_ton) FILTER (water_m3 IS NOT NULL) AS water_m3_per_ton,
+       sum(gas_m3) / sum(oil_ton) FILTER (gas_m3 IS NOT NULL) AS gas_m3_per_ton,
+       sum(energy_kwh) / sum(oil_ton) FILTER (energy_kwh IS NOT NULL) AS energy_kwh_per_ton
+FROM production WHERE oil_ton > 0 AND well_id IS NOT NULL GROUP BY ALL
+"""
+
+TELEMETRY_SILENCES = """
+SELECT well_id, lag(timestamp) OVER (PARTITION BY well_id ORDER BY timestamp) AS last_heard_at,
+       timestamp AS resumed_at,
+       (epoch_us(resumed_at) - epoch_us(last_heard_at)) / 3.6e9 AS silent_hours
+FROM well_telemetry WHERE well_id IS NOT NULL QUALIFY silent_hours > 6
+"""

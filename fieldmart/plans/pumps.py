@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmart.models.baseline import Baseline, clipped_ranges
+from fieldmart.models.baseline import Baseline
+from fieldmart.models.clipping import clipped_ranges
 from fieldmart.models.failure_risk import failure_probabilities
 from fieldmart.models.isolation_forest import IsolationForest
 from fieldmart.models.regimes import operating_regimes

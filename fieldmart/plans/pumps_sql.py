@@ -5,7 +5,8 @@ from fieldmart.sources.schemas import PUMP_MEASURES
 _Z_SCORES = ",".join(
     f"""
            CASE WHEN min({name}) OVER () < max({name}) OVER ()
-                THEN abs({name} - avg({name}) OVER ()) / stddev_samp({name}) OVER () END AS z_{name}"""
+                THEN abs({name} - avg({name}) OVER ()) / stddev_samp({name}) OVER ()
+           END AS z_{name}"""
     for name in PUMP_MEASURES
 )
 

@@ -81,7 +81,7 @@ class Database:
                 loaded = self.read_query(f"SELECT COUNT(*) AS n FROM {staged[name]}").first()[0]
                 if loaded != rows.count():
                     raise RuntimeError(f"{name} was not loaded exactly once; publish it again")
-            swaps = [self._dialect.renameTable(spare, name) for name, spare in staged.items()]
+            swaps = [self._rename(spare, name) for name, spare in staged.items()]
             self.execute(*self._drops(list(staged)), *swaps)
         finally:
             self.execute(*self._drops(list(staged.values())))
@@ -124,6 +124,11 @@ class Database:
         )
         return [_Stretch(*part) for part in parts.collect()]
 
+    def _rename(self, table: str, name: str) -> str:
+        if self._url.startswith("jdbc:derby:"):
+            return f"RENAME TABLE {table} TO {name}"
+        return f"ALTER TABLE {table} RENAME TO {name}"
+
     def _drops(self, tables: list[str]) -> list[str]:
         """Statements that drop those of ``tables`` that exist."""
         with self._connect() as connection:

@@ -54,7 +54,7 @@ class PartitionedTable:
         return sorted(row[0] for row in values.select(F.col(self.column).cast("string")).collect())
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions present in ``rows``. Rows without a partition value are left out."""
+        """Replace the partitions present in ``rows``; rows without a partition are left out."""
         self._overwrite(rows, [self.column])
 
     def add_batch(self, rows: DataFrame, number: int) -> None:

@@ -22,15 +22,16 @@ UNREADABLE_TEXT = "unreadable_text"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
 def write_text(rows: DataFrame, path: str) -> None:
-    """Export a table to a folder of text files, replacing an earlier export."""
+    """Export a table to a new folder of text files."""
     as_text = rows.select([F.col(name).cast("string") for name in rows.columns])
-    as_text.write.options(**_DIALECT).csv(path, mode="overwrite")
+    as_text.write.options(**_DIALECT).csv(path)
 
 
 def read_text(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

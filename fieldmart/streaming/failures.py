@@ -71,7 +71,7 @@ def _update_profiles(
         "failure_type",
         calendar_day("timestamp").alias("day"),
     )
-    failures = lookup(logged, affected, ["pump_id", "day"], "left_semi")
+    failures = lookup(logged, affected, ["pump_id", "day"], "left_semi", deal_by="failure_id")
     fresh = pre_failure_profiles(events.where(F.col("failure_id").isNull()), materialize(failures))
     fresh = materialize(fresh.withColumn("week", _week(calendar_day("failure_date"))))
     touched = profiles.partitions_of(fresh)

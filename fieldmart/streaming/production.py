@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fieldmart.operators import feed
 from fieldmart.operators.telemetry import DAILY_COLUMNS
 from fieldmart.operators.wells import dashboard_figures, with_well_name
 from fieldmart.plans.lake import daily_telemetry_table, fold_readings
 from fieldmart.runtime import materialize
-from fieldmart.sources.partitioned import KeyedTable
+from fieldmart.sources.partitioned import KeyedTable, read_parquet
+from fieldmart.sources.schemas import PRODUCTION_FEED
 from fieldmart.streaming.job import Inputs, StreamJob, output_path, rewriting
 
 
@@ -41,7 +43,7 @@ def stream_well_kpi(inputs: Inputs, folder: str) -> StreamJob:
 def stream_feed_upsert(inputs: Inputs, folder: str) -> StreamJob:
     """Keep the latest valid version of each uploaded report, in whatever order lines arrive.
 
-    Rejected lines go to ``<folder>/rejected`` with their original text and their reason.
+    Rejected lines are kept too; :func:`quarantined_lines` reads them.
     """
     lines, wells = inputs.stream("production_feed"), inputs.table("wells")
     columns = ["prod_id", *(name for name in lines.columns if name != "prod_id")]
@@ -58,3 +60,9 @@ def stream_feed_upsert(inputs: Inputs, folder: str) -> StreamJob:
         reports.upsert(feed.accepted_lines(screened), number, keep_latest)
 
     return StreamJob(folder, rewriting(lines, reports, apply), reports.rows)
+
+
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line that :func:`stream_feed_upsert` rejected, with its original text and its reason."""
+    schema = StructType(list(PRODUCTION_FEED.schema)).add("reject_reason", "string")
+    return read_parquet(spark, f"{folder}/rejected", schema).distinct()

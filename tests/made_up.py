@@ -14,22 +14,22 @@ TRICKY_TEXT = [
     "Ridge",
     "ridge",
     " Ridge ",
-    "Ridge ",
-    "Café",
-    "Café",
+    "Ridge\N{NO-BREAK SPACE}",
+    "Caf\N{LATIN SMALL LETTER E WITH ACUTE}",
+    "Cafe\N{COMBINING ACUTE ACCENT}",
     'a, "b"\nc',
     "back\\slash\r\nend\r",
     "\\N",
     "null",
     "#first",
     '"',
-    "Ａ",
-    "\U0001f6e2",
+    "\N{FULLWIDTH LATIN CAPITAL LETTER A}",
+    "\N{OIL DRUM}",
 ]
 
 # Made-up upload values, most of them deliberately broken.
-_FEED_NUMBERS = ["12.5", " 7 ", "+.5", "5.", "-1.005", "1.5e2", "999.995", "1e12", "12,5", "NaN", ""]
-_FEED_DATES = [" 2024-03-09 ", "2024-02-30", "2024-3-9", "09.03.2024", "2024-03-09 night", ""]
+_NUMBERS = ["12.5", " 7 ", "+.5", "5.", "-1.005", "1.5e2", "999.995", "1e12", "12,5", "NaN", ""]
+_DATES = [" 2024-03-09 ", "2024-02-30", "2024-3-9", "09.03.2024", "2024-03-09 night", ""]
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -73,11 +73,15 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         received_at=lambda: datetime(2024, 3, 12, draw.randint(0, 2)),
         prod_id=lambda: maybe(draw.randint(180, 215)),
         well_id=lambda: owner(12),
-        date=lambda: pick(*_FEED_DATES, *(day().isoformat() for _ in range(12)), "2024-03-20"),
-        **dict.fromkeys(PRODUCTION_MEASURES, lambda: pick(*_FEED_NUMBERS)),
+        date=lambda: pick(*_DATES, *(day().isoformat() for _ in range(12)), "2024-03-20"),
+        **dict.fromkeys(PRODUCTION_MEASURES, lambda: pick(*_NUMBERS)),
     )
     targets = rows(
-        150, None, well_id=lambda: owner(12), date=lambda: maybe(day()), daily_oil_ton=lambda: around(40)
+        150,
+        None,
+        well_id=lambda: owner(12),
+        date=lambda: maybe(day()),
+        daily_oil_ton=lambda: around(40),
     )
     return {
         "wells": rows(

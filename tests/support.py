@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fieldmart.sources.schemas import SPECS
@@ -90,3 +91,13 @@ def data_files(folder: Path | str) -> dict[str, int]:
         for file in root.rglob("*.parquet")
         if not file.relative_to(root).parts[0].startswith("_")
     }
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
