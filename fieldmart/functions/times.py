@@ -16,6 +16,10 @@ def calendar_day(timestamp: ColumnOrName) -> Column:
     return as_column(timestamp).cast("date")
 
 
+def week_start(date: ColumnOrName) -> Column:
+    return F.trunc(date, "week")
+
+
 def month_start(date: ColumnOrName) -> Column:
     return F.trunc(date, "month")
 

@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmart.functions.exact import constant_double
+from fieldmart.functions.exact import constant_double, or_zero
 from fieldmart.operators.distributions import Moments, frequencies, moments, quantiles
 from fieldmart.runtime import materialize
 from fieldmart.sources.files import Record
@@ -87,7 +87,7 @@ class Baseline:
 
     def point(self) -> list[Column]:
         """A reading as the input of a model: its standardized measures, none of them null."""
-        return [F.coalesce(self.standardized(measure), F.lit(0.0)) for measure in PUMP_MEASURES]
+        return [or_zero(self.standardized(measure)).alias(measure) for measure in PUMP_MEASURES]
 
     def to_record(self) -> Record:
         return {

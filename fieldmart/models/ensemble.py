@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,10 @@ from fieldmart.models.tree_kernels import Tree, mean_leaf_scorer
 # The kernels travel with the tasks, so the executors need no copy of this package.
 cloudpickle.register_pickle_by_value(tree_kernels)
 
+Columns = Mapping[str, np.ndarray]
+
 _SCHEMA = (
-    "tree int, depth int, feature array<tinyint>, threshold array<double>, left array<int>,"
+    "tree int, feature array<tinyint>, threshold array<double>, left array<int>,"
     " value array<double>"
 )
 
@@ -25,39 +27,47 @@ _SCHEMA = (
 class TreeEnsemble:
     """Trees whose leaf values are averaged.
 
-    The models limit both the number of trees and their nodes, so an ensemble has a size that
-    does not depend on the data and can be broadcast.
+    The models limit both the number of trees and their nodes. So an ensemble is at most about
+    70 MB, however large the data, and can be broadcast.
     """
 
     def __init__(self, trees: DataFrame) -> None:
         self._spark = trees.sparkSession
         self._table = trees.toArrow().sort_by("tree")
-        self.trees: list[Tree] = self._table.to_pandas().to_dict("records")
-        self._broadcast = self._spark.sparkContext.broadcast(self.trees)
+        arrays = [
+            [self._table[name][row].values.to_numpy() for name in Tree._fields]
+            for row in range(len(self))
+        ]
+        self._broadcast = self._spark.sparkContext.broadcast(arrays)
+
+    def __len__(self) -> int:
+        return self._table.num_rows
 
     @classmethod
     def grow(
-        cls, material: DataFrame, trees: int, grow_tree: Callable[[int, pd.DataFrame], Tree]
+        cls, material: DataFrame, trees: int, grow_tree: Callable[[int, Columns], Tree]
     ) -> TreeEnsemble:
         """Grow a tree from each group of ``material`` by ``tree``. Groups must be bounded."""
 
-        def grow_group(rows: pd.DataFrame) -> pd.DataFrame:
-            number = int(rows["tree"].iloc[0])
-            return pd.DataFrame([{"tree": number, **grow_tree(number, rows)}])
+        def grow_group(rows: pa.Table) -> pa.Table:
+            number = rows["tree"][0].as_py()
+            tree = grow_tree(number, {name: rows[name].to_numpy() for name in rows.column_names})
+            arrays = {name: [values] for name, values in tree._asdict().items()}
+            return pa.table({"tree": rows["tree"][:1], **arrays})
 
         tasks = min(trees, material.sparkSession.sparkContext.defaultParallelism)
         dealt = material.repartitionById(tasks, "tree")
-        return cls(dealt.groupBy("tree").applyInPandas(grow_group, _SCHEMA))
+        return cls(dealt.groupBy("tree").applyInArrow(grow_group, _SCHEMA))
 
     def mean_leaf_value(self, features: Sequence[Column]) -> Column:
         """The ensemble's output for each row. ``features`` are doubles and never null."""
         trees, width = self._broadcast, len(features)
 
-        @F.pandas_udf("double")
-        def score_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-            score = mean_leaf_scorer(trees.value, width)
-            for batch in batches:
-                yield pd.Series(score(np.ascontiguousarray(batch.to_numpy().T)))
+        @F.arrow_udf("double")
+        def score_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            score = mean_leaf_scorer([Tree(*arrays) for arrays in trees.value], width)
+            for points in batches:
+                yield pa.array(score(np.stack(points.flatten())))
 
         return score_rows(F.struct(*[value.alias(f"x{n}") for n, value in enumerate(features)]))
 

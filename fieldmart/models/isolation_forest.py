@@ -10,18 +10,18 @@ from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmart.functions.exact import flag
 from fieldmart.models.baseline import Baseline
-from fieldmart.models.ensemble import TreeEnsemble
+from fieldmart.models.ensemble import Columns, TreeEnsemble
 from fieldmart.models.sampling import each_tree, uniform_draw
 from fieldmart.models.tree_kernels import Tree, expected_path_length, grow_isolation_tree
 from fieldmart.operators.distributions import quantiles, single_values
 from fieldmart.runtime import materialize_table, spread
 from fieldmart.sources.files import create_record, read_record
+from fieldmart.sources.schemas import PUMP_MEASURES
 
 # The score of a reading that is neither easier nor harder to isolate than any other.
 _NEUTRAL_SCORE = 0.5
@@ -55,10 +55,10 @@ class IsolationForest:
         sample_size = min(sample_size, readings)
         samples = _tree_samples(sensors, baseline, readings, trees, sample_size, seed)
 
-        def grow_tree(number: int, sample: pd.DataFrame) -> Tree:
-            chosen = sample.sort_values(["draw", "record_id"]).head(sample_size)
-            random = np.random.default_rng([seed, number])
-            return grow_isolation_tree(np.stack(chosen["point"]), random)
+        def grow_tree(number: int, sample: Columns) -> Tree:
+            chosen = np.lexsort([sample["record_id"], sample["draw"]])[:sample_size]
+            points = np.column_stack([sample[measure][chosen] for measure in PUMP_MEASURES])
+            return grow_isolation_tree(points, np.random.default_rng([seed, number]))
 
         forest = cls(baseline, TreeEnsemble.grow(samples, trees, grow_tree), sample_size)
         scored = materialize_table(spread(sensors).withColumn("anomaly_score", forest._score()))
@@ -110,7 +110,7 @@ def _tree_samples(
     pool_size = max(min(readings, trees * candidates), 1)
     pool = sensors.where(uniform_draw(seed, "record_id") < pool_size / max(readings, 1))
     return (
-        pool.select("record_id", F.array(*baseline.point()).alias("point"))
+        pool.select("record_id", *baseline.point())
         .withColumn("tree", each_tree(trees))
         .withColumn("draw", uniform_draw(seed, "record_id", "tree"))
         .where(F.col("draw") < candidates / pool_size)

@@ -15,12 +15,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmart.functions.exact import hundredths
-from fieldmart.models.ensemble import TreeEnsemble
+from fieldmart.models.ensemble import Columns, TreeEnsemble
 from fieldmart.models.sampling import bootstrap_copies, each_tree, uniform_draw
 from fieldmart.models.tree_kernels import Tree, grow_regression_tree
 from fieldmart.runtime import shuffle_partitions
@@ -63,16 +62,16 @@ class RandomForest:
             cell.alias("cell"), hundredths(label).alias("label"), F.xxhash64(*key).alias("example")
         )
 
-        def grow_tree(_: int, cells: pd.DataFrame) -> Tree:
-            places = np.stack(np.unravel_index(cells["cell"].to_numpy(), shape))
-            weights, sums = (cells[name].to_numpy(float) for name in ("weight", "label_sum"))
+        def grow_tree(_: int, cells: Columns) -> Tree:
+            places = np.stack(np.unravel_index(cells["cell"], shape))
+            weights, sums = (cells[name].astype(float) for name in ("weight", "label_sum"))
             return grow_regression_tree(places, weights, sums, edges, max_depth, max_nodes)
 
         return cls(TreeEnsemble.grow(_bootstrap_cells(located, trees, seed), trees, grow_tree))
 
     def prediction(self, features: Sequence[Column]) -> Column:
         """The mean of the trees, which lies within the training labels; 0 if there were none."""
-        if not self.ensemble.trees:
+        if not len(self.ensemble):
             return F.lit(0.0)
         return self.ensemble.mean_leaf_value(features) / 100
 

@@ -33,8 +33,7 @@ def operating_regimes(
     At most a share of ``tolerance`` of the readings lies nearer to another regime's mean.
     Regimes are numbered by size, so regime 0 is the most usual way to run.
     """
-    baseline = Baseline.fit_filled(sensors)
-    coordinates = [value.alias(axis) for axis, value in zip(_AXES, baseline.point())]
+    coordinates = Baseline.fit_filled(sensors).point()
     points = materialize_table(sensors.select("record_id", "pump_id", *coordinates))
     start = _starting_centres(points, regimes, seed)
     centres, clusters = _refine(points, start, regimes, tolerance)

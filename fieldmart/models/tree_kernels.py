@@ -1,19 +1,14 @@
-"""The NumPy steps of the tree models that run inside Spark tasks.
-
-A tree is a record of parallel arrays with one entry per node, the root first. A row goes from
-an inner node to ``left`` if its ``feature`` is at most ``threshold``, else to ``left + 1``. A
-leaf has an infinite threshold and is its own ``left``, so rows that reach it stay there.
-"""
+"""The NumPy steps of the tree models that run inside Spark tasks."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import iand
+from typing import NamedTuple
 
 import numpy as np
 
-Tree = dict[str, np.ndarray | int]
 Scorer = Callable[[np.ndarray], np.ndarray]
 
 _WORD_BITS = 64
@@ -23,9 +18,22 @@ _ROWS_PER_CACHE_BLOCK = 256
 _MOST_NODES_FOR_LEAF_SETS = 32_000
 
 
+class Tree(NamedTuple):
+    """Parallel arrays with one entry per node, level by level from the root.
+
+    A row goes from an inner node to ``left`` if its ``feature`` is at most ``threshold``, else to
+    ``left + 1``. A leaf has an infinite threshold and is its own ``left``, so rows stay there.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+
+
 def mean_leaf_scorer(trees: Sequence[Tree], features: int) -> Scorer:
     """A function from feature columns, as ``columns[feature, row]``, to mean leaf values."""
-    if sum(len(tree["left"]) for tree in trees) <= _MOST_NODES_FOR_LEAF_SETS:
+    if sum(len(tree.left) for tree in trees) <= _MOST_NODES_FOR_LEAF_SETS:
         return _leaf_set_scorer(trees, features)
     return lambda columns: sum(_walk(tree, columns) for tree in trees) / len(trees)
 
@@ -34,12 +42,12 @@ def _walk(tree: Tree, columns: np.ndarray) -> np.ndarray:
     """Move all rows down one tree together, a level at a time, and return their leaves' values."""
     rows = columns.shape[1]
     values, row = columns.ravel(), np.arange(rows)
-    left, column_start = tree["left"].astype(np.intp), tree["feature"].astype(np.intp) * rows
-    node = np.zeros(rows, dtype=np.intp)
-    for _ in range(tree["depth"]):
-        goes_right = values.take(column_start.take(node) + row) > tree["threshold"].take(node)
-        node = left.take(node) + goes_right
-    return tree["value"].take(node)
+    left, column_start = tree.left.astype(np.intp), tree.feature.astype(np.intp) * rows
+    node, parent = np.zeros(rows, dtype=np.intp), None
+    while not np.array_equal(node, parent):
+        goes_right = values.take(column_start.take(node) + row) > tree.threshold.take(node)
+        node, parent = left.take(node) + goes_right, node
+    return tree.value.take(node)
 
 
 def _leaf_set_scorer(trees: Sequence[Tree], features: int) -> Scorer:
@@ -73,17 +81,17 @@ def _leaf_set_scorer(trees: Sequence[Tree], features: int) -> Scorer:
 
 def _leaf_boxes(tree: Tree, features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each leaf's lower and upper bounds and value, padded with empty boxes to whole words."""
-    is_inner = np.isfinite(tree["threshold"])
+    is_inner = np.isfinite(tree.threshold)
     lows, highs = (np.full((len(is_inner), features), bound) for bound in (-np.inf, np.inf))
     for node in np.flatnonzero(is_inner):
-        left, feature = tree["left"][node], tree["feature"][node]
+        left, feature = tree.left[node], tree.feature[node]
         lows[left : left + 2], highs[left : left + 2] = lows[node], highs[node]
-        highs[left, feature] = lows[left + 1, feature] = tree["threshold"][node]
+        highs[left, feature] = lows[left + 1, feature] = tree.threshold[node]
     empty = np.full((-np.count_nonzero(~is_inner) % _WORD_BITS, features), np.inf)
     return (
         np.concatenate([lows[~is_inner], empty]),
         np.concatenate([highs[~is_inner], empty]),
-        np.pad(tree["value"][~is_inner], (0, len(empty))),
+        np.pad(tree.value[~is_inner], (0, len(empty))),
     )
 
 
@@ -110,7 +118,7 @@ def grow_isolation_tree(points: np.ndarray, random: np.random.Generator) -> Tree
         nodes.append((feature, threshold, len(queue), 0.0))
         goes_left = values <= threshold
         queue += [(members[goes_left], depth + 1), (members[~goes_left], depth + 1)]
-    return _tree(depth_limit, *map(np.array, zip(*nodes)))
+    return _tree(*map(np.array, zip(*nodes)))
 
 
 def grow_regression_tree(
@@ -154,7 +162,7 @@ def grow_regression_tree(
         node = (left_child[node] + goes_right)[goes_on]
         bins, weights, sums = bins[:, goes_on], weights[goes_on], sums[goes_on]
         first, width = first + width, 2 * splits.sum()
-    return _tree(len(levels) - 1, *map(np.concatenate, zip(*levels)))
+    return _tree(*map(np.concatenate, zip(*levels)))
 
 
 def _best_cuts(
@@ -181,13 +189,5 @@ def _best_cuts(
     return np.stack([best_gain, bins[best] + (gap[best] - 1) // 2])
 
 
-def _tree(
-    depth: int, feature: np.ndarray, threshold: np.ndarray, left: np.ndarray, value: np.ndarray
-) -> Tree:
-    return {
-        "depth": depth,
-        "feature": feature.astype(np.int8),
-        "threshold": threshold.astype(np.float64),
-        "left": left.astype(np.int32),
-        "value": value.astype(np.float64),
-    }
+def _tree(feature: np.ndarray, threshold: np.ndarray, left: np.ndarray, value: np.ndarray) -> Tree:
+    return Tree(feature.astype(np.int8), threshold, left.astype(np.int32), value.astype(float))

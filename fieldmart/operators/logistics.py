@@ -25,6 +25,7 @@ from fieldmart.operators.statistics import (
     describe,
     estimate_quantiles,
 )
+from fieldmart.runtime import in_few_tasks
 
 
 def enriched_deliveries(
@@ -116,7 +117,7 @@ def cost_summary(deliveries: DataFrame) -> DataFrame:
 def estimated_cost_summary(deliveries: DataFrame, rank_error: float = 0.005) -> DataFrame:
     """Cost per km for each product in one pass: exact but for the quartiles."""
     costs = deliveries.select("product_type", cost_per_km().alias("cost")).dropna(subset=["cost"])
-    summary = costs.groupBy("product_type").agg(
+    summary = in_few_tasks(costs).groupBy("product_type").agg(
         F.count("*").alias("value_count"),
         mean("cost").alias("mean_value"),
         F.min("cost").alias("min_value"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmart.operators.joins import lookup
-from fieldmart.runtime import materialize
+from fieldmart.runtime import materialize_table
 
 _COST = "decimal(20,2)"
 
@@ -37,8 +37,8 @@ def cheapest_paths(deliveries: DataFrame) -> DataFrame:
     leg, until none improves. Among equally cheap paths the one with fewer legs wins, so cycles
     and free legs do no harm.
     """
-    legs = materialize(priced_legs(deliveries))
-    best = materialize(
+    legs = materialize_table(priced_legs(deliveries))
+    best = materialize_table(
         busiest_source(legs).select(
             "origin",
             F.col("origin").alias("place"),
@@ -48,7 +48,7 @@ def cheapest_paths(deliveries: DataFrame) -> DataFrame:
         )
     )
     while not best.where("improved").isEmpty():
-        best = materialize(_extend(best, legs))
+        best = materialize_table(_extend(best, legs))
     return best.drop("improved")
 
 

@@ -52,6 +52,11 @@ def daily_oil(reports: DataFrame) -> DataFrame:
     return producing.groupBy("date").agg(total_or_zero("oil_ton").alias("total_oil_ton"))
 
 
+def daily_oil_of_known_wells(production: DataFrame, wells: DataFrame) -> DataFrame:
+    """:func:`daily_oil` without the reports whose well is missing or unknown."""
+    return daily_oil(producing_reports(production, wells))
+
+
 def daily_totals(cleaned: DataFrame) -> DataFrame:
     """Totals and mean conditions per date over cleaned reports, idle wells included."""
     return cleaned.groupBy("date").agg(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fieldmart.functions.exact import as_doubles, constant_double, flag, hundredths, or_zero, ratio
 from fieldmart.operators.distributions import frequencies, moments, quantiles
 from fieldmart.operators.reshape import aggregate_to_rows
-from fieldmart.runtime import materialize
+from fieldmart.runtime import in_few_tasks, materialize
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 FENCE_REACH = 1.5
@@ -185,5 +185,5 @@ def estimated_quantiles(
         )
         for measure in measures
     ]
-    estimates = aggregate_to_rows(rows, cells, keys)
+    estimates = aggregate_to_rows(in_few_tasks(rows), cells, keys)
     return estimates.select(*keys, "measure", "value_count", "estimates.*")

@@ -14,6 +14,7 @@ from fieldmart.functions.times import (
     hours_between,
     month_start,
 )
+from fieldmart.runtime import in_few_tasks
 
 WELL_DAY = ["well_id", "date"]
 
@@ -135,7 +136,7 @@ def reporting_wells(telemetry: DataFrame) -> DataFrame:
     Readings are sketched once per day, and the sketches merged upwards. A theta sketch depends
     only on the set of wells, so neither repeats nor row order change an estimate.
     """
-    days = dated_readings(telemetry).groupBy("date").agg(
+    days = in_few_tasks(dated_readings(telemetry)).groupBy("date").agg(
         F.count("*").alias("readings"),
         F.theta_sketch_agg("well_id", _SKETCH_SIZE_LOG2).alias("wells"),
     )

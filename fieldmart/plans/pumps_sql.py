@@ -145,19 +145,3 @@ FROM located f
 LEFT JOIN daily d ON d.well_id = f.well_id AND date BETWEEN failure_day - 7 AND failure_day
 GROUP BY failure_id, pump_id, f.well_id, failure_day
 """
-
-WELL_HEALTH = f"""
-WITH {FLAGGED},
-readings AS (SELECT well_id, alert FROM flagged JOIN pumps USING (pump_id)),
-logged AS (SELECT well_id FROM pump_failures JOIN pumps USING (pump_id))
-SELECT well_id, name AS well_name,
-       (SELECT coalesce(sum(oil_ton), 0)::DOUBLE FROM production t
-        WHERE t.well_id = w.well_id AND oil_ton > 0) AS total_oil_ton,
-       (SELECT max(timestamp) FROM well_telemetry t WHERE t.well_id = w.well_id)
-           AS last_telemetry_at,
-       (SELECT count(*) FROM pumps t WHERE t.well_id = w.well_id) AS pump_count,
-       (SELECT count(*) FROM logged t WHERE t.well_id = w.well_id) AS failures,
-       (SELECT count(*) FROM readings t WHERE t.well_id = w.well_id) AS sensor_readings,
-       (SELECT avg(alert::INT) FROM readings t WHERE t.well_id = w.well_id) AS alert_rate
-FROM wells w
-"""

@@ -11,11 +11,16 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldmart.sources.files import create_scratch_folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_ACTIONS = 8
 
+# A cluster that grows on demand has few cores at first, and must still be asked for more.
+_FEWEST_SKETCH_TASKS = 2048
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach: ``spark.checkpoint.dir``.
@@ -33,8 +38,8 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, unused location inside the shared folder."""
+def fresh_folder(spark: SparkSession) -> str:
+    """An unused location inside the shared folder, for output that has no other place."""
     return f"{shared_folder(spark)}/fieldmart-{uuid.uuid4().hex}"
 
 
@@ -47,7 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_table(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: readers prune columns and know the true size."""
     spark = rows.sparkSession
-    path = scratch_folder(spark)
+    path = f"{create_scratch_folder(spark, shared_folder(spark))}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -64,6 +69,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Merge input partitions, without a shuffle, into two per core.
+
+    Each task of an aggregation sends one sketch per group, and a single task merges them. This
+    ties their number to the size of the cluster instead of the size of the table.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(2 * cores, _FEWEST_SKETCH_TASKS))
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

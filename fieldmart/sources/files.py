@@ -29,6 +29,15 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
+def create_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside ``parent``. That folder alone is removed when Spark exits."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def read_record(spark: SparkSession, path: str) -> Record:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -64,12 +73,19 @@ class Ledger:
 
     def latest(self) -> Record:
         """The newest record, empty if there is none."""
-        length = self._length()
-        return read_record(self._spark, self._path(length - 1)) if length else {}
+        return self._before(self._length())
 
     def append(self, record: Record) -> None:
         create_record(self._spark, self._path(self._length()), record)
 
+    def amend(self, changes: Record) -> None:
+        """Append the newest record with ``changes``. It fails if another run appends meanwhile."""
+        number = self._length()
+        create_record(self._spark, self._path(number), self._before(number) | changes)
+
+    def _before(self, number: int) -> Record:
+        return read_record(self._spark, self._path(number - 1)) if number else {}
+
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"
 

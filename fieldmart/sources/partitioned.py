@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldmart.runtime import materialize
 from fieldmart.sources.files import Ledger, Record, count_matches, exists
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
@@ -104,6 +107,31 @@ class JournaledTable(PartitionedTable):
         self._journal.append(change)
         self._apply(change)
 
+    def merge(self, rows: DataFrame, combine: Combine, position: int) -> None:
+        """Rewrite the partitions that ``rows`` fall into as ``combine(stored rows, rows)``."""
+        arrived = materialize(rows)
+        touched = self.partitions_of(arrived)
+        self.rewrite(touched, combine(self.read(touched), arrived), position)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: str,
+        position: int,
+        resolve: Combine = lambda stored, arrived: arrived,
+    ) -> None:
+        """Keep one row per ``key``, which must stay in its partition.
+
+        ``resolve`` picks it from the stored and the new rows of the keys that have arrived.
+        """
+
+        def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            keys = arrived.select(key).distinct()
+            resolved = resolve(stored.join(keys, key, "left_semi"), arrived)
+            return stored.join(keys, key, "left_anti").unionByName(resolved)
+
+        self.merge(rows, combine, position)
+
     @property
     def _journal(self) -> Ledger:
         return Ledger(self.spark, f"{self.path}/_journal/ledger")
@@ -125,46 +153,12 @@ class JournaledTable(PartitionedTable):
         self._journal.append({"position": change["position"]})
 
 
-class KeyedTable(JournaledTable):
-    """A dataset with one row per whole-number key, in a fixed number of buckets.
+def id_bucket(key: str, buckets: int = 1024, neighbours_log2: int = 16) -> Column:
+    """A ``bucket`` to partition by, for a table that has ids but no date.
 
-    Neighbouring keys share a bucket. Changes mostly concern recent ids, so an upsert rewrites
-    few buckets. The layout must stay the same for the life of the dataset.
+    Neighbouring ids share a bucket. Changes mostly concern recent ids, so they touch few buckets.
     """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: str,
-        buckets: int = 1024,
-        neighbours_log2: int = 16,
-    ) -> None:
-        super().__init__(spark, path, StructType(list(schema)).add("bucket", "long"), "bucket")
-        self._key = key
-        self._bucket = F.pmod(F.shiftright(key, neighbours_log2), F.lit(buckets))
-
-    def rows(self) -> DataFrame:
-        return self.read().drop(self.column)
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        position: int,
-        resolve: Callable[[DataFrame, DataFrame], DataFrame] = lambda stored, arrived: arrived,
-    ) -> None:
-        """Store ``rows``, which are read more than once.
-
-        ``resolve`` gets the stored rows that have their keys, and the rows themselves, and
-        returns the row to keep for each key. By default the new ones win.
-        """
-        arrived = rows.withColumn(self.column, self._bucket)
-        buckets = self.partitions_of(arrived)
-        stored, keys = self.read(buckets), rows.select(self._key).distinct()
-        resolved = resolve(stored.join(keys, self._key, "left_semi"), arrived)
-        others = stored.join(keys, self._key, "left_anti")
-        self.rewrite(buckets, others.unionByName(resolved), position)
+    return F.pmod(F.shiftright(key, neighbours_log2), F.lit(buckets)).alias("bucket")
 
 
 def write_by_date(rows: DataFrame, path: str) -> PartitionedTable:

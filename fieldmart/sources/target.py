@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldmart.runtime import concurrently, scratch_folder
+from fieldmart.runtime import concurrently, fresh_folder
 from fieldmart.sources.warehouse import Warehouse
 
 
@@ -18,7 +18,7 @@ class Target:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root or scratch_folder(spark)).rstrip("/")
+        self.root = str(root or fresh_folder(spark)).rstrip("/")
 
     def path(self, dataset: str) -> str:
         return f"{self.root}/{dataset}"

@@ -62,7 +62,7 @@ class Warehouse:
         """Publish all that the block writes if it ends normally. Other tables stay as they are."""
         release = Release(self._spark, self._root)
         yield release
-        self._ledger.append(self._ledger.latest() | release.entries)
+        self._ledger.amend(release.entries)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace ``tables`` in one release and return them as read back."""

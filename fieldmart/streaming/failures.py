@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldmart.functions.times import calendar_day
+from fieldmart.functions.times import calendar_day, week_start
 from fieldmart.operators.failures import pre_failure_profiles
 from fieldmart.operators.joins import lookup
 from fieldmart.runtime import materialize
@@ -35,7 +35,7 @@ def stream_pre_failure(inputs: Inputs, folder: str) -> StreamJob:
     events = (
         readings.unionByName(failures, allowMissingColumns=True)
         .where(F.col("pump_id").isNotNull() & F.col("timestamp").isNotNull())
-        .withColumn("week", _week(calendar_day("timestamp")))
+        .withColumn("week", week_start(calendar_day("timestamp")))
     )
     history = PartitionedTable(inputs.spark, f"{folder}/history", events.schema, "week")
     schema = StructType.fromDDL(_PROFILES)
@@ -60,10 +60,8 @@ def _update_profiles(
     profiles: JournaledTable, history: PartitionedTable, affected: DataFrame, position: int
 ) -> None:
     day = F.col("day")
-    weeks = history.partitions_of(
-        affected.select(F.explode(F.array(_week(day), _week(F.date_sub(day, 1)))).alias("week"))
-    )
-    events = history.read(weeks)
+    weeks = F.explode(F.array(week_start(day), week_start(F.date_sub(day, 1)))).alias("week")
+    events = history.read(history.partitions_of(affected.select(weeks)))
     logged = events.where(F.col("failure_id").isNotNull()).select(
         "failure_id",
         "pump_id",
@@ -73,11 +71,5 @@ def _update_profiles(
     )
     failures = lookup(logged, affected, ["pump_id", "day"], "left_semi", deal_by="failure_id")
     fresh = pre_failure_profiles(events.where(F.col("failure_id").isNull()), materialize(failures))
-    fresh = materialize(fresh.withColumn("week", _week(calendar_day("failure_date"))))
-    touched = profiles.partitions_of(fresh)
-    others = profiles.read(touched).join(fresh.select("failure_id"), "failure_id", "left_anti")
-    profiles.rewrite(touched, others.unionByName(fresh), position)
-
-
-def _week(day: Column) -> Column:
-    return F.trunc(day, "week")
+    by_week = fresh.withColumn("week", week_start(calendar_day("failure_date")))
+    profiles.upsert(by_week, "failure_id", position)

@@ -10,7 +10,7 @@ from fieldmart.operators.telemetry import DAILY_COLUMNS
 from fieldmart.operators.wells import dashboard_figures, with_well_name
 from fieldmart.plans.lake import daily_telemetry_table, fold_readings
 from fieldmart.runtime import materialize
-from fieldmart.sources.partitioned import KeyedTable, read_parquet
+from fieldmart.sources.partitioned import JournaledTable, id_bucket, read_parquet
 from fieldmart.sources.schemas import PRODUCTION_FEED
 from fieldmart.streaming.job import Inputs, StreamJob, output_path, rewriting
 
@@ -29,15 +29,18 @@ def stream_telemetry_daily(inputs: Inputs, folder: str) -> StreamJob:
 
 def stream_well_kpi(inputs: Inputs, folder: str) -> StreamJob:
     """Keep each producing well's KPIs current. The state is one row of sums per well."""
-    wells = inputs.table("wells")
-    figures = dashboard_figures(inputs.stream("production"))
-    schema = with_well_name(figures, wells).schema
-    kpis = KeyedTable(inputs.spark, output_path(folder), schema, "well_id")
+
+    def named(figures: DataFrame) -> DataFrame:
+        return with_well_name(figures, inputs.table("wells")).select("*", id_bucket("well_id"))
 
     def apply(changed: DataFrame, number: int) -> None:
-        kpis.upsert(with_well_name(materialize(changed), wells), number)
+        # Computed on its own, so that every partition commits its state whatever the join skips.
+        kpis.upsert(named(materialize(changed)), "well_id", number)
 
-    return StreamJob(folder, rewriting(figures, kpis, apply).outputMode("update"), kpis.rows)
+    figures = dashboard_figures(inputs.stream("production"))
+    kpis = JournaledTable(inputs.spark, output_path(folder), named(figures).schema, "bucket")
+    writer = rewriting(figures, kpis, apply).outputMode("update")
+    return StreamJob(folder, writer, lambda: kpis.read().drop("bucket"))
 
 
 def stream_feed_upsert(inputs: Inputs, folder: str) -> StreamJob:
@@ -45,21 +48,24 @@ def stream_feed_upsert(inputs: Inputs, folder: str) -> StreamJob:
 
     Rejected lines are kept too; :func:`quarantined_lines` reads them.
     """
-    lines, wells = inputs.stream("production_feed"), inputs.table("wells")
-    columns = ["prod_id", *(name for name in lines.columns if name != "prod_id")]
-    schema = feed.typed_lines(lines).select(columns).schema
-    reports = KeyedTable(inputs.spark, output_path(folder), schema, "prod_id")
+
+    def bucketed(typed: DataFrame) -> DataFrame:
+        return typed.select("prod_id", *typed.drop("prod_id").columns, id_bucket("prod_id"))
 
     def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return feed.latest_versions(stored.unionByName(arrived))
 
     def apply(batch: DataFrame, number: int) -> None:
-        screened = materialize(feed.screen_lines(batch, wells))
+        screened = materialize(feed.screen_lines(batch, inputs.table("wells")))
         quarantine = f"{folder}/rejected/batch={number}"
         feed.rejected_lines(screened).write.parquet(quarantine, mode="overwrite")
-        reports.upsert(feed.accepted_lines(screened), number, keep_latest)
+        reports.upsert(bucketed(feed.accepted_lines(screened)), "prod_id", number, keep_latest)
 
-    return StreamJob(folder, rewriting(lines, reports, apply), reports.rows)
+    lines = inputs.stream("production_feed")
+    schema = bucketed(feed.typed_lines(lines)).schema
+    reports = JournaledTable(inputs.spark, output_path(folder), schema, "bucket")
+    writer = rewriting(lines, reports, apply)
+    return StreamJob(folder, writer, lambda: reports.read().drop("bucket"))
 
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:

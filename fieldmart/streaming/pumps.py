@@ -6,12 +6,10 @@ it, so a reading gets the same verdict whenever it arrives.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmart.functions.times import calendar_day
+from fieldmart.functions.times import calendar_day, month_start
 from fieldmart.models.baseline import Baseline
 from fieldmart.models.isolation_forest import IsolationForest
 from fieldmart.operators.anomalies import READING_COLUMNS
@@ -19,9 +17,9 @@ from fieldmart.operators.pumps import pump_condition, three_factor_risk
 from fieldmart.plans.pumps import ISOLATION_COLUMNS
 from fieldmart.runtime import materialize
 from fieldmart.sources.files import Ledger
-from fieldmart.sources.partitioned import no_rows, read_parquet
+from fieldmart.sources.partitioned import JournaledTable, no_rows, read_parquet
 from fieldmart.sources.warehouse import Warehouse
-from fieldmart.streaming.job import Inputs, StreamJob, appending, output_path
+from fieldmart.streaming.job import Inputs, StreamJob, appending, output_path, rewriting
 
 
 def stream_sensor_alerts(inputs: Inputs, folder: str) -> StreamJob:
@@ -41,25 +39,48 @@ def stream_isolation_scores(inputs: Inputs, folder: str) -> StreamJob:
 def stream_anomalies_per_day(inputs: Inputs, folder: str) -> StreamJob:
     """Keep each day's readings, z-score anomalies and exact number of affected pumps current.
 
-    A stream cannot count distinct values. So a second branch lets each pump through once per
-    day on which it is flagged, and those rows are counted. No day keeps a set of its pumps.
+    An exact count must remember each day's pumps for as long as late readings can come. They are
+    kept in a table by month, not in the state store, and a batch recounts the months it touches.
     """
     flagged = _stored_baseline(inputs, folder).flag(inputs.stream("pump_sensors"))
-    dated = flagged.where(F.col("timestamp").isNotNull()).withColumn(
-        "date", calendar_day("timestamp")
-    )
-    affected = dated.where((F.col("zscore_anomaly") == 1) & F.col("pump_id").isNotNull())
-    days = (
-        dated.select("date", "zscore_anomaly")
-        .unionByName(affected.select("date", "pump_id").dropDuplicates(), allowMissingColumns=True)
-        .groupBy("date")
-        .agg(
-            F.count("zscore_anomaly").alias("readings"),
-            F.sum("zscore_anomaly").alias("anomalies"),
-            F.count("pump_id").alias("affected_pumps"),
+    shape = _pump_day_counts(flagged)
+    pump_days = JournaledTable(inputs.spark, f"{folder}/pump_days", shape.schema, "month")
+    days = JournaledTable(inputs.spark, output_path(folder), _day_counts(shape).schema, "month")
+
+    def add_counts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return stored.unionByName(arrived).groupBy("month", "date", "pump_id").agg(*_count_sums())
+
+    def apply(batch: DataFrame, number: int) -> None:
+        arrived = materialize(_pump_day_counts(batch))
+        months = days.partitions_of(arrived)
+        if pump_days.recover() != number:
+            pump_days.rewrite(months, add_counts(pump_days.read(months), arrived), number)
+        days.rewrite(months, _day_counts(pump_days.read(months)), number)
+
+    return StreamJob(folder, rewriting(flagged, days, apply), lambda: days.read().drop("month"))
+
+
+def _pump_day_counts(flagged: DataFrame) -> DataFrame:
+    """Counts per day and flagged pump. Normal readings are all counted under a null pump."""
+    anomaly, date = F.col("zscore_anomaly"), calendar_day("timestamp")
+    return (
+        flagged.where(F.col("timestamp").isNotNull())
+        .groupBy(
+            month_start(date).alias("month"),
+            date.alias("date"),
+            F.when(anomaly == 1, F.col("pump_id")).alias("pump_id"),
         )
+        .agg(F.count("*").alias("readings"), F.sum(anomaly).alias("anomalies"))
     )
-    return _replacing(days, folder, lambda rows: rows)
+
+
+def _day_counts(pump_days: DataFrame) -> DataFrame:
+    affected = F.count("pump_id").alias("affected_pumps")
+    return pump_days.groupBy("month", "date").agg(*_count_sums(), affected)
+
+
+def _count_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("readings", "anomalies")]
 
 
 def stream_pump_risk(inputs: Inputs, folder: str) -> StreamJob:
@@ -70,21 +91,14 @@ def stream_pump_risk(inputs: Inputs, folder: str) -> StreamJob:
     """
     flagged = _stored_baseline(inputs, folder).flag(inputs.stream("pump_sensors"))
     condition = pump_condition(flagged, anomaly_rate="zscore_anomaly")
-    return _replacing(condition, folder, three_factor_risk)
-
-
-def _replacing(
-    totals: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame]
-) -> StreamJob:
-    """Replace the output table after each batch by ``finish`` of the whole aggregate."""
-    spark, path = totals.sparkSession, output_path(folder)
-    schema = finish(no_rows(spark, totals.schema)).schema
+    path = output_path(folder)
+    schema = three_factor_risk(no_rows(inputs.spark, condition.schema)).schema
 
-    def replace(batch: DataFrame, _: int) -> None:
-        finish(materialize(batch)).write.parquet(path, mode="overwrite")
+    def replace(all_pumps: DataFrame, _: int) -> None:
+        three_factor_risk(materialize(all_pumps)).write.parquet(path, mode="overwrite")
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(replace)
-    return StreamJob(folder, writer, lambda: read_parquet(spark, path, schema))
+    writer = condition.writeStream.outputMode("complete").foreachBatch(replace)
+    return StreamJob(folder, writer, lambda: read_parquet(inputs.spark, path, schema))
 
 
 def _stored_baseline(inputs: Inputs, folder: str) -> Baseline:

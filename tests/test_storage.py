@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from fieldmart.runtime import scratch_folder, shared_folder
+from fieldmart.runtime import fresh_folder, shared_folder
 from fieldmart.sources.files import Ledger, create_record
-from fieldmart.sources.partitioned import JournaledTable, KeyedTable, write_by_date
+from fieldmart.sources.partitioned import JournaledTable, id_bucket, write_by_date
 from fieldmart.sources.warehouse import Warehouse
 from tests.support import data_files
 
@@ -94,20 +94,21 @@ def test_a_change_that_stopped_between_two_days_is_finished(spark, tmp_path, mon
 
 def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
     def rows(*pairs):
-        return spark.createDataFrame(list(pairs), "key long, value string")
+        values = spark.createDataFrame(list(pairs), "key long, value string")
+        return values.select("*", id_bucket("key"))
 
-    stored = KeyedTable(spark, str(tmp_path), rows().schema, "key")
-    stored.upsert(rows((-5, "old"), (1, "old"), (2, "old")), 0)
+    stored = JournaledTable(spark, str(tmp_path), rows().schema, "bucket")
+    stored.upsert(rows((-5, "old"), (1, "old"), (2, "old")), "key", 0)
     before = data_files(tmp_path)
-    stored.upsert(rows((2, "new"), (3, "new")), 1)
+    stored.upsert(rows((2, "new"), (3, "new")), "key", 1)
 
-    assert dict(stored.rows().collect()) == {-5: "old", 1: "old", 2: "new", 3: "new"}
+    assert dict(stored.read().drop("bucket").collect()) == {-5: "old", 1: "old", 2: "new", 3: "new"}
     assert len(before.items() & data_files(tmp_path).items()) == 1
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
-    assert scratch_folder(spark).startswith(shared_folder(spark) + "/")
-    assert scratch_folder(spark) != scratch_folder(spark)
+    assert fresh_folder(spark).startswith(shared_folder(spark) + "/")
+    assert fresh_folder(spark) != fresh_folder(spark)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -6,9 +6,9 @@ from fieldmart.models import tree_kernels as kernels
 
 def leaf_value(tree, point):
     node = 0
-    while tree["left"][node] != node:
-        node = tree["left"][node] + (point[tree["feature"][node]] > tree["threshold"][node])
-    return tree["value"][node]
+    while tree.left[node] != node:
+        node = tree.left[node] + (point[tree.feature[node]] > tree.threshold[node])
+    return tree.value[node]
 
 
 def regression_tree(bins, labels, max_depth=30, max_nodes=10**6):
@@ -22,7 +22,7 @@ def test_both_scorers_equal_following_each_path(copies):
     draw = np.random.default_rng(0)
     trees = [kernels.grow_isolation_tree(draw.normal(size=(256, 3)), draw) for _ in range(12)]
     trees.append(kernels.grow_isolation_tree(np.ones((9, 3)), draw))
-    on_thresholds = np.repeat([[tree["threshold"][0]] for tree in trees[:-1]], 3, axis=1)
+    on_thresholds = np.repeat([[tree.threshold[0]] for tree in trees[:-1]], 3, axis=1)
     points = np.vstack([draw.normal(size=(600, 3)) * 2, on_thresholds])
 
     scores = kernels.mean_leaf_scorer(trees * copies, 3)(points.T.copy())
@@ -54,6 +54,6 @@ def test_every_split_is_the_best_one_that_a_full_search_finds(seed):
 
 def test_trees_stop_at_their_size_limit_and_at_equal_labels():
     bins = np.arange(64)[None, :]
-    assert len(regression_tree(bins, np.arange(64.0))["left"]) == 127
-    assert len(regression_tree(bins, np.arange(64.0), max_nodes=40)["left"]) == 31
-    assert len(regression_tree(bins, np.ones(64))["left"]) == 1
+    assert len(regression_tree(bins, np.arange(64.0)).left) == 127
+    assert len(regression_tree(bins, np.arange(64.0), max_nodes=40).left) == 31
+    assert len(regression_tree(bins, np.ones(64)).left) == 1
