@@ -169,12 +169,14 @@ def _best_cuts(
     node: np.ndarray, bins: np.ndarray, weights: np.ndarray, sums: np.ndarray
 ) -> np.ndarray:
     """For each node, the gain of its best cut along one feature, and the last bin to go left."""
-    order = np.argsort(node * (bins.max() + 1) + bins)
-    node, bins = node[order], bins[order]
+    bin_count = bins.max() + 1
+    weights, sums = (np.bincount(node * bin_count + bins, amounts) for amounts in (weights, sums))
+    occupied = np.flatnonzero(weights > 0)
+    node, bins = np.divmod(occupied, bin_count)
     starts = np.flatnonzero(np.diff(node, prepend=-1))
 
     def left_and_right(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        so_far = np.concatenate([[0], amounts[order].cumsum()])
+        so_far = np.concatenate([[0], amounts[occupied].cumsum()])
         borders = np.append(so_far[starts], so_far[-1])
         return so_far[1:] - borders[node], borders[node + 1] - so_far[1:]
 

@@ -66,7 +66,7 @@ def running(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     )
     so_far = (
-        Window.partitionBy("_range", *keys)
+        Window.partitionBy(*keys, "_range")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
