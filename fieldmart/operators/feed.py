@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldmart.functions.parsing import parse_date, parse_decimal
 from fieldmart.operators.joins import lookup
-from fieldmart.sources.schemas import PRODUCTION_MEASURES, SPECS
+from fieldmart.sources.schemas import PRODUCTION_FEED, PRODUCTION_MEASURES, SPECS
 
 # Of two versions of a report, the one that is greater in these columns is the later one.
 VERSION = ["received_at", "line_id"]
 
-REPORT_COLUMNS = SPECS["production"].schema.names
+# A stored report remembers the line that it came from; an original report has none.
+VERSIONED_REPORTS = StructType(
+    [*SPECS["production"].schema, *(PRODUCTION_FEED.schema[name] for name in VERSION)]
+)
 
 
 def screen_lines(feed: DataFrame, wells: DataFrame) -> DataFrame:
@@ -56,23 +60,6 @@ def latest_versions(lines: DataFrame) -> DataFrame:
     return latest.select("prod_id", "line.*").select(lines.columns)
 
 
-def merge_reports(production: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Replace or add one report per correction. ``outcome`` tells kept, updated or inserted.
-
-    The table is only ever filtered by the corrections' ids, so it is not shuffled while an
-    upload is small enough to broadcast.
-    """
-    corrected_ids = corrections.select("prod_id")
-    kept = production.join(corrected_ids, "prod_id", "left_anti")
-    replaced = production.join(corrected_ids, "prod_id", "left_semi").select(
-        "prod_id", F.lit("updated").alias("outcome")
-    )
-    applied = corrections.select(REPORT_COLUMNS).join(replaced, "prod_id", "left")
-    return kept.select(*REPORT_COLUMNS, F.lit("kept").alias("outcome")).unionByName(
-        applied.fillna({"outcome": "inserted"})
-    )
-
-
 def newer_versions(corrections: DataFrame, stored: DataFrame) -> DataFrame:
     """The corrections that are later than the stored version, with the ``stored_date`` it has.
 
@@ -83,3 +70,15 @@ def newer_versions(corrections: DataFrame, stored: DataFrame) -> DataFrame:
     )
     is_newer = F.col("stored_version").isNull() | (F.struct(*VERSION) > F.col("stored_version"))
     return corrections.join(current, "prod_id", "left").where(is_newer).drop("stored_version")
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Put the rows of :func:`newer_versions` in. ``outcome`` tells kept, updated or inserted.
+
+    Both steps only filter the stored table by ids, so it is not shuffled as long as the
+    upload is small enough for Spark to broadcast.
+    """
+    kept = stored.join(changes.select("prod_id"), "prod_id", "left_anti")
+    outcome = F.when(F.col("stored_date").isNull(), "inserted").otherwise("updated")
+    applied = changes.withColumn("outcome", outcome).drop("stored_date")
+    return kept.withColumn("outcome", F.lit("kept")).unionByName(applied)

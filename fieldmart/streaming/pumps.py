@@ -17,7 +17,7 @@ from fieldmart.operators.pumps import pump_condition, three_factor_risk
 from fieldmart.plans.pumps import ISOLATION_COLUMNS
 from fieldmart.runtime import materialize
 from fieldmart.sources.files import Ledger
-from fieldmart.sources.partitioned import JournaledTable, no_rows, read_parquet
+from fieldmart.sources.partitioned import JournaledTable, PartitionedTable, id_bucket, no_rows
 from fieldmart.sources.warehouse import Warehouse
 from fieldmart.streaming.job import Inputs, StreamJob, appending, output_path, rewriting
 
@@ -91,14 +91,17 @@ def stream_pump_risk(inputs: Inputs, folder: str) -> StreamJob:
     """
     flagged = _stored_baseline(inputs, folder).flag(inputs.stream("pump_sensors"))
     condition = pump_condition(flagged, anomaly_rate="zscore_anomaly")
-    path = output_path(folder)
-    schema = three_factor_risk(no_rows(inputs.spark, condition.schema)).schema
+
+    def scored(all_pumps: DataFrame) -> DataFrame:
+        return three_factor_risk(all_pumps).select("*", id_bucket("pump_id"))
 
     def replace(all_pumps: DataFrame, _: int) -> None:
-        three_factor_risk(materialize(all_pumps)).write.parquet(path, mode="overwrite")
+        risks.replace(scored(materialize(all_pumps)))
 
+    schema = scored(no_rows(inputs.spark, condition.schema)).schema
+    risks = PartitionedTable(inputs.spark, output_path(folder), schema, "bucket")
     writer = condition.writeStream.outputMode("complete").foreachBatch(replace)
-    return StreamJob(folder, writer, lambda: read_parquet(inputs.spark, path, schema))
+    return StreamJob(folder, writer, lambda: risks.read().drop("bucket"))
 
 
 def _stored_baseline(inputs: Inputs, folder: str) -> Baseline:

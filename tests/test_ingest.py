@@ -86,14 +86,15 @@ def upload(folder, *lines):
     return write_source(folder, production=reports, production_feed=feed)
 
 
-def test_uploads_accumulate_and_a_repeat_changes_no_value(spark, tmp_path):
+def test_uploads_accumulate_and_repeated_or_older_lines_change_no_value(spark, tmp_path):
     first = upload(tmp_path / "first", (1, 8, 1, 1, "7"), (2, 8, 4, 4, "9"))
-    second = upload(tmp_path / "second", (3, 9, 2, 2, "8"), (4, 9, 3, 99, "6"))
+    second = upload(tmp_path / "second", (3, 9, 2, 2, "8"), (4, 9, 3, 99, "6"), (5, 7, 1, 1, "2"))
     merged = [ingest.production_upsert(spark, s, tmp_path / "out") for s in (first, second, second)]
 
     assert column(merged[0], "outcome", "prod_id") == ["updated", "kept", "kept", "inserted"]
     assert column(merged[1], "oil_ton", "prod_id") == [7, 8, 1, 9]
-    assert_same_rows(merged[2], merged[1])
+    assert_same_rows(merged[2].drop("outcome"), merged[1].drop("outcome"))
+    assert column(merged[2], "outcome", "prod_id") == ["kept"] * 4
     quarantine = Target(spark, tmp_path / "out").tables.read("feed_rejected")
     assert quarantine.select("date", "reject_reason").collect() == [("2024-03-99", "bad_date")]
 
