@@ -48,7 +48,10 @@ def operating_regimes(
 
 
 def _starting_centres(points: DataFrame, wanted: int, seed: int) -> Centres:
-    """MLlib seeds its draws per partition, so the sample is given a layout that never varies."""
+    """Centres from a sample of about ``_ROWS_FOR_START`` points, however large the table.
+
+    MLlib seeds its draws per partition, so the sample is given a layout that never varies.
+    """
     share = _ROWS_FOR_START / max(points.count(), 1)
     sample = points.where(uniform_draw(seed, "record_id") < share).groupBy(_AXES).count()
     sample = materialize(sample.repartition(1).sortWithinPartitions(_AXES))

@@ -77,7 +77,7 @@ def episodes(flagged: DataFrame, flag_column: str = "zscore_anomaly") -> DataFra
 def trailing_anomalies(
     sensors: DataFrame, hours: int = 24, threshold: float = Z_THRESHOLD
 ) -> DataFrame:
-    """Judge each vibration value against those of the same pump in the ``hours`` before it."""
+    """Compare each vibration value with those of the same pump in the ``hours`` before it."""
     value = F.col("value")
     readings = sensors.where(F.col("vibration").isNotNull()).select(
         *READING_COLUMNS, hundredths("vibration").alias("value")

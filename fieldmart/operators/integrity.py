@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmart.functions.exact import or_zero
-from fieldmart.operators.joins import lookup
+from fieldmart.operators.joins import lookup, unknown_keys
 from fieldmart.operators.reshape import aggregate_to_rows, stack
+from fieldmart.runtime import materialize_table
 from fieldmart.sources.schemas import SPECS, TableSpec
 
+_KEY_FAULTS = {"primary_key": "repeated", "foreign_key": "unknown"}
+
 
 def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column with the number of rows and of nulls."""
@@ -79,9 +82,7 @@ def _offending_values(
     for column in spec.required:
         yield column, "not_null", rows.where(F.col(column).isNull()).groupBy().count()
     for column, parent in spec.foreign_keys.items():
-        counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
-        orphans = counts.join(_parent_keys(tables, parent, column), column, "left_anti")
-        yield column, "foreign_key", orphans
+        yield column, "foreign_key", unknown_keys(rows, tables[parent], column)
 
 
 def screen_rows(
@@ -97,19 +98,12 @@ def screen_rows(
     required = [key, *spec.required] if key else spec.required
     reasons = [F.when(F.col(name).isNull(), f"missing_{name}") for name in required]
     marked = rows
-    if key:
-        shared = rows.groupBy(key).agg(F.count("*").alias("_sharers")).where(F.col("_sharers") > 1)
-        marked = lookup(marked, shared, key, deal_by=row_id)
-        reasons.append(F.when(F.col("_sharers").isNotNull(), f"repeated_{key}"))
-    for column, parent in spec.foreign_keys.items():
-        found = f"_found_{column}"
-        keys = _parent_keys(parents, parent, column).withColumn(found, F.lit(True))
-        marked = lookup(marked, keys, column, deal_by=row_id)
-        is_orphan = F.col(column).isNotNull() & F.col(found).isNull()
-        reasons.append(F.when(is_orphan, f"unknown_{column}"))
-    reason = F.coalesce(*reasons, F.lit(None).cast("string"))
-    return marked.select(*rows.columns, reason.alias("reject_reason"))
-
-
-def _parent_keys(tables: Mapping[str, DataFrame], parent: str, column: str) -> DataFrame:
-    return tables[parent].select(F.col(SPECS[parent].primary_key).alias(column))
+    for column, rule, values in _offending_values(spec, {**parents, spec.name: rows}):
+        if fault := _KEY_FAULTS.get(rule):
+            # Offending keys are usually few. Once their size is known, the rows need no shuffle.
+            reason = f"{fault}_{column}"
+            keys = materialize_table(values.select(column)).withColumn(reason, F.lit(reason))
+            marked = lookup(marked, keys, column, deal_by=row_id)
+            reasons.append(F.col(reason))
+    first_reason = F.coalesce(*reasons, F.lit(None).cast("string"))
+    return marked.select(*rows.columns, first_reason.alias("reject_reason"))

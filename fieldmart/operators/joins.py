@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmart.runtime import shuffle_partitions
+from fieldmart.runtime import materialize_table, shuffle_partitions
 
 _SAMPLE_ONE_IN = 128
 
@@ -50,6 +50,25 @@ def lookup(
     return joined.select(*dict.fromkeys(facts.columns + joined.columns))
 
 
+def unknown_keys(facts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The non-null values of ``key`` that ``parents`` lacks, each with its ``count`` of facts."""
+    counts = facts.where(F.col(key).isNotNull()).groupBy(key).count()
+    return counts.join(parents.select(key), key, "left_anti")
+
+
+def with_known_key(facts: DataFrame, parents: DataFrame, key: str, *, deal_by: str) -> DataFrame:
+    """The facts whose ``key`` is found in ``parents``.
+
+    When the known keys are too many to broadcast, the unknown ones are usually still few.
+    Filtering by those shuffles only distinct keys, and spares the facts themselves.
+    """
+    known = parents.select(key)
+    if _fits_broadcast(known):
+        return lookup(facts, known, key, "left_semi", deal_by=deal_by)
+    unknown = materialize_table(unknown_keys(facts, known, key).select(key))
+    return lookup(facts.where(F.col(key).isNotNull()), unknown, key, "left_anti", deal_by=deal_by)
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -13,7 +13,8 @@ from fieldmart.functions.measures import (
     rounded_downtime_ratio,
 )
 from fieldmart.functions.times import month_start
-from fieldmart.operators.joins import lookup
+from fieldmart.operators.cleaning import DERIVED_COLUMNS
+from fieldmart.operators.joins import lookup, with_known_key
 from fieldmart.operators.statistics import equal_width_edges, with_bins
 
 CONDITIONS = ("pressure", "temperature")
@@ -22,8 +23,13 @@ CONDITION_BINS = 5
 
 def producing_reports(production: DataFrame, wells: DataFrame) -> DataFrame:
     """The reports that show oil and belong to a known well."""
-    producing = production.where(is_producing())
-    return lookup(producing, wells.select("well_id"), "well_id", "left_semi", deal_by="prod_id")
+    return with_known_key(production.where(is_producing()), wells, "well_id", deal_by="prod_id")
+
+
+def with_well_attributes(cleaned: DataFrame, wells: DataFrame) -> DataFrame:
+    """Cleaned reports with all columns of their well, ahead of the derived columns."""
+    joined = lookup(cleaned, wells, "well_id", "inner", deal_by="prod_id")
+    return as_doubles(joined.select(*joined.drop(*DERIVED_COLUMNS).columns, *DERIVED_COLUMNS))
 
 
 def production_detail(production: DataFrame, wells: DataFrame) -> DataFrame:

@@ -69,16 +69,12 @@ def unrounded_kpi(production: DataFrame, wells: DataFrame) -> DataFrame:
     return with_well_name(figures, wells)
 
 
-def trimmed_kpi(trimmed: DataFrame) -> DataFrame:
+def trimmed_kpi(trimmed: DataFrame, wells: DataFrame) -> DataFrame:
     """Mean oil and downtime over the producing days that the analysts' cleaning leaves."""
-    return (
-        trimmed.where(is_producing())
-        .groupBy("well_id", "name")
-        .agg(
-            mean("oil_ton").alias("avg_oil"),
-            _percent_of_day(clipped_downtime_hours()).alias("downtime_pct"),
-        )
+    figures = _per_producing_well(
+        trimmed, avg_oil=mean("oil_ton"), downtime_pct=_percent_of_day(clipped_downtime_hours())
     )
+    return with_well_name(figures, wells, "name")
 
 
 def availability_kpi(repaired: DataFrame, wells: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmart.functions.exact import as_doubles
 from fieldmart.operators import cleaning, production, statistics, telemetry, wells
 from fieldmart.operators.anomalies import zscore_flagged
 from fieldmart.runtime import materialize
@@ -41,7 +40,7 @@ def production_exploration_report(
 
     Writes both tables and returns the daily one.
     """
-    trimmed = cleaning.trim_production(*_reports_and_wells(spark, source))
+    trimmed, known_wells = _trimmed_and_wells(spark, source)
     daily = production.daily_totals(trimmed).select(
         "date",
         F.col("total_oil_ton").alias("total_oil"),
@@ -49,7 +48,7 @@ def production_exploration_report(
         "avg_temperature",
         F.col("avg_downtime_ratio").alias("downtime_coef"),
     )
-    tables = {"daily": daily, "well_kpi_explore": wells.trimmed_kpi(trimmed)}
+    tables = {"daily": daily, "well_kpi_explore": wells.trimmed_kpi(trimmed, known_wells)}
     return Target(spark, target).replace("reports/production_exploration", tables)["daily"]
 
 
@@ -75,12 +74,12 @@ def production_analysis_report(
 
 def production_clean_explore(spark: SparkSession, source: str) -> DataFrame:
     """Reports with their well's attributes, gaps of producing days filled and outliers dropped."""
-    return as_doubles(cleaning.trim_production(*_reports_and_wells(spark, source)))
+    return production.with_well_attributes(*_trimmed_and_wells(spark, source))
 
 
 def well_kpi_explore(spark: SparkSession, source: str) -> DataFrame:
     """Each well's mean oil and downtime once oil outliers are dropped."""
-    return wells.trimmed_kpi(cleaning.trim_production(*_reports_and_wells(spark, source)))
+    return wells.trimmed_kpi(*_trimmed_and_wells(spark, source))
 
 
 def best_worst_wells(spark: SparkSession, source: str) -> DataFrame:
@@ -161,5 +160,10 @@ def _reports_and_wells(spark: SparkSession, source: str) -> list[DataFrame]:
     return read_tables(spark, source, "production", "wells")
 
 
+def _trimmed_and_wells(spark: SparkSession, source: str) -> list[DataFrame]:
+    reports, known_wells = _reports_and_wells(spark, source)
+    return [cleaning.trim_production(reports, known_wells), known_wells]
+
+
 def _producing_reports(spark: SparkSession, source: str) -> DataFrame:
     return production.producing_reports(*_reports_and_wells(spark, source))

@@ -64,13 +64,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a table that has too few files for a costly step to come."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    if 2 * rows.rdd.getNumPartitions() > cores:
         return rows
     return rows.repartition(cores)
 
 
 def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Merge input partitions, without a shuffle, into two per core.
+    """Merge a huge table's input partitions, without a shuffle, into about two per core.
 
     Each task of an aggregation sends one sketch per group, and a single task merges them. This
     ties their number to the size of the cluster instead of the size of the table.

@@ -42,11 +42,14 @@ class PartitionedTable:
         self.column = column
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all."""
-        rows = read_parquet(self.spark, self.path, self.schema)
+        """The rows of all partitions, or of the given ones without listing the others' files."""
         if partitions is None:
-            return rows
-        return rows.where(F.col(self.column).cast("string").isin(list(partitions)))
+            return read_parquet(self.spark, self.path, self.schema)
+        folders = f"{self.path}/{self.column}={{{','.join(partitions)}}}"
+        if not partitions or not count_matches(self.spark, folders):
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(folders).select(self.schema.names)
 
     def folder_count(self) -> int:
         return count_matches(self.spark, f"{self.path}/{self.column}=*")

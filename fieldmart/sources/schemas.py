@@ -18,7 +18,7 @@ FLOAT = T.DoubleType()
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's schema and rules. ``foreign_keys`` maps a column to the table it points at."""
+    """A table's schema and rules. ``foreign_keys`` maps a column to the table whose key it is."""
 
     name: str
     schema: T.StructType

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fieldmart.operators.joins import lookup
+from fieldmart.operators.joins import lookup, with_known_key
 from tests.support import assert_same_rows, largest_task_share, physical_plan
 
 
@@ -37,3 +37,12 @@ def test_large_attributes_are_not_broadcast_and_busy_keys_are_spread(facts, attr
 def test_small_attributes_spare_the_facts_a_shuffle(facts, attributes):
     plan = physical_plan(lookup(facts, attributes, "key", deal_by="id"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_many_known_keys_and_few_unknown_ones_spare_the_facts_a_shuffle(spark, configure, facts):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    parents = spark.range(5, 100_000).toDF("key")
+    known = with_known_key(facts, parents, "key", deal_by="id")
+
+    assert "hashpartitioning" not in physical_plan(known)
+    assert_same_rows(known, facts.where("key >= 5"))

@@ -25,8 +25,8 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_source):
 
 def test_reading_some_days_opens_only_their_folders(spark, awkward_source, tmp_path):
     stored = write_by_date(read_table(spark, awkward_source, "production"), str(tmp_path))
-    plan = physical_plan(stored.read(["2024-03-01"]))
-    assert re.search(r"PartitionFilters: \[[^]]*2024-03-01", plan)
+    files = stored.read(["2024-03-01", "1999-01-01"]).inputFiles()
+    assert {file.split("/")[-2] for file in files} == {"date=2024-03-01"}
 
 
 @pytest.mark.parametrize(
