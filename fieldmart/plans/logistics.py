@@ -37,12 +37,19 @@ def delay_by_weather(spark: SparkSession, source: str) -> DataFrame:
 
 
 def delay_by_driver(spark: SparkSession, source: str) -> DataFrame:
-    """Driver names ranked by mean delivery delay."""
+    """Driver names ranked by mean delivery delay.
+
+    Namesakes merge, and trips with an unknown or nameless driver are left out. Early arrivals
+    count as negative delay.
+    """
     return logistics.drivers_by_delay(_driver_sums(spark, source))
 
 
 def delay_box_stats(spark: SparkSession, source: str) -> DataFrame:
-    """Quartiles, whiskers and outliers of delay for each weather condition."""
+    """Quartiles, whiskers and outliers of delay for each weather condition.
+
+    Most trips are punctual and a few are days late, so this says more than a mean does.
+    """
     return logistics.delay_boxes(_deliveries(spark, source))
 
 
@@ -67,7 +74,11 @@ def cost_distance_points(spark: SparkSession, source: str) -> DataFrame:
 
 
 def best_routes(spark: SparkSession, source: str) -> DataFrame:
-    """The five punctual deliveries that cost least per km."""
+    """The five punctual deliveries that cost least per km.
+
+    Punctual means a delay of exactly 0. These are single trips, so a route can appear twice;
+    ``route_kpi`` compares routes over all their trips.
+    """
     return logistics.cheapest_punctual_trips(_deliveries(spark, source))
 
 
@@ -77,7 +88,10 @@ def route_kpi(spark: SparkSession, source: str) -> DataFrame:
 
 
 def vehicle_utilization(spark: SparkSession, source: str) -> DataFrame:
-    """How much each truck is used and how fully it is loaded."""
+    """How much each truck is used and how fully it is loaded.
+
+    One row per vehicle, idle ones included. A load is defined only where the capacity is positive.
+    """
     return logistics.vehicle_utilization(*read_tables(spark, source, "vehicles", "deliveries"))
 
 
@@ -87,7 +101,11 @@ def station_supply(spark: SparkSession, source: str) -> DataFrame:
 
 
 def cheapest_delivery_paths(spark: SparkSession, source: str) -> DataFrame:
-    """The lowest cost per ton from the busiest source to every place that it can reach."""
+    """The lowest cost per ton from the busiest source to every place that it can reach.
+
+    A path chains routes that trucks already drive, each priced at its total cost over its total
+    volume. It shows where reloading beats a direct trip.
+    """
     return cheapest_paths(_deliveries(spark, source))
 
 

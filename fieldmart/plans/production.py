@@ -83,12 +83,18 @@ def well_kpi_explore(spark: SparkSession, source: str) -> DataFrame:
 
 
 def best_worst_wells(spark: SparkSession, source: str) -> DataFrame:
-    """The two wells with the highest and the two with the lowest mean daily oil."""
+    """The two wells with the highest and the two with the lowest mean daily oil.
+
+    Only producing days count, so a well that never produced cannot be among the worst.
+    """
     return wells.best_and_worst(materialize(wells.output_kpi(*_reports_and_wells(spark, source))))
 
 
 def production_correlation(spark: SparkSession, source: str) -> DataFrame:
-    """The correlations between oil, temperature and pressure on producing days."""
+    """The correlations between oil, temperature and pressure on producing days.
+
+    One row per ordered pair of measures, over the reports that have both.
+    """
     return statistics.correlation_matrix(_producing_reports(spark, source), _CORRELATED)
 
 
@@ -99,22 +105,35 @@ def production_bins(spark: SparkSession, source: str) -> DataFrame:
 
 
 def pressure_temperature_pivot(spark: SparkSession, source: str) -> DataFrame:
-    """Mean oil of producing days by pressure band and temperature band."""
+    """Mean oil of producing days by pressure band and temperature band.
+
+    It shows under which conditions wells yield most. ``production_bins`` gives the bands' edges.
+    """
     return production.oil_by_conditions(_producing_reports(spark, source))
 
 
 def field_production_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Monthly oil, gas and water per field, per region and for the company."""
+    """Monthly oil, gas and water per field, per region and for the company.
+
+    ``grain`` names the level, and so tells a subtotal from wells whose field or region is missing.
+    """
     return production.field_rollup(*_reports_and_wells(spark, source))
 
 
 def well_outages(spark: SparkSession, source: str) -> DataFrame:
-    """Each well's runs of days without oil, which KPIs over producing days hide."""
+    """Each well's runs of days without oil, which KPIs over producing days hide.
+
+    A day without any report is not known to be idle, so it ends a run.
+    """
     return wells.outages(read_table(spark, source, "production"))
 
 
 def well_decline_rates(spark: SparkSession, source: str) -> DataFrame:
-    """How fast each well's oil declines, and what to expect from it on the next day."""
+    """How fast each well's oil declines, and what to expect from it on the next day.
+
+    ``daily_factor`` is the share of its output that a well keeps from one day to the next. A well
+    needs oil on at least two dates.
+    """
     return wells.decline_rates(read_table(spark, source, "production"))
 
 
@@ -136,7 +155,10 @@ def well_health_overview(spark: SparkSession, source: str) -> DataFrame:
 
 
 def telemetry_production_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Metered flow against reported oil for each well-day, showing where either is missing."""
+    """Metered flow against reported oil for each well-day, showing where either is missing.
+
+    A ``metered_ratio`` far from 1 points at a faulty meter or a wrong report.
+    """
     readings, reports = read_tables(spark, source, "well_telemetry", "production")
     return telemetry.reconcile_with_production(readings, reports)
 
@@ -147,7 +169,10 @@ def telemetry_gaps(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_cleaning_thresholds(spark: SparkSession, source: str) -> DataFrame:
-    """Estimates of the medians and outlier fences that production cleaning uses."""
+    """Estimates of the medians and outlier fences that production cleaning uses.
+
+    It takes a single pass, and each quartile is off by at most 0.1% of the rows in rank.
+    """
     return cleaning.estimated_thresholds(read_table(spark, source, "production"))
 
 

@@ -51,13 +51,20 @@ def sensors_standardized(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sensor_zscore_flags(spark: SparkSession, source: str) -> DataFrame:
-    """Every reading's highest z-score against the fleet, and whether that is an anomaly."""
+    """Every reading's highest z-score against the fleet, and whether that is an anomaly.
+
+    The limit is 2.5 sample deviations. Missing values and constant measures have no score, and a
+    reading without any score is no anomaly.
+    """
     flagged = anomalies.zscore_flagged(_sensors(spark, source))
     return flagged.select(*READING_COLUMNS, "max_abs_z", "zscore_anomaly")
 
 
 def sensor_isolation_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Every reading's isolation score, with the strangest tenth flagged."""
+    """Every reading's isolation score, with the strangest tenth flagged.
+
+    Unlike a z-score, this also finds odd combinations of values that are each within range.
+    """
     _, scored = IsolationForest.fit_and_score(_sensors(spark, source))
     return scored.select(ISOLATION_COLUMNS)
 
@@ -74,12 +81,19 @@ def vibration_series(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sensor_trailing_anomalies(spark: SparkSession, source: str) -> DataFrame:
-    """Vibration that departs from the same pump's previous 24 hours."""
+    """Vibration that departs from the same pump's previous 24 hours.
+
+    A quiet pump that starts to shake can still look normal beside the fleet. Each reading comes
+    with the size and mean of its baseline; a baseline that does not vary flags nothing.
+    """
     return anomalies.trailing_anomalies(_sensors(spark, source))
 
 
 def anomaly_episodes(spark: SparkSession, source: str) -> DataFrame:
-    """Each pump's runs of consecutive z-score anomalies, as episodes that a crew can act on."""
+    """Each pump's runs of consecutive z-score anomalies, as episodes that a crew can act on.
+
+    Only a normal reading ends an episode. A gap in time does not.
+    """
     return anomalies.episodes(anomalies.zscore_flagged(_sensors(spark, source)))
 
 
@@ -101,18 +115,29 @@ def pump_operating_regimes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def failure_warning_lead(spark: SparkSession, source: str) -> DataFrame:
-    """Whether the z-score rule warned in the day before each failure, and how early."""
+    """Whether the z-score rule warned in the day before each failure, and how early.
+
+    One row per logged failure. ``readings`` tells a missed warning from a pump that sent no data.
+    """
     sensors, log = _sensors_and_failures(spark, source)
     return failures.warning_leads(anomalies.zscore_flagged(sensors), log)
 
 
 def alert_hit_rate(spark: SparkSession, source: str) -> DataFrame:
-    """How well z-score alerts foretell a failure within 24 hours, at five thresholds."""
+    """How well z-score alerts foretell a failure within 24 hours, at five thresholds.
+
+    Precision and recall are counted per reading. They show what a stricter threshold saves in
+    false alarms and what it costs in missed failures.
+    """
     return failures.alert_hit_rates(*_sensors_and_failures(spark, source))
 
 
 def pump_failure_prediction(spark: SparkSession, source: str) -> DataFrame:
-    """The learnt probability that the pump fails within 24 hours of each reading."""
+    """The learnt probability that the pump fails within 24 hours of each reading.
+
+    The model sees only the pump's own readings up to that moment. The rows with ``is_test``, the
+    last quarter of the time span, were not trained on and can be graded against ``fails_soon``.
+    """
     return failure_probabilities(*_sensors_and_failures(spark, source))
 
 
@@ -122,7 +147,11 @@ def pump_reliability(spark: SparkSession, source: str) -> DataFrame:
 
 
 def failure_production_impact(spark: SparkSession, source: str) -> DataFrame:
-    """How far a well's oil fell on the day that one of its pumps failed."""
+    """How far a well's oil fell on the day that one of its pumps failed.
+
+    ``output_ratio`` is that day's oil over the mean of the seven days before. A day that was
+    reported more than once counts with its highest amount.
+    """
     tables = read_tables(spark, source, "pump_failures", "pumps", "production")
     return failures.production_impact(*tables)
 

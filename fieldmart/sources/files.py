@@ -23,10 +23,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob."""
+    return [found.getPath().toString() for found in _glob(spark, pattern)]
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
-    """The number of files and folders that match a glob."""
+    return len(_glob(spark, pattern))
+
+
+def _glob(spark: SparkSession, pattern: str):
     system, location = _locate(spark, pattern)
-    return len(system.globStatus(location) or ())
+    return system.globStatus(location) or ()
 
 
 def create_scratch_folder(spark: SparkSession, parent: str) -> str:

@@ -3,7 +3,7 @@
 Spark commits one table at a time. A release therefore writes its tables to a folder of its
 own, and readers switch over when a single ledger record starts to point there. A stopped
 release is never pointed at, so it needs no clean-up and the earlier tables stay readable.
-Replaced releases are left for the storage's retention rules to expire.
+Nothing is ever deleted here; :meth:`Warehouse.unused_folders` tells what may go.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldmart.runtime import concurrently
-from fieldmart.sources.files import Ledger, Record
+from fieldmart.sources.files import Ledger, Record, matches
 
 
 def _open(spark: SparkSession, root: str, entry: Record) -> DataFrame:
@@ -92,6 +92,15 @@ class Warehouse:
         for name, rows in self.tables().items():
             rows.createOrReplaceTempView(name)
 
+    def unused_folders(self) -> list[str]:
+        """What replaced and stopped releases have left, for an operator to expire.
+
+        Ask while no release is being written, and give running readers time to finish.
+        """
+        current = tuple(f"/{entry['folder']}" for entry in self._ledger.latest().values())
+        folders = matches(self._spark, f"{self._root}/releases/*/*")
+        return [folder for folder in folders if not folder.endswith(current)]
+
     def _entry(self, name: str) -> Record:
         entry = self._ledger.latest().get(name)
         if entry is None:

@@ -58,6 +58,16 @@ def test_a_release_that_fails_leaves_all_earlier_tables(spark, tmp_path):
         warehouse.read("d")
 
 
+def test_only_replaced_tables_are_reported_as_unused(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert warehouse.unused_folders() == []
+
+    warehouse.publish(dict.fromkeys("ab", spark.range(1)))
+    replaced = warehouse.folder("a")
+    warehouse.publish({"a": spark.range(2)})
+    assert warehouse.unused_folders() == [f"file:{replaced}"]
+
+
 def test_only_the_days_present_are_replaced(spark, tmp_path):
     assert contents(write_by_date(days(spark), str(tmp_path))) == []
     assert data_files(tmp_path) == {}
