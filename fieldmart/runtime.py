@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldmart.sources.files import create_scratch_folder
+from fieldmart.sources.files import ScratchFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -21,6 +23,8 @@ _CONCURRENT_ACTIONS = 8
 # A cluster that grows on demand has few cores at first, and must still be asked for more.
 _FEWEST_SKETCH_TASKS = 2048
 
+_scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach: ``spark.checkpoint.dir``.
@@ -52,11 +56,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_table(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: readers prune columns and know the true size."""
     spark = rows.sparkSession
-    path = f"{create_scratch_folder(spark, shared_folder(spark))}/rows"
+    folder = _scope.get() or ScratchFolder(spark, shared_folder(spark))
+    path = f"{folder.path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread materializes in the block when the block ends.
+
+    Otherwise they stay until Spark exits, which is too long for a stream.
+    """
+    folder = ScratchFolder(spark, shared_folder(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,4 +1,4 @@
-"""Small JSON records on any file system that Spark can write to."""
+"""Small JSON records and scratch folders, on any file system that Spark can write to."""
 
 from __future__ import annotations
 
@@ -37,15 +37,6 @@ def _glob(spark: SparkSession, pattern: str):
     return system.globStatus(location) or ()
 
 
-def create_scratch_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder inside ``parent``. That folder alone is removed when Spark exits."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
-
-
 def read_record(spark: SparkSession, path: str) -> Record:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -68,6 +59,20 @@ def create_record(spark: SparkSession, path: str, record: Record) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
+class ScratchFolder:
+    """A new folder with a name of its own, which is removed when Spark exits at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._system, self._made = _locate(spark, self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)
+
+
 class Ledger:
     """A folder of numbered JSON records, of which the latest is the current state.
 

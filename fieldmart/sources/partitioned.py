@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldmart.runtime import materialize
+from fieldmart.runtime import materialize_table
 from fieldmart.sources.files import Ledger, Record, count_matches, exists
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -112,7 +112,7 @@ class JournaledTable(PartitionedTable):
 
     def merge(self, rows: DataFrame, combine: Combine, position: int) -> None:
         """Rewrite the partitions that ``rows`` fall into as ``combine(stored rows, rows)``."""
-        arrived = materialize(rows)
+        arrived = materialize_table(rows)
         touched = self.partitions_of(arrived)
         self.rewrite(touched, combine(self.read(touched), arrived), position)
 

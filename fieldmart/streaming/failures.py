@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from fieldmart.functions.times import calendar_day, week_start
 from fieldmart.operators.failures import pre_failure_profiles
 from fieldmart.operators.joins import lookup
-from fieldmart.runtime import materialize
+from fieldmart.runtime import materialize_table
 from fieldmart.sources.partitioned import JournaledTable, PartitionedTable
 from fieldmart.streaming.job import Inputs, StreamJob, output_path, rewriting
 
@@ -43,7 +43,7 @@ def stream_pre_failure(inputs: Inputs, folder: str) -> StreamJob:
 
     def apply(batch: DataFrame, number: int) -> None:
         history.add_batch(batch, number)
-        _update_profiles(profiles, history, materialize(_affected_days(batch)), number)
+        _update_profiles(profiles, history, materialize_table(_affected_days(batch)), number)
 
     writer = rewriting(events, profiles, apply)
     return StreamJob(folder, writer, lambda: profiles.read().drop("week"))
@@ -70,6 +70,8 @@ def _update_profiles(
         calendar_day("timestamp").alias("day"),
     )
     failures = lookup(logged, affected, ["pump_id", "day"], "left_semi", deal_by="failure_id")
-    fresh = pre_failure_profiles(events.where(F.col("failure_id").isNull()), materialize(failures))
+    # Once their size is known, a few affected failures filter the readings without a shuffle.
+    readings = events.where(F.col("failure_id").isNull())
+    fresh = pre_failure_profiles(readings, materialize_table(failures))
     by_week = fresh.withColumn("week", week_start(calendar_day("failure_date")))
     profiles.upsert(by_week, "failure_id", position)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fieldmart.runtime import scratch_scope
 from fieldmart.sources.partitioned import JournaledTable, read_parquet
 from fieldmart.sources.schemas import SPECS
 from fieldmart.sources.tables import read_table
@@ -83,7 +84,8 @@ def rewriting(
     def apply_once(batch: DataFrame, number: int) -> None:
         applied = table.recover()
         if applied is None or applied < number:
-            apply(batch, number)
+            with scratch_scope(table.spark):
+                apply(batch, number)
         elif applied == number:
             # Stateful operators commit their state only when their output is read.
             batch.write.format("noop").mode("overwrite").save()

@@ -9,7 +9,7 @@ from fieldmart.operators import feed
 from fieldmart.operators.telemetry import DAILY_COLUMNS
 from fieldmart.operators.wells import dashboard_figures, with_well_name
 from fieldmart.plans.lake import daily_telemetry_table, fold_readings
-from fieldmart.runtime import materialize
+from fieldmart.runtime import materialize_table
 from fieldmart.sources.partitioned import JournaledTable, id_bucket, read_parquet
 from fieldmart.sources.schemas import PRODUCTION_FEED
 from fieldmart.streaming.job import Inputs, StreamJob, output_path, rewriting
@@ -35,7 +35,7 @@ def stream_well_kpi(inputs: Inputs, folder: str) -> StreamJob:
 
     def apply(changed: DataFrame, number: int) -> None:
         # Computed on its own, so that every partition commits its state whatever the join skips.
-        kpis.upsert(named(materialize(changed)), "well_id", number)
+        kpis.upsert(named(materialize_table(changed)), "well_id", number)
 
     figures = dashboard_figures(inputs.stream("production"))
     kpis = JournaledTable(inputs.spark, output_path(folder), named(figures).schema, "bucket")
@@ -56,7 +56,7 @@ def stream_feed_upsert(inputs: Inputs, folder: str) -> StreamJob:
         return feed.latest_versions(stored.unionByName(arrived))
 
     def apply(batch: DataFrame, number: int) -> None:
-        screened = materialize(feed.screen_lines(batch, inputs.table("wells")))
+        screened = materialize_table(feed.screen_lines(batch, inputs.table("wells")))
         quarantine = f"{folder}/rejected/batch={number}"
         feed.rejected_lines(screened).write.parquet(quarantine, mode="overwrite")
         reports.upsert(bucketed(feed.accepted_lines(screened)), "prod_id", number, keep_latest)

@@ -15,7 +15,7 @@ from fieldmart.models.isolation_forest import IsolationForest
 from fieldmart.operators.anomalies import READING_COLUMNS
 from fieldmart.operators.pumps import pump_condition, three_factor_risk
 from fieldmart.plans.pumps import ISOLATION_COLUMNS
-from fieldmart.runtime import materialize
+from fieldmart.runtime import materialize_table, scratch_scope
 from fieldmart.sources.files import Ledger
 from fieldmart.sources.partitioned import JournaledTable, PartitionedTable, id_bucket, no_rows
 from fieldmart.sources.warehouse import Warehouse
@@ -51,7 +51,7 @@ def stream_anomalies_per_day(inputs: Inputs, folder: str) -> StreamJob:
         return stored.unionByName(arrived).groupBy("month", "date", "pump_id").agg(*_count_sums())
 
     def apply(batch: DataFrame, number: int) -> None:
-        arrived = materialize(_pump_day_counts(batch))
+        arrived = materialize_table(_pump_day_counts(batch))
         months = days.partitions_of(arrived)
         if pump_days.recover() != number:
             pump_days.rewrite(months, add_counts(pump_days.read(months), arrived), number)
@@ -96,7 +96,8 @@ def stream_pump_risk(inputs: Inputs, folder: str) -> StreamJob:
         return three_factor_risk(all_pumps).select("*", id_bucket("pump_id"))
 
     def replace(all_pumps: DataFrame, _: int) -> None:
-        risks.replace(scored(materialize(all_pumps)))
+        with scratch_scope(inputs.spark):
+            risks.replace(scored(materialize_table(all_pumps)))
 
     schema = scored(no_rows(inputs.spark, condition.schema)).schema
     risks = PartitionedTable(inputs.spark, output_path(folder), schema, "bucket")

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from fieldmart.runtime import fresh_folder, shared_folder
-from fieldmart.sources.files import Ledger, create_record
+from fieldmart.runtime import fresh_folder, materialize_table, scratch_scope, shared_folder
+from fieldmart.sources.files import Ledger, create_record, exists
 from fieldmart.sources.partitioned import JournaledTable, id_bucket, write_by_date
 from fieldmart.sources.warehouse import Warehouse
 from tests.support import data_files
@@ -121,6 +121,17 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert fresh_folder(spark) != fresh_folder(spark)
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    before = materialize_table(spark.range(1))
+    with scratch_scope(spark):
+        inside = materialize_table(spark.range(2))
+        assert inside.count() == 2
+    after = materialize_table(spark.range(3))
+
+    assert not any(exists(spark, file) for file in inside.inputFiles())
+    assert (before.count(), after.count()) == (1, 3)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
