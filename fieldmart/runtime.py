@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -55,23 +56,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_table(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: readers prune columns and know the true size."""
+    return _write_table(_scope.get(), rows)
+
+
+def _write_table(folder: ScratchFolder | None, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    folder = _scope.get() or ScratchFolder(spark, shared_folder(spark))
+    folder = folder or ScratchFolder(spark, shared_folder(spark))
     path = f"{folder.path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that this thread materializes in the block when the block ends.
 
-    Otherwise they stay until Spark exits, which is too long for a stream.
+    Otherwise they stay until Spark exits, which is too long for a stream or a job of many steps.
+    The block is handed a function that materializes a result which outlives it.
     """
+    keep = partial(_write_table, _scope.get())
     folder = ScratchFolder(spark, shared_folder(spark))
     token = _scope.set(folder)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
         folder.remove()
