@@ -37,15 +37,19 @@ def _glob(spark: SparkSession, pattern: str):
     return system.globStatus(location) or ()
 
 
-def read_record(spark: SparkSession, path: str) -> Record:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_record(spark: SparkSession, path: str) -> Record:
+    return json.loads(read_bytes(spark, path))
+
+
 def create_record(spark: SparkSession, path: str, record: Record) -> None:
     """Create a JSON file that readers see whole or not at all. It must not exist yet."""
     system, location = _locate(spark, path)
