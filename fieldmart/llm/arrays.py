@@ -1,4 +1,4 @@
-"""Lists of unequal length, held as one flat NumPy array and the borders between the lists."""
+"""NumPy helpers, mostly for lists of unequal length that are held as one flat array."""
 
 from __future__ import annotations
 
@@ -11,6 +11,11 @@ import pyarrow as pa
 MIXER = 0x9E3779B97F4A7C15
 
 
+def logistic(values: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
 def borders(sizes: np.ndarray) -> np.ndarray:
     """Where each list starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -35,17 +35,24 @@ def map_batches(rows: DataFrame, step: Step, schema: str) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
-def map_groups(rows: DataFrame, key: str, step: Step, schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, key: str, step: Step, schema: str, partitions: int | None = None
+) -> DataFrame:
     """Like :func:`map_batches`, with all rows of an integer ``key`` together in one batch.
 
-    The caller must bound the size of a group. Many small groups share a batch.
+    The caller must bound the size of a group. Many small groups share a batch. Spark sizes the
+    tasks by their bytes, unless groups that are small but slow ask for a number of ``partitions``.
     """
 
     def on_whole_groups(batches: Batches) -> Results:
         return step(_whole_groups(batches, key))
 
     on_whole_groups.__name__ = step.__name__
-    return map_batches(rows.repartition(key).sortWithinPartitions(key), on_whole_groups, schema)
+    if partitions is None:
+        dealt = rows.repartition(key)
+    else:
+        dealt = rows.repartitionById(partitions, (F.col(key) % partitions).cast("int"))
+    return map_batches(dealt.sortWithinPartitions(key), on_whole_groups, schema)
 
 
 def with_computed(rows: DataFrame, step: Step, schema: str, **inputs: Column) -> DataFrame:

@@ -19,9 +19,9 @@ _STAGING_SETTINGS = {
 }
 
 
-def text_column() -> Column:
+def text_column(text: Column | str = "text") -> Column:
     """A document's text, never null and always valid UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def unused_name(rows: DataFrame) -> str:

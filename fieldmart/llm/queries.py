@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmart.llm.corpus import text_column
+from fieldmart.llm.fingerprints import fingerprint_documents, with_next_text
+from fieldmart.llm.jaccard_join import jaccard_join
 from fieldmart.llm.language_id import fit_language_model, identify_languages
+from fieldmart.llm.lm_scoring import fit_log_bilinear, score_documents
+from fieldmart.llm.maxscore import quantise, top_k_search
+from fieldmart.llm.packing import pack_documents
+from fieldmart.llm.piece_codec import decode_documents, encode_documents
+from fieldmart.llm.quality import fit_quality_model, score_quality
+from fieldmart.llm.secret_scan import KNOWN_KINDS, NOVEL, frequent_identifiers, scan_secrets
 from fieldmart.llm.suffix_dedup import remove_repeats
 
 
@@ -27,6 +35,61 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How probable each document is under a language model learned from six sevenths of them."""
+    docs = read_table(spark, source, "documents")
+    held_out = _is_in_fold(2, of=7)
+    model = fit_log_bilinear(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def fingerprint_likeness(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's fingerprint, set against a half-edited version and the next document.
+
+    The edit replaces the second half of the text by the start of the next document. A useful
+    likeness tells such a revision from an unrelated text.
+    """
+    paired = with_next_text(read_table(spark, source, "documents").select("doc_id", "text"))
+    measured = paired.withColumn("n_chars", F.length(text_column()))
+    half = F.shiftright("n_chars", 1)
+    edited = F.concat(
+        F.left(text_column(), F.col("n_chars") - half), F.left(text_column("next_text"), half)
+    )
+    versions = {"edited": F.col("edited"), "next": F.col("next_text")}
+    return fingerprint_documents(measured.withColumn("edited", edited), **versions).select(
+        "doc_id",
+        F.col("n_chars").cast("long"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+    )
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How likely each document is to be of good quality, learned from four fifths of the labels."""
+    docs, labels = (read_table(spark, source, name) for name in ("documents", "labels"))
+    held_out = _is_in_fold(0, of=5)
+    scored = score_quality(docs, fit_quality_model(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens."""
+    pieces = pack_documents(read_table(spark, source, "documents"))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """The language of each document, learned from two thirds of them."""
     docs = read_table(spark, source, "documents")
@@ -35,6 +98,54 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def secret_findings(spark: SparkSession, source: str) -> DataFrame:
+    """The number and the places of the secrets in each document, without the secrets themselves."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listing(secrets: Column) -> Column:
+        places = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(places, ",")
+
+    def number(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, source, "documents")
+    return scan_secrets(docs, frequent_identifiers(docs)).select(
+        "doc_id",
+        *map(number, KNOWN_KINDS),
+        F.sha2(listing(of_kinds(*KNOWN_KINDS)), 256).alias("base_sha256"),
+        listing(F.col("secrets")).alias("spans"),
+        number(NOVEL),
+    )
+
+
+def piece_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's SentencePiece ids, whether they are verified, and whether they decode to it."""
+    decoded = decode_documents(encode_documents(read_table(spark, source, "documents")))
+    return decoded.select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "parity",
+        (F.col("decoded") == text_column()).alias("round_trip"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near duplicates, and the number of documents that it links to."""
+    joined = jaccard_join(read_table(spark, source, "documents"))
+    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """The five best matches, among all embeddings, of each one whose id is divisible by 50."""
+    vectors = quantise(read_table(spark, source, "embeddings"))
+    return top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors)
+
+
 def _is_in_fold(fold: int, of: int) -> Column:
     """A split by id that any tool can repeat. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
