@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,24 +36,29 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(profile(table, rows) for table, rows in tables.items())
 
 
-def repeat_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table with the number of rows that repeat an earlier one under a new id."""
+def repeat_counts(table: str, rows: DataFrame, subject: Sequence[str]) -> DataFrame:
+    """One row that counts how often a table says again, under a new id, what it has said before.
 
-    def repeats(table: str, rows: DataFrame) -> DataFrame:
-        contents = rows.drop(SPECS[table].primary_key).columns
-        copies = F.col("count")
-        return (
-            rows.groupBy(contents)
-            .count()
-            .agg(
-                F.lit(table).alias("table_name"),
-                or_zero(F.sum(copies)).alias("row_count"),
-                or_zero(F.sum(copies - 1)).alias("repeated_rows"),
-                or_zero(F.max(copies)).alias("most_copies"),
-            )
+    ``repeated_rows`` are about the same ``subject`` as an earlier row, such as a well and a day,
+    whatever their values. ``exact_copies`` are those of them that equal an earlier row throughout.
+    A row with a null in its subject repeats only its exact copies.
+    """
+    contents = rows.drop(SPECS[table].primary_key).columns
+    is_vague = reduce(or_, (F.col(name).isNull() for name in subject))
+    entries, variants = F.col("entries"), F.col("variants")
+    return (
+        rows.groupBy(contents)
+        .count()
+        .groupBy(*subject, F.when(is_vague, F.struct(*contents)))
+        .agg(F.sum("count").alias("entries"), F.count("*").alias("variants"))
+        .agg(
+            F.lit(table).alias("table_name"),
+            or_zero(F.sum(entries)).alias("row_count"),
+            or_zero(F.sum(entries - 1)).alias("repeated_rows"),
+            or_zero(F.sum(entries - variants)).alias("exact_copies"),
+            or_zero(F.max(entries)).alias("most_entries"),
         )
-
-    return stack(repeats(table, rows) for table, rows in tables.items())
+    )
 
 
 def violation_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

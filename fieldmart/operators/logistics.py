@@ -173,19 +173,20 @@ def vehicle_utilization(vehicles: DataFrame, deliveries: DataFrame) -> DataFrame
     return fleet.withColumns({name: or_zero(name) for name in counts})
 
 
-def station_supply(stations: DataFrame, deliveries: DataFrame) -> DataFrame:
+def station_supply(stations: DataFrame, deliveries: DataFrame, served: DataFrame) -> DataFrame:
     """What trucks brought to each station, and for how many days of its flow that lasts.
 
-    A delivery names its station only as its destination, so namesakes share their figures.
+    ``served`` gives a delivery's station, so the spelling of its destination does not matter.
     """
-    supplied = deliveries.groupBy(F.col("destination").alias("station_name")).agg(
+    trips = deliveries.join(served, "delivery_id")
+    supplied = trips.groupBy("station_id").agg(
         F.count("*").alias("deliveries"),
         total_or_zero("volume_ton").alias("delivered_ton"),
         F.max("date").alias("last_delivery_date"),
         mean("delay_hours").alias("avg_delay"),
     )
     flow, delivered = F.col("oil_flow_per_day"), or_zero("delivered_ton")
-    return stations.join(supplied, "station_name", "left").select(
+    return stations.join(supplied, "station_id", "left").select(
         "station_id",
         "station_name",
         or_zero("deliveries").alias("deliveries"),

@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldmart.functions.exact import mean, or_zero, ratio, total
 from fieldmart.functions.measures import HOURS_PER_DAY
-from fieldmart.functions.times import (
-    block_start,
-    calendar_day,
-    duration,
-    hours_between,
-    month_start,
-)
+from fieldmart.functions.times import block_start, calendar_day, hours_between, month_start
 from fieldmart.runtime import in_few_tasks
 
 WELL_DAY = ["well_id", "date"]
@@ -111,22 +105,25 @@ def reconcile_with_production(telemetry: DataFrame, production: DataFrame) -> Da
 
 
 def silences(telemetry: DataFrame, hours: int = 6) -> DataFrame:
-    """Every stretch of more than ``hours`` between two consecutive readings of a well.
+    """Every stretch of more than ``hours`` in which a well that had reported sent no reading.
 
-    Such a stretch cannot lie within one block of that length. So only the first and last reading
-    of each block matter, and the calendar bounds the size of a well's window.
+    A stretch that has not ended has a null ``resumed_at`` and lasts to the table's latest reading.
+
+    No such stretch lies within one block of that length. So only the first and last reading of each
+    block matter, and the calendar bounds the size of a well's window.
     """
     blocks = (
         dated_readings(telemetry)
         .withColumn("block", block_start("timestamp", hours))
         .groupBy("well_id", "block")
-        .agg(F.min("timestamp").alias("resumed_at"), F.max("timestamp").alias("last_at"))
+        .agg(F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_heard_at"))
     )
-    previous = F.lag("last_at").over(Window.partitionBy("well_id").orderBy("block"))
+    following = F.lead("first_at").over(Window.partitionBy("well_id").orderBy("block"))
+    end = F.coalesce("resumed_at", telemetry.agg(F.max("timestamp")).scalar())
     return (
-        blocks.select("well_id", previous.alias("last_heard_at"), "resumed_at")
-        .where(F.col("resumed_at") > F.col("last_heard_at") + duration(hours))
-        .withColumn("silent_hours", hours_between("last_heard_at", "resumed_at"))
+        blocks.select("well_id", "last_heard_at", following.alias("resumed_at"))
+        .withColumn("silent_hours", hours_between("last_heard_at", end))
+        .where(F.col("silent_hours") > hours)
     )
 
 

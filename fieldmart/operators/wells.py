@@ -180,14 +180,17 @@ def decline_rates(production: DataFrame) -> DataFrame:
 def deferred_oil(production: DataFrame, wells: DataFrame) -> DataFrame:
     """The oil that each producing well lost to downtime, at the rate of its running hours.
 
-    The last report of a well-day counts, so that a repeated one does not double its downtime.
+    The last report of a well-day counts, so that a repeated one does not double its downtime. The
+    rate is taken over the days whose oil is known; the downtime of all days counts.
     """
+    known_oil = F.when(F.col("oil_ton") < 0, 0).otherwise(F.col("oil_ton"))
     days = production.groupBy("well_id", "date").agg(
-        F.max_by(F.greatest("oil_ton", F.lit(0)), "prod_id").alias("oil"),
+        F.max_by(known_oil, "prod_id").alias("oil"),
         F.max_by(clipped_downtime_hours(), "prod_id").alias("down"),
     )
     down = total("down")
-    hourly = ratio(total("oil"), F.count("*") * HOURS_PER_DAY - down)
+    running_hours = F.when(F.col("oil").isNotNull(), HOURS_PER_DAY - F.col("down"))
+    hourly = ratio(total("oil"), total(running_hours))
     figures = days.groupBy("well_id").agg(
         total_or_zero("oil").alias("total_oil_ton"),
         down.cast("double").alias("downtime_hours"),

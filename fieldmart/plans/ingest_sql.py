@@ -1,6 +1,6 @@
 """The integrity checks and the handling of uploads, stated in plain DuckDB SQL."""
 
-from fieldmart.sources.schemas import PRODUCTION_MEASURES, SPECS
+from fieldmart.sources.schemas import PRODUCTION_MEASURES, SPECS, SUBJECTS
 
 _MEASURES = ", ".join(PRODUCTION_MEASURES)
 
@@ -69,10 +69,20 @@ VIOLATION_COUNTS = "\nUNION ALL ".join(
     for table, column, rule, offends in _rules()
 )
 
-REPEAT_COUNTS = "\nUNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, coalesce(sum(copies), 0)::BIGINT AS row_count,
-       row_count - count(*) AS repeated_rows, coalesce(max(copies), 0) AS most_copies
-FROM (SELECT * EXCLUDE ({SPECS[table].primary_key}), count(*) AS copies FROM {table} GROUP BY ALL)
-"""
-    for table in ("production", "well_telemetry", "pump_sensors", "pump_failures", "deliveries")
-)
+
+def _repeats(table: str, subject: tuple[str, ...]) -> str:
+    contents = f"* EXCLUDE ({SPECS[table].primary_key})"
+    known = " AND ".join(f"{name} IS NOT NULL" for name in subject)
+    return f"""
+SELECT '{table}' AS table_name, coalesce(sum(n), 0)::BIGINT AS row_count,
+       row_count - count(*) AS repeated_rows,
+       row_count - (SELECT count(*) FROM (SELECT DISTINCT {contents} FROM {table})) AS exact_copies,
+       coalesce(max(n), 0) AS most_entries
+FROM (
+    SELECT count(*) AS n FROM {table} WHERE {known} GROUP BY {", ".join(subject)}
+    UNION ALL
+    SELECT n FROM (SELECT {contents}, count(*) AS n FROM {table} WHERE NOT ({known}) GROUP BY ALL)
+)"""
+
+
+REPEAT_COUNTS = "\nUNION ALL".join(_repeats(*entry) for entry in SUBJECTS.items())

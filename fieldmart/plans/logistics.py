@@ -97,7 +97,8 @@ def vehicle_utilization(spark: SparkSession, source: str) -> DataFrame:
 
 def station_supply(spark: SparkSession, source: str) -> DataFrame:
     """What was delivered to each oil station, against its daily flow."""
-    return logistics.station_supply(*read_tables(spark, source, "oil_stations", "deliveries"))
+    tables = read_tables(spark, source, "oil_stations", "deliveries", "delivery_stations")
+    return logistics.station_supply(*tables)
 
 
 def cheapest_delivery_paths(spark: SparkSession, source: str) -> DataFrame:

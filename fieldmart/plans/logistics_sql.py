@@ -125,6 +125,7 @@ SELECT station_id, station_name, count(delivery_id) AS deliveries,
        avg(delay_hours) AS avg_delay,
        CASE WHEN oil_flow_per_day > 0 AND NOT isnan(oil_flow_per_day)
             THEN delivered_ton / oil_flow_per_day END AS days_of_flow
-FROM oil_stations LEFT JOIN deliveries ON destination = station_name
+FROM oil_stations
+LEFT JOIN (deliveries JOIN delivery_stations USING (delivery_id)) USING (station_id)
 GROUP BY station_id, station_name, oil_flow_per_day
 """

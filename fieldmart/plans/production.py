@@ -164,7 +164,7 @@ def telemetry_production_reconciliation(spark: SparkSession, source: str) -> Dat
 
 
 def telemetry_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """When each well's telemetry fell silent for more than six hours."""
+    """When each well's telemetry fell silent for more than six hours, and whether it resumed."""
     return telemetry.silences(read_table(spark, source, "well_telemetry"))
 
 

@@ -221,12 +221,13 @@ FROM metered m FULL JOIN reported r USING (well_id, date)
 
 DEFERRED_OIL = """
 WITH days AS (
-    SELECT well_id, greatest(oil_ton, 0) AS oil, least(greatest(downtime_hours, 0), 24) AS down
+    SELECT well_id, if(oil_ton < 0, 0, oil_ton) AS oil,
+           least(greatest(downtime_hours, 0), 24) AS down
     FROM production QUALIFY prod_id = max(prod_id) OVER (PARTITION BY well_id, date)
 )
 SELECT well_id, name AS well_name, sum(oil)::DOUBLE AS total_oil_ton,
        sum(down)::DOUBLE AS downtime_hours,
-       sum(oil) / nullif(sum(24 - down), 0) AS oil_ton_per_hour,
+       sum(oil) / nullif(sum(24 - down) FILTER (oil IS NOT NULL), 0) AS oil_ton_per_hour,
        oil_ton_per_hour * downtime_hours AS deferred_oil_ton
 FROM days JOIN wells USING (well_id) GROUP BY well_id, name HAVING sum(oil) > 0
 """
@@ -241,9 +242,10 @@ FROM production WHERE oil_ton > 0 AND well_id IS NOT NULL GROUP BY ALL
 """
 
 TELEMETRY_SILENCES = """
-SELECT well_id, lag(timestamp) OVER (PARTITION BY well_id ORDER BY timestamp) AS last_heard_at,
-       timestamp AS resumed_at,
-       (epoch_us(resumed_at) - epoch_us(last_heard_at)) / 3.6e9 AS silent_hours
+SELECT well_id, timestamp AS last_heard_at,
+       lead(timestamp) OVER (PARTITION BY well_id ORDER BY timestamp) AS resumed_at,
+       (epoch_us(coalesce(resumed_at, (SELECT max(timestamp) FROM well_telemetry)))
+           - epoch_us(last_heard_at)) / 3.6e9 AS silent_hours
 FROM well_telemetry WHERE well_id IS NOT NULL QUALIFY silent_hours > 6
 """
 

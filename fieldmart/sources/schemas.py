@@ -186,4 +186,16 @@ PRODUCTION_FEED = TableSpec(
     foreign_keys={"well_id": "wells"},
 )
 
-SPECS = {spec.name: spec for spec in (*SOURCE_TABLES, PRODUCTION_FEED)}
+# Which station a trip serves. It is kept outside the operational database and declares no rules.
+DELIVERY_STATIONS = TableSpec("delivery_stations", _columns(delivery_id=ID, station_id=ID))
+
+SPECS = {spec.name: spec for spec in (*SOURCE_TABLES, PRODUCTION_FEED, DELIVERY_STATIONS)}
+
+# What a row of each fact table is about. No rule keeps two rows from being about the same thing.
+SUBJECTS = {
+    "production": ("well_id", "date"),
+    "well_telemetry": ("well_id", "timestamp"),
+    "pump_sensors": ("pump_id", "timestamp"),
+    "pump_failures": ("pump_id", "failure_date"),
+    "deliveries": ("date", "driver_id", "vehicle_id", "source", "destination", "volume_ton"),
+}

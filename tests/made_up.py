@@ -172,6 +172,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             latitude=lambda: pick(61.1, float("nan")),
             oil_flow_per_day=lambda: pick(0.0, 1e3 / 3),
         ),
+        "delivery_stations": rows(400, "delivery_id", station_id=lambda: owner(12))[::3],
     }
 
 
@@ -195,4 +196,5 @@ def minimal_tables() -> dict[str, list[dict]]:
         "drivers": [{"driver_id": 1, "name": "only"}],
         "vehicles": [{"vehicle_id": 1}],
         "oil_stations": [{"station_id": 1}],
+        "delivery_stations": [{"delivery_id": 1, "station_id": 1}],
     }
