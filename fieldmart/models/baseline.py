@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmart.functions.exact import constant_double, or_zero
-from fieldmart.operators.distributions import Moments, frequencies, moments, quantiles
+from fieldmart.operators.distributions import (
+    Moments,
+    column_moments,
+    frequencies,
+    moments,
+    quantiles,
+)
 from fieldmart.runtime import materialize
 from fieldmart.sources.files import Record
 from fieldmart.sources.schemas import PUMP_MEASURES
@@ -34,7 +40,7 @@ class Baseline:
     @classmethod
     def fit(cls, sensors: DataFrame) -> Baseline:
         """A baseline that skips missing values."""
-        return cls(moments(frequencies(sensors, PUMP_MEASURES)))
+        return cls(column_moments(sensors, PUMP_MEASURES))
 
     @classmethod
     def fit_filled(cls, sensors: DataFrame) -> Baseline:
@@ -43,6 +49,11 @@ class Baseline:
         medians = {measure: median for measure, (median,) in quantiles(table, [0.5]).items()}
         return cls(moments(table), medians)
 
+    @property
+    def readings(self) -> int | None:
+        """How many readings the baseline was fitted on; unknown if none of them had a value."""
+        return next((sums.count + sums.missing for sums in self.observed.values()), None)
+
     def without_filling(self) -> Baseline:
         return Baseline(self.observed)
 

@@ -1,4 +1,4 @@
-"""A fixed number of trees of bounded size: grown in parallel, stored, and applied to rows."""
+"""Trees as a table with a row each: grown in parallel, stored, and applied to rows."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmart.models import tree_kernels
-from fieldmart.models.tree_kernels import Tree, mean_leaf_scorer
+from fieldmart.models.tree_kernels import Tree, leaf_sum_scorer
 
 # The kernels travel with the tasks, so the executors need no copy of this package.
 cloudpickle.register_pickle_by_value(tree_kernels)
@@ -23,12 +23,45 @@ _SCHEMA = (
     " value array<double>"
 )
 
+# So many nodes take about 42 MB.
+MOST_BROADCAST_NODES = 2**21
+
+
+def grow_trees(
+    material: DataFrame, trees: int, grow_tree: Callable[[int, Columns], Tree]
+) -> DataFrame:
+    """Grow a tree from each group of ``material`` by ``tree``. Groups must be bounded."""
+
+    def grow_group(rows: pa.Table) -> pa.Table:
+        number = rows["tree"][0].as_py()
+        tree = grow_tree(number, {name: rows[name].to_numpy() for name in rows.column_names})
+        arrays = {name: [values] for name, values in tree._asdict().items()}
+        return pa.table({"tree": rows["tree"][:1], **arrays})
+
+    tasks = min(trees, material.sparkSession.sparkContext.defaultParallelism)
+    return material.repartitionById(tasks, "tree").groupBy("tree").applyInArrow(grow_group, _SCHEMA)
+
+
+def read_trees(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_SCHEMA).parquet(path)
+
+
+def tree_groups(trees: DataFrame, most_nodes: int = MOST_BROADCAST_NODES) -> list[DataFrame]:
+    """A stored table of trees in parts that can each be broadcast. A larger tree comes alone."""
+    groups, room = [], 0
+    for number, nodes in sorted(trees.select("tree", F.size("feature")).collect()):
+        if nodes > room:
+            groups.append([])
+            room = most_nodes
+        groups[-1].append(number)
+        room -= nodes
+    return [trees.where(F.col("tree").between(group[0], group[-1])) for group in groups]
+
 
 class TreeEnsemble:
-    """Trees whose leaf values are averaged.
+    """Trees that are sent to every task.
 
-    The models limit both the number of trees and their nodes. So an ensemble is at most about
-    70 MB, however large the data, and can be broadcast.
+    They must be small by their method, as isolation trees are, or one of :func:`tree_groups`.
     """
 
     def __init__(self, trees: DataFrame) -> None:
@@ -43,29 +76,13 @@ class TreeEnsemble:
     def __len__(self) -> int:
         return self._table.num_rows
 
-    @classmethod
-    def grow(
-        cls, material: DataFrame, trees: int, grow_tree: Callable[[int, Columns], Tree]
-    ) -> TreeEnsemble:
-        """Grow a tree from each group of ``material`` by ``tree``. Groups must be bounded."""
-
-        def grow_group(rows: pa.Table) -> pa.Table:
-            number = rows["tree"][0].as_py()
-            tree = grow_tree(number, {name: rows[name].to_numpy() for name in rows.column_names})
-            arrays = {name: [values] for name, values in tree._asdict().items()}
-            return pa.table({"tree": rows["tree"][:1], **arrays})
-
-        tasks = min(trees, material.sparkSession.sparkContext.defaultParallelism)
-        dealt = material.repartitionById(tasks, "tree")
-        return cls(dealt.groupBy("tree").applyInArrow(grow_group, _SCHEMA))
-
-    def mean_leaf_value(self, features: Sequence[Column]) -> Column:
-        """The ensemble's output for each row. ``features`` are doubles and never null."""
+    def leaf_value_sum(self, features: Sequence[Column]) -> Column:
+        """The sum of a row's leaves' values. ``features`` are doubles and never null."""
         trees, width = self._broadcast, len(features)
 
         @F.arrow_udf("double")
         def score_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            score = mean_leaf_scorer([Tree(*arrays) for arrays in trees.value], width)
+            score = leaf_sum_scorer([Tree(*arrays) for arrays in trees.value], width)
             for points in batches:
                 yield pa.array(score(np.stack(points.flatten())))
 
@@ -76,4 +93,4 @@ class TreeEnsemble:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeEnsemble:
-        return cls(spark.read.schema(_SCHEMA).parquet(path))
+        return cls(read_trees(spark, path))

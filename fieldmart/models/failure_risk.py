@@ -6,14 +6,12 @@ regression, sees each measure together with its drift from what is usual for tha
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmart.functions.exact import or_zero, ratio, total
 from fieldmart.functions.times import MICROS_PER_HOUR, calendar_day, epoch_micros, from_epoch_micros
-from fieldmart.models.least_squares import LinearModel
+from fieldmart.models.logistic import fitted_probability
 from fieldmart.operators.failures import WARNING_HOURS, with_failure_ahead
 from fieldmart.operators.joins import lookup
 from fieldmart.runtime import materialize_table
@@ -21,9 +19,6 @@ from fieldmart.sources.schemas import PUMP_MEASURES
 
 _FEATURES = [f"{measure}_{part}" for measure in PUMP_MEASURES for part in ("level", "drift")]
 
-# The fit adds doubles in whatever order tasks finish. Cutting off that noise makes reruns agree.
-_COEFFICIENT_DIGITS = 6
-
 
 def failure_probabilities(
     sensors: DataFrame, failures: DataFrame, hours: int = WARNING_HOURS
@@ -50,20 +45,8 @@ def failure_probabilities(
         )
     )
     training = examples.where(time <= from_epoch_micros(cutoff - hours * MICROS_PER_HOUR))
-    return examples.withColumn("failure_probability", _fit(training)).drop(*_FEATURES)
-
-
-def _fit(training: DataFrame) -> Column:
-    """The fitted probability. Examples that all end alike teach nothing but that outcome."""
-    failing_share = training.agg(or_zero(F.avg("fails_soon"))).first()[0]
-    if failing_share in (0.0, 1.0):
-        return F.lit(failing_share)
-    vectors = training.select("fails_soon", array_to_vector(F.array(*_FEATURES)).alias("features"))
-    model = LogisticRegression(labelCol="fails_soon", regParam=1e-3, tol=1e-4).fit(vectors)
-    weights = (model.intercept, *model.coefficients)
-    intercept, *coefficients = (float(f"{weight:.{_COEFFICIENT_DIGITS}g}") for weight in weights)
-    log_odds = LinearModel(intercept, coefficients).prediction(list(map(F.col, _FEATURES)))
-    return 1 / (1 + F.exp(-log_odds))
+    probability = fitted_probability(training, _FEATURES, "fails_soon")
+    return examples.withColumn("failure_probability", probability).drop(*_FEATURES)
 
 
 def _with_features(rows: DataFrame, readings: DataFrame) -> DataFrame:

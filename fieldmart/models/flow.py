@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from fieldmart.functions.exact import mean
 from fieldmart.functions.times import month_start
 from fieldmart.models.least_squares import LinearModel, Scatter
-from fieldmart.models.random_forest import RandomForest
+from fieldmart.models.random_forest import ForestSettings, RandomForest
 from fieldmart.operators.distributions import quantiles, single_values
 from fieldmart.operators.features import EXAMPLE_KEY, FEATURES, LABEL, holdout_split
 from fieldmart.operators.reshape import aggregate_to_rows, constant_table
@@ -27,10 +28,13 @@ from fieldmart.sources.files import create_record, read_record
 LINEAR = "linear_regression"
 FOREST = "random_forest"
 
+Regressor = LinearModel | RandomForest
+
 _REGRESSORS = {LINEAR: LinearModel, FOREST: RandomForest}
 
-# Power comes on two scales and needs the finest bins; pump hours is a small count.
-_FOREST_BINS = {"avg_pressure": 32, "avg_temperature": 32, "power_kw": 128, "pump_hours": 16}
+# The bins follow the order of the features. Power comes on two scales and needs the finest ones,
+# while pump hours is a small count.
+DEFAULT_FOREST = ForestSettings(bins=(32, 32, 128, 16))
 
 
 @dataclass(frozen=True)
@@ -47,13 +51,13 @@ class Metrics:
 class FlowModel:
     """A chosen regressor with its metrics and the values that stand in for missing features."""
 
-    regressor: LinearModel | RandomForest
+    regressor: Regressor
     fills: Mapping[str, float]
     metrics: Metrics
 
-    def prediction(self) -> Column:
-        """The predicted oil for a row that has the feature columns. Never null."""
-        return self.regressor.prediction(list(_filled(self.fills).values()))
+    def predict(self, rows: DataFrame, name: str = "predicted_oil_ton") -> DataFrame:
+        """Add the predicted oil, never null, to rows that have the feature columns."""
+        return self.regressor.predict(rows, list(_filled(self.fills).values()), name)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.regressor.save(spark, folder)
@@ -74,28 +78,33 @@ def _filled(fills: Mapping[str, float]) -> dict[str, Column]:
 class FlowExamples:
     """Well-day features, computed once, split into training and test rows, with their medians."""
 
-    def __init__(self, features: DataFrame, test_share: float = 0.25, seed: int = 42) -> None:
+    def __init__(
+        self,
+        features: DataFrame,
+        forest: ForestSettings = DEFAULT_FOREST,
+        test_share: float = 0.25,
+        seed: int = 42,
+    ) -> None:
         self.rows = holdout_split(features, test_share, seed)
         medians = quantiles(single_values(self.rows, FEATURES), [0.5])
         self.fills = {name: float(medians.get(name, [0])[0]) for name in FEATURES}
-        self._seed = seed
+        self._forest, self._seed = forest, seed
 
-    def fit(self, model: str) -> LinearModel | RandomForest:
+    def fit(self, model: str) -> Regressor:
         """Train the named model on the labelled rows that are not held out."""
         training = self.rows.where(F.col(LABEL).isNotNull() & ~F.col("is_test"))
         training = training.withColumns(_filled(self.fills))
         if model == LINEAR:
             return LinearModel.fit(training, FEATURES, LABEL)
-        return RandomForest.fit(training, EXAMPLE_KEY, _FOREST_BINS, LABEL, seed=self._seed)
+        return RandomForest.fit(training, EXAMPLE_KEY, FEATURES, LABEL, self._forest, self._seed)
 
-    def prediction(self, regressor: LinearModel | RandomForest) -> Column:
-        return regressor.prediction(list(_filled(self.fills).values()))
+    def predict(self, regressor: Regressor, rows: DataFrame, name: str) -> DataFrame:
+        return regressor.predict(rows, list(_filled(self.fills).values()), name)
 
     def predictions(self, model: str) -> DataFrame:
         """Every row with its features as the model sees them, and its ``predicted_oil_ton``."""
         rows = spread(self.rows) if model == FOREST else self.rows
-        predicted = rows.withColumn("predicted_oil_ton", self.prediction(self.fit(model)))
-        return predicted.fillna(self.fills)
+        return self.predict(self.fit(model), rows, "predicted_oil_ton").fillna(self.fills)
 
 
 class FlowContest:
@@ -108,9 +117,11 @@ class FlowContest:
     def __init__(self, examples: FlowExamples, by_r2: bool = False) -> None:
         spark = examples.rows.sparkSession
         regressors = dict(zip(_REGRESSORS, concurrently(spark, examples.fit, _REGRESSORS)))
-        predictions = {model: examples.prediction(fitted) for model, fitted in regressors.items()}
-        self._scored = materialize_table(spread(examples.rows).withColumns(predictions))
-        self._grades = aggregate_to_rows(self._scored, map(_grade, _REGRESSORS))
+        tested = spread(examples.rows.where("is_test"))
+        for model, fitted in regressors.items():
+            tested = examples.predict(fitted, tested, model)
+        self._tested, self._untested = materialize_table(tested), examples.rows.where("NOT is_test")
+        self._grades = aggregate_to_rows(self._tested, map(_grade, _REGRESSORS))
 
         def standing(grade: Row) -> tuple[float, bool]:
             loss = -(grade.r2 or 0) if by_r2 else grade.rmse or 0
@@ -122,7 +133,9 @@ class FlowContest:
 
     def report(self) -> DataFrame:
         """One row per model with its errors on the test rows and whether it is ``selected``."""
-        return self._grades.withColumn("selected", F.col("model") == self.winner.metrics.model)
+        train_rows = self._untested.agg(F.count(LABEL)).scalar().alias("train_rows")
+        selected = (F.col("model") == self.winner.metrics.model).alias("selected")
+        return self._grades.select("model", train_rows, *self._grades.columns[1:], selected)
 
     def predictions(self) -> DataFrame:
         """Every row with the winner's prediction and its error. Features keep their nulls."""
@@ -138,10 +151,16 @@ class FlowContest:
             F.lit(model).alias("model"),
         )
 
+    @cached_property
+    def _scored(self) -> DataFrame:
+        """Only the test rows were scored by both models. The winner alone scores the rest."""
+        rest = self.winner.predict(spread(self._untested), self.winner.metrics.model)
+        return self._tested.select(rest.columns).union(materialize_table(rest))
+
 
 def _grade(model: str) -> Column:
-    """Aggregate the errors on the test rows of the predictions in the column ``model``."""
-    actual = F.when(F.col("is_test"), F.col(LABEL).cast("double"))
+    """Aggregate the errors of the predictions in the column ``model``."""
+    actual = F.col(LABEL).cast("double")
     variance = F.when(F.min(actual) == F.max(actual), 0.0).otherwise(F.var_pop(actual))
     error = actual - F.col(model)
     squared = F.avg(error * error)
@@ -149,7 +168,6 @@ def _grade(model: str) -> Column:
     r2 = F.coalesce(1 - F.try_divide(squared, variance), (squared == 0).cast("double"))
     return F.struct(
         F.lit(model).alias("model"),
-        (F.count(LABEL) - F.count(actual)).alias("train_rows"),
         F.count(actual).alias("test_rows"),
         F.avg(F.abs(error)).alias("mae"),
         F.sqrt(squared).alias("rmse"),

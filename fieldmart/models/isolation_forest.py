@@ -6,6 +6,7 @@ random sample, as the method prescribes, and every reading is scored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldmart.functions.exact import flag
 from fieldmart.models.baseline import Baseline
-from fieldmart.models.ensemble import Columns, TreeEnsemble
+from fieldmart.models.ensemble import Columns, TreeEnsemble, grow_trees
 from fieldmart.models.sampling import each_tree, uniform_draw
 from fieldmart.models.tree_kernels import Tree, expected_path_length, grow_isolation_tree
 from fieldmart.operators.distributions import quantiles, single_values
@@ -44,14 +45,15 @@ class IsolationForest:
         sample_size: int = 256,
         contamination: float = 0.1,
         seed: int = 42,
+        columns: Sequence[str] = ("*",),
     ) -> tuple[IsolationForest, DataFrame]:
         """Fit a forest that flags the strangest ``contamination`` of ``sensors``, at most.
 
         Finding the threshold takes every reading's score, so the scored readings are returned
-        too and need not be computed again.
+        too, with the given ``columns``, and need not be computed again.
         """
         baseline = Baseline.fit_filled(sensors)
-        readings = sensors.count()
+        readings = baseline.readings or sensors.count()
         sample_size = min(sample_size, readings)
         samples = _tree_samples(sensors, baseline, readings, trees, sample_size, seed)
 
@@ -60,8 +62,9 @@ class IsolationForest:
             points = np.column_stack([sample[measure][chosen] for measure in PUMP_MEASURES])
             return grow_isolation_tree(points, np.random.default_rng([seed, number]))
 
-        forest = cls(baseline, TreeEnsemble.grow(samples, trees, grow_tree), sample_size)
-        scored = materialize_table(spread(sensors).withColumn("anomaly_score", forest._score()))
+        forest = cls(baseline, TreeEnsemble(grow_trees(samples, trees, grow_tree)), sample_size)
+        score = forest._score().alias("anomaly_score")
+        scored = materialize_table(spread(sensors).select(*columns, score))
         forest = replace(forest, threshold=_upper_quantile(scored, contamination))
         return forest, forest._flag(scored)
 
@@ -91,7 +94,7 @@ class IsolationForest:
     def _score(self) -> Column:
         if self.sample_size < 2:
             return F.lit(_NEUTRAL_SCORE)
-        path_length = self.ensemble.mean_leaf_value(self.baseline.point())
+        path_length = self.ensemble.leaf_value_sum(self.baseline.point()) / len(self.ensemble)
         return F.pow(2.0, -path_length / float(expected_path_length(self.sample_size)))
 
     def _flag(self, scored: DataFrame) -> DataFrame:

@@ -37,6 +37,9 @@ class LinearModel:
         terms = (weight * feature for weight, feature in zip(self.coefficients, features))
         return sum(terms, F.lit(self.intercept))
 
+    def predict(self, rows: DataFrame, features: Sequence[Column], name: str) -> DataFrame:
+        return rows.withColumn(name, self.prediction(features))
+
     def save(self, spark: SparkSession, folder: str) -> None:
         create_record(spark, f"{folder}/coefficients.json", asdict(self))
 

@@ -1,17 +1,19 @@
 """A random forest for a few numeric features, trained from one aggregation of the examples.
 
-As in MLlib, features are cut into quantile bins and trees split between bins. All that a tree
+As in MLlib, features are cut into bins and trees split between bins. All that a tree
 can learn from its bootstrap sample is then the count and the label sum in each cell of the
 grid of bins. Spark computes those for all trees at once, over every example, and each tree
 grows in its own task from its cells, whose number the grid bounds whatever the size of the
 table. MLlib's forest makes at least one pass over the examples per level, which deep trees
 cannot afford. For more than a handful of features the grid is too large, and MLlib is the tool.
+
+The trees stay in a table, since deep ones can take a gigabyte together.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,45 +21,68 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmart.functions.exact import hundredths
-from fieldmart.models.ensemble import Columns, TreeEnsemble
+from fieldmart.models.binning import bin_number, split_points
+from fieldmart.models.ensemble import (
+    MOST_BROADCAST_NODES,
+    Columns,
+    TreeEnsemble,
+    grow_trees,
+    read_trees,
+    tree_groups,
+)
 from fieldmart.models.sampling import bootstrap_copies, each_tree, uniform_draw
 from fieldmart.models.tree_kernels import Tree, grow_regression_tree
-from fieldmart.runtime import shuffle_partitions
+from fieldmart.runtime import materialize_table, shuffle_partitions
+
+# Spark reads thousands of a file's rows at a time, which must not be thousands of deep trees.
+_TREES_PER_FILE = 8
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """The size of a forest. Each setting means the same however many examples there are.
+
+    ``bins`` gives each feature's resolution. Their product bounds what the task that grows a tree
+    must hold, at about 200 bytes a cell. ``max_cells`` says how much a task can; a finer grid is
+    refused, never coarsened.
+    """
 
-_MOST_CELLS = 2**22
-_ROWS_FOR_EDGES = 50_000
+    bins: Sequence[int]
+    trees: int = 100
+    max_depth: int = 18
+    max_cells: int = 2**22
+
+    def __post_init__(self) -> None:
+        if math.prod(self.bins) > self.max_cells:
+            raise ValueError(f"the grid of bins may have at most max_cells={self.max_cells} cells")
 
 
 @dataclass(frozen=True)
 class RandomForest:
     """Bootstrap trees that try every feature at every split."""
 
-    ensemble: TreeEnsemble
+    trees: DataFrame
 
     @classmethod
     def fit(
         cls,
         examples: DataFrame,
         key: Sequence[str],
-        bins: Mapping[str, int],
+        features: Sequence[str],
         label: str,
-        trees: int = 100,
-        max_depth: int = 18,
-        max_nodes: int = 2**15,
+        settings: ForestSettings,
         seed: int = 42,
     ) -> RandomForest:
-        """Fit the two-place decimal ``label``. ``bins`` gives each feature's number of bins.
+        """Fit the two-place decimal ``label`` on all of ``examples``.
 
         Draws depend on an example's ``key`` alone and labels are added as whole hundredths,
         so the same examples give the same trees in any order and on any cluster.
         """
-        if math.prod(bins.values()) > _MOST_CELLS:
-            raise ValueError(f"the grid of bins may have at most {_MOST_CELLS} cells")
-        edges = _quantile_edges(examples, key, bins, seed)
-        shape = [len(feature_edges) + 1 for feature_edges in edges]
-        cell = F.lit(0)
-        for feature, feature_edges, size in zip(bins, edges, shape):
-            cell = cell * size + F.expr(_bin_search(feature, feature_edges))
+        edges = split_points(examples, dict(zip(features, settings.bins, strict=True)))
+        shape, max_depth = [len(feature_edges) + 1 for feature_edges in edges], settings.max_depth
+        cell = F.lit(0).cast("long")
+        for feature, feature_edges, size in zip(features, edges, shape):
+            cell = cell * size + bin_number(feature, feature_edges)
         located = examples.select(
             cell.alias("cell"), hundredths(label).alias("label"), F.xxhash64(*key).alias("example")
         )
@@ -65,47 +90,36 @@ class RandomForest:
         def grow_tree(_: int, cells: Columns) -> Tree:
             places = np.stack(np.unravel_index(cells["cell"], shape))
             weights, sums = (cells[name].astype(float) for name in ("weight", "label_sum"))
-            return grow_regression_tree(places, weights, sums, edges, max_depth, max_nodes)
-
-        return cls(TreeEnsemble.grow(_bootstrap_cells(located, trees, seed), trees, grow_tree))
-
-    def prediction(self, features: Sequence[Column]) -> Column:
-        """The mean of the trees, which lies within the training labels; 0 if there were none."""
-        if not len(self.ensemble):
-            return F.lit(0.0)
-        return self.ensemble.mean_leaf_value(features) / 100
+            return grow_regression_tree(places, weights, sums, edges, max_depth)
+
+        material = _bootstrap_cells(located, settings.trees, seed)
+        grown = grow_trees(material, settings.trees, grow_tree)
+        return cls(materialize_table(grown, rows_per_file=_TREES_PER_FILE))
+
+    def predict(
+        self,
+        rows: DataFrame,
+        features: Sequence[Column],
+        name: str,
+        nodes_at_once: int = MOST_BROADCAST_NODES,
+    ) -> DataFrame:
+        """Add the mean of the trees, which lies within the training labels; 0 if there were none.
+
+        A forest of more than ``nodes_at_once`` takes several passes, each with some of its trees.
+        """
+        summed, trees = rows.withColumn(name, F.lit(0.0)), 0
+        for group in map(TreeEnsemble, tree_groups(self.trees, nodes_at_once)):
+            so_far = materialize_table(summed) if trees else summed
+            summed = so_far.withColumn(name, F.col(name) + group.leaf_value_sum(features))
+            trees += len(group)
+        return summed.withColumn(name, F.col(name) / max(trees, 1) / 100)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.ensemble.save(f"{folder}/trees")
+        self.trees.write.option("maxRecordsPerFile", _TREES_PER_FILE).parquet(f"{folder}/trees")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RandomForest:
-        return cls(TreeEnsemble.load(spark, f"{folder}/trees"))
-
-
-def _quantile_edges(
-    examples: DataFrame, key: Sequence[str], bins: Mapping[str, int], seed: int
-) -> list[list[float]]:
-    """The places where trees may split each feature. A bounded sample places them well enough."""
-    share = _ROWS_FOR_EDGES / max(examples.count(), 1)
-    sample = examples.where(uniform_draw(seed, F.lit("edges"), *key) < share)
-    edges = sample.agg(
-        *[
-            F.percentile(feature, F.lit(np.arange(1, count) / count))
-            for feature, count in bins.items()
-        ]
-    )
-    return [sorted(set(feature_edges or ())) for feature_edges in edges.first()]
-
-
-def _bin_search(feature: str, edges: Sequence[float], first_bin: int = 0) -> str:
-    """SQL that finds the number of ``edges`` below the feature's value by binary search."""
-    if not edges:
-        return str(first_bin)
-    middle = len(edges) // 2
-    below = _bin_search(feature, edges[:middle], first_bin)
-    above = _bin_search(feature, edges[middle + 1 :], first_bin + middle + 1)
-    return f"if(`{feature}` <= {edges[middle]!r}D, {below}, {above})"
+        return cls(read_trees(spark, f"{folder}/trees"))
 
 
 def _bootstrap_cells(located: DataFrame, trees: int, seed: int) -> DataFrame:

@@ -1,28 +1,31 @@
 """Operating regimes of pumps, found by k-means on their standardized readings.
 
-From a random start, k-means needs dozens of passes over the table. So MLlib first clusters a
-small sample, and its centres are then refined on all readings, which takes only a few.
+From a random start, k-means needs dozens of passes over the table. So one pass first sums
+up all readings in the cells of a coarse grid. The best clustering of those cells is then refined on
+the readings themselves, which takes only a few more.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fieldmart.functions.exact import constant_array
 from fieldmart.models.baseline import Baseline
-from fieldmart.models.sampling import uniform_draw
-from fieldmart.runtime import materialize, materialize_table
+from fieldmart.runtime import materialize_table
 from fieldmart.sources.schemas import PUMP_MEASURES
 
 Centres = Sequence[Sequence[float]]
 
 _AXES = list(PUMP_MEASURES)
-_ROWS_FOR_START = 10_000
+
+# With so many cells on either side of an axis's mean, the grid has at most 9**5 = 59,049.
+_CELLS_PER_SIDE = 4
+_STARTS = 8
+_STEPS_PER_START = 30
 
 
 def operating_regimes(
@@ -48,18 +51,36 @@ def operating_regimes(
 
 
 def _starting_centres(points: DataFrame, wanted: int, seed: int) -> Centres:
-    """Centres from a sample of about ``_ROWS_FOR_START`` points, however large the table.
-
-    MLlib seeds its draws per partition, so the sample is given a layout that never varies.
-    """
-    share = _ROWS_FOR_START / max(points.count(), 1)
-    sample = points.where(uniform_draw(seed, "record_id") < share).groupBy(_AXES).count()
-    sample = materialize(sample.repartition(1).sortWithinPartitions(_AXES))
-    if len(distinct := sample.select(_AXES).take(wanted + 1)) <= wanted:
-        return [list(point) for point in distinct] or [[0.0] * len(_AXES)]
-    vectors = sample.withColumn("features", array_to_vector(F.array(*_AXES)))
-    model = KMeans(k=wanted, seed=seed, tol=0.01, weightCol="count").fit(vectors)
-    return [centre.tolist() for centre in model.clusterCenters()]
+    """The best of several runs of k-means++ on the cells' means, each weighted by its readings."""
+    steps = (f"rint(2 * asinh({axis}))" for axis in _AXES)
+    cell = [F.expr(f"least(greatest({at}, -{_CELLS_PER_SIDE}), {_CELLS_PER_SIDE})") for at in steps]
+    # Rounding drops what the order of addition does to a mean, so that reruns agree.
+    mean = F.array(*(F.round(F.avg(axis), 6) for axis in _AXES)).alias("mean")
+    cells = sorted(points.groupBy(cell).agg(F.count("*").alias("size"), mean).collect())
+    if len(cells) <= wanted:
+        return [row.mean for row in cells] or [[0.0] * len(_AXES)]
+    means, sizes = (np.array([row[name] for row in cells], float) for name in ("mean", "size"))
+    random = np.random.default_rng(seed)
+    return min(_cluster_cells(means, sizes, wanted, random) for _ in range(_STARTS))[1]
+
+
+def _cluster_cells(
+    means: np.ndarray, sizes: np.ndarray, wanted: int, random: np.random.Generator
+) -> tuple[float, Centres]:
+    """One run's sum of squares and its centres."""
+
+    def squared_distances() -> np.ndarray:
+        return np.stack([((means - centre) ** 2).sum(axis=1) for centre in centres])
+
+    centres, chances = [], sizes
+    while len(centres) < wanted and chances.any():
+        centres.append(means[random.choice(len(means), p=chances / chances.sum())])
+        chances = sizes * squared_distances().min(axis=0)
+    for _ in range(_STEPS_PER_START):
+        nearest = squared_distances().argmin(axis=0)
+        members = (nearest == cluster for cluster in np.unique(nearest))
+        centres = [np.average(means[own], axis=0, weights=sizes[own]) for own in members]
+    return float(sizes @ squared_distances().min(axis=0)), np.array(centres).tolist()
 
 
 def _refine(

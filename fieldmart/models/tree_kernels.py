@@ -31,11 +31,11 @@ class Tree(NamedTuple):
     value: np.ndarray
 
 
-def mean_leaf_scorer(trees: Sequence[Tree], features: int) -> Scorer:
-    """A function from feature columns, as ``columns[feature, row]``, to mean leaf values."""
+def leaf_sum_scorer(trees: Sequence[Tree], features: int) -> Scorer:
+    """A function from feature columns, as ``columns[feature, row]``, to sums of leaf values."""
     if sum(len(tree.left) for tree in trees) <= _MOST_NODES_FOR_LEAF_SETS:
         return _leaf_set_scorer(trees, features)
-    return lambda columns: sum(_walk(tree, columns) for tree in trees) / len(trees)
+    return lambda columns: sum(_walk(tree, columns) for tree in trees)
 
 
 def _walk(tree: Tree, columns: np.ndarray) -> np.ndarray:
@@ -74,7 +74,7 @@ def _leaf_set_scorer(trees: Sequence[Tree], features: int) -> Scorer:
     def score(columns: np.ndarray) -> np.ndarray:
         ranks = np.stack([at.searchsorted(column) for at, column in zip(cuts, columns)])
         blocks = np.array_split(ranks, ranks.shape[1] // _ROWS_PER_CACHE_BLOCK + 1, axis=1)
-        return np.concatenate([score_block(block) for block in blocks]) / len(trees)
+        return np.concatenate([score_block(block) for block in blocks])
 
     return score
 
@@ -127,7 +127,6 @@ def grow_regression_tree(
     sums: np.ndarray,
     edges: Sequence[Sequence[float]],
     max_depth: int,
-    max_nodes: int,
 ) -> Tree:
     """Grow a least-squares tree, one level at a time, from a histogram of the examples.
 
@@ -145,9 +144,7 @@ def grow_regression_tree(
         gains, cuts = np.stack([_best_cuts(node, of, weights, sums) for of in bins], axis=1)
         feature = gains.argmax(axis=0)
         cut = cuts[feature, in_level].astype(np.intp)
-        splits = gains.max(axis=0) > 0
-        if len(levels) == max_depth or first + width + 2 * splits.sum() > max_nodes:
-            splits[:] = False
+        splits = (gains.max(axis=0) > 0) & (len(levels) < max_depth)
         left_child = 2 * (splits.cumsum() - 1)
         levels.append(
             (

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from typing import NamedTuple
@@ -85,8 +85,19 @@ class Moments:
 
 def moments(table: DataFrame) -> dict[str, Moments]:
     """The moments of each measure that has values in a frequency table of decimals."""
-    value, weight = F.col("value"), F.col("weight")
-    sums = table.groupBy("measure").agg(
+    sums = table.groupBy("measure").agg(_moment_sums(F.col("value"), F.col("weight")))
+    return _as_moments(sums.collect())
+
+
+def column_moments(rows: DataFrame, measures: Collection[str]) -> dict[str, Moments]:
+    """The same straight from decimal columns, in one aggregate without any grouping."""
+    once = F.lit(1).cast("long")
+    sums = rows.agg(*[_moment_sums(F.col(measure), once) for measure in measures])
+    return _as_moments(zip(measures, sums.first()))
+
+
+def _moment_sums(value: Column, weight: Column) -> Column:
+    return F.struct(
         F.sum(F.when(value.isNotNull(), weight).otherwise(0)),
         F.sum(F.when(value.isNull(), weight).otherwise(0)),
         F.sum(value * weight),
@@ -94,9 +105,12 @@ def moments(table: DataFrame) -> dict[str, Moments]:
         F.min(value),
         F.max(value),
     )
+
+
+def _as_moments(sums: Iterable[tuple[str, Sequence]]) -> dict[str, Moments]:
     return {
         measure: Moments(count, missing, *map(Fraction, decimals))
-        for measure, count, missing, *decimals in sums.collect()
+        for measure, (count, missing, *decimals) in sums
         if count
     }
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from fieldmart.functions.exact import mean, or_zero
 from fieldmart.functions.measures import HOURS_PER_DAY, clipped_downtime_hours
-from fieldmart.operators.ordered import numbered
 from fieldmart.operators.telemetry import WELL_DAY, dated_readings
+from fieldmart.runtime import materialize_table
 
 LABEL = "daily_oil_ton"
 EXAMPLE_KEY = [*WELL_DAY, LABEL]
@@ -67,11 +67,31 @@ def flow_features(
 def holdout_split(examples: DataFrame, test_share: float = 0.25, seed: int = 42) -> DataFrame:
     """Add ``is_test``, true for exactly ``test_share`` of the labelled examples, rounded up.
 
-    Examples are shuffled by a seeded hash of their key. Unlike ``randomSplit``, that gives an
-    exact share and the same choice for any row order or partitioning.
+    The test rows are those with the lowest seeded hash of their key. Unlike ``randomSplit``, that
+    gives an exact share and the same choice for any row order or partitioning. The examples are
+    computed once and stored.
     """
-    shuffled = [F.col(LABEL).isNull(), F.xxhash64(F.lit(seed), *EXAMPLE_KEY), *EXAMPLE_KEY]
-    drawn = numbered(examples, shuffled, "draw")
-    labelled = drawn.agg(F.count(LABEL)).first()[0]
-    test_rows = math.ceil(Fraction(str(test_share)) * labelled)
-    return drawn.withColumn("is_test", F.col("draw") <= test_rows).drop("draw")
+    stored = materialize_table(examples)
+    draw = F.when(F.col(LABEL).isNotNull(), F.xxhash64(F.lit(seed), *EXAMPLE_KEY))
+    highest = _highest_of_share(stored.select(draw.alias("draw")).dropna(), test_share)
+    return stored.withColumn("is_test", F.coalesce(draw <= F.lit(highest), F.lit(False)))
+
+
+def _highest_of_share(draws: DataFrame, share: float) -> int | None:
+    """The highest draw within the lowest ``share``, found twelve bits at a time without a sort."""
+    wanted = None
+    for shift in (52, 40, 28, 16, 4, 0):
+        prefix = F.shiftright("draw", shift)
+        bins = sorted(draws.groupBy(prefix).agg(F.count("*"), F.max("draw")).collect())
+        if wanted is None:
+            wanted = math.ceil(Fraction(str(share)) * sum(count for _, count, _ in bins))
+        if not wanted:
+            return None
+        for number, count, highest in bins:
+            if wanted <= count:
+                break
+            wanted -= count
+        if wanted == count:
+            break
+        draws = draws.where(prefix == number)
+    return highest

@@ -15,8 +15,10 @@ _SAMPLE_ONE_IN = 128
 _SALTS_PER_TASK = 16
 _MOST_SALTS = 4096
 
-# So many of a sample's busiest keys are salted, so no other key holds more than 1/256 of it.
-_SALTED_KEYS = 256
+# A key is busy if it would fill a quarter of a task alone, and the sample has met it often enough.
+_BUSY_KEYS_PER_TASK = 4
+_FEWEST_SIGHTINGS = 3
+_MOST_BUSY_KEYS = 4096
 
 
 def lookup(
@@ -31,7 +33,7 @@ def lookup(
 
     Wells, pumps and trucks grow with the business, so they are broadcast only while they are
     within ``spark.sql.autoBroadcastJoinThreshold``. Beyond it both sides are shuffled. The facts
-    of the busiest keys, null included, are then dealt out by their id ``deal_by`` over many
+    of busy keys, null included, are then dealt out by their id ``deal_by`` over many
     tasks, each of which gets a copy of the key's attributes.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -39,9 +41,10 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if _fits_broadcast(attributes):
         joined = facts.join(F.broadcast(attributes), keys, how)
+    elif (is_busy := _has_busy_key(facts, keys, deal_by)) is None:
+        joined = facts.join(attributes, keys, how)
     else:
         salts = min(_SALTS_PER_TASK * shuffle_partitions(facts.sparkSession), _MOST_SALTS)
-        is_busy = _has_busy_key(facts, keys, deal_by)
         # The salt comes from the row itself, so a task that is run again deals the same way.
         salt = F.when(is_busy, F.pmod(F.hash(deal_by), F.lit(salts))).otherwise(0)
         every_salt = F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0))
@@ -75,12 +78,14 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
-def _has_busy_key(facts: DataFrame, keys: Sequence[str], deal_by: str) -> Column:
-    """Whether a row's key is among the busiest of a sample. That only steers the balance."""
+def _has_busy_key(facts: DataFrame, keys: Sequence[str], deal_by: str) -> Column | None:
+    """Whether a row's key is busy in a sample; None if no key is. That only steers the balance."""
     typed_keys = [f"CAST(`{key}` AS {facts.schema[key].dataType.simpleString()})" for key in keys]
     key_hash = f"xxhash64({', '.join(typed_keys)})"
     # Unlike ``sample``, a filter is pushed below any joins that made the facts.
     sample = facts.where(F.xxhash64(deal_by) % _SAMPLE_ONE_IN == 0)
-    counts = sample.groupBy(F.expr(key_hash)).count().orderBy(F.desc("count"))
-    busiest = ", ".join(f"{key}L" for key, _ in counts.take(_SALTED_KEYS))
-    return F.expr(f"{key_hash} IN ({busiest})") if busiest else F.lit(False)
+    counts = sample.select(F.expr(key_hash).alias("key")).rollup("key").count()
+    leaders = dict(counts.orderBy(F.desc("count"), "key").take(_MOST_BUSY_KEYS + 1))
+    share = leaders.pop(None, 0) / (_BUSY_KEYS_PER_TASK * shuffle_partitions(facts.sparkSession))
+    busy = [f"{key}L" for key, count in leaders.items() if count >= max(share, _FEWEST_SIGHTINGS)]
+    return F.expr(f"{key_hash} IN ({', '.join(busy)})") if busy else None

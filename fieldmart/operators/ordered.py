@@ -3,7 +3,7 @@
 A plain window sorts each group in a single task, and one pump can hold a third of all readings.
 Here the rows are cut into ranges of equal size, across group borders. Each range is computed on
 its own and then corrected by what the ranges before it hold. The ranges come from a sample, so
-they are checkpointed: both steps see the same ones even if executors are lost in between.
+they are stored: both steps see the same ones even if executors are lost in between.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmart.functions.exact import ColumnOrName, constant_array
-from fieldmart.runtime import materialize
+from fieldmart.runtime import materialize, materialize_table
 
 # monotonically_increasing_id keeps the position within the partition in its lowest 33 bits.
 _POSITION_BITS = 33
@@ -62,7 +62,7 @@ def running(
 
     Rows that tie in ``order`` stay in one task, so it should end in a column that tells them apart.
     """
-    ranged = materialize(
+    ranged = materialize_table(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     )
     so_far = (
@@ -71,7 +71,7 @@ def running(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     # Hashing the range numbers would give some tasks several ranges and others none.
-    one_range_per_task = ranged.repartitionById(ranged.rdd.getNumPartitions() or 1, "_range")
+    one_range_per_task = ranged.repartitionById(len(ranged.inputFiles()) or 1, "_range")
     within_range = one_range_per_task.withColumns(
         {name: fold.aggregate(name).over(so_far) for name, fold in folds.items()}
     )

@@ -185,5 +185,6 @@ def estimated_quantiles(
         )
         for measure in measures
     ]
-    estimates = aggregate_to_rows(in_few_tasks(rows), cells, keys)
+    # Many groups are merged by many tasks, and would only overfill fewer and larger input tasks.
+    estimates = aggregate_to_rows(rows if keys else in_few_tasks(rows), cells, keys)
     return estimates.select(*keys, "measure", "value_count", "estimates.*")

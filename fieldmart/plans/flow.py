@@ -1,4 +1,7 @@
-"""Training, grading, storing and applying the models of daily oil."""
+"""Training, grading, storing and applying the models of daily oil.
+
+Every job that trains the random forest takes its number of trees, depth and bins as ``forest``.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,8 @@ from pyspark.sql import functions as F
 
 from fieldmart.functions.exact import constant_double
 from fieldmart.models import flow
-from fieldmart.models.flow import FlowContest, FlowExamples, FlowModel
+from fieldmart.models.flow import DEFAULT_FOREST, FlowContest, FlowExamples, FlowModel
+from fieldmart.models.random_forest import ForestSettings
 from fieldmart.operators import features
 from fieldmart.operators.features import EXAMPLE_KEY, LABEL
 from fieldmart.sources.tables import read_table, read_tables
@@ -37,21 +41,28 @@ def flow_holdout_split(spark: SparkSession, source: str) -> DataFrame:
 
 def flow_linear_predictions(spark: SparkSession, source: str) -> DataFrame:
     """The linear model's prediction and error for every target well-day."""
-    predictions = _examples(spark, source).predictions(flow.LINEAR)
+    predictions = FlowExamples(flow_features(spark, source)).predictions(flow.LINEAR)
     return predictions.withColumn("error", F.col(LABEL) - F.col("predicted_oil_ton"))
 
 
-def flow_forest_predictions(spark: SparkSession, source: str) -> DataFrame:
+def flow_forest_predictions(
+    spark: SparkSession, source: str, forest: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """The random forest's prediction for every target well-day."""
-    return _examples(spark, source).predictions(flow.FOREST)
+    return _examples(spark, source, forest).predictions(flow.FOREST)
 
 
-def flow_model_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def flow_model_report(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    forest: ForestSettings = DEFAULT_FOREST,
+) -> DataFrame:
     """The flow study: both models graded on the same held-out well-days.
 
     Also writes the winner's predictions, actual against predicted oil, and its error by date.
     """
-    contest = FlowContest(_examples(spark, source), by_r2=True)
+    contest = FlowContest(_examples(spark, source, forest), by_r2=True)
     predictions = contest.predictions()
     tables = {
         "models": contest.report(),
@@ -62,14 +73,18 @@ def flow_model_report(spark: SparkSession, source: str, target: str | None = Non
     return Target(spark, target).replace("reports/flow_models", tables)["models"]
 
 
-def flow_mae_by_date(spark: SparkSession, source: str) -> DataFrame:
+def flow_mae_by_date(
+    spark: SparkSession, source: str, forest: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """The better model's mean absolute error on each date."""
-    return flow.errors_by_date(FlowContest(_examples(spark, source)).predictions())
+    return flow.errors_by_date(FlowContest(_examples(spark, source, forest)).predictions())
 
 
-def flow_actual_vs_predicted(spark: SparkSession, source: str) -> DataFrame:
+def flow_actual_vs_predicted(
+    spark: SparkSession, source: str, forest: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """Actual oil against the better model's prediction, with a common axis limit."""
-    return flow.parity_points(FlowContest(_examples(spark, source)).predictions())
+    return flow.parity_points(FlowContest(_examples(spark, source, forest)).predictions())
 
 
 def flow_monthly_backtest(spark: SparkSession, source: str) -> DataFrame:
@@ -78,21 +93,24 @@ def flow_monthly_backtest(spark: SparkSession, source: str) -> DataFrame:
 
 
 def flow_saved_model_scoring(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    forest: ForestSettings = DEFAULT_FOREST,
 ) -> DataFrame:
     """Train and store the better model, then show that the stored one predicts the same."""
     output = Target(spark, target)
-    contest = FlowContest(_examples(spark, source))
+    contest = FlowContest(_examples(spark, source, forest))
     with output.marts.release() as release:
         contest.winner.save(spark, release.folder(FLOW_MODEL))
 
     stored = stored_flow_model(spark, output.root)
     errors = asdict(stored.metrics)
-    return contest.predictions().select(
+    return stored.predict(contest.predictions(), "loaded_prediction").select(
         *EXAMPLE_KEY,
         "is_test",
         F.col("predicted_oil_ton").alias("fitted_prediction"),
-        stored.prediction().alias("loaded_prediction"),
+        "loaded_prediction",
         F.lit(errors.pop("model")).alias("model"),
         *[constant_double(value).alias(name) for name, value in errors.items()],
     )
@@ -105,9 +123,8 @@ def stored_flow_model(spark: SparkSession, target: str) -> FlowModel:
 
 def flow_scores(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Predict the source's target well-days with the stored model, without any training."""
-    prediction = stored_flow_model(spark, target).prediction()
-    return flow_features(spark, source).withColumn("predicted_oil_ton", prediction)
+    return stored_flow_model(spark, target).predict(flow_features(spark, source))
 
 
-def _examples(spark: SparkSession, source: str) -> FlowExamples:
-    return FlowExamples(flow_features(spark, source))
+def _examples(spark: SparkSession, source: str, forest: ForestSettings) -> FlowExamples:
+    return FlowExamples(flow_features(spark, source), forest)

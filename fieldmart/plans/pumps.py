@@ -65,8 +65,8 @@ def sensor_isolation_scores(spark: SparkSession, source: str) -> DataFrame:
 
     Unlike a z-score, this also finds odd combinations of values that are each within range.
     """
-    _, scored = IsolationForest.fit_and_score(_sensors(spark, source))
-    return scored.select(ISOLATION_COLUMNS)
+    sensors = _sensors(spark, source)
+    return IsolationForest.fit_and_score(sensors, columns=["record_id", "pump_id"])[1]
 
 
 def anomalies_per_day(spark: SparkSession, source: str) -> DataFrame:

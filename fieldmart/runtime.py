@@ -30,14 +30,15 @@ _scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=N
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach: ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session on a single machine may leave it unset, and then gets a temporary folder that
+    goes when Spark exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="fieldmart-")
+        folder = ScratchFolder(spark, tempfile.gettempdir()).path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -54,16 +55,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_table(rows: DataFrame) -> DataFrame:
+def materialize_table(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: readers prune columns and know the true size."""
-    return _write_table(_scope.get(), rows)
+    return _write_table(_scope.get(), rows, rows_per_file)
 
 
-def _write_table(folder: ScratchFolder | None, rows: DataFrame) -> DataFrame:
+def _write_table(
+    folder: ScratchFolder | None, rows: DataFrame, rows_per_file: int = 0
+) -> DataFrame:
     spark = rows.sparkSession
     folder = folder or ScratchFolder(spark, shared_folder(spark))
     path = f"{folder.path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -115,7 +115,7 @@ def _stored_baseline(inputs: Inputs, folder: str) -> Baseline:
 def _stored_forest(inputs: Inputs, folder: str) -> IsolationForest:
     models = Warehouse(inputs.spark, f"{folder}/models")
     if "forest" not in models:
-        forest, _ = IsolationForest.fit_and_score(inputs.table("pump_sensors"))
+        forest, _ = IsolationForest.fit_and_score(inputs.table("pump_sensors"), columns=[])
         with models.release() as release:
             forest.save(inputs.spark, release.folder("forest"))
     return IsolationForest.load(inputs.spark, models.folder("forest"))

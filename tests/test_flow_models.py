@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldmart.models.flow import FOREST, LINEAR, FlowContest, FlowExamples, FlowModel
 from fieldmart.models.least_squares import LinearModel
-from fieldmart.models.random_forest import RandomForest
+from fieldmart.models.random_forest import ForestSettings, RandomForest
 from fieldmart.operators.features import EXAMPLE_KEY, FEATURES, LABEL, holdout_split
 from fieldmart.plans import flow, flow_sql, marts
 from fieldmart.sources.tables import read_table
@@ -116,25 +116,53 @@ def test_the_forest_predicts_held_out_days_well(spark, medium_source):
 def test_the_forest_is_as_accurate_as_mllibs_and_ignores_partitioning(spark):
     examples = planted(spark, lambda rows: 20 * np.sin(rows.power_kw) + rows.pump_hours**2)
     training, test = examples.where("well_id >= 300"), examples.where("well_id < 300")
-    bins, inputs = dict.fromkeys(FEATURES, 32), list(map(F.col, FEATURES))
-    ours, shuffled = (
-        RandomForest.fit(rows, ["well_id"], bins, LABEL, trees=10, max_depth=8).prediction(inputs)
-        for rows in (training, training.repartition(9))
-    )
+    settings = ForestSettings(bins=[32] * 4, trees=10, max_depth=8)
+    for name, rows in {"ours": training, "shuffled": training.repartition(9)}.items():
+        forest = RandomForest.fit(rows, ["well_id"], FEATURES, LABEL, settings)
+        test = forest.predict(test, list(map(F.col, FEATURES)), name)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform
     mllib = RandomForestRegressor(
         labelCol=LABEL, numTrees=10, maxDepth=8, featureSubsetStrategy="all", seed=1
     ).fit(vectors(training))
 
-    scored = mllib.transform(vectors(test)).withColumns({"ours": ours, "shuffled": shuffled})
-    rows = frame(scored.drop("features"))
+    rows = frame(mllib.transform(vectors(test)).drop("features"))
     assert (rows.ours == rows.shuffled).all()
     assert r_squared(rows[LABEL], rows.ours) > r_squared(rows[LABEL], rows.prediction) - 0.005
 
 
-def test_the_forest_refuses_a_grid_that_no_task_could_hold(spark):
+def test_the_forest_refuses_a_grid_that_no_task_could_hold():
     with pytest.raises(ValueError, match="at most"):
-        RandomForest.fit(spark.range(1), ["id"], dict.fromkeys(FEATURES, 256), LABEL)
+        ForestSettings(bins=[256] * 4)
+
+
+def test_trees_reach_their_depth_on_many_examples_and_score_alike_in_groups(spark):
+    examples = planted(spark, lambda rows: rows.prod(axis=1), count=120_000)
+    settings = ForestSettings(bins=[32] * 4, trees=2, max_depth=20)
+    forest = RandomForest.fit(examples, ["well_id"], FEATURES, LABEL, settings)
+
+    for (left,) in forest.trees.select("left").collect():
+        depths = np.zeros(len(left), int)
+        for node, child in enumerate(left):
+            if child != node:
+                depths[child : child + 2] = depths[node] + 1
+        assert depths.max() == 20 and len(left) > 100_000
+
+    inputs = list(map(F.col, FEATURES))
+    at_once = forest.predict(examples.where("well_id < 500"), inputs, "at_once")
+    rows = frame(forest.predict(at_once, inputs, "in_groups", nodes_at_once=1000))
+    np.testing.assert_allclose(rows.in_groups, rows.at_once)
+
+
+def test_the_forest_resolves_the_tail_of_a_skewed_feature(spark):
+    skewed = planted(spark, lambda rows: np.exp(rows.avg_pressure / 4 + rows.power_kw / 2), 8000)
+    examples = skewed.withColumn("avg_pressure", F.col(LABEL).cast("double") ** 2)
+    examples = examples.withColumn(LABEL, F.col("avg_pressure").cast("decimal(10,2)"))
+    settings = ForestSettings(bins=[32], trees=5)
+    training, test = examples.where("well_id >= 2000"), examples.where("well_id < 2000")
+    forest = RandomForest.fit(training, ["well_id"], ["avg_pressure"], LABEL, settings)
+
+    rows = frame(forest.predict(test, [F.col("avg_pressure")], "predicted"))
+    assert r_squared(rows[LABEL], rows.predicted) > 0.98
 
 
 @pytest.mark.parametrize(
@@ -154,7 +182,7 @@ def test_the_better_model_wins_and_survives_storage(spark, tmp_path, label, winn
     loaded = FlowModel.load(spark, str(tmp_path))
 
     assert loaded.metrics == contest.winner.metrics and loaded.metrics.model == winner
-    rows = frame(contest.predictions().withColumn("again", loaded.prediction()))
+    rows = frame(loaded.predict(contest.predictions(), "again"))
     assert (rows.again == rows.predicted_oil_ton).all()
 
 
@@ -187,6 +215,16 @@ def test_the_mart_the_study_and_the_stored_model_agree(spark, small_source, tmp_
     assert set(parity.axis_max) == {max(rows[LABEL].max(), parity.predicted.max())}
 
 
+def test_the_stored_model_predicts_and_reports_what_the_fitted_one_did(spark, small_source):
+    rows = frame(flow.flow_saved_model_scoring(spark, small_source))
+    errors = (rows[LABEL] - rows.loaded_prediction)[rows.is_test]
+
+    assert len(rows) == read_table(spark, small_source, "well_targets").distinct().count()
+    assert (rows.loaded_prediction == rows.fitted_prediction).all()
+    assert rows.fitted_prediction.nunique() > len(rows) / 2
+    np.testing.assert_allclose(rows.mae, errors.abs().mean())
+
+
 @pytest.mark.parametrize(("tables", "rows"), [("minimal_source", 1), ("empty_source", 0)])
 def test_too_few_examples_to_train_on_are_no_error(spark, request, tables, rows):
     source = request.getfixturevalue(tables)

@@ -34,6 +34,12 @@ def test_large_attributes_are_not_broadcast_and_busy_keys_are_spread(facts, attr
     assert largest_task_share(joined) < 0.2
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_evenly_spread_keys_are_not_salted(spark, attributes):
+    facts = spark.range(30_000).withColumn("key", F.col("id"))
+    assert "_salt" not in physical_plan(lookup(facts, attributes, "key", deal_by="id"))
+
+
 def test_small_attributes_spare_the_facts_a_shuffle(facts, attributes):
     plan = physical_plan(lookup(facts, attributes, "key", deal_by="id"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -11,10 +11,10 @@ def leaf_value(tree, point):
     return tree.value[node]
 
 
-def regression_tree(bins, labels, max_depth=30, max_nodes=10**6):
+def regression_tree(bins, labels, max_depth=30):
     edges = [np.arange(of.max()) + 0.5 for of in bins]
     weights = np.ones(len(labels))
-    return kernels.grow_regression_tree(bins, weights, labels, edges, max_depth, max_nodes)
+    return kernels.grow_regression_tree(bins, weights, labels, edges, max_depth)
 
 
 @pytest.mark.parametrize("copies", [1, 40], ids=["leaf_sets", "walking"])
@@ -25,7 +25,7 @@ def test_both_scorers_equal_following_each_path(copies):
     on_thresholds = np.repeat([[tree.threshold[0]] for tree in trees[:-1]], 3, axis=1)
     points = np.vstack([draw.normal(size=(600, 3)) * 2, on_thresholds])
 
-    scores = kernels.mean_leaf_scorer(trees * copies, 3)(points.T.copy())
+    scores = kernels.leaf_sum_scorer(trees * copies, 3)(points.T.copy()) / len(trees * copies)
     assert scores == pytest.approx([np.mean([leaf_value(t, x) for t in trees]) for x in points])
 
 
@@ -52,8 +52,8 @@ def test_every_split_is_the_best_one_that_a_full_search_finds(seed):
     assert error == pytest.approx(greedy_error(np.arange(200), 3))
 
 
-def test_trees_stop_at_their_size_limit_and_at_equal_labels():
+def test_trees_stop_at_their_depth_limit_and_at_equal_labels():
     bins = np.arange(64)[None, :]
     assert len(regression_tree(bins, np.arange(64.0)).left) == 127
-    assert len(regression_tree(bins, np.arange(64.0), max_nodes=40).left) == 31
+    assert len(regression_tree(bins, np.arange(64.0), max_depth=4).left) == 31
     assert len(regression_tree(bins, np.ones(64)).left) == 1
