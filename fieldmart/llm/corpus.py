@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldmart.operators.joins import lookup
 from fieldmart.runtime import materialize, scratch_scope
 
 _STAGING_SETTINGS = {
@@ -57,7 +58,8 @@ class KeyedDocuments:
     def __init__(self, docs: DataFrame) -> None:
         self._key = unused_name(docs)
         rows, ids = docs.select(F.count("*"), F.count_distinct("doc_id")).first()
-        if rows == ids:
+        self._keys_are_ids = rows == ids
+        if self._keys_are_ids:
             self._docs = docs.withColumn(self._key, F.col("doc_id").cast("long"))
         else:
             ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
@@ -66,8 +68,12 @@ class KeyedDocuments:
     def texts(self) -> DataFrame:
         return self._docs.select(F.col(self._key).alias("key"), text_column().alias("text"))
 
-    def ids(self) -> DataFrame:
-        return self._docs.select(F.col(self._key).alias("key"), "doc_id")
+    def with_id(self, rows: DataFrame, of: str, name: str) -> DataFrame:
+        """Add to keyed ``rows`` the id of the document whose key is in the column ``of``."""
+        if self._keys_are_ids:
+            return rows.withColumn(name, F.col(of))
+        ids = self._docs.select(F.col(self._key).alias(of), F.col("doc_id").cast("long").alias(name))
+        return lookup(rows, ids, of, deal_by="key")
 
     def with_results(self, results: DataFrame) -> DataFrame:
         """The documents with the other columns of ``results``, null where it lacks their key."""

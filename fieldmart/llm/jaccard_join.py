@@ -7,8 +7,9 @@ of every two documents. Only the tiles of that product in which a link can lie a
    one, with a count of copies.
 2. Two rows that link share a column among their rarest ones, their *prefix*, whose length follows
    from the row's size (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007).
-3. A row joins the *cluster* of the first row that has one of its prefix columns, which brings near
-   copies together. Clusters are cut into *blocks* of bounded size.
+3. A row joins the *cluster* of the first row, in a random order, that has one of its prefix columns.
+   That brings near copies together, and the more rows have a column, the fewer clusters they form.
+   Clusters are cut into *blocks* of bounded size.
 4. A *tile* is two blocks whose clusters have a prefix column in common. Its task accumulates the
    overlaps and discards the pairs below the bound that their two sizes set.
 
@@ -25,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldmart.functions.exact import or_zero
 from fieldmart.llm.arrays import list_sizes, owners, runs
 from fieldmart.llm.batches import Batches, Results, map_groups, numbers
 from fieldmart.llm.components import connected_components
@@ -67,7 +69,7 @@ def jaccard_join(
     keyed = KeyedDocuments(docs)
     with staging(docs.sparkSession) as keep:
         loners = materialize_table(unlinkable(spread(keyed.texts()), words, bound))
-        others = keyed.texts().join(loners, "key", "left_anti")
+        others = keyed.texts().join(loners.hint("shuffle_hash"), "key", "left_anti")
         members = materialize_table(shingle_sets(others, words))
         sets = materialize_table(_distinct_sets(members))
         prefixes = materialize_table(_prefixes(sets, bound))
@@ -81,18 +83,18 @@ def jaccard_join(
         links = materialize_table(_multiply(tiles, blocks, sets, bound))
 
         edges = links.select("key", "root").union(blocks.select("key", "known"))
-        linked = _per_document(members, sets, links, connected_components(edges), keyed.ids())
+        linked = _per_document(members, sets, links, connected_components(edges))
         results = keep(linked.unionByName(loners, allowMissingColumns=True))
 
-    columns = {
-        "n_shingles": F.col("size"),
-        "component_id": F.col("root_id"),
-        "is_first": F.coalesce("root", "key") == F.col("key"),
-    }
-    if count_links:
-        columns["n_links"] = F.coalesce("links", F.lit(0))
-    joined = keyed.with_results(results.withColumns(columns).select("key", *columns))
-    return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    rooted = results.withColumn("root", F.coalesce("root", "key"))
+    added = keyed.with_id(rooted, "root", "component_id").select(
+        "key",
+        F.col("size").alias("n_shingles"),
+        "component_id",
+        (F.col("root") == F.col("key")).alias("is_first"),
+        or_zero("links").alias("n_links"),
+    )
+    return keyed.with_results(added if count_links else added.drop("n_links"))
 
 
 def _distinct_sets(members: DataFrame) -> DataFrame:
@@ -109,7 +111,8 @@ def _prefixes(sets: DataFrame, bound: Fraction) -> DataFrame:
     thus come at that place or later.
     """
     entries = sets.select("key", "size", F.explode("shingles").alias("shingle"))
-    columns = entries.groupBy("shingle").agg(F.count("*").alias("rows"), F.min("key").alias("first"))
+    first = F.min(F.xxhash64("key")).alias("first")
+    columns = entries.groupBy("shingle").agg(F.count("*").alias("rows"), first)
     shared = materialize_table(columns.where(F.col("rows") > 1))
     per_set = Window.partitionBy("key")
     place = F.row_number().over(per_set.orderBy(F.desc("rows"), "shingle"))
@@ -230,15 +233,15 @@ def _per_document(
     members: DataFrame, sets: DataFrame, links: DataFrame, roots: DataFrame, ids: DataFrame
 ) -> DataFrame:
     """Hand what was found for each distinct set to all the documents that have it."""
-    found = (
-        sets.join(links.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
-        .join(roots.toDF("key", "root"), "key", "left")
-        .select(
-            "digest",
-            F.coalesce("root", "key").alias("root"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
-        )
+    outcomes = (
+        links.select("key", "links")
+        .unionByName(roots.toDF("key", "root"), allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.sum("links").alias("links"), F.min("root").alias("root"))
+    )
+    found = sets.join(outcomes, "key", "left").select(
+        "digest",
+        F.coalesce("root", "key").alias("root"),
+        (or_zero("links") + F.col("copies") - 1).alias("links"),
     )
-    named = lookup(materialize_table(found), ids.toDF("root", "root_id"), "root", deal_by="digest")
-    documents = members.select("key", "size", "digest")
-    return lookup(documents, named, "digest", deal_by="key").drop("digest")
+    return lookup(members.drop("shingles"), found, "digest", deal_by="key").drop("digest")
