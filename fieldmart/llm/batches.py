@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,8 @@ from fieldmart.llm.corpus import unused_name
 Batches = Iterator[pa.RecordBatch]
 Results = Iterator[Mapping[str, Any]]
 Step = Callable[[Batches], Results]
+Material = TypeVar("Material")
+Tool = TypeVar("Tool")
 
 # Spark's own limit suits narrow rows. Text swells tenfold and more while it is being analysed.
 _BATCH_BYTES = 4 << 20
@@ -75,6 +77,24 @@ def with_computed(rows: DataFrame, step: Step, schema: str, **inputs: Column) ->
     return computed.withColumns({name: F.col(result)[name] for name in layout.names}).drop(result)
 
 
+def per_worker(
+    spark: SparkSession, build: Callable[[Material], Tool], material: Material
+) -> Callable[[], Tool]:
+    """A way for tasks to get ``build(material)``, made once in each Python worker that Spark reuses.
+
+    ``material`` is broadcast, so its size must be bounded.
+    """
+    shipped = spark.sparkContext.broadcast({"material": material})
+
+    def get() -> Tool:
+        held = shipped.value
+        if "tool" not in held:
+            held["tool"] = build(held["material"])
+        return held["tool"]
+
+    return get
+
+
 def numbers(batch: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
     """Numeric columns without nulls, as NumPy arrays."""
     return [np.asarray(batch[name]) for name in names]

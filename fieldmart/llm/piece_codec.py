@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding of whole tables, with the tokenizers library as the backend.
 
-Where no piece of a model reaches across a space, texts are cut into words, and each task converts
+Where no piece of a model reaches across a space, texts are cut into words, and each worker encodes
 each distinct word once, in batches on several threads. Other models get whole texts.
 
 ``model_path`` names a unigram or BPE model file; the default is ``piece_bpe_32k.model`` in
@@ -9,6 +9,7 @@ each distinct word once, in batches on several threads. Other models get whole t
 
 from __future__ import annotations
 
+import operator
 import os
 from itertools import chain
 
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from fieldmart.llm.arrays import borders, flat_lists, list_column, list_sums
-from fieldmart.llm.batches import Batches, Results, with_computed
+from fieldmart.llm.arrays import borders, flat_lists, list_column, list_sizes, list_sums
+from fieldmart.llm.batches import Batches, Results, per_worker, with_computed
 from fieldmart.llm.corpus import text_column
 from fieldmart.llm.piece_model import (
+    BYTE,
     CONTROL,
     SPACE_MARKER,
     PieceModel,
@@ -47,25 +49,12 @@ def encode_documents(
     """
     content = tokenizer_file(docs.sparkSession, model_path, _DEFAULT_MODEL)
     model = parse_model(content)
-    shipped = docs.sparkSession.sparkContext.broadcast((build_tokenizer(model).to_str(), content))
     cut = cut_before_spaces if _stops_at_spaces(model) else leave_whole
+    files = build_tokenizer(model).to_str(), content if verify else None
+    encoder = per_worker(docs.sparkSession, lambda shipped: _encoder(*shipped, threads), files)
 
     def encode_pieces(batches: Batches) -> Results:
-        definition, original = shipped.value
-        tokenizer = _load(definition, threads)
-        witness = SentencePieceProcessor(model_proto=original) if verify else None
-
-        def encode_words(words: list[bytes]) -> pa.Array:
-            # The space before a word comes back as its dummy prefix.
-            spelled = [word[1:].decode() for word in words]
-            ids = [found.ids for found in tokenizer.encode_batch_fast(spelled)]
-            expected = witness.encode(spelled, num_threads=threads) if verify and words else ids
-            flat = np.fromiter(chain.from_iterable(ids), np.int32)
-            lists = list_column(flat, np.fromiter(map(len, ids), np.int64))
-            differs = np.fromiter(map(list.__ne__, ids, expected), np.int8)
-            return pa.StructArray.from_arrays([lists, differs], ["ids", "differs"])
-
-        encode = WordMemo(encode_words)
+        encode = encoder()
         for batch in batches:
             words, counts = cut(batch["text"])
             lists, differs = encode(words).flatten()
@@ -85,28 +74,25 @@ def decode_documents(rows: DataFrame, model_path: str | None = None, threads: in
     normalisation, decoding restores any text but for the marker U+2581, which becomes a space.
     """
     model = parse_model(tokenizer_file(rows.sparkSession, model_path, _DEFAULT_MODEL))
-    shipped = rows.sparkSession.sparkContext.broadcast(build_tokenizer(model).to_str())
+    definition = build_tokenizer(model).to_str()
+    decoder = per_worker(rows.sparkSession, lambda shipped: _decoder(shipped, threads), definition)
+    is_byte = np.array([piece.kind == BYTE for piece in model.pieces])
     is_spelled = np.array([piece.kind != CONTROL for piece in model.pieces])
     opens_word = np.array([piece.text.startswith(SPACE_MARKER) for piece in model.pieces])
     drops_prefix = model.add_dummy_prefix or model.remove_extra_whitespaces
 
     def decode_pieces(batches: Batches) -> Results:
-        tokenizer = _load(shipped.value, threads)
-
-        def decode_words(words: list[bytes]) -> pa.Array:
-            ids = [memoryview(word).cast("i").tolist() for word in words]
-            return pa.array(tokenizer.decode_batch(ids), pa.string())
-
-        decode = WordMemo(decode_words)
+        decode = decoder()
         for batch in batches:
-            sizes = batch["ids"].value_lengths().fill_null(0).to_numpy()
+            sizes = list_sizes(batch["ids"])
             ids = batch["ids"].flatten().fill_null(-1).to_numpy()
             kept = (ids >= 0) & (ids < len(is_spelled)) & is_spelled.take(ids, mode="clip")
             ids, sizes = ids[kept].astype(np.int32), list_sums(kept, sizes)
-            opens, edges = opens_word[ids], borders(sizes)
-            words, counts = cut_at(ids, edges, np.flatnonzero(opens))
-            texts = pc.binary_join(list_column(decode(words), counts), "")
-            has_prefix = np.append(opens, False)[edges[:-1]] & drops_prefix
+            # A piece decodes on its own, but byte pieces only as a whole run.
+            edges, in_run = borders(sizes), is_byte[ids]
+            parts, counts = cut_at(ids, edges, 1 + np.flatnonzero(~(in_run[1:] & in_run[:-1])))
+            texts = pc.binary_join(list_column(decode(parts), counts), "")
+            has_prefix = np.append(opens_word[ids], False)[edges[:-1]] & drops_prefix
             yield {"decoded": pc.if_else(has_prefix, pc.utf8_slice_codeunits(texts, 1), texts)}
 
     return with_computed(rows, decode_pieces, "decoded string", ids=F.col("ids"))
@@ -118,6 +104,34 @@ def _stops_at_spaces(model: PieceModel) -> bool:
     return model.add_dummy_prefix and not any(SPACE_MARKER in text for text in inner)
 
 
+def _encoder(definition: str, original: bytes | None, threads: int) -> WordMemo:
+    """For each word, its ids and whether the ``original`` model gives other ones."""
+    tokenizer = _load(definition, threads)
+    witness = SentencePieceProcessor(model_proto=original) if original else None
+
+    def encode_words(words: list[bytes]) -> pa.Array:
+        # The space before a word comes back as its dummy prefix.
+        spelled = [word[1:].decode() for word in words]
+        ids = [found.ids for found in tokenizer.encode_batch_fast(spelled)]
+        expected = witness.encode(spelled, num_threads=threads) if original and words else ids
+        flat = np.fromiter(chain.from_iterable(ids), np.int32)
+        lists = list_column(flat, np.fromiter(map(len, ids), np.int64))
+        differs = np.fromiter(map(operator.ne, ids, expected), np.int8)
+        return pa.StructArray.from_arrays([lists, differs], ["ids", "differs"])
+
+    return WordMemo(encode_words)
+
+
+def _decoder(definition: str, threads: int) -> WordMemo:
+    tokenizer = _load(definition, threads)
+
+    def decode_parts(parts: list[bytes]) -> pa.Array:
+        ids = [memoryview(part).cast("i").tolist() for part in parts]
+        return pa.array(tokenizer.decode_batch(ids), pa.string())
+
+    return WordMemo(decode_parts)
+
+
 def _load(definition: str, threads: int) -> Tokenizer:
     os.environ.update(TOKENIZERS_PARALLELISM=str(threads > 1), RAYON_NUM_THREADS=str(threads))
     return Tokenizer.from_str(definition)

@@ -1,4 +1,4 @@
-"""Tokenizing each distinct word once per task, since most words of a corpus are repeats."""
+"""Tokenizing each distinct word once, since most words of a corpus are repeats."""
 
 from __future__ import annotations
 
