@@ -6,9 +6,10 @@ import struct
 from collections import defaultdict
 from typing import NamedTuple
 
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 SPACE_MARKER = "▁"
+_BYTE_NAME = "<(?=0x[0-9A-F]{2}>)"
 
 # The kinds of pieces and of models, as the public file format numbers them.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
@@ -80,11 +81,15 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
         steps.append(normalizers.Prepend(SPACE_MARKER))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", SPACE_MARKER)])
 
-    unknown = model.pieces[_unknown_id(model)].text
+    if model.is_unigram:
+        # The name of a byte piece in a text is split, or it would be matched as that piece.
+        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(_BYTE_NAME), "merged_with_previous")
+
+    unknown = _spelling(model.pieces[_unknown_id(model)])
     tokenizer.decoder = decoders.Sequence(
         [
-            decoders.Metaspace(SPACE_MARKER, prepend_scheme="never"),
             decoders.Replace(unknown, model.unknown_surface),
+            decoders.Metaspace(SPACE_MARKER, prepend_scheme="never"),
             decoders.ByteFallback(),
         ]
     )
@@ -92,10 +97,7 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
 
 
 def _unigram(model: PieceModel) -> models.Unigram:
-    """Only normal pieces may match a text, so the others score below any way to spell them."""
-    longest = max(len(piece.text) for piece in model.pieces)
-    never = longest * (min(piece.score for piece in model.pieces) - 10)
-    scores = [(text, score if kind == NORMAL else never) for text, score, kind in model.pieces]
+    scores = [(_spelling(piece), piece.score) for piece in model.pieces]
     return models.Unigram(scores, _unknown_id(model), model.byte_fallback)
 
 
@@ -109,14 +111,19 @@ def _bpe(model: PieceModel) -> models.BPE:
     merges = [(left, right) for left, right in splits if left in scores and right in scores]
     merges.sort(key=lambda pair: (-scores["".join(pair)], -len(pair[0])))
     return models.BPE(
-        {piece.text: number for number, piece in enumerate(model.pieces)},
+        {_spelling(piece): number for number, piece in enumerate(model.pieces)},
         merges,
-        unk_token=model.pieces[_unknown_id(model)].text,
+        unk_token=_spelling(model.pieces[_unknown_id(model)]),
         fuse_unk=True,
         byte_fallback=model.byte_fallback,
     )
 
 
+def _spelling(piece: Piece) -> str:
+    """A normalised text has no plain space, so one keeps a special piece from being matched."""
+    return f" {piece.text}" if piece.kind in (UNKNOWN, CONTROL) else piece.text
+
+
 def _unknown_id(model: PieceModel) -> int:
     return [piece.kind for piece in model.pieces].index(UNKNOWN)
 
