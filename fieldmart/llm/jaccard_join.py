@@ -230,7 +230,7 @@ def _tile_links(tile: pa.RecordBatch, bound: Fraction) -> tuple[np.ndarray, ...]
 
 
 def _per_document(
-    members: DataFrame, sets: DataFrame, links: DataFrame, roots: DataFrame, ids: DataFrame
+    members: DataFrame, sets: DataFrame, links: DataFrame, roots: DataFrame
 ) -> DataFrame:
     """Hand what was found for each distinct set to all the documents that have it."""
     outcomes = (
