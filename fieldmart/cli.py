@@ -6,12 +6,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict
 from types import ModuleType
 
 from pyspark.sql import SparkSession
 
+from fieldmart.models.flow import DEFAULT_FOREST
+from fieldmart.models.random_forest import ForestSettings
 from fieldmart.plans import flow, ingest, lake, logistics, marts, production, pumps, refresh
 from fieldmart.session import open_session
+from fieldmart.sources.database import Database
+from fieldmart.sources.tables import Source
 from fieldmart.sources.target import Target
 from fieldmart.streaming import failures as failure_streams
 from fieldmart.streaming import logistics as logistics_streams
@@ -22,6 +27,24 @@ from fieldmart.streaming.job import Inputs
 _BATCH_MODULES = (refresh, ingest, lake, marts, production, flow, pumps, logistics)
 _STREAM_MODULES = (production_streams, pump_streams, failure_streams, logistics_streams)
 
+# Jobs that work on what earlier jobs have stored, and so have no source.
+_UPKEEP_JOBS = (marts.push_marts, ingest.production_as_of, lake.compact_dataset)
+
+# The options that move a target's folders elsewhere, and the folders that they stand for.
+_ZONES = {"raw": "raw", "processed": "processed", "marts": "mart_copies"}
+
+_HELP = {
+    "source": "folder of Parquet tables, jdbc:URL or warehouse:FOLDER",
+    "target": "folder for what the job stores",
+    "database": "jdbc:URL of the dashboards' database",
+    "raw": "location of the raw snapshots",
+    "processed": "location of the processed datasets",
+    "marts": "location of the Parquet marts",
+    "landing": "folder in which new files arrive",
+    "dataset": "folder of a dataset with one folder per date",
+    "moment": "date and time, e.g. '2024-04-20 08:00'",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. A failure ends the process with an error, so that schedulers see it."""
@@ -36,31 +59,57 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fieldmart", description="Oilfield analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
 
-    def add_command(job: Callable, run: Callable) -> argparse.ArgumentParser:
+    def add_command(job: Callable, run: Callable, needs: Sequence[str]) -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job, run=run)
-        command.add_argument(
-            "--source", required=True, help="folder of Parquet tables, jdbc:URL or warehouse:FOLDER"
-        )
+        _add_locations(command, needs)
         command.add_argument("--local-cores", type=int, help="run on this machine, not a cluster")
         return command
 
-    for job in _jobs(_BATCH_MODULES, ["spark", "source"], "DataFrame"):
-        command = add_command(job, _run_batch)
+    for job in (*_jobs(_BATCH_MODULES, ["spark", "source"], "DataFrame"), *_UPKEEP_JOBS):
+        parameters = inspect.signature(job).parameters
+        optional = {name for name, each in parameters.items() if each.default is not each.empty}
+        needs = [name for name in _HELP if name in parameters and name not in optional - {"target"}]
+        command = add_command(job, _run_batch, needs)
         command.add_argument("--output", help="new folder for the result, instead of a preview")
-        if target := inspect.signature(job).parameters.get("target"):
-            needed = target.default is target.empty
-            command.add_argument("--target", required=needed, help="folder for what the job stores")
+        if "database" in optional:
+            command.add_argument("--database", help=_HELP["database"])
+        if "target_mb" in parameters:
+            size = parameters["target_mb"].default
+            command.add_argument("--target-mb", type=float, default=size, help="size of a file")
+        if "forest" in parameters:
+            _add_forest_options(command)
 
     for job in _jobs(_STREAM_MODULES, ["inputs", "folder"], "StreamJob"):
-        command = add_command(job, _run_stream)
-        command.add_argument("--landing", required=True, help="folder in which new files arrive")
-        command.add_argument("--target", required=True, help="folder for what the job stores")
+        command = add_command(job, _run_stream, ["source", "landing", "target"])
         command.add_argument("--every", help="keep running, e.g. '1 minute', instead of stopping")
     return parser
 
 
+def _add_locations(command: argparse.ArgumentParser, needs: Sequence[str]) -> None:
+    for name in needs:
+        command.add_argument(f"--{name}", required=True, help=_HELP[name])
+    if "target" in needs:
+        for zone in _ZONES:
+            command.add_argument(f"--{zone}", help=f"{_HELP[zone]}, if not within the target")
+    connection = command.add_argument_group(
+        "databases", "User and password come from FIELDMART_DB_USER and FIELDMART_DB_PASSWORD."
+    )
+    connection.add_argument("--connections", type=int, default=8, help="connections per table")
+    connection.add_argument(
+        "--db-option", action="append", default=[], metavar="KEY=VALUE", help="a JDBC option"
+    )
+
+
+def _add_forest_options(command: argparse.ArgumentParser) -> None:
+    forest = command.add_argument_group("random forest", inspect.getdoc(ForestSettings))
+    for name, default in asdict(DEFAULT_FOREST).items():
+        count = len(default) if name == "bins" else None
+        flag = f"--{name.replace('_', '-')}"
+        forest.add_argument(flag, type=int, nargs=count, default=default, help=f"default {default}")
+
+
 def _jobs(modules: Sequence[ModuleType], leading: list[str], returns: str) -> Iterator[Callable]:
     """The public functions of ``modules`` with the given first parameters and result."""
     for module in modules:
@@ -73,8 +122,21 @@ def _jobs(modules: Sequence[ModuleType], leading: list[str], returns: str) -> It
 
 
 def _run_batch(spark: SparkSession, options: argparse.Namespace) -> None:
-    locations = [options.source, options.target] if "target" in options else [options.source]
-    result = options.job(spark, *locations)
+    parameters = inspect.signature(options.job).parameters
+    arguments = {name: value for name, value in vars(options).items() if name in parameters}
+    if "source" in parameters:
+        arguments["source"] = _source(spark, options)
+    if "target" in parameters:
+        places = {folder: getattr(options, zone) for zone, folder in _ZONES.items()}
+        zones = {folder: place for folder, place in places.items() if place}
+        arguments["target"] = Target(spark, options.target, zones)
+    if arguments.get("database"):
+        arguments["database"] = _database(spark, options.database, options)
+    if "forest" in parameters:
+        settings = {name: getattr(options, name) for name in asdict(DEFAULT_FOREST)}
+        arguments["forest"] = ForestSettings(**settings)
+
+    result = options.job(spark, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -83,8 +145,18 @@ def _run_batch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     folder = Target(spark, options.target).path(f"streams/{options.job.__name__}")
-    job = options.job(Inputs(spark, options.landing, options.source), folder)
+    job = options.job(Inputs(spark, options.landing, _source(spark, options)), folder)
     if options.every:
         job.start(options.every).awaitTermination()
     else:
         job.catch_up().show()
+
+
+def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
+    is_database = options.source.startswith("jdbc:")
+    return _database(spark, options.source, options) if is_database else options.source
+
+
+def _database(spark: SparkSession, url: str, options: argparse.Namespace) -> Database:
+    settings = dict(option.partition("=")[::2] for option in options.db_option)
+    return Database(spark, url, settings, options.connections)

@@ -10,6 +10,7 @@ from fieldmart.functions.exact import ColumnOrName
 
 _NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 
 
 def parse_decimal(text: ColumnOrName, target: DecimalType) -> Column:
@@ -28,3 +29,9 @@ def parse_date(text: ColumnOrName) -> Column:
     """A real calendar date written exactly as YYYY-MM-DD, padded with spaces or not."""
     date = F.trim(text)
     return F.when(date.rlike(_ISO_DATE), date.try_cast("date"))
+
+
+def parse_timestamp(text: ColumnOrName) -> Column:
+    """Such a date and a time of day, to the minute at least. A time zone is refused, not dropped."""
+    time = F.trim(text)
+    return F.when(time.rlike(_ISO_TIME), time.try_cast("timestamp_ntz"))

@@ -16,15 +16,11 @@ def calendar_day(timestamp: ColumnOrName) -> Column:
     return as_column(timestamp).cast("date")
 
 
-def week_start(date: ColumnOrName) -> Column:
-    return F.trunc(date, "week")
-
-
 def month_start(date: ColumnOrName) -> Column:
     return F.trunc(date, "month")
 
 
-def duration(hours: int) -> Column:
+def duration(hours: int | Column) -> Column:
     return F.make_dt_interval(hours=F.lit(hours))
 
 

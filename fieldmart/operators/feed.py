@@ -73,12 +73,17 @@ def newer_versions(corrections: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Put the rows of :func:`newer_versions` in. ``outcome`` tells kept, updated or inserted.
+    """Put the rows of :func:`newer_versions` in.
 
     Both steps only filter the stored table by ids, so it is not shuffled as long as the
     upload is small enough for Spark to broadcast.
     """
-    kept = stored.join(changes.select("prod_id"), "prod_id", "left_anti")
+    kept = stored.to(VERSIONED_REPORTS).join(changes.select("prod_id"), "prod_id", "left_anti")
+    return kept.unionByName(changes.drop("stored_date"))
+
+
+def with_outcome(merged: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add ``outcome``: whether ``changes`` kept, updated or inserted each merged report."""
     outcome = F.when(F.col("stored_date").isNull(), "inserted").otherwise("updated")
-    applied = changes.withColumn("outcome", outcome).drop("stored_date")
-    return kept.withColumn("outcome", F.lit("kept")).unionByName(applied)
+    changed = changes.select("prod_id", outcome.alias("outcome"))
+    return merged.join(changed, "prod_id", "left").fillna({"outcome": "kept"})

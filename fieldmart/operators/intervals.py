@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldmart.functions.times import block_start, duration
 from fieldmart.operators.joins import lookup
-from fieldmart.operators.ordered import SUM, Fold, aggregates, running
+from fieldmart.operators.ordered import MAX, SUM, Fold, aggregates, running
 
 
 class Timed(NamedTuple):
@@ -60,6 +60,24 @@ def lookback(
     return halves.groupBy(events.id).agg(*aggregates(folds))
 
 
+def with_latest(events: Timed, readings: Timed, key: str, name: str) -> DataFrame:
+    """Add the struct ``name``: the key's last reading at or before each event, however old.
+
+    Of readings at one instant, the one with the highest id is the last. It is null without any.
+    """
+    others = readings.rows.drop(key, readings.time, readings.id).columns
+    marks = readings.placed(key).select(
+        key,
+        F.col(readings.time).alias(events.time),
+        F.col(readings.id).alias(events.id),
+        F.struct(readings.time, readings.id, *others).alias(name),
+    )
+    probes = events.rows.withColumn("_is_event", F.lit(True))
+    timeline = probes.unionByName(marks, allowMissingColumns=True)
+    swept = running(timeline, [key], [events.time, "_is_event", events.id], {name: MAX})
+    return swept.where("_is_event").drop("_is_event")
+
+
 def followed_by(readings: Timed, events: Timed, key: str, hours: int, name: str) -> DataFrame:
     """Add the boolean ``name``: whether the key has an event after the reading, within ``hours``.
 

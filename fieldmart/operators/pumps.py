@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmart.functions.exact import as_doubles, mean, round_score
+from fieldmart.functions.times import hours_between
+from fieldmart.operators.intervals import Timed, with_latest
 from fieldmart.operators.joins import lookup
 from fieldmart.operators.ordered import SUM, numbered, running
 
@@ -75,3 +77,19 @@ def vibration_series(sensors: DataFrame) -> DataFrame:
     )
     order = [F.asc_nulls_last("timestamp"), "record_id"]
     return as_doubles(running(points, ["pump_id"], order, {"point_number": SUM}))
+
+
+def with_wellhead(sensors: DataFrame, pumps: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Each reading beside the latest telemetry of its pump's well, and how old that is."""
+    measures = ["pressure_in", "pressure_out", "oil_flow_rate"]
+    readings = sensors.select("record_id", "pump_id", "timestamp", "vibration")
+    placed = lookup(readings, pumps.select("pump_id", "well_id"), "pump_id", deal_by="record_id")
+    wellhead = telemetry.select("record_id", "well_id", "timestamp", *measures)
+    sides = (Timed(rows, "record_id", "timestamp") for rows in (placed, wellhead))
+    matched = with_latest(*sides, "well_id", "latest").select(
+        *placed.columns,
+        F.col("latest.record_id").alias("telemetry_record_id"),
+        *[f"latest.{name}" for name in measures],
+        hours_between("latest.timestamp", "timestamp").alias("age_hours"),
+    )
+    return as_doubles(matched)

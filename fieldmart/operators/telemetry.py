@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmart.functions.exact import mean, or_zero, ratio, total
 from fieldmart.functions.measures import HOURS_PER_DAY
-from fieldmart.functions.times import block_start, calendar_day, hours_between, month_start
+from fieldmart.functions.times import (
+    MICROS_PER_HOUR,
+    block_start,
+    calendar_day,
+    duration,
+    epoch_micros,
+    hours_between,
+    month_start,
+)
 from fieldmart.runtime import in_few_tasks
 
 WELL_DAY = ["well_id", "date"]
@@ -127,6 +135,49 @@ def silences(telemetry: DataFrame, hours: int = 6) -> DataFrame:
     )
 
 
+def hourly_series(telemetry: DataFrame, longest_gap: int = 6) -> DataFrame:
+    """Each well's mean readings per clock hour, with gaps of up to ``longest_gap`` hours bridged.
+
+    A measure without a value in an hour is interpolated between the nearest hours that have one, if
+    those are at most that far apart. Readings are first reduced to hours, so the calendar bounds the
+    size of a well's window.
+    """
+    measures = telemetry.drop("record_id", "well_id", "timestamp").columns
+    hours = (
+        dated_readings(telemetry)
+        .withColumn("hour_start", block_start("timestamp", 1))
+        .groupBy("well_id", "hour_start")
+        .agg(F.count("*").alias("readings"), *[mean(name).alias(name) for name in measures])
+        .withColumn("hour", (epoch_micros("hour_start") / MICROS_PER_HOUR).cast("long"))
+    )
+    hour, step = F.col("hour"), F.col("step")
+    in_time = Window.partitionBy("well_id").orderBy("hour")
+    so_far, ahead = in_time.rowsBetween(-longest_gap, 0), in_time.rowsBetween(1, longest_gap)
+    neighbours = {"gap": F.lead("hour").over(in_time) - hour}
+    for name in measures:
+        known = F.when(F.col(name).isNotNull(), F.struct("hour", F.col(name).alias("value")))
+        neighbours[f"{name}_before"] = F.last(known, ignorenulls=True).over(so_far)
+        neighbours[f"{name}_after"] = F.first(known, ignorenulls=True).over(ahead)
+
+    def filled(name: str) -> Column:
+        before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
+        span, elapsed = after["hour"] - before["hour"], hour + step - before["hour"]
+        between = before["value"] + (after["value"] - before["value"]) * elapsed / span
+        return F.when(elapsed == 0, before["value"]).when(span <= longest_gap, between).alias(name)
+
+    bridged = F.when(F.col("gap") <= longest_gap, F.col("gap") - 1).otherwise(0)
+    return (
+        hours.withColumns(neighbours)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), bridged.cast("int"))))
+        .select(
+            "well_id",
+            (F.col("hour_start") + duration(step)).alias("hour_start"),
+            F.when(step == 0, F.col("readings")).otherwise(0).alias("readings"),
+            *map(filled, measures),
+        )
+    )
+
+
 def reporting_wells(telemetry: DataFrame) -> DataFrame:
     """The readings and the estimated number of wells behind them per day, month and overall.
 

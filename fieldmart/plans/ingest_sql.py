@@ -40,6 +40,13 @@ SELECT prod_id, well_id, date, {_MEASURES},
 FROM winners
 """
 
+REPORT_VERSIONS = f"""
+SELECT prod_id, row_number() OVER report AS version, line_id, received_at AS valid_from,
+       lead(received_at) OVER report AS valid_to, well_id, date, {_MEASURES}
+FROM (FROM production UNION ALL BY NAME FROM ({TYPED_FEED}) WHERE reject_reason IS NULL)
+WINDOW report AS (PARTITION BY prod_id ORDER BY received_at NULLS FIRST, line_id)
+"""
+
 CORRECTED_DAYS = f"""
 WITH merged AS ({MERGED_PRODUCTION})
 SELECT date, count(*) AS row_count, count(DISTINCT well_id) AS well_count,

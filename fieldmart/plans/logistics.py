@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldmart.models.delay_risk import delay_probabilities
 from fieldmart.operators import logistics
 from fieldmart.operators.paths import cheapest_paths
 from fieldmart.runtime import materialize
@@ -110,6 +111,14 @@ def cheapest_delivery_paths(spark: SparkSession, source: str) -> DataFrame:
     return cheapest_paths(_deliveries(spark, source))
 
 
+def delivery_delay_prediction(spark: SparkSession, source: str) -> DataFrame:
+    """How likely each delivery was to be delayed, given weather, distance, load and experience.
+
+    The model learns from the first three quarters of the time span; judge it by the test rows.
+    """
+    return delay_probabilities(*read_tables(spark, source, "deliveries", "drivers"))
+
+
 def _deliveries(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "deliveries")
 

@@ -168,6 +168,11 @@ def telemetry_gaps(spark: SparkSession, source: str) -> DataFrame:
     return telemetry.silences(read_table(spark, source, "well_telemetry"))
 
 
+def telemetry_hourly_series(spark: SparkSession, source: str) -> DataFrame:
+    """Each well's telemetry as a regular hourly series, interpolated across gaps of up to six hours."""
+    return telemetry.hourly_series(read_table(spark, source, "well_telemetry"))
+
+
 def approx_cleaning_thresholds(spark: SparkSession, source: str) -> DataFrame:
     """Estimates of the medians and outlier fences that production cleaning uses.
 

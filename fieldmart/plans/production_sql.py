@@ -1,6 +1,7 @@
 """The production jobs, stated in plain DuckDB SQL."""
 
 from fieldmart.plans.pumps_sql import FLAGGED
+from fieldmart.sources.schemas import SPECS
 
 PRODUCING = """
 producing AS (
@@ -249,6 +250,35 @@ SELECT well_id, timestamp AS last_heard_at,
 FROM well_telemetry WHERE well_id IS NOT NULL QUALIFY silent_hours > 6
 """
 
+_WELLHEAD_MEASURES = SPECS["well_telemetry"].schema.names[3:]
+
+
+def _interpolated(measure: str) -> str:
+    return f"""
+       coalesce(h.{measure}, (
+           SELECT a.{measure} + (b.{measure} - a.{measure}) * (g.n - a.n) / (b.n - a.n)
+           FROM hours a JOIN hours b ON a.well_id = b.well_id AND b.n - a.n BETWEEN 2 AND 6
+           WHERE a.well_id = g.well_id AND a.n < g.n AND g.n < b.n
+             AND a.{measure} IS NOT NULL AND b.{measure} IS NOT NULL
+           ORDER BY b.n - a.n LIMIT 1
+       )) AS {measure}"""
+
+
+HOURLY_TELEMETRY = f"""
+WITH hours AS MATERIALIZED (
+    SELECT well_id, floor(epoch_us(timestamp) / 3.6e9)::BIGINT AS n, count(*) AS readings,
+           {", ".join(f"avg({name}) AS {name}" for name in _WELLHEAD_MEASURES)}
+    FROM well_telemetry WHERE well_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2
+),
+grid AS MATERIALIZED (
+    SELECT DISTINCT a.well_id, unnest(generate_series(a.n, b.n)) AS n
+    FROM hours a JOIN hours b ON a.well_id = b.well_id AND b.n - a.n BETWEEN 0 AND 6
+)
+SELECT g.well_id, make_timestamp(g.n * 3600000000) AS hour_start,
+       coalesce(readings, 0) AS readings, {",".join(map(_interpolated, _WELLHEAD_MEASURES))}
+FROM grid g LEFT JOIN hours h USING (well_id, n)
+"""
+
 WELL_HEALTH = f"""
 WITH {FLAGGED},
 readings AS (SELECT well_id, alert FROM flagged JOIN pumps USING (pump_id)),

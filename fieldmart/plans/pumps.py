@@ -156,6 +156,11 @@ def failure_production_impact(spark: SparkSession, source: str) -> DataFrame:
     return failures.production_impact(*tables)
 
 
+def pump_wellhead_readings(spark: SparkSession, source: str) -> DataFrame:
+    """Every pump reading beside its well's latest pressures and flow, with their age in hours."""
+    return pumps.with_wellhead(*read_tables(spark, source, "pump_sensors", "pumps", "well_telemetry"))
+
+
 def _sensors(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "pump_sensors")
 

@@ -145,3 +145,13 @@ FROM located f
 LEFT JOIN daily d ON d.well_id = f.well_id AND date BETWEEN failure_day - 7 AND failure_day
 GROUP BY failure_id, pump_id, f.well_id, failure_day
 """
+
+READINGS_WITH_WELLHEAD = """
+SELECT s.record_id, s.pump_id, s.timestamp, s.vibration::DOUBLE AS vibration, p.well_id,
+       t.record_id AS telemetry_record_id, t.pressure_in::DOUBLE AS pressure_in,
+       t.pressure_out::DOUBLE AS pressure_out, t.oil_flow_rate::DOUBLE AS oil_flow_rate,
+       (epoch_us(s.timestamp) - epoch_us(t.timestamp)) / 3.6e9 AS age_hours
+FROM pump_sensors s LEFT JOIN pumps p USING (pump_id)
+LEFT JOIN well_telemetry t ON t.well_id = p.well_id AND t.timestamp <= s.timestamp
+QUALIFY row_number() OVER (PARTITION BY s.record_id ORDER BY t.timestamp DESC, t.record_id DESC) = 1
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 
+# The environment variables that supply credentials which are not among the options.
+_CREDENTIALS = {"user": "FIELDMART_DB_USER", "password": "FIELDMART_DB_PASSWORD"}
+
 # Each read gets several stretches of keys, so that the shares come out nearly equal.
 _STRETCHES_PER_READ = 8
 
@@ -26,6 +30,9 @@ class _Stretch(NamedTuple):
 class Database:
     """A JDBC connection. ``options`` go to Spark's JDBC source, e.g. user and password.
 
+    Those two default to ``$FIELDMART_DB_USER`` and ``$FIELDMART_DB_PASSWORD``, which keeps them out
+    of the URL and off command lines.
+
     ``connections`` limits how many reads or writes of one table run at a time. Table names
     and query text are sent as they are, so they must come from a trusted caller.
     """
@@ -39,7 +46,8 @@ class Database:
     ) -> None:
         self._spark = spark
         self._url = url
-        self._options = _OPTIONS | dict(options or {})
+        signed_in = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+        self._options = _OPTIONS | signed_in | dict(options or {})
         self._connections = connections
 
     def read_table(self, table: str, key: str) -> DataFrame:
@@ -59,8 +67,14 @@ class Database:
             ]
         return self._spark.read.jdbc(self._url, table, predicates=ranges, properties=self._options)
 
-    def read_query(self, query: str) -> DataFrame:
-        """Have the database evaluate ``query`` and read only its result."""
+    def read_query(self, query: str, key: str | None = None) -> DataFrame:
+        """Have the database evaluate ``query`` and read only its result.
+
+        With ``key``, a whole-number column of the result, it is read in parallel like a table.
+        Without one it comes over a single connection, which suits only a small result.
+        """
+        if key is not None:
+            return self.read_table(f"({query}) evaluated", key)
         return self._spark.read.format("jdbc").load(url=self._url, query=query, **self._options)
 
     def create_table(self, table: str, rows: DataFrame) -> None:

@@ -8,6 +8,7 @@ from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 Record = dict[str, Any]
 
@@ -32,6 +33,17 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(_glob(spark, pattern))
 
 
+def data_files_per_folder(spark: SparkSession, pattern: str) -> dict[str, tuple[int, int]]:
+    """By name, the number and the bytes of the data files in each folder that matches a glob."""
+    if not count_matches(spark, pattern):
+        return {}
+    files = spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True)
+    # No content is read, so the files need not be spread as if they were.
+    listed = files.select("path", "length").coalesce(spark.sparkContext.defaultParallelism)
+    folders = listed.groupBy(F.split_part("path", F.lit("/"), F.lit(-2)))
+    return {row[0]: row[1:] for row in folders.agg(F.count("*"), F.sum("length")).collect()}
+
+
 def _glob(spark: SparkSession, pattern: str):
     system, location = _locate(spark, pattern)
     return system.globStatus(location) or ()

@@ -60,19 +60,14 @@ class PartitionedTable:
         return sorted(row[0] for row in values.select(F.col(self.column).cast("string")).collect())
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions present in ``rows``; rows without a partition are left out."""
-        self._overwrite(rows, [self.column])
+        """Replace the partitions present in ``rows``; rows without a partition are left out.
 
-    def add_batch(self, rows: DataFrame, number: int) -> None:
-        """Add rows to their partitions. Adding the same batch again replaces what it added."""
-        self._overwrite(rows.withColumn("batch", F.lit(number)), [self.column, "batch"])
-
-    def _overwrite(self, rows: DataFrame, folders: Sequence[str]) -> None:
-        """Rebalancing gives a small partition one file, and shares a large one among tasks."""
+        Rebalancing gives a small partition one file, and shares a large one among tasks.
+        """
         (
             rows.where(F.col(self.column).isNotNull())
             .hint("rebalance", self.column)
-            .write.partitionBy(*folders)
+            .write.partitionBy(self.column)
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite")
         )
@@ -156,12 +151,13 @@ class JournaledTable(PartitionedTable):
         self._journal.append({"position": change["position"]})
 
 
-def id_bucket(key: str, buckets: int = 1024, neighbours_log2: int = 16) -> Column:
-    """A ``bucket`` to partition by, for a table that has ids but no date.
+def id_range(key: str, ids_log2: int = 20) -> Column:
+    """A ``bucket`` to partition by, for a table that has serial ids but no date.
 
-    Neighbouring ids share a bucket. Changes mostly concern recent ids, so they touch few buckets.
+    A bucket holds one range of ids, so its size does not grow with the table. Changes mostly concern
+    recent ids, and then touch few buckets.
     """
-    return F.pmod(F.shiftright(key, neighbours_log2), F.lit(buckets)).alias("bucket")
+    return F.shiftright(key, ids_log2).alias("bucket")
 
 
 def write_by_date(rows: DataFrame, path: str) -> PartitionedTable:

@@ -2,30 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldmart.runtime import concurrently, materialize_table
 from fieldmart.sources.database import Database
 from fieldmart.sources.schemas import SPECS
 from fieldmart.sources.warehouse import Warehouse
 
+Source = str | Database | Mapping[str, DataFrame]
+
 _WAREHOUSE_PREFIX = "warehouse:"
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One operational table under its declared schema.
 
-    ``source`` is a folder with a ``<table>.parquet`` for each table, a ``jdbc:`` URL, or
-    ``warehouse:<folder>`` for tables that were loaded from text files.
+    ``source`` is a folder with a ``<table>.parquet`` for each table, a database or its ``jdbc:``
+    URL, ``warehouse:<folder>`` for tables that were loaded from text files, or tables by name.
     """
     spec = SPECS[name]
+    if isinstance(source, Mapping):
+        return source[name]
+    if database := _database(spark, source):
+        return spec.conform(database.read_table(name, spec.primary_key or spec.schema.names[0]))
     source = str(source)
-    if source.startswith("jdbc:"):
-        key = spec.primary_key or spec.schema.names[0]
-        return spec.conform(Database(spark, source).read_table(name, key))
     if source.startswith(_WAREHOUSE_PREFIX):
         return spec.conform(Warehouse(spark, source.removeprefix(_WAREHOUSE_PREFIX)).read(name))
     return spark.read.schema(spec.schema).parquet(f"{source}/{name}.parquet")
 
 
-def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
     return [read_table(spark, source, name) for name in names]
+
+
+def snapshot(spark: SparkSession, source: Source, names: Collection[str]) -> dict[str, DataFrame]:
+    """The named tables, each in one state however often it is read.
+
+    A database's tables are copied out once. A folder's tables keep the files that they have now.
+    """
+
+    def fix(name: str) -> DataFrame:
+        rows = read_table(spark, source, name)
+        return materialize_table(rows) if _database(spark, source) else rows
+
+    return dict(zip(names, concurrently(spark, fix, names)))
+
+
+def _database(spark: SparkSession, source: Source) -> Database | None:
+    if isinstance(source, str) and source.startswith("jdbc:"):
+        return Database(spark, source)
+    return source if isinstance(source, Database) else None

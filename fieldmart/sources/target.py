@@ -13,15 +13,26 @@ from fieldmart.sources.warehouse import Warehouse
 class Target:
     """One root folder, on any file system that Spark can write to, for all that the jobs store.
 
-    Without a root, a fresh folder inside ``spark.checkpoint.dir`` is used.
+    Without a root, a fresh folder inside ``spark.checkpoint.dir`` is used. ``zones`` gives some of
+    its folders a location of their own, such as ``raw``, ``processed`` and ``mart_copies``. Wherever
+    a job takes a target folder, it takes a target too.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | Target | None = None,
+        zones: Mapping[str, str] | None = None,
+    ) -> None:
+        if isinstance(root, Target):
+            root, zones = root.root, root.zones | dict(zones or {})
         self.spark = spark
         self.root = str(root or fresh_folder(spark)).rstrip("/")
+        self.zones = {name: str(place).rstrip("/") for name, place in (zones or {}).items()}
 
     def path(self, dataset: str) -> str:
-        return f"{self.root}/{dataset}"
+        zone, slash, rest = dataset.partition("/")
+        return self.zones.get(zone, f"{self.root}/{zone}") + slash + rest
 
     @property
     def tables(self) -> Warehouse:

@@ -11,11 +11,12 @@ import uuid
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fieldmart.sources.schemas import TableSpec
+from fieldmart.functions.parsing import parse_date, parse_timestamp
+from fieldmart.sources.schemas import DATE, TIME, TableSpec
 
 UNREADABLE_TEXT = "unreadable_text"
 
@@ -38,7 +39,8 @@ def read_text(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read text files under a table's declared types.
 
     A record with the wrong number of fields, or with a value that does not fit its type, is
-    kept, and the extra column ``unreadable_text`` shows what it said.
+    kept, and the extra column ``unreadable_text`` shows what it said. Dates and times must be written
+    out in full. A file whose header does not name the table's columns, in their order, is refused.
     """
     layout = StructType(
         [StructField(name, StringType()) for name in (*spec.schema.names, UNREADABLE_TEXT)]
@@ -47,13 +49,19 @@ def read_text(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
         path,
         layout,
         multiLine=True,
+        enforceSchema=False,
         columnNameOfCorruptRecord=UNREADABLE_TEXT,
         # Spark also nulls text that equals this marker, so it is one that no file can hold.
         nullValue=uuid.uuid4().hex,
     )
-    typed = {column.name: F.col(column.name).try_cast(column.dataType) for column in spec.schema}
+    typed = {column.name: _parse(column) for column in spec.schema}
     misfit = reduce(
         or_, (F.col(name).isNotNull() & value.isNull() for name, value in typed.items())
     )
     unreadable = F.coalesce(UNREADABLE_TEXT, F.when(misfit, F.to_json(F.struct(*typed))))
     return fields.withColumns(typed | {UNREADABLE_TEXT: unreadable})
+
+
+def _parse(column: StructField) -> Column:
+    strict = {DATE: parse_date, TIME: parse_timestamp}.get(column.dataType)
+    return strict(column.name) if strict else F.col(column.name).try_cast(column.dataType)

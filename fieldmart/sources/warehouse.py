@@ -3,33 +3,53 @@
 Spark commits one table at a time. A release therefore writes its tables to a folder of its
 own, and readers switch over when a single ledger record starts to point there. A stopped
 release is never pointed at, so it needs no clean-up and the earlier tables stay readable.
+A table can be kept in buckets; a release then writes only those that change, and points at the
+others where they are.
+
 Nothing is ever deleted here; :meth:`Warehouse.unused_folders` tells what may go.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldmart.runtime import concurrently
 from fieldmart.sources.files import Ledger, Record, matches
+from fieldmart.sources.partitioned import no_rows
 
 
 def _open(spark: SparkSession, root: str, entry: Record) -> DataFrame:
     schema = StructType.fromJson(entry["schema"])
-    return spark.read.schema(schema).parquet(f"{root}/{entry['folder']}")
+    folders = [f"{root}/{folder}" for folder in _folders(entry)]
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+
+def _open_buckets(root: str, entry: Record, rows: DataFrame, bucket: Column) -> DataFrame:
+    """The buckets that ``rows`` fall into, or the whole table if it has no buckets yet."""
+    if "buckets" in entry:
+        touched = {str(number) for (number,) in rows.select(bucket).distinct().collect()}
+        entry = entry | {"buckets": {n: at for n, at in entry["buckets"].items() if n in touched}}
+    return _open(rows.sparkSession, root, entry)
+
+
+def _folders(entry: Record) -> list[str]:
+    return list(entry["buckets"].values()) if "buckets" in entry else [entry["folder"]]
 
 
 class Release:
     """Tables and folders that are being written and that no reader sees yet."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, published: Mapping[str, Record]) -> None:
         self._spark = spark
         self._root = root
+        self._published = published
         self._folder = f"releases/{uuid.uuid4().hex}"
         self.entries: dict[str, Record] = {}
 
@@ -48,6 +68,25 @@ class Release:
         written = concurrently(self._spark, lambda name: self.write(name, tables[name]), tables)
         return dict(zip(tables, written))
 
+    def write_buckets(self, name: str, rows: DataFrame, bucket: Column) -> None:
+        """Replace the buckets of a table that ``rows`` fall into, and keep its other buckets."""
+        folder = f"{self._folder}/{name}"
+        dealt = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        dealt.write.partitionBy("bucket").parquet(f"{self._root}/{folder}")
+        found = matches(self._spark, f"{self._root}/{folder}/bucket=*")
+        numbers = (path.rpartition("=")[2] for path in found)
+        kept = self._published.get(name, {}).get("buckets", {})
+        buckets = kept | {number: f"{folder}/bucket={number}" for number in numbers}
+        self.entries[name] = {"schema": rows.schema.jsonValue(), "buckets": buckets}
+
+    def merge_buckets(
+        self, name: str, rows: DataFrame, bucket: Column, combine: Callable[..., DataFrame]
+    ) -> None:
+        """Rewrite the buckets that ``rows`` fall into as ``combine(their stored rows, rows)``."""
+        entry = self._published.get(name)
+        stored = _open_buckets(self._root, entry, rows, bucket) if entry else rows.limit(0)
+        self.write_buckets(name, combine(stored, rows), bucket)
+
 
 class Warehouse:
     """The published tables under one root folder."""
@@ -60,7 +99,7 @@ class Warehouse:
     @contextmanager
     def release(self) -> Iterator[Release]:
         """Publish all that the block writes if it ends normally. Other tables stay as they are."""
-        release = Release(self._spark, self._root)
+        release = Release(self._spark, self._root, self._ledger.latest())
         yield release
         self._ledger.amend(release.entries)
 
@@ -75,6 +114,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return _open(self._spark, self._root, self._entry(name))
 
+    def read_buckets(self, name: str, rows: DataFrame, bucket: Column) -> DataFrame:
+        """Only those buckets of a table that ``rows`` fall into."""
+        return _open_buckets(self._root, self._entry(name), rows, bucket)
+
     def folder(self, name: str) -> str:
         """Where the current version of a table or model lies."""
         return f"{self._root}/{self._entry(name)['folder']}"
@@ -97,9 +140,12 @@ class Warehouse:
 
         Ask while no release is being written, and give running readers time to finish.
         """
-        current = tuple(f"/{entry['folder']}" for entry in self._ledger.latest().values())
-        folders = matches(self._spark, f"{self._root}/releases/*/*")
-        return [folder for folder in folders if not folder.endswith(current)]
+        current = {folder for entry in self._ledger.latest().values() for folder in _folders(entry)}
+        in_part = {folder.rpartition("/")[0] for folder in current if "/bucket=" in folder}
+        patterns = ["releases/*/*", *(f"{folder}/bucket=*" for folder in in_part)]
+        found = (path for each in patterns for path in matches(self._spark, f"{self._root}/{each}"))
+        used = current | in_part
+        return [path for path in found if path[path.rindex("releases/") :] not in used]
 
     def _entry(self, name: str) -> Record:
         entry = self._ledger.latest().get(name)

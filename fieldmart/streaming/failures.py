@@ -2,76 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldmart.functions.times import calendar_day, week_start
+from fieldmart.functions.times import calendar_day
 from fieldmart.operators.failures import pre_failure_profiles
 from fieldmart.operators.joins import lookup
 from fieldmart.runtime import materialize_table
-from fieldmart.sources.partitioned import JournaledTable, PartitionedTable
-from fieldmart.streaming.job import Inputs, StreamJob, output_path, rewriting
+from fieldmart.sources.compaction import AppendedTable
+from fieldmart.sources.partitioned import JournaledTable, id_range
+from fieldmart.streaming.job import Inputs, StreamJob, file_batch, output_path, rewriting
 
+_READING = ["record_id", "pump_id", "timestamp", "vibration", "temperature", "day", "cell"]
+_FAILURE = ["failure_id", "pump_id", "failure_date", "failure_type", "day", "cell"]
 _PROFILES = (
     "failure_id long, pump_id long, failure_date timestamp_ntz, failure_type string,"
-    " avg_vibration double, max_vibration double, avg_temperature double, week date"
+    " avg_vibration double, max_vibration double, avg_temperature double, cell string"
 )
+_PUMP_DAY = ["pump_id", "day"]
+_PUMPS_PER_CELL_LOG2 = 14
 
 
 def stream_pre_failure(inputs: Inputs, folder: str) -> StreamJob:
     """Keep the profile of the 24 hours before each failure current.
 
     A failure may be logged weeks after its readings, or before them. A stream-to-stream join
-    would have to hold every reading in its state for ever. Instead both streams are filed by
-    week, and each batch recomputes the failures that it affects from the weeks around them.
+    would have to hold every reading in its state for ever. Instead each stream is filed in cells of
+    one day and one range of pumps. A batch finds the failures that it affects, and opens only the
+    readings of their own day and the day before; if it affects none, it opens no reading at all.
     """
-    readings = inputs.stream("pump_sensors").select(
-        "record_id", "pump_id", "timestamp", "vibration", "temperature"
-    )
-    failures = inputs.stream("pump_failures").select(
-        "failure_id", "pump_id", F.col("failure_date").alias("timestamp"), "failure_type"
-    )
     events = (
-        readings.unionByName(failures, allowMissingColumns=True)
-        .where(F.col("pump_id").isNotNull() & F.col("timestamp").isNotNull())
-        .withColumn("week", week_start(calendar_day("timestamp")))
+        inputs.stream("pump_sensors")
+        .unionByName(inputs.stream("pump_failures"), allowMissingColumns=True)
+        .withColumn("day", calendar_day(F.coalesce("timestamp", "failure_date")))
+        .dropna(subset=_PUMP_DAY)
+        .withColumn("cell", _cell(F.col("day")))
+    )
+    readings, failures = (
+        AppendedTable(inputs.spark, f"{folder}/{name}", events.select(columns).schema, "cell")
+        for name, columns in (("readings", _READING), ("failures", _FAILURE))
     )
-    history = PartitionedTable(inputs.spark, f"{folder}/history", events.schema, "week")
     schema = StructType.fromDDL(_PROFILES)
-    profiles = JournaledTable(inputs.spark, output_path(folder), schema, "week")
+    profiles = JournaledTable(inputs.spark, output_path(folder), schema, "cell")
 
     def apply(batch: DataFrame, number: int) -> None:
-        history.add_batch(batch, number)
-        _update_profiles(profiles, history, materialize_table(_affected_days(batch)), number)
+        file_batch(readings, batch.where(F.col("failure_id").isNull()))
+        file_batch(failures, batch.where(F.col("failure_id").isNotNull()))
+        affected = materialize_table(_filed_around(batch, +1, failures, "failure_id"))
+        if affected.isEmpty():
+            return
+        fresh = pre_failure_profiles(_filed_around(affected, -1, readings, "record_id"), affected)
+        cell = _cell(calendar_day("failure_date"))
+        profiles.upsert(fresh.withColumn("cell", cell), "failure_id", number)
 
     writer = rewriting(events, profiles, apply)
-    return StreamJob(folder, writer, lambda: profiles.read().drop("week"))
+    return StreamJob(folder, writer, lambda: profiles.read().drop("cell"))
 
 
-def _affected_days(events: DataFrame) -> DataFrame:
-    """The pumps and days whose failures may change: an event's own day, and the next."""
-    day = calendar_day("timestamp")
-    days = F.explode(F.array(day, F.date_add(day, 1))).alias("day")
-    return events.select("pump_id", days).distinct()
+def _cell(day: Column) -> Column:
+    return F.concat_ws("_pumps", day, id_range("pump_id", _PUMPS_PER_CELL_LOG2))
 
 
-def _update_profiles(
-    profiles: JournaledTable, history: PartitionedTable, affected: DataFrame, position: int
-) -> None:
-    day = F.col("day")
-    weeks = F.explode(F.array(week_start(day), week_start(F.date_sub(day, 1)))).alias("week")
-    events = history.read(history.partitions_of(affected.select(weeks)))
-    logged = events.where(F.col("failure_id").isNotNull()).select(
-        "failure_id",
-        "pump_id",
-        F.col("timestamp").alias("failure_date"),
-        "failure_type",
-        calendar_day("timestamp").alias("day"),
-    )
-    failures = lookup(logged, affected, ["pump_id", "day"], "left_semi", deal_by="failure_id")
-    # Once their size is known, a few affected failures filter the readings without a shuffle.
-    readings = events.where(F.col("failure_id").isNull())
-    fresh = pre_failure_profiles(readings, materialize_table(failures))
-    by_week = fresh.withColumn("week", week_start(calendar_day("failure_date")))
-    profiles.upsert(by_week, "failure_id", position)
+def _filed_around(events: DataFrame, step: int, filed: AppendedTable, key: str) -> DataFrame:
+    """The filed rows of the events' pumps, on the events' days and those ``step`` days away.
+
+    A batch that Spark delivered again was filed twice, so each row is taken only once.
+    """
+    days = F.explode(F.array("day", F.date_add("day", step))).alias("day")
+    wanted = materialize_table(events.select("pump_id", days).distinct())
+    cells = filed.partitions_of(wanted.select(_cell(F.col("day")).alias("cell")))
+    return lookup(filed.read(cells), wanted, _PUMP_DAY, "left_semi", deal_by=key).distinct()

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fieldmart.runtime import scratch_scope
+from fieldmart.sources.compaction import AppendedTable
 from fieldmart.sources.partitioned import JournaledTable, read_parquet
 from fieldmart.sources.schemas import SPECS
 from fieldmart.sources.tables import read_table
 
+# A partition may gather so many times the files that it needs before they are merged.
+_EXCESS_FILES = 32
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -93,3 +97,10 @@ def rewriting(
             raise RuntimeError(f"{table.path} is ahead of the stream's checkpoint")
 
     return rows.writeStream.foreachBatch(apply_once)
+
+
+def file_batch(table: AppendedTable, rows: DataFrame) -> None:
+    """Append a batch's rows, and now and then merge the files of the partitions that they go to."""
+    if touched := table.partitions_of(rows):
+        table.append(rows)
+        table.compact(partitions=touched, excess=_EXCESS_FILES)

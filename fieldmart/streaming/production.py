@@ -10,7 +10,7 @@ from fieldmart.operators.telemetry import DAILY_COLUMNS
 from fieldmart.operators.wells import dashboard_figures, with_well_name
 from fieldmart.plans.lake import daily_telemetry_table, fold_readings
 from fieldmart.runtime import materialize_table
-from fieldmart.sources.partitioned import JournaledTable, id_bucket, read_parquet
+from fieldmart.sources.partitioned import JournaledTable, id_range, read_parquet
 from fieldmart.sources.schemas import PRODUCTION_FEED
 from fieldmart.streaming.job import Inputs, StreamJob, output_path, rewriting
 
@@ -31,7 +31,7 @@ def stream_well_kpi(inputs: Inputs, folder: str) -> StreamJob:
     """Keep each producing well's KPIs current. The state is one row of sums per well."""
 
     def named(figures: DataFrame) -> DataFrame:
-        return with_well_name(figures, inputs.table("wells")).select("*", id_bucket("well_id"))
+        return with_well_name(figures, inputs.table("wells")).select("*", id_range("well_id"))
 
     def apply(changed: DataFrame, number: int) -> None:
         # Computed on its own, so that every partition commits its state whatever the join skips.
@@ -50,7 +50,7 @@ def stream_feed_upsert(inputs: Inputs, folder: str) -> StreamJob:
     """
 
     def bucketed(typed: DataFrame) -> DataFrame:
-        return typed.select("prod_id", *typed.drop("prod_id").columns, id_bucket("prod_id"))
+        return typed.select("prod_id", *typed.drop("prod_id").columns, id_range("prod_id"))
 
     def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return feed.latest_versions(stored.unionByName(arrived))

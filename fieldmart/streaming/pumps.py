@@ -6,20 +6,25 @@ it, so a reading gets the same verdict whenever it arrives.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fieldmart.functions.times import calendar_day, month_start
+from fieldmart.functions.exact import or_zero
+from fieldmart.functions.times import calendar_day
 from fieldmart.models.baseline import Baseline
 from fieldmart.models.isolation_forest import IsolationForest
 from fieldmart.operators.anomalies import READING_COLUMNS
 from fieldmart.operators.pumps import pump_condition, three_factor_risk
 from fieldmart.plans.pumps import ISOLATION_COLUMNS
 from fieldmart.runtime import materialize_table, scratch_scope
+from fieldmart.sources.compaction import AppendedTable
 from fieldmart.sources.files import Ledger
-from fieldmart.sources.partitioned import JournaledTable, PartitionedTable, id_bucket, no_rows
+from fieldmart.sources.partitioned import JournaledTable, PartitionedTable, id_range, no_rows
 from fieldmart.sources.warehouse import Warehouse
-from fieldmart.streaming.job import Inputs, StreamJob, appending, output_path, rewriting
+from fieldmart.streaming.job import Inputs, StreamJob, appending, file_batch, output_path, rewriting
+
+_DAILY_COUNTS = "date date, readings long, anomalies long, affected_pumps long"
 
 
 def stream_sensor_alerts(inputs: Inputs, folder: str) -> StreamJob:
@@ -40,49 +45,43 @@ def stream_anomalies_per_day(inputs: Inputs, folder: str) -> StreamJob:
     """Keep each day's readings, z-score anomalies and exact number of affected pumps current.
 
     An exact count must remember each day's pumps for as long as late readings can come. They are
-    kept in a table by month, not in the state store, and a batch recounts the months it touches.
+    kept in a table by day, not in the state store, and a batch adds only the pump-days that are new.
     """
     flagged = _stored_baseline(inputs, folder).flag(inputs.stream("pump_sensors"))
     shape = _pump_day_counts(flagged)
-    pump_days = JournaledTable(inputs.spark, f"{folder}/pump_days", shape.schema, "month")
-    days = JournaledTable(inputs.spark, output_path(folder), _day_counts(shape).schema, "month")
-
-    def add_counts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return stored.unionByName(arrived).groupBy("month", "date", "pump_id").agg(*_count_sums())
+    pump_day = ["date", "pump_id"]
+    affected = AppendedTable(inputs.spark, f"{folder}/pump_days", shape.select(pump_day).schema)
+    days = JournaledTable(inputs.spark, output_path(folder), StructType.fromDDL(_DAILY_COUNTS))
 
     def apply(batch: DataFrame, number: int) -> None:
         arrived = materialize_table(_pump_day_counts(batch))
-        months = days.partitions_of(arrived)
-        if pump_days.recover() != number:
-            pump_days.rewrite(months, add_counts(pump_days.read(months), arrived), number)
-        days.rewrite(months, _day_counts(pump_days.read(months)), number)
+        dates = days.partitions_of(arrived)
+        new = arrived.select(pump_day).dropna().join(affected.read(dates), pump_day, "left_anti")
+        file_batch(affected, materialize_table(new))
 
-    return StreamJob(folder, rewriting(flagged, days, apply), lambda: days.read().drop("month"))
+        # Counting the filed pumps, not adding the new ones, is right for a repeated batch too.
+        pumps = affected.read(dates).select("date", F.lit(1).alias("affected_pumps"))
+        counts = days.read(dates).drop("affected_pumps").unionByName(arrived.drop("pump_id"))
+        sums = [or_zero(F.sum(name)).alias(name) for name in days.schema.names[1:]]
+        totals = counts.unionByName(pumps, allowMissingColumns=True).groupBy("date").agg(*sums)
+        days.rewrite(dates, totals, number)
+
+    return StreamJob(folder, rewriting(flagged, days, apply), days.read)
 
 
 def _pump_day_counts(flagged: DataFrame) -> DataFrame:
     """Counts per day and flagged pump. Normal readings are all counted under a null pump."""
-    anomaly, date = F.col("zscore_anomaly"), calendar_day("timestamp")
+    anomaly = F.col("zscore_anomaly")
     return (
         flagged.where(F.col("timestamp").isNotNull())
         .groupBy(
-            month_start(date).alias("month"),
-            date.alias("date"),
+            calendar_day("timestamp").alias("date"),
             F.when(anomaly == 1, F.col("pump_id")).alias("pump_id"),
         )
         .agg(F.count("*").alias("readings"), F.sum(anomaly).alias("anomalies"))
     )
 
 
-def _day_counts(pump_days: DataFrame) -> DataFrame:
-    affected = F.count("pump_id").alias("affected_pumps")
-    return pump_days.groupBy("month", "date").agg(*_count_sums(), affected)
-
-
-def _count_sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("readings", "anomalies")]
-
-
 def stream_pump_risk(inputs: Inputs, folder: str) -> StreamJob:
     """Keep each pump's three-factor risk current, from z-score anomalies.
 
@@ -93,7 +92,7 @@ def stream_pump_risk(inputs: Inputs, folder: str) -> StreamJob:
     condition = pump_condition(flagged, anomaly_rate="zscore_anomaly")
 
     def scored(all_pumps: DataFrame) -> DataFrame:
-        return three_factor_risk(all_pumps).select("*", id_bucket("pump_id"))
+        return three_factor_risk(all_pumps).select("*", id_range("pump_id"))
 
     def replace(all_pumps: DataFrame, _: int) -> None:
         with scratch_scope(inputs.spark):

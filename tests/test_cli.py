@@ -41,6 +41,7 @@ def test_a_stream_catches_up_and_stops(spark, small_source, tmp_path):
     assert written.count() == trips.count()
 
 
-def test_scoring_needs_the_target_that_holds_the_model(small_source):
+@pytest.mark.parametrize("job", ["flow_scores", "marts_build", "lake_export", "production_upsert"])
+def test_a_job_that_stores_or_loads_anything_needs_a_target(small_source, job):
     with pytest.raises(SystemExit):
-        cli.main(["flow_scores", "--source", small_source])
+        cli.main([job, "--source", small_source])

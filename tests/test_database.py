@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fieldmart.plans import marts, production
+from fieldmart import cli
+from fieldmart.plans import marts, marts_sql, production, refresh
 from fieldmart.plans.ingest import producing_days
 from fieldmart.sources.database import Database
-from fieldmart.sources.tables import read_table
-from tests.support import assert_same_rows, largest_task_share
+from fieldmart.sources.tables import read_table, snapshot
+from tests.support import assert_same_rows, largest_task_share, run_sql
 
 
 @pytest.fixture
@@ -51,6 +52,49 @@ def test_a_database_serves_as_the_source_of_jobs(spark, awkward_source, database
     assert_same_rows(pushed_down, detail.select(pushed_down.columns))
 
 
+def test_a_query_is_read_in_even_parts_with_each_row_once(spark, database):
+    database.create_table("numbers", spark.range(3000))
+    selected = database.read_query('SELECT "id" FROM numbers WHERE "id" >= 2000', "id")
+
+    assert_same_rows(selected, spark.range(2000, 3000))
+    assert selected.rdd.getNumPartitions() == 4 and largest_task_share(selected) < 0.3
+
+
+def test_a_snapshot_does_not_follow_the_database(spark, minimal_source, database):
+    database.create_table("wells", read_table(spark, minimal_source, "wells"))
+    fixed = snapshot(spark, database, ["wells"])
+    database.execute("DELETE FROM wells")
+    assert fixed["wells"].count() == 1
+
+
+def test_credentials_come_from_the_environment_and_wrong_ones_write_nothing(
+    spark, url, tmp_path, monkeypatch
+):
+    # Made-up credentials.
+    monkeypatch.setenv("FIELDMART_DB_USER", "owner")
+    monkeypatch.setenv("FIELDMART_DB_PASSWORD", "made-up-right")
+    Database(spark, url).execute("CALL SYSCS_UTIL.SYSCS_CREATE_USER('owner', 'made-up-right')")
+    with pytest.raises(Exception, match="shutdown"):
+        Database(spark, url.replace("create=", "shutdown=")).execute()
+    Database(spark, url).create_table("numbers", spark.range(3))
+    assert Database(spark, url).read_table("numbers", "id").count() == 3
+
+    zones = [tmp_path / name for name in ("raw", "processed", "marts")]
+    with pytest.raises(Exception, match="authentication") as refusal:
+        refresh.fill_zones(spark, Database(spark, url, {"password": "made-up-wrong"}), *zones)
+    assert "made-up" not in str(refusal.value) and not any(zone.exists() for zone in zones)
+
+
+def test_the_command_line_delivers_all_marts(spark, minimal_source, database, url, tmp_path):
+    places = ["--source", minimal_source, "--target", f"{tmp_path}/out", "--marts", f"{tmp_path}/m"]
+    options = ["--database", url, "--connections", "2", "--db-option", "batchsize=5", "--trees", "3"]
+    cli.main(["full_refresh", *places, *options])
+
+    sizes = run_sql(minimal_source, marts_sql.MART_SIZES).drop_columns("has_parquet_copy")
+    assert_same_rows(marts.control_totals(database).drop("control_total"), sizes)
+    assert {copy.name for copy in (tmp_path / "m").iterdir()} == set(marts.COPIED_MARTS)
+
+
 def test_tables_are_swapped_all_or_none(spark, database):
     def sizes():
         names = database.read_query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")

@@ -3,12 +3,13 @@ from itertools import product
 
 import pytest
 
-from fieldmart.plans import ingest, production
+from fieldmart.plans import ingest, ingest_sql, production
 from fieldmart.sources.schemas import SOURCE_TABLES, SPECS
 from fieldmart.sources.tables import read_table
 from fieldmart.sources.target import Target
 from fieldmart.sources.text import UNREADABLE_TEXT, read_text, write_text
-from tests.support import assert_same_rows, column, data_files, table, write_source
+from fieldmart.sources.warehouse import Release
+from tests.support import assert_same_rows, column, data_files, run_sql, table, write_source
 
 
 @pytest.mark.parametrize("spec", SOURCE_TABLES, ids=lambda spec: spec.name)
@@ -70,6 +71,26 @@ def test_loading_keeps_bad_rows_apart_with_their_reason(spark, tmp_path):
     assert production.well_outages(spark, f"warehouse:{tmp_path}/out/tables").isEmpty()
 
 
+def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text("driver_id,region,experience_years,name\n1,North,3,Kim\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_text(spark, f"{tmp_path}/swapped.csv", SPECS["drivers"]).collect()
+
+
+def test_dates_and_times_must_be_written_out_in_full(spark, tmp_path):
+    def readable(name, record, values):
+        lines = [",".join(SPECS[name].schema.names), *map(record.format, range(9), values)]
+        (tmp_path / name).write_text("\n".join(lines))
+        rows = read_text(spark, f"{tmp_path}/{name}", SPECS[name]).collect()
+        return [values[row[0]] for row in rows if row[UNREADABLE_TEXT] is None]
+
+    # Made-up values, of which all but the first are deliberately malformed.
+    dates = ["2024-03-01", "2024", "2024-03-01 junk", "2024-3-1", "2024-02-30"]
+    times = ["2024-03-01 10:00:00.5", "2024", "2024-03-01 10", "2024-03-01T10:00:00+03:00"]
+    assert readable("well_targets", "{},{},", dates) == dates[:1]
+    assert readable("pump_failures", "{},,{},,", times) == times[:1]
+
+
 def upload(folder, *lines):
     """Three reports on three days, and lines given as (line, hour, report, day, oil)."""
     feed = [
@@ -99,6 +120,61 @@ def test_uploads_accumulate_and_repeated_or_older_lines_change_no_value(spark, t
     assert quarantine.select("date", "reject_reason").collect() == [("2024-03-99", "bad_date")]
 
 
+def test_an_upload_rewrites_only_its_own_ids_and_keeps_the_quarantine(spark, tmp_path, monkeypatch):
+    far, target = 2**30, tmp_path / "out"
+    first = upload(tmp_path / "first", (1, 8, far, 4, "9"), (2, 8, 1, 98, "7"))
+    second = upload(tmp_path / "second", (3, 9, far, 4, "5"), (4, 9, 1, 99, "6"))
+    tables = Target(spark, target).tables
+
+    def files():
+        return {name: set(rows.inputFiles()) for name, rows in tables.tables().items()}
+
+    def write_and_stop(*arguments, write=Release.write_buckets):
+        write(*arguments)
+        raise InterruptedError
+
+    ingest.production_upsert(spark, first, target)
+    before = files()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Release, "write_buckets", write_and_stop)
+        ingest.production_upsert(spark, second, target)
+    assert column(tables.read("production"), "oil_ton", "prod_id") == [1, 1, 1, 9]
+
+    merged = ingest.production_upsert(spark, second, target)
+    after = files()
+    assert column(merged, "oil_ton", "prod_id") == [1, 1, 1, 5]
+    assert [file.split("/")[-2] for file in before["production"] & after["production"]] == ["bucket=0"]
+    assert not any("/production/bucket=0" in folder for folder in tables.unused_folders())
+
+    ingest.production_upsert(spark, second, target)
+    assert files() == after
+    ingest.feed_typed_load(spark, second, target)
+    assert column(tables.read("feed_rejected"), "date", "line_id") == ["2024-03-98", "2024-03-99"]
+
+
+def test_a_late_line_takes_its_place_in_the_history(spark, tmp_path):
+    def oil_at(hour):
+        stood = ingest.production_as_of(spark, tmp_path / "out", f"2024-03-09 {hour:02d}:00")
+        return column(stood, "oil_ton", "prod_id")
+
+    def record(name, *lines):
+        source = upload(tmp_path / name, *lines)
+        return ingest.record_production_history(spark, source, tmp_path / "out")
+
+    record("first", (1, 9, 1, 1, "9"), (2, 9, 4, 4, "4"))
+    history = record("late", (3, 7, 1, 1, "7"), (1, 9, 1, 1, "9"))
+
+    assert column(history.where("prod_id = 1"), "line_id", "version") == [None, 3, 1]
+    assert [oil_at(hour) for hour in (6, 7, 9)] == [[1, 1, 1], [7, 1, 1], [9, 1, 1, 4]]
+    for unchanged in (record("empty"), record("again", (3, 7, 1, 1, "7"))):
+        assert unchanged.inputFiles() == history.inputFiles()
+
+
+def test_the_history_of_a_whole_feed_matches_sql(spark, awkward_source):
+    history = ingest.record_production_history(spark, awkward_source)
+    assert_same_rows(history, run_sql(awkward_source, ingest_sql.REPORT_VERSIONS))
+
+
 def test_a_report_that_moves_leaves_no_stale_row_and_spares_other_days(spark, tmp_path):
     target, lake = tmp_path / "out", tmp_path / "out/corrected/production"
 

@@ -36,6 +36,8 @@ def test_reading_some_days_opens_only_their_folders(spark, awkward_source, tmp_p
         (pumps.sensors_standardized, 0),
         (logistics.route_kpi, 1),
         (production.well_decline_rates, 1),
+        (pumps.approx_pump_sensor_quantiles, 1),
+        (production.telemetry_hourly_series, 2),
         (production.view_well_kpi, 2),
         (production.well_outages, 2),
         (production.telemetry_production_reconciliation, 2),
@@ -45,7 +47,7 @@ def test_reading_some_days_opens_only_their_folders(spark, awkward_source, tmp_p
 def test_rows_are_shuffled_no_more_than_needed(spark, small_source, job, shuffles):
     plan = physical_plan(job(spark, small_source))
     assert plan.count("Exchange ") == shuffles
-    assert "Broadcast" not in plan and "Python" not in plan
+    assert not re.search("Broadcast|Python|Coalesce", plan)
 
 
 @pytest.mark.parametrize(
@@ -56,6 +58,7 @@ def test_rows_are_shuffled_no_more_than_needed(spark, small_source, job, shuffle
         pumps.vibration_series,
         pumps.sensor_trailing_anomalies,
         pumps.anomaly_episodes,
+        pumps.pump_wellhead_readings,
     ],
 )
 def test_no_window_holds_a_whole_pump_and_no_join_pairs_its_rows(spark, small_source, job):

@@ -1,13 +1,15 @@
 """The lake export, the marts and the studies as whole runs."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
-from fieldmart.plans import lake, lake_sql, logistics, marts, marts_sql, production, refresh
+from fieldmart.plans import lake, lake_sql, logistics, marts, marts_sql, production, pumps, refresh
 from fieldmart.sources.partitioned import JournaledTable
 from fieldmart.sources.tables import read_table
 from fieldmart.sources.target import Target
-from tests.support import assert_same_rows, data_files, run_sql, table
+from tests.support import assert_same_rows, data_files, run_sql, table, write_source
 
 
 class Stop(Exception):
@@ -46,6 +48,20 @@ def test_a_stopped_refresh_publishes_nothing_until_restarted(spark, awkward_sour
         assert_same_rows(spark.read.parquet(f"{tmp_path}/mart_copies/{name}"), spark.table(name))
 
 
+def test_lake_and_marts_agree_although_the_source_changes_midway(spark, minimal_source, tmp_path):
+    source = shutil.copytree(minimal_source, tmp_path / "source")
+    days = refresh.full_refresh(spark, source, tmp_path / "out", lambda _: write_source(source))
+    assert days.select("lake_rows", "mart_rows", "mart_oil_ton").collect() == [(1, 1, 5)]
+
+
+def test_each_zone_holds_only_its_own_datasets(spark, minimal_source, tmp_path):
+    zones = [tmp_path / name for name in ("a", "b", "c")]
+    report = refresh.fill_zones(spark, minimal_source, *zones)
+
+    assert [len(list(zone.iterdir())) for zone in zones] == [11, 3, 5]
+    assert [row.row_count for row in report.collect()] == [1] * 19
+
+
 def test_publishing_replaces_a_mart_and_its_copy(spark, small_source, minimal_source, tmp_path):
     marts.mart_production(spark, small_source, tmp_path)
     marts.mart_production(spark, minimal_source, tmp_path)
@@ -73,7 +89,7 @@ def test_new_readings_count_once_even_after_a_stop(spark, awkward_source, tmp_pa
     days = lake.update_telemetry_daily(spark, awkward_source, tmp_path)
     assert_same_rows(days, run_sql(awkward_source, lake_sql.DAILY_TELEMETRY))
 
-    folder = tmp_path / lake.TELEMETRY_DAILY_INCREMENTAL
+    folder = tmp_path / lake.TELEMETRY_DAILY
     before = data_files(folder)
     lake.update_telemetry_daily(spark, awkward_source, tmp_path)
     assert data_files(folder) == before
@@ -120,3 +136,15 @@ def test_a_study_delivers_all_its_tables(spark, small_source, tmp_path, study, f
     for job in jobs:
         delivered = spark.read.parquet(f"{tmp_path}/reports/{folder}/{job.__name__}")
         assert_same_rows(delivered, job(spark, small_source))
+
+
+def test_the_other_tables_of_the_studies_match_their_jobs(spark, small_source, tmp_path):
+    pumps.pump_health_report(spark, small_source, tmp_path)
+    production.production_analysis_report(spark, small_source, tmp_path)
+    profiles = run_sql(small_source, marts_sql.PRE_FAILURE_PROFILES)
+    for name, expected in {
+        "pump_health/pre_failure": profiles.drop_columns("avg_vibration"),
+        "pump_health/vibration_series": pumps.vibration_series(spark, small_source),
+        "production_analysis/daily_oil": run_sql(small_source, marts_sql.DAILY_OIL),
+    }.items():
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/reports/{name}"), expected)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldmart.runtime import fresh_folder, materialize_table, scratch_scope, shared_folder
 from fieldmart.sources.files import Ledger, create_record, exists
-from fieldmart.sources.partitioned import JournaledTable, id_bucket, write_by_date
+from fieldmart.sources.partitioned import JournaledTable, id_range, write_by_date
 from fieldmart.sources.warehouse import Warehouse
 from tests.support import data_files
 
@@ -105,7 +105,7 @@ def test_a_change_that_stopped_between_two_days_is_finished(spark, tmp_path, mon
 def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
     def rows(*pairs):
         values = spark.createDataFrame(list(pairs), "key long, value string")
-        return values.select("*", id_bucket("key"))
+        return values.select("*", id_range("key"))
 
     stored = JournaledTable(spark, str(tmp_path), rows().schema, "bucket")
     stored.upsert(rows((-5, "old"), (1, "old"), (2, "old")), "key", 0)

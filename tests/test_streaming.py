@@ -10,9 +10,10 @@ from fieldmart.operators.anomalies import zscore_flagged
 from fieldmart.operators.pumps import pump_condition, three_factor_risk
 from fieldmart.plans import ingest_sql, lake_sql, marts_sql
 from fieldmart.plans.pumps import sensor_isolation_scores
+from fieldmart.sources.compaction import AppendedTable
 from fieldmart.streaming import failures, logistics, production, pumps
 from fieldmart.streaming.job import Inputs
-from tests.support import arrow_table, assert_same_rows, run_sql
+from tests.support import arrow_table, assert_same_rows, data_files, run_sql
 
 
 def land(inputs, name, rows, number):
@@ -138,3 +139,34 @@ def test_a_failure_may_arrive_before_or_after_readings_of_another_week(spark, tm
             assert dict(job.read().select("failure_id", "avg_vibration").collect()) == expected
     finally:
         running.stop()
+
+
+@pytest.mark.parametrize(
+    ("define", "days_read"),
+    [(failures.stream_pre_failure, {14, 15, 16}), (pumps.stream_anomalies_per_day, {15})],
+)
+def test_a_one_row_batch_opens_only_its_own_days(
+    spark, awkward_source, tmp_path, folder, monkeypatch, define, days_read
+):
+    def reading(number, day):
+        time = f"2024-03-{day:02d}T10:00"
+        return {"record_id": number, "pump_id": 1, "timestamp": time, "vibration": 900}
+
+    inputs = Inputs(spark, str(tmp_path / "landing"), awkward_source)
+    failure = {"failure_id": 1, "pump_id": 1, "failure_date": "2024-03-15T12:00"}
+    land(inputs, "pump_failures", arrow_table("pump_failures", [failure]), 0)
+    land(inputs, "pump_sensors", arrow_table("pump_sensors", map(reading, *[range(1, 31)] * 2)), 0)
+    define(inputs, str(folder)).catch_up()
+    before, opened, read = data_files(folder), set(), AppendedTable.read
+
+    def watched_read(table, partitions):
+        opened.update(int(partition[8:10]) for partition in partitions)
+        return read(table, partitions)
+
+    monkeypatch.setattr(AppendedTable, "read", watched_read)
+    land(inputs, "pump_sensors", arrow_table("pump_sensors", [reading(99, 15)]), 1)
+    define(inputs, str(folder)).catch_up()
+
+    written = {file for file in data_files(folder).keys() - before if "/_" not in file}
+    assert opened == days_read
+    assert written and all("=2024-03-15" in file for file in written)
