@@ -68,7 +68,7 @@ def _split(starts: np.ndarray, sizes: np.ndarray, most: int) -> np.ndarray:
 
 
 def _slide(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
-    """Combine every ``width`` consecutive values, doubling the span that is covered at each step."""
+    """Combine every ``width`` consecutive values, doubling the covered span at each step."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)

@@ -60,7 +60,7 @@ def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string or binary column without nulls, and their borders. Nothing is copied."""
+    """A view of the bytes of a string or binary column without nulls, and their borders."""
     if not len(values):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     wide = values.cast(pa.large_binary())

@@ -71,7 +71,7 @@ def with_computed(rows: DataFrame, step: Step, schema: str, **inputs: Column) ->
     run.__name__ = step.__name__
     # Spark would otherwise compute the result a second time for a filter on it.
     compute = F.arrow_udf(run, schema).asNondeterministic()
-    result = unused_name(rows)
+    result = unused_name(rows, *layout.names)
     arguments = F.struct(*[column.alias(name) for name, column in inputs.items()])
     computed = rows.withColumn(result, compute(arguments))
     return computed.withColumns({name: F.col(result)[name] for name in layout.names}).drop(result)
@@ -80,7 +80,7 @@ def with_computed(rows: DataFrame, step: Step, schema: str, **inputs: Column) ->
 def per_worker(
     spark: SparkSession, build: Callable[[Material], Tool], material: Material
 ) -> Callable[[], Tool]:
-    """A way for tasks to get ``build(material)``, made once in each Python worker that Spark reuses.
+    """A way for tasks to get ``build(material)``, made once per Python worker.
 
     ``material`` is broadcast, so its size must be bounded.
     """

@@ -25,9 +25,9 @@ def text_column(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def unused_name(rows: DataFrame) -> str:
+def unused_name(rows: DataFrame, *reserved: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
-    taken = {name.lower() for name in rows.columns}
+    taken = {name.lower() for name in (*rows.columns, *reserved)}
     return next(name for number in count() if (name := f"_work{number}") not in taken)
 
 
@@ -72,7 +72,7 @@ class KeyedDocuments:
         """Add to keyed ``rows`` the id of the document whose key is in the column ``of``."""
         if self._keys_are_ids:
             return rows.withColumn(name, F.col(of))
-        ids = self._docs.select(F.col(self._key).alias(of), F.col("doc_id").cast("long").alias(name))
+        ids = self._docs.select(self._key, F.col("doc_id").cast("long")).toDF(of, name)
         return lookup(rows, ids, of, deal_by="key")
 
     def with_results(self, results: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ of every two documents. Only the tiles of that product in which a link can lie a
    one, with a count of copies.
 2. Two rows that link share a column among their rarest ones, their *prefix*, whose length follows
    from the row's size (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007).
-3. A row joins the *cluster* of the first row, in a random order, that has one of its prefix columns.
-   That brings near copies together, and the more rows have a column, the fewer clusters they form.
-   Clusters are cut into *blocks* of bounded size.
+3. A row joins the *cluster* of the first row, in a random order, that has one of its prefix
+   columns. That brings near copies together, and the more rows have a column, the fewer clusters
+   they form. Clusters are cut into *blocks* of bounded size.
 4. A *tile* is two blocks whose clusters have a prefix column in common. Its task accumulates the
    overlaps and discards the pairs below the bound that their two sizes set.
 
@@ -132,7 +132,7 @@ def _prefixes(sets: DataFrame, bound: Fraction) -> DataFrame:
 
 
 def _blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Deal each cluster's rows into numbered parts, keeping those of a ``known`` component apart."""
+    """Deal each cluster's rows into numbered parts, those of a ``known`` component apart."""
     grouped = rows.withColumn("group", F.xxhash64("cluster", "known"))
     weight = F.sum(1 + F.floor(F.col("size") / _SHINGLES_PER_ROW))
     sizes = grouped.groupBy("group").agg(F.ceil(weight / block_rows).alias("parts"))

@@ -69,8 +69,9 @@ def fit_log_bilinear(
 
     Tasks train side by side and their weights are averaged. Two short phases come first, so that
     all tasks start the long one from vectors that already mean something. The weights thus depend
-    a little on the partitioning; the counts do not. Without documents, all symbols are about equally
-    likely. ``broadcast_words`` bounds the list that tasks get, and does not change any score.
+    a little on the partitioning; the counts do not. Without documents, all symbols are about
+    equally likely. ``broadcast_words`` bounds the list that tasks get, and does not change any
+    score.
     """
     texts = docs.select("doc_id", text_column().alias("text"))
     with staging(docs.sparkSession) as keep:
@@ -135,7 +136,8 @@ def score_documents(docs: DataFrame, model: LogBilinearModel) -> DataFrame:
             F.sum(F.log10(F.col("count") + 1)).alias("log_rare_counts"),
         )
         n_tokens = F.col("n_words") + 1
-        log_counts = F.col("log_counts") + F.col("log_rare_counts") + math.log10(model.documents + 1)
+        log_end_count = math.log10(model.documents + 1)
+        log_counts = F.col("log_counts") + F.col("log_rare_counts") + log_end_count
         all_shares = model.tokens + model.distinct_tokens + 1
         totals = scored.drop("rare").join(rare_totals, "key", "left").fillna(0)
         results = totals.select(

@@ -101,10 +101,11 @@ def _kth_largest(scores: np.ndarray, k: int) -> float:
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """Turn each ``embedding`` into ``terms``, its dimensions, with ``weights`` ``floor(scale * x)``.
+    """Make the dimensions of each ``embedding`` its ``terms``, with ``weights`` in whole numbers.
 
-    A vector is left out if it is null, has a null or non-finite component, or is so long (2**31
-    after scaling) that a score might not fit 64 bits. Vectors may differ in their dimensions.
+    A component x weighs ``floor(scale * x)``. A vector is left out if it is null, has a null or
+    non-finite component, or is so long (2**31 after scaling) that a score might not fit 64 bits.
+    Vectors may differ in their dimensions.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     # A null component makes the sum null, and Spark ranks NaN above every number.
@@ -126,9 +127,10 @@ def top_k_search(
     """Each query's ``k`` highest inner products: ``query_id, rank, vec_id, score``.
 
     Both tables have ``vec_id``, ``terms`` and ``weights``; other columns are ignored. A query never
-    finds the vector with its own id. Ties go to the smaller id, and with fewer than ``k`` candidates
-    all are returned. Vectors with no term in common score 0. Rows with a null anywhere, or with more
-    or fewer weights than terms, take no part. Of rows with the same id, only the smallest does.
+    finds the vector with its own id. Ties go to the smaller id, and with fewer than ``k``
+    candidates all are returned. Vectors with no term in common score 0. Rows with a null anywhere,
+    or with more or fewer weights than terms, take no part. Of rows with the same id, only the
+    smallest does.
 
     The last two parameters bound a task's memory and do not change the result.
     """

@@ -43,9 +43,10 @@ def encode_documents(
 ) -> DataFrame:
     """Add the ``ids`` of each text's pieces. A null or empty text has none.
 
-    Characters that the model lacks become byte pieces if it has them, else the unknown piece. Control
-    pieces that are spelled out in a text are ordinary text. Also adds ``parity``: whether the
-    sentencepiece library gives the same ids for every word of the text; null without ``verify``.
+    Characters that the model lacks become byte pieces if it has them, else the unknown piece.
+    Control pieces that are spelled out in a text are ordinary text. Also adds ``parity``: whether
+    the sentencepiece library gives the same ids for every word of the text; null without
+    ``verify``.
     """
     content = tokenizer_file(docs.sparkSession, model_path, _DEFAULT_MODEL)
     model = parse_model(content)
@@ -70,8 +71,8 @@ def decode_documents(rows: DataFrame, model_path: str | None = None, threads: in
     """Add ``decoded``, the text that the column ``ids`` stands for.
 
     Control pieces, null ids and ids outside the vocabulary are skipped, and a null list gives an
-    empty text. A run of byte pieces that is not UTF-8 gives U+FFFD for each. With byte pieces and no
-    normalisation, decoding restores any text but for the marker U+2581, which becomes a space.
+    empty text. A run of byte pieces that is not UTF-8 gives U+FFFD for each. With byte pieces and
+    no normalisation, decoding restores any text but for the marker U+2581, which becomes a space.
     """
     model = parse_model(tokenizer_file(rows.sparkSession, model_path, _DEFAULT_MODEL))
     definition = build_tokenizer(model).to_str()

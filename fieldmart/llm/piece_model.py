@@ -39,6 +39,7 @@ class PieceModel(NamedTuple):
 
 def parse_model(content: bytes) -> PieceModel:
     """Parse a model file. A model that the tokenizers library cannot mirror is refused."""
+    # The numbers below are those of the fields in the format's public protobuf definition.
     model = _fields(content)
     trainer, normaliser = _fields(b"".join(model[2])), _fields(b"".join(model[3]))
     pieces = [
@@ -137,7 +138,9 @@ def _fields(message: bytes) -> defaultdict[int, list]:
         if wire_type == 0:
             value, at = _varint(message, at)
         else:
-            size, at = _varint(message, at) if wire_type == 2 else (_FIXED_WIDTHS.get(wire_type), at)
+            size = _FIXED_WIDTHS.get(wire_type)
+            if wire_type == 2:
+                size, at = _varint(message, at)
             if size is None or at + size > len(message):
                 raise ValueError("not a SentencePiece model")
             value, at = message[at : at + size], at + size

@@ -122,7 +122,7 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def piece_round_trip(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's SentencePiece ids, whether they are verified, and whether they decode to it."""
+    """Each document's SentencePiece ids, and whether they are verified and decode to it."""
     decoded = decode_documents(encode_documents(read_table(spark, source, "documents")))
     return decoded.select(
         "doc_id",

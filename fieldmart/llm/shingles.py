@@ -1,4 +1,4 @@
-"""Documents as sets of word shingles, and the documents whose sets are too much their own to link."""
+"""Documents as sets of word shingles, and the sets that are too much their own to link."""
 
 from __future__ import annotations
 

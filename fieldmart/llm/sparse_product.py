@@ -1,4 +1,4 @@
-"""The product of two blocks of a sparse matrix of zeros and ones, and the components that it links."""
+"""The product of two blocks of a sparse matrix of zeros and ones, and what it connects."""
 
 from __future__ import annotations
 

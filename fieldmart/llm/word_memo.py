@@ -48,8 +48,8 @@ def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts in parts, and each one's number of parts. Joined, the parts give the texts back.
 
     A cut falls before each space that follows a character which is surely no kind of white space:
-    visible ASCII, or a character of the alphabets and ideographs in the ranges below. A space that ends
-    a text stays with its word.
+    visible ASCII, or a character of the alphabets and ideographs in the ranges below. A space that
+    ends a text stays with its word.
     """
     data, edges = flat_bytes(texts)
     is_inner_space = data == ord(" ")

@@ -67,7 +67,7 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
 
 
 def test_a_bounded_sample_gives_the_same_model_for_any_partitioning(training):
-    one, other = (fit_language_model(rows, 4, steps=2) for rows in (training, training.repartition(5)))
+    one, other = (fit_language_model(training.repartition(parts), 4, steps=2) for parts in (1, 5))
     assert one.languages == LANGUAGES and all(map(np.array_equal, one.network, other.network))
 
 

@@ -39,7 +39,7 @@ def test_gradients_equal_finite_differences_of_the_contrastive_loss(weights):
 
     def loss():
         odds = np.array([scores_of(weights, context) for context in contexts]) - np.log(3)
-        return np.logaddexp(0, -odds[range(3), targets]).sum() + np.logaddexp(0, odds[:, decoys]).sum()
+        return np.logaddexp(0, np.append(-odds[range(3), targets], odds[:, decoys])).sum()
 
     slopes = log_bilinear.nce_gradients(weights, contexts, targets, np.array(decoys))
     for part, slope in zip(weights, slopes):

@@ -55,9 +55,9 @@ def test_pieces_give_back_exactly_the_ids_of_the_whole_text(spark, name):
     texts += [text for _, text in odd_rows()]
     pieces = pack_documents(documents(spark, enumerate(texts)), tokenizer_path(name)).collect()
 
-    tokenizer, documents_pieces = Tokenizer.from_file(tokenizer_path(name)), by("doc_id", pieces, "start")
+    tokenizer, in_order = Tokenizer.from_file(tokenizer_path(name)), by("doc_id", pieces, "start")
     for doc_id, text in enumerate(texts):
-        own, expected = documents_pieces[doc_id], tokenizer.encode(text or "", add_special_tokens=False)
+        own, expected = in_order[doc_id], tokenizer.encode(text or "", add_special_tokens=False)
         assert unpack(b"".join(piece.ids for piece in own)) == [*expected.ids, 1]
         ends = accumulate((piece.length for piece in own), initial=0)
         assert [*(piece.start for piece in own), own[0].doc_tokens] == list(ends)

@@ -44,7 +44,8 @@ def unigram_model(byte_fallback, normaliser, more_pieces=()):
     spelled = [*"▁abthefis<>.é", "▁a", "ab", "ba", "aba", "▁the", "he", "fi"]
     pieces += [(text, -draw.uniform(2, 9), NORMAL) for text in spelled]
     listed = (field(1, field(1, t.encode()) + field(2, s) + field(3, k)) for t, s, k in pieces)
-    return b"".join(listed) + field(2, field(3, 1) + field(35, byte_fallback)) + field(3, normaliser)
+    trainer = field(3, 1) + field(35, byte_fallback)
+    return b"".join(listed) + field(2, trainer) + field(3, normaliser)
 
 
 def assert_as_sentencepiece(spark, path):

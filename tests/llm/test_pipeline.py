@@ -52,7 +52,7 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark):
     assert all(row.n_chars == len(row.text) and row.score == "mine" for row in history[-1])
 
 
-@pytest.mark.parametrize("rows", [[], [(1, PASSAGE), (2, PASSAGE), (3, None)]], ids=["empty", "few"])
+@pytest.mark.parametrize("rows", [[], [(1, PASSAGE), (2, PASSAGE), (3, None)]])
 def test_a_run_packs_what_is_kept(spark, tmp_path, rows):
     corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect()

@@ -31,12 +31,14 @@ def test_updates_follow_the_published_rule():
 
 def test_held_out_junk_is_told_from_prose_and_odd_rows_get_a_score(spark):
     rows = [*map(example, range(300)), *odd_rows()]
-    marks = [*((n, 1 - n % 2) for n in range(200)), (None, 1), (0, None), (1, 1), (5000, 0), (900, 7)]
+    marks = [(n, 1 - n % 2) for n in range(200)]
+    marks += [(None, 1), (0, None), (1, 1), (5000, 0), (900, 7)]
     model = fit_quality_model(documents(spark, rows), labels(spark, marks))
     found = collected(score_quality(documents(spark, rows), model), rows)
 
     assert all(0 <= row.score <= 1 for row in found)
-    assert all((row.score < 0.5) == row.doc_id % 2 for row in found if row.doc_id in range(200, 300))
+    held_out = (row for row in found if row.doc_id in range(200, 300))
+    assert all((row.score < 0.5) == row.doc_id % 2 for row in held_out)
     assert len({row.score for row in found if not (row.text or "").strip()}) == 1
 
 
