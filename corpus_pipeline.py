@@ -16,7 +16,7 @@ from fieldmart.llm.jaccard_join import jaccard_join
 from fieldmart.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
 from fieldmart.llm.packing import pack_documents
 from fieldmart.llm.queries import read_table
-from fieldmart.llm.secret_scan import frequent_identifiers, redacted, scan_secrets
+from fieldmart.llm.secret_scan import frequent_identifiers, redact, scan_secrets
 from fieldmart.llm.suffix_dedup import remove_repeats, with_kept_text
 from fieldmart.runtime import materialize_table, scratch_scope
 
@@ -59,11 +59,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a placeholder in the place of every secret. All documents stay; null texts stay null."""
     scanned = scan_secrets(_shielded(docs), frequent_identifiers(docs))
-    return _with_new_text(scanned.withColumn("text", redacted()))
+    return _with_new_text(redact(scanned))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece of each its place in a sequence of 2,048 tokens."""
+    """Tokenize the documents and give each piece its place in a sequence of 2,048 tokens."""
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
