@@ -9,8 +9,10 @@ from pyspark.sql.types import DecimalType
 from fieldmart.functions.exact import ColumnOrName
 
 _NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?\z"
+_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = r"[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?"
+_ISO_DATE = rf"\A{_DAY}\z"
+_ISO_TIME = rf"\A{_DAY}[ T]{_CLOCK}\z"
 
 
 def parse_decimal(text: ColumnOrName, target: DecimalType) -> Column:
@@ -32,6 +34,6 @@ def parse_date(text: ColumnOrName) -> Column:
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:
-    """Such a date and a time of day, to the minute at least. A time zone is refused, not dropped."""
+    """Such a date and a time of day, to the minute at least. A time zone gives null."""
     time = F.trim(text)
     return F.when(time.rlike(_ISO_TIME), time.try_cast("timestamp_ntz"))

@@ -1,4 +1,4 @@
-"""The chance that a delivery is delayed, from its weather, distance, load and driver's experience."""
+"""The chance that a delivery is delayed, from weather, distance, load and experience."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from fieldmart.runtime import materialize_table
 
 _MEASURES = ("distance_km", "volume_ton", "experience_years")
 
-# A kind of weather starts out with so many trips of the usual punctuality, so a rare one says little.
+# A kind of weather starts with so many trips of usual punctuality, so a rare one says little.
 _PRIOR_TRIPS = 20
 
 

@@ -139,8 +139,8 @@ def hourly_series(telemetry: DataFrame, longest_gap: int = 6) -> DataFrame:
     """Each well's mean readings per clock hour, with gaps of up to ``longest_gap`` hours bridged.
 
     A measure without a value in an hour is interpolated between the nearest hours that have one, if
-    those are at most that far apart. Readings are first reduced to hours, so the calendar bounds the
-    size of a well's window.
+    those are at most that far apart. Readings are first reduced to hours, so the calendar bounds
+    the size of a well's window.
     """
     measures = telemetry.drop("record_id", "well_id", "timestamp").columns
     hours = (

@@ -169,7 +169,7 @@ def telemetry_gaps(spark: SparkSession, source: str) -> DataFrame:
 
 
 def telemetry_hourly_series(spark: SparkSession, source: str) -> DataFrame:
-    """Each well's telemetry as a regular hourly series, interpolated across gaps of up to six hours."""
+    """Each well's telemetry as an hourly series, interpolated across gaps of up to six hours."""
     return telemetry.hourly_series(read_table(spark, source, "well_telemetry"))
 
 

@@ -158,7 +158,8 @@ def failure_production_impact(spark: SparkSession, source: str) -> DataFrame:
 
 def pump_wellhead_readings(spark: SparkSession, source: str) -> DataFrame:
     """Every pump reading beside its well's latest pressures and flow, with their age in hours."""
-    return pumps.with_wellhead(*read_tables(spark, source, "pump_sensors", "pumps", "well_telemetry"))
+    tables = read_tables(spark, source, "pump_sensors", "pumps", "well_telemetry")
+    return pumps.with_wellhead(*tables)
 
 
 def _sensors(spark: SparkSession, source: str) -> DataFrame:

@@ -33,7 +33,8 @@ class AppendedTable(PartitionedTable):
         """A dataset with one folder per date, under all the columns that its files have."""
         table = cls(spark, path, StructType().add("date", "date"))
         roots = [path, table._merged.path] if table._journal.latest() else [path]
-        if folders := [f"{root}/date=*" for root in roots if count_matches(spark, f"{root}/date=*")]:
+        patterns = [f"{root}/date=*" for root in roots]
+        if folders := [pattern for pattern in patterns if count_matches(spark, pattern)]:
             files = spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=True)
             table.schema = StructType([*files.drop("date").schema, *table.schema])
         return table

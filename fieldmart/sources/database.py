@@ -46,8 +46,8 @@ class Database:
     ) -> None:
         self._spark = spark
         self._url = url
-        signed_in = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-        self._options = _OPTIONS | signed_in | dict(options or {})
+        login = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+        self._options = _OPTIONS | login | dict(options or {})
         self._connections = connections
 
     def read_table(self, table: str, key: str) -> DataFrame:

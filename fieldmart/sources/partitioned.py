@@ -154,8 +154,8 @@ class JournaledTable(PartitionedTable):
 def id_range(key: str, ids_log2: int = 20) -> Column:
     """A ``bucket`` to partition by, for a table that has serial ids but no date.
 
-    A bucket holds one range of ids, so its size does not grow with the table. Changes mostly concern
-    recent ids, and then touch few buckets.
+    A bucket holds one range of ids, so its size does not grow with the table. Changes mostly
+    concern recent ids, and then touch few buckets.
     """
     return F.shiftright(key, ids_log2).alias("bucket")
 

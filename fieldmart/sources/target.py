@@ -14,8 +14,8 @@ class Target:
     """One root folder, on any file system that Spark can write to, for all that the jobs store.
 
     Without a root, a fresh folder inside ``spark.checkpoint.dir`` is used. ``zones`` gives some of
-    its folders a location of their own, such as ``raw``, ``processed`` and ``mart_copies``. Wherever
-    a job takes a target folder, it takes a target too.
+    its folders a location of their own, such as ``raw``, ``processed`` and ``mart_copies``.
+    Wherever a job takes a target folder, it takes a target too.
     """
 
     def __init__(

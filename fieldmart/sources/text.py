@@ -39,8 +39,9 @@ def read_text(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read text files under a table's declared types.
 
     A record with the wrong number of fields, or with a value that does not fit its type, is
-    kept, and the extra column ``unreadable_text`` shows what it said. Dates and times must be written
-    out in full. A file whose header does not name the table's columns, in their order, is refused.
+    kept, and the extra column ``unreadable_text`` shows what it said. Dates and times must be
+    written out in full. A file whose header does not name the table's columns, in their order, is
+    refused.
     """
     layout = StructType(
         [StructField(name, StringType()) for name in (*spec.schema.names, UNREADABLE_TEXT)]

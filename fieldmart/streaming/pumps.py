@@ -45,7 +45,8 @@ def stream_anomalies_per_day(inputs: Inputs, folder: str) -> StreamJob:
     """Keep each day's readings, z-score anomalies and exact number of affected pumps current.
 
     An exact count must remember each day's pumps for as long as late readings can come. They are
-    kept in a table by day, not in the state store, and a batch adds only the pump-days that are new.
+    kept in a table by day, not in the state store, and a batch adds only the pump-days that are
+    new.
     """
     flagged = _stored_baseline(inputs, folder).flag(inputs.stream("pump_sensors"))
     shape = _pump_day_counts(flagged)

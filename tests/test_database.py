@@ -87,8 +87,8 @@ def test_credentials_come_from_the_environment_and_wrong_ones_write_nothing(
 
 def test_the_command_line_delivers_all_marts(spark, minimal_source, database, url, tmp_path):
     places = ["--source", minimal_source, "--target", f"{tmp_path}/out", "--marts", f"{tmp_path}/m"]
-    options = ["--database", url, "--connections", "2", "--db-option", "batchsize=5", "--trees", "3"]
-    cli.main(["full_refresh", *places, *options])
+    connection = ["--database", url, "--connections", "2", "--db-option", "batchsize=5"]
+    cli.main(["full_refresh", *places, *connection, "--trees", "3"])
 
     sizes = run_sql(minimal_source, marts_sql.MART_SIZES).drop_columns("has_parquet_copy")
     assert_same_rows(marts.control_totals(database).drop("control_total"), sizes)

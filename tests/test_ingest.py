@@ -143,7 +143,8 @@ def test_an_upload_rewrites_only_its_own_ids_and_keeps_the_quarantine(spark, tmp
     merged = ingest.production_upsert(spark, second, target)
     after = files()
     assert column(merged, "oil_ton", "prod_id") == [1, 1, 1, 5]
-    assert [file.split("/")[-2] for file in before["production"] & after["production"]] == ["bucket=0"]
+    untouched = before["production"] & after["production"]
+    assert [file.split("/")[-2] for file in untouched] == ["bucket=0"]
     assert not any("/production/bucket=0" in folder for folder in tables.unused_folders())
 
     ingest.production_upsert(spark, second, target)

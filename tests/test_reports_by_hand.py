@@ -42,7 +42,8 @@ def test_a_well_that_never_resumes_is_silent_to_the_end_of_the_data(spark, tmp_p
 def test_a_well_day_entered_again_with_other_values_is_a_repeat(spark, tmp_path):
     entries = [(1, 5), (1, 5), (1, 6), (2, 5), (None, 1), (None, 2), (None, 2)]
     rows = ((*entry, "2024-03-01") for entry in entries)
-    source = write_source(tmp_path, production=numbered("prod_id", ["well_id", "oil_ton", "date"], *rows))
+    reports = numbered("prod_id", ["well_id", "oil_ton", "date"], *rows)
+    source = write_source(tmp_path, production=reports)
     counts = ingest.repeated_entries(spark, source).where("row_count > 0")
     assert counts.collect() == [("production", 7, 3, 2, 3)]
 
@@ -62,7 +63,9 @@ def test_a_lifting_ratio_counts_only_the_reports_that_have_its_measure(spark, tm
 def test_stations_get_their_own_trips_however_those_are_spelled(spark, tmp_path):
     source = write_source(
         tmp_path,
-        oil_stations=numbered("station_id", ["station_name", "oil_flow_per_day"], *[("Ridge", 20)] * 2),
+        oil_stations=numbered(
+            "station_id", ["station_name", "oil_flow_per_day"], ("Ridge", 20), ("Ridge", 20)
+        ),
         deliveries=numbered(
             "delivery_id",
             ["date", "destination", "volume_ton", "delay_hours"],
