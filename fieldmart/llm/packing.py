@@ -8,23 +8,21 @@ packs the documents that it reads, and nothing is shuffled.
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from fieldmart.llm.arrays import borders, flat_lists, list_column, list_sums
-from fieldmart.llm.batches import Batches, Results, map_batches
+from fieldmart.llm.arrays import borders
+from fieldmart.llm.batches import Batches, Results, map_batches, per_worker
 from fieldmart.llm.corpus import text_column
-from fieldmart.llm.word_memo import WordMemo, cut_before_spaces, leave_whole, tokenizer_file
+from fieldmart.llm.token_ids import TextEncoder
+from fieldmart.llm.word_memo import tokenizer_file
 
 _SCHEMA = (
     "doc_id long, start long, length long, ids binary, doc_tokens long,"
@@ -73,7 +71,7 @@ class HarmonicPacker:
         return sequences
 
     def _next_length(self, remaining: int) -> int:
-        """All that remains if it nearly fills a slot of its class, else a slot of the next class."""
+        """All that remains if it nearly fills a slot of its class, else a slot of the next."""
         size_class = self._capacity // remaining
         if size_class and self._capacity // size_class - remaining <= self._slack:
             return remaining
@@ -94,9 +92,9 @@ def pack_documents(
     ``sequence_id`` and ``offset``. A sequence has no gaps. Its id is unique, but ids are not
     consecutive. Other columns of ``docs`` are left out.
 
-    A document is cut wherever a piece would leave more than ``slack`` tokens of its slot empty. With
-    ``slack=capacity``, only documents longer than a sequence are cut, at the price of more padding.
-    A null or empty text is just its end. Each repeated row is packed, and so is a null id.
+    A document is cut wherever a piece would leave more than ``slack`` tokens of its slot empty.
+    With ``slack=capacity``, only documents longer than a sequence are cut, at the price of more
+    padding. A null or empty text is just its end. Each repeated row is packed, and so is a null id.
 
     ``tokenizer_path`` names a file of the tokenizers library; the default is ``byte_bpe_50k.json``
     in ``$TOKENIZER_DIR``. A special token that is spelled out in a text gets its special id.
@@ -105,16 +103,13 @@ def pack_documents(
         raise ValueError("capacity must be positive and slack must not be negative")
     spark = docs.sparkSession
     definition = tokenizer_file(spark, tokenizer_path, "byte_bpe_50k.json")
-    cut = cut_before_spaces if _stops_at_spaces(json.loads(definition)) else leave_whole
-    shipped = spark.sparkContext.broadcast(definition)
+    encoder = per_worker(spark, TextEncoder, definition)
 
     def tokenize_and_pack(batches: Batches) -> Results:
-        encode, packer = _encoder(shipped.value), HarmonicPacker(capacity, slack)
+        encode, packer = encoder(), HarmonicPacker(capacity, slack)
         sequence_ids = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
-            words, counts = cut(batch["text"])
-            ids, word_sizes = flat_lists(encode(words))
-            sizes = list_sums(word_sizes, counts)
+            ids, sizes = encode(batch["text"])
             ended = np.insert(ids.astype("<u4"), borders(sizes)[1:], end_id)
             documents = zip(batch["doc_id"].to_pylist(), np.split(ended, borders(sizes + 1)[1:-1]))
             full = [sequence for document in documents for sequence in packer.add(*document)]
@@ -142,32 +137,6 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
     return sequences.select("sequence_id", padded.alias("ids"), "n_tokens", offsets)
 
 
-def _stops_at_spaces(definition: dict) -> bool:
-    """Whether the tokenizer gives a text the same ids as its parts, when cut before spaces."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(" " in added["content"] or added["rstrip"] for added in definition["added_tokens"])
-    )
-
-
-def _encoder(definition: bytes) -> WordMemo:
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(words: list[bytes]) -> pa.Array:
-        spelled = [word.decode() for word in words]
-        encoding = tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return list_column(np.array(encoding.ids, np.int32), sizes)
-
-    return WordMemo(encode)
-
-
 def _placed(sequences: list[list[Piece]], sequence_ids: Iterator[int]) -> dict[str, list]:
     columns: dict[str, list] = {name: [] for name in (*Piece._fields, "sequence_id", "offset")}
     for pieces, sequence_id in zip(sequences, sequence_ids):
