@@ -54,15 +54,14 @@ _SPANS = "array<struct<start: long, stop: long>>"
 _PIECES = "anchor long, bytes binary, copies long, key long, start long"
 
 
-def remove_repeats(docs: DataFrame, window: int = 200, pieces_per_anchor: int = 512) -> DataFrame:
-    """Remove each byte covered by a string of ``window`` bytes that also starts anywhere else.
+def mark_repeats(docs: DataFrame, window: int = 200, pieces_per_anchor: int = 512) -> DataFrame:
+    """Find each byte covered by a string of ``window`` bytes that also starts anywhere else.
 
     Texts are taken as UTF-8 bytes. The other occurrence may lie in the same document and may
-    overlap the first, but no match crosses documents. All occurrences go, the first one too.
+    overlap the first, but no match crosses documents. All occurrences count, the first one too.
 
-    Adds ``removed_spans``, the maximal removed runs as byte offsets, and ``kept``, the remaining
-    bytes. A cut may fall within a character; :func:`with_kept_text` mends that. Null texts and
-    those shorter than the window lose nothing. Repeated rows are copies, and lose everything.
+    Adds ``removed_spans``, the maximal runs of such bytes, as offsets. Null texts and those shorter
+    than the window have none. Repeated rows are copies, and are covered throughout.
 
     ``pieces_per_anchor`` bounds the size of a suffix array and does not change the result.
     """
@@ -71,6 +70,15 @@ def remove_repeats(docs: DataFrame, window: int = 200, pieces_per_anchor: int =
         suspects = materialize_table(_suspect_stretches(keyed.texts(), window))
         singles = _single_windows(_bounded_pieces(suspects, window, pieces_per_anchor), window)
         spans = keep(_covered_spans(suspects, singles, window))
+    removed = F.coalesce("removed_spans", F.array().cast(_SPANS))
+    return keyed.with_results(spans).withColumn("removed_spans", removed)
+
+
+def remove_repeats(docs: DataFrame, window: int = 200, pieces_per_anchor: int = 512) -> DataFrame:
+    """Like :func:`mark_repeats`, and add ``kept``: the bytes that remain, possibly none.
+
+    A cut may fall within a character. To go on with text, use :func:`with_kept_text` instead.
+    """
 
     def cut_spans(batches: Batches) -> Results:
         for batch in batches:
@@ -84,31 +92,27 @@ def remove_repeats(docs: DataFrame, window: int = 200, pieces_per_anchor: int =
             kept = data[~_covered(start, stop, len(data))]
             yield {"kept": binary_column(kept, borders(kept_sizes))}
 
-    removed = F.coalesce("removed_spans", F.array().cast(_SPANS))
-    marked = keyed.with_results(spans).withColumn("removed_spans", removed)
-    return with_computed(marked, cut_spans, "kept binary", text=text_column(), spans=removed)
+    marked, spans = mark_repeats(docs, window, pieces_per_anchor), F.col("removed_spans")
+    return with_computed(marked, cut_spans, "kept binary", text=text_column(), spans=spans)
 
 
-def with_kept_text(cut: DataFrame) -> DataFrame:
-    """Make ``kept`` the text, without the remains of characters that a cut went through."""
+def with_kept_text(marked: DataFrame) -> DataFrame:
+    """Cut ``removed_spans`` out of the text, with any character that they cover in part."""
 
-    def decode_kept(batches: Batches) -> Results:
+    def cut_text(batches: Batches) -> Results:
         for batch in batches:
             yield {"text": [_whole_characters(**row) for row in batch.to_pylist()]}
 
-    kept = F.when(F.col("text").isNotNull(), F.col("kept"))
-    return with_computed(cut, decode_kept, "text string", kept=kept, spans=F.col("removed_spans"))
+    data = F.make_valid_utf8("text").cast("binary")
+    return with_computed(marked, cut_text, "text string", data=data, spans=F.col("removed_spans"))
 
 
-def _whole_characters(kept: bytes | None, spans: list[dict]) -> str | None:
+def _whole_characters(data: bytes | None, spans: list[dict]) -> str | None:
     """Decode the stretches between cuts one by one, so that two remains never form a character."""
-    if kept is None:
+    if data is None:
         return None
-    cuts, removed = [0], 0
-    for span in spans:
-        cuts.append(span["start"] - removed)
-        removed += span["stop"] - span["start"]
-    stretches = (kept[low:high] for low, high in zip(cuts, [*cuts[1:], None]))
+    cuts = [0, *(span[end] for span in spans for end in ("start", "stop")), len(data)]
+    stretches = (data[low:high] for low, high in zip(cuts[::2], cuts[1::2]))
     return "".join(stretch.decode(errors="ignore") for stretch in stretches)
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from fieldmart.llm.anchors import anchored_runs
 from fieldmart.llm.arrays import flat_bytes
 from fieldmart.llm.suffix_array import common_prefixes, suffix_array
-from fieldmart.llm.suffix_dedup import remove_repeats, with_kept_text
+from fieldmart.llm.suffix_dedup import mark_repeats, remove_repeats, with_kept_text
 from tests.llm.support import collected, documents, odd_rows, prose
 
 
@@ -87,7 +87,7 @@ def test_a_passage_in_most_documents_is_split_by_longer_anchors(spark, as_if_lar
 def test_the_kept_text_has_no_part_of_a_cut_character(spark):
     passage = prose(60, 1)
     rows = [(1, f"aé{passage}éb"), (2, f"cĩ{passage}üd"), (3, None), (4, "é")]
-    kept = with_kept_text(remove_repeats(documents(spark, rows))).select("doc_id", "text")
+    kept = with_kept_text(mark_repeats(documents(spark, rows))).select("doc_id", "text")
     assert dict(kept.collect()) == {1: "ab", 2: "cd", 3: None, 4: "é"}
 
 
