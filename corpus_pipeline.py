@@ -16,8 +16,8 @@ from fieldmart.llm.jaccard_join import jaccard_join
 from fieldmart.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
 from fieldmart.llm.packing import pack_documents
 from fieldmart.llm.queries import read_table
-from fieldmart.llm.secret_scan import frequent_identifiers, redact, scan_secrets
-from fieldmart.llm.suffix_dedup import remove_repeats, with_kept_text
+from fieldmart.llm.secret_scan import frequent_identifiers, scan_secrets
+from fieldmart.llm.suffix_dedup import mark_repeats, with_kept_text
 from fieldmart.runtime import materialize_table, scratch_scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -52,14 +52,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses nothing stays as it is, even if it is null or empty.
     """
-    cut = with_kept_text(remove_repeats(_shielded(docs)))
+    cut = with_kept_text(mark_repeats(_shielded(docs)))
     return _with_new_text(cut.where((F.size("removed_spans") == 0) | F.col("text").rlike(r"\S")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a placeholder in the place of every secret. All documents stay; null texts stay null."""
     scanned = scan_secrets(_shielded(docs), frequent_identifiers(docs))
-    return _with_new_text(redact(scanned))
+    return _with_new_text(scanned.withColumn("text", F.coalesce("redacted", "text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
