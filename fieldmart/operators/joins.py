@@ -85,7 +85,9 @@ def _has_busy_key(facts: DataFrame, keys: Sequence[str], deal_by: str) -> Column
     # Unlike ``sample``, a filter is pushed below any joins that made the facts.
     sample = facts.where(F.xxhash64(deal_by) % _SAMPLE_ONE_IN == 0)
     counts = sample.select(F.expr(key_hash).alias("key")).rollup("key").count()
-    leaders = dict(counts.orderBy(F.desc("count"), "key").take(_MOST_BUSY_KEYS + 1))
-    share = leaders.pop(None, 0) / (_BUSY_KEYS_PER_TASK * shuffle_partitions(facts.sparkSession))
+    tasks = shuffle_partitions(facts.sparkSession)
+    ranked = counts.coalesce(tasks // _SAMPLE_ONE_IN + 1).orderBy(F.desc("count"), "key")
+    leaders = dict(ranked.take(_MOST_BUSY_KEYS + 1))
+    share = leaders.pop(None, 0) / (_BUSY_KEYS_PER_TASK * tasks)
     busy = [f"{key}L" for key, count in leaders.items() if count >= max(share, _FEWEST_SIGHTINGS)]
     return F.expr(f"{key_hash} IN ({', '.join(busy)})") if busy else None
