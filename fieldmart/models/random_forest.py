@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,9 +60,13 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Bootstrap trees that try every feature at every split."""
+    """Bootstrap trees that try every feature at every split.
+
+    A forest of more than ``nodes_at_once`` is applied in several passes, each with some trees.
+    """
 
     trees: DataFrame
+    nodes_at_once: int = MOST_BROADCAST_NODES
 
     @classmethod
     def fit(
@@ -96,19 +101,10 @@ class RandomForest:
         grown = grow_trees(material, settings.trees, grow_tree)
         return cls(materialize_table(grown, rows_per_file=_TREES_PER_FILE))
 
-    def predict(
-        self,
-        rows: DataFrame,
-        features: Sequence[Column],
-        name: str,
-        nodes_at_once: int = MOST_BROADCAST_NODES,
-    ) -> DataFrame:
-        """Add the mean of the trees, which lies within the training labels; 0 if there were none.
-
-        A forest of more than ``nodes_at_once`` takes several passes, each with some of its trees.
-        """
+    def predict(self, rows: DataFrame, features: Sequence[Column], name: str) -> DataFrame:
+        """Add the mean of the trees, which lies within the training labels; 0 without any."""
         summed, trees = rows.withColumn(name, F.lit(0.0)), 0
-        for group in map(TreeEnsemble, tree_groups(self.trees, nodes_at_once)):
+        for group in [self._whole] if len(self._groups) == 1 else map(TreeEnsemble, self._groups):
             so_far = materialize_table(summed) if trees else summed
             summed = so_far.withColumn(name, F.col(name) + group.leaf_value_sum(features))
             trees += len(group)
@@ -121,6 +117,14 @@ class RandomForest:
     def load(cls, spark: SparkSession, folder: str) -> RandomForest:
         return cls(read_trees(spark, f"{folder}/trees"))
 
+    @cached_property
+    def _groups(self) -> list[DataFrame]:
+        return tree_groups(self.trees, self.nodes_at_once)
+
+    @cached_property
+    def _whole(self) -> TreeEnsemble:
+        return TreeEnsemble(self.trees)
+
 
 def _bootstrap_cells(located: DataFrame, trees: int, seed: int) -> DataFrame:
     """For each tree and cell, the weight and label sum of the tree's bootstrap sample.

@@ -1,5 +1,6 @@
 import json
 import math
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -149,7 +150,7 @@ def test_trees_reach_their_depth_on_many_examples_and_score_alike_in_groups(spar
 
     inputs = list(map(F.col, FEATURES))
     at_once = forest.predict(examples.where("well_id < 500"), inputs, "at_once")
-    rows = frame(forest.predict(at_once, inputs, "in_groups", nodes_at_once=1000))
+    rows = frame(replace(forest, nodes_at_once=1000).predict(at_once, inputs, "in_groups"))
     np.testing.assert_allclose(rows.in_groups, rows.at_once)
 
 
