@@ -24,7 +24,10 @@ from fieldmart.llm.word_memo import WordMemo, cut_before_spaces, leave_whole
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Beyond Latin, Greek and Cyrillic, the two libraries may follow different versions of Unicode.
-_UNCOMMON_CHARACTER = "[^\0-ԯ]"
+_UNCOMMON_CHARACTER = r"[^\x00-\u052f]"
+
+# tiktoken's pattern matcher runs out of stack on a very long run of white space.
+_LONGEST_WORD = 1000
 
 # The bytes that a byte-level vocabulary spells as themselves. The others follow from U+0100 on.
 _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -54,7 +57,7 @@ class TextEncoder:
     def _encode_words(self, words: list[bytes]) -> pa.Array:
         ids = [
             self._tokenizer.encode(word, add_special_tokens=False).ids
-            if self._needs_library.search(word)
+            if len(word) > _LONGEST_WORD or self._needs_library.search(word)
             else self._merger.encode_ordinary(word)
             for word in map(bytes.decode, words)
         ]

@@ -2,14 +2,17 @@ import os
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fieldmart.llm.packing import HarmonicPacker, assemble_sequences, pack_documents
+from fieldmart.llm.token_ids import TextEncoder
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import physical_plan
 
@@ -66,6 +69,13 @@ def test_pieces_give_back_exactly_the_ids_of_the_whole_text(spark, name):
         assert [piece.offset for piece in own] == offsets and length <= 2048
 
 
+def test_a_million_spaces_and_every_common_character_are_encoded_as_by_the_library():
+    texts = [" " * 1_200_000 + "x", *(f"a{c}b {c}{c} 1{c}.  {c}'s" for c in map(chr, range(0x600)))]
+    ids, _ = TextEncoder(Path(tokenizer_path()).read_bytes())(pa.array(texts))
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    assert ids.tolist() == [number for text in texts for number in tokenizer.encode(text).ids]
+
+
 def test_there_is_little_padding_and_no_shuffle(spark):
     docs = documents(spark, ((n, prose(n * 7 % 400, n)) for n in range(1000)))
     pieces = pack_documents(docs, capacity=512, slack=8)

@@ -3,6 +3,8 @@
 from hashlib import sha256
 from zlib import crc32
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from fieldmart.llm import queries, queries_sql
@@ -88,3 +90,28 @@ def test_secret_findings_name_their_places(spark, medium_source):
 def test_every_document_survives_the_piece_round_trip(spark, small_source):
     rows = queries.piece_round_trip(spark, small_source).toPandas()
     assert len(rows) and rows.parity.all() and rows.round_trip.all()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.repeated_passages,
+        queries.language_model_scores,
+        queries.fingerprint_likeness,
+        queries.quality_scores,
+        queries.packed_pieces,
+        queries.document_languages,
+        queries.secret_findings,
+        queries.piece_round_trip,
+        queries.near_duplicate_components,
+    ],
+)
+def test_a_corpus_without_any_text_gets_whole_rows(spark, tmp_path, query):
+    docs = {"doc_id": [1, 2, 3], "text": [None, "", None], "lang": ["aa", None, "bb"]}
+    clashing = dict.fromkeys(["held_out", "score", "n_chars", "ids", "edited"], ["x", None, "y"])
+    pq.write_table(pa.table(docs | clashing), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"doc_id": [1, 2], "quality": [0, None]}), tmp_path / "labels.parquet")
+
+    rows = query(spark, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in rows) == [1, 2, 3]
+    assert not any(value is None for row in rows for value in row)
