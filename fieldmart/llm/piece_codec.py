@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import operator
 import os
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -44,27 +45,21 @@ def encode_documents(
     """Add the ``ids`` of each text's pieces. A null or empty text has none.
 
     Characters that the model lacks become byte pieces if it has them, else the unknown piece.
-    Control pieces that are spelled out in a text are ordinary text. Also adds ``parity``: whether
-    the sentencepiece library gives the same ids for every word of the text; null without
-    ``verify``.
+    Control pieces that are spelled out in a text are ordinary text.
+
+    ``verify`` adds two more columns: ``parity``, whether the sentencepiece library gives the same
+    ids for every word of the text, and ``decoded``, what :func:`decode_documents` makes of the ids.
     """
-    content = tokenizer_file(docs.sparkSession, model_path, _DEFAULT_MODEL)
-    model = parse_model(content)
-    cut = cut_before_spaces if _stops_at_spaces(model) else leave_whole
-    files = build_tokenizer(model).to_str(), content if verify else None
-    encoder = per_worker(docs.sparkSession, lambda shipped: _encoder(*shipped, threads), files)
+    codec = _shipped_codec(docs.sparkSession, model_path, threads, verify)
 
     def encode_pieces(batches: Batches) -> Results:
-        encode = encoder()
         for batch in batches:
-            words, counts = cut(batch["text"])
-            lists, differs = encode(words).flatten()
-            ids, sizes = flat_lists(lists)
-            parity = list_sums(differs.to_numpy(), counts) == 0 if verify else [None] * len(batch)
-            yield {"ids": list_column(ids, list_sums(sizes, counts)), "parity": parity}
+            ids, parity = codec().encode(batch["text"])
+            checks = {"parity": parity, "decoded": codec().decode(ids)} if verify else {}
+            yield {"ids": ids, **checks}
 
-    spaced = F.concat(F.lit(" "), text_column())
-    return with_computed(spread(docs), encode_pieces, "ids array<int>, parity boolean", text=spaced)
+    schema = "ids array<int>, parity boolean, decoded string" if verify else "ids array<int>"
+    return with_computed(spread(docs), encode_pieces, schema, text=text_column())
 
 
 def decode_documents(rows: DataFrame, model_path: str | None = None, threads: int = 2) -> DataFrame:
@@ -74,65 +69,75 @@ def decode_documents(rows: DataFrame, model_path: str | None = None, threads: in
     empty text. A run of byte pieces that is not UTF-8 gives U+FFFD for each. With byte pieces and
     no normalisation, decoding restores any text but for the marker U+2581, which becomes a space.
     """
-    model = parse_model(tokenizer_file(rows.sparkSession, model_path, _DEFAULT_MODEL))
-    definition = build_tokenizer(model).to_str()
-    decoder = per_worker(rows.sparkSession, lambda shipped: _decoder(shipped, threads), definition)
-    is_byte = np.array([piece.kind == BYTE for piece in model.pieces])
-    is_spelled = np.array([piece.kind != CONTROL for piece in model.pieces])
-    opens_word = np.array([piece.text.startswith(SPACE_MARKER) for piece in model.pieces])
-    drops_prefix = model.add_dummy_prefix or model.remove_extra_whitespaces
+    codec = _shipped_codec(rows.sparkSession, model_path, threads, verify=False)
 
     def decode_pieces(batches: Batches) -> Results:
-        decode = decoder()
         for batch in batches:
-            sizes = list_sizes(batch["ids"])
-            ids = batch["ids"].flatten().fill_null(-1).to_numpy()
-            kept = (ids >= 0) & (ids < len(is_spelled)) & is_spelled.take(ids, mode="clip")
-            ids, sizes = ids[kept].astype(np.int32), list_sums(kept, sizes)
-            # A piece decodes on its own, but byte pieces only as a whole run.
-            edges, in_run = borders(sizes), is_byte[ids]
-            parts, counts = cut_at(ids, edges, 1 + np.flatnonzero(~(in_run[1:] & in_run[:-1])))
-            texts = pc.binary_join(list_column(decode(parts), counts), "")
-            has_prefix = np.append(opens_word[ids], False)[edges[:-1]] & drops_prefix
-            yield {"decoded": pc.if_else(has_prefix, pc.utf8_slice_codeunits(texts, 1), texts)}
+            yield {"decoded": codec().decode(batch["ids"])}
 
     return with_computed(rows, decode_pieces, "decoded string", ids=F.col("ids"))
 
 
-def _stops_at_spaces(model: PieceModel) -> bool:
-    """Whether a word on its own gets the same pieces as after a space within a text."""
-    inner = (piece.text.lstrip(SPACE_MARKER) for piece in model.pieces)
-    return model.add_dummy_prefix and not any(SPACE_MARKER in text for text in inner)
-
-
-def _encoder(definition: str, original: bytes | None, threads: int) -> WordMemo:
-    """For each word, its ids and whether the ``original`` model gives other ones."""
-    tokenizer = _load(definition, threads)
-    witness = SentencePieceProcessor(model_proto=original) if original else None
-
-    def encode_words(words: list[bytes]) -> pa.Array:
+def _shipped_codec(
+    spark: SparkSession, model_path: str | None, threads: int, verify: bool
+) -> Callable[[], _Codec]:
+    content = tokenizer_file(spark, model_path, _DEFAULT_MODEL)
+    files = content, build_tokenizer(parse_model(content)).to_str()
+    return per_worker(spark, lambda shipped: _Codec(*shipped, threads, verify), files)
+
+
+class _Codec:
+    """Converts columns of texts and of ids, with the tokenizer that was rebuilt from a model."""
+
+    def __init__(self, content: bytes, definition: str, threads: int, verify: bool) -> None:
+        os.environ.update(TOKENIZERS_PARALLELISM=str(threads > 1), RAYON_NUM_THREADS=str(threads))
+        model = parse_model(content)
+        self._tokenizer, self._threads = Tokenizer.from_str(definition), threads
+        self._original = SentencePieceProcessor(model_proto=content) if verify else None
+        self._cut = cut_before_spaces if _stops_at_spaces(model) else leave_whole
+        self._kinds = np.array([piece.kind for piece in model.pieces], np.int8)
+        opens_word = np.array([piece.text.startswith(SPACE_MARKER) for piece in model.pieces])
+        self._has_prefix = opens_word & (model.add_dummy_prefix or model.remove_extra_whitespaces)
+        self._encoded, self._decoded = WordMemo(self._encode_words), WordMemo(self._decode_parts)
+
+    def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Each text's ids, and whether the original library agrees on all its words."""
+        words, counts = self._cut(pc.utf8_replace_slice(texts, 0, 0, " "))
+        lists, differs = self._encoded(words).flatten()
+        ids, sizes = flat_lists(lists)
+        agrees = list_sums(differs.to_numpy(), counts) == 0
+        return list_column(ids, list_sums(sizes, counts)), agrees
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        kinds = self._kinds.take(ids, mode="clip")
+        kept = (ids >= 0) & (ids < len(self._kinds)) & (kinds != CONTROL)
+        ids, edges = ids[kept].astype(np.int32), borders(list_sums(kept, list_sizes(lists)))
+
+        # A piece decodes on its own, but byte pieces only as a whole run.
+        is_byte = kinds[kept] == BYTE
+        parts, counts = cut_at(ids, edges, 1 + np.flatnonzero(~(is_byte[1:] & is_byte[:-1])))
+        texts = pc.binary_join(list_column(self._decoded(parts), counts), "")
+        has_prefix = np.append(self._has_prefix[ids], False)[edges[:-1]]
+        return pc.if_else(has_prefix, pc.utf8_replace_slice(texts, 0, 1, ""), texts)
+
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
         # The space before a word comes back as its dummy prefix.
         spelled = [word[1:].decode() for word in words]
-        ids = [found.ids for found in tokenizer.encode_batch_fast(spelled)]
-        expected = witness.encode(spelled, num_threads=threads) if original and words else ids
+        ids = expected = [found.ids for found in self._tokenizer.encode_batch_fast(spelled)]
+        if words and self._original is not None:
+            expected = self._original.encode(spelled, num_threads=self._threads)
         flat = np.fromiter(chain.from_iterable(ids), np.int32)
         lists = list_column(flat, np.fromiter(map(len, ids), np.int64))
         differs = np.fromiter(map(operator.ne, ids, expected), np.int8)
         return pa.StructArray.from_arrays([lists, differs], ["ids", "differs"])
 
-    return WordMemo(encode_words)
-
-
-def _decoder(definition: str, threads: int) -> WordMemo:
-    tokenizer = _load(definition, threads)
-
-    def decode_parts(parts: list[bytes]) -> pa.Array:
+    def _decode_parts(self, parts: list[bytes]) -> pa.Array:
         ids = [memoryview(part).cast("i").tolist() for part in parts]
-        return pa.array(tokenizer.decode_batch(ids), pa.string())
-
-    return WordMemo(decode_parts)
+        return pa.array(self._tokenizer.decode_batch(ids), pa.string())
 
 
-def _load(definition: str, threads: int) -> Tokenizer:
-    os.environ.update(TOKENIZERS_PARALLELISM=str(threads > 1), RAYON_NUM_THREADS=str(threads))
-    return Tokenizer.from_str(definition)
+def _stops_at_spaces(model: PieceModel) -> bool:
+    """Whether a word on its own gets the same pieces as after a space within a text."""
+    inner = (piece.text.lstrip(SPACE_MARKER) for piece in model.pieces)
+    return model.add_dummy_prefix and not any(SPACE_MARKER in text for text in inner)

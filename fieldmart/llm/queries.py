@@ -12,7 +12,7 @@ from fieldmart.llm.language_id import fit_language_model, identify_languages
 from fieldmart.llm.lm_scoring import fit_log_bilinear, score_documents
 from fieldmart.llm.maxscore import quantise, top_k_search
 from fieldmart.llm.packing import pack_documents
-from fieldmart.llm.piece_codec import decode_documents, encode_documents
+from fieldmart.llm.piece_codec import encode_documents
 from fieldmart.llm.quality import fit_quality_model, score_quality
 from fieldmart.llm.secret_scan import KNOWN_KINDS, NOVEL, frequent_identifiers, scan_secrets
 from fieldmart.llm.suffix_dedup import remove_repeats
@@ -123,8 +123,7 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they are verified and decode to it."""
-    decoded = decode_documents(encode_documents(read_table(spark, source, "documents")))
-    return decoded.select(
+    return encode_documents(read_table(spark, source, "documents"), verify=True).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
