@@ -17,7 +17,8 @@ from tests.llm.support import documents, odd_rows, prose
 from tests.support import physical_plan
 
 # Made-up text from the parts at whose borders a tokenizer's rules differ.
-PARTS = [*" " * 6, *"\n\t\x1f\x85\xa0 　aZ7.'é中▁\N{OIL DRUM}", "'s", "<|endoftext|>"]
+SPACES = " " * 6 + "\n\t\x1f\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
+PARTS = [*SPACES, *"aZ7.'é中▁\N{OIL DRUM}", "'s", "<|endoftext|>"]
 
 
 def tokenizer_path(name="byte_bpe_50k.json"):
