@@ -5,6 +5,8 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,28 +17,35 @@ from fieldmart.runtime import materialize_table
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` that can reach a smaller one, the smallest that it can reach: its ``root``.
 
-    ``edges`` has two integer columns. Two kinds of step rewire them in turn, until each component
-    is a star. A long chain takes about as many steps as the logarithm of its length.
+    ``edges`` has two integer columns and should be cheap to read again. Two kinds of step rewire
+    them in turn, until each component is a star. A long chain takes about as many steps as the
+    logarithm of its length.
     """
-    edges = _stored(edges)
-    while not _are_stars(edges):
-        # A node hands its larger neighbours to its smallest neighbour...
-        onward = lookup(edges, _smallest_below(edges, "root"), "root", deal_by="node")
-        edges = _stored(onward.select("node", F.coalesce("smallest", "root")))
+    edges = _pointing(edges)
+    for step in cycle([_pass_on_larger_neighbours, _join_smaller_neighbours]):
+        edges = materialize_table(_pointing(step(edges)).distinct())
         if _are_stars(edges):
             break
-        # ...and then its smaller neighbours.
-        inward = lookup(edges, _smallest_below(edges, "node"), "node", deal_by="root")
-        moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-        edges = _stored(inward.select(moved, "smallest"))
     return edges
 
 
-def _stored(pairs: DataFrame) -> DataFrame:
-    """Each edge once, pointing from its larger end to its smaller."""
+def _join_smaller_neighbours(edges: DataFrame) -> DataFrame:
+    """A node and all that it points to come to point at the smallest of those."""
+    inward = lookup(edges, _smallest_below(edges, "node"), "node", deal_by="root")
+    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+    return inward.select(moved, "smallest")
+
+
+def _pass_on_larger_neighbours(edges: DataFrame) -> DataFrame:
+    """All that point to a node come to point at the smallest one that it points to."""
+    onward = lookup(edges, _smallest_below(edges, "root"), "root", deal_by="node")
+    return onward.select("node", F.coalesce("smallest", "root"))
+
+
+def _pointing(pairs: DataFrame) -> DataFrame:
+    """The edges that are no loops, pointing from their larger end to their smaller."""
     proper = pairs.toDF("a", "b").where(F.col("a") != F.col("b"))
-    pointing = proper.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    return materialize_table(pointing.distinct())
+    return proper.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
 
 
 def _smallest_below(edges: DataFrame, name: str) -> DataFrame:

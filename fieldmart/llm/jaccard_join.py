@@ -7,11 +7,12 @@ of every two documents. Only the tiles of that product in which a link can lie a
    one, with a count of copies.
 2. Two rows that link share a column among their rarest ones, their *prefix*, whose length follows
    from the row's size (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007).
-3. A row joins the *cluster* of the first row, in a random order, that has one of its prefix
-   columns. That brings near copies together, and the more rows have a column, the fewer clusters
-   they form. Clusters are cut into *blocks* of bounded size.
-4. A *tile* is two blocks whose clusters have a prefix column in common. Its task accumulates the
-   overlaps and discards the pairs below the bound that their two sizes set.
+3. A row's *home* is the cluster of the first row, in a random order, that has one of its prefix
+   columns. That brings near copies together, and the more rows have a column, the fewer homes they
+   have. A row also visits, as a *guest*, each earlier cluster with which it shares such a column.
+4. A cluster's own rows and its guests are cut into *blocks* of bounded size, and two blocks make a
+   *tile*. Its task accumulates the overlaps, and discards the pairs below the bound that their two
+   sizes set. Any two rows that may link meet in exactly one tile.
 
 A tile reports one row per document, never its pairs: a count of links, and a neighbour that stands
 for all it can reach within the tile.
@@ -20,10 +21,11 @@ for all it can reach within the tile.
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmart.functions.exact import or_zero
@@ -39,6 +41,10 @@ from fieldmart.runtime import materialize_table, spread
 # In filling a block, a set counts as one more row for every so many shingles.
 _SHINGLES_PER_ROW = 512
 
+# A row's role in a cluster, in the order of the cluster's blocks. Settled rows are known to be
+# connected with each other, so they need not meet; nor need two guests.
+_SETTLED, _OPEN, _GUEST = range(3)
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -73,16 +79,13 @@ def jaccard_join(
         members = materialize_table(shingle_sets(others, words))
         sets = materialize_table(_distinct_sets(members))
         prefixes = materialize_table(_prefixes(sets, bound))
-
-        rows = prefixes.where("opens_prefix").select("key", "size", "cluster")
-        rows = rows.withColumn("known", F.lit(None).cast("long"))
-        blocks = materialize_table(_blocks(rows, block_rows))
+        places = materialize_table(_places(prefixes))
         if not count_links:
-            blocks = _with_known_components(blocks, sets, bound, block_rows)
-        tiles = _possible_tiles(blocks, prefixes)
-        links = materialize_table(_multiply(tiles, blocks, sets, bound))
+            places = _with_settled_rows(places, sets, bound, block_rows)
+        links = _multiply(_blocks(places, block_rows), _every_partner(), sets, bound)
 
-        edges = links.select("key", "root").union(blocks.select("key", "known"))
+        settled = places.where(F.col("role") == _SETTLED)
+        edges = links.select("key", "root").union(settled.select("key", "root"))
         linked = _per_document(members, sets, links, connected_components(edges))
         results = keep(linked.unionByName(loners, allowMissingColumns=True))
 
@@ -105,7 +108,7 @@ def _distinct_sets(members: DataFrame) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, bound: Fraction) -> DataFrame:
-    """The shingles in each set's prefix that some other set has too, and the set's cluster.
+    """The shingles in each set's prefix that some other set has too, and the set's home.
 
     A link takes ``bound * size`` shared shingles. Counting from the commonest, one of them must
     thus come at that place or later.
@@ -121,74 +124,76 @@ def _prefixes(sets: DataFrame, bound: Fraction) -> DataFrame:
         lookup(entries, shared, "shingle", "inner", deal_by="key")
         .withColumn("place", place)
         .where(F.col("place") >= needed)
-        .select(
-            "key",
-            "size",
-            "shingle",
-            F.min("first").over(per_set).alias("cluster"),
-            (F.col("place") == needed).alias("opens_prefix"),
-        )
+        .select("key", "size", "shingle", F.min("first").over(per_set).alias("home"))
     )
 
 
-def _blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Deal each cluster's rows into numbered parts, those of a ``known`` component apart."""
-    grouped = rows.withColumn("group", F.xxhash64("cluster", "known"))
-    weight = F.sum(1 + F.floor(F.col("size") / _SHINGLES_PER_ROW))
-    sizes = grouped.groupBy("group").agg(F.ceil(weight / block_rows).alias("parts"))
+def _places(prefixes: DataFrame) -> DataFrame:
+    """Each set once in its home cluster, and once in each earlier cluster that it must visit."""
+    reach = prefixes.select("shingle", F.col("home").alias("cluster")).distinct()
+    role = F.when(F.col("cluster") == F.col("home"), _OPEN).otherwise(_GUEST)
     return (
-        lookup(grouped, sizes, "group", deal_by="key")
-        .withColumn("part", F.pmod(F.xxhash64("key"), "parts"))
-        .select(*rows.columns, "part", "parts", F.xxhash64("group", "part").alias("block"))
+        lookup(prefixes, reach, "shingle", "inner", deal_by="key")
+        .where(F.col("cluster") <= F.col("home"))
+        .select("key", "size", "cluster", role.alias("role"), F.col("key").alias("root"))
+        .distinct()
     )
 
 
-def _with_known_components(
-    blocks: DataFrame, sets: DataFrame, bound: Fraction, block_rows: int
-) -> DataFrame:
-    """Find the main component of each large cluster from a tree of tiles, and block it apart."""
-    crowds = blocks.where(F.col("parts") > 1)
-    if crowds.isEmpty():
-        return blocks
-    parts = crowds.select("cluster", "part", "block").distinct()
-    children = parts.selectExpr("cluster", "part div 2 AS part", "block AS child")
-    tiles = _tiles(children.join(parts, ["cluster", "part"]).select("child", "block"))
-    links = _multiply(tiles, crowds, sets, bound)
-    roots = connected_components(links.select("key", "root")).toDF("key", "root")
-
-    placed = blocks.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    sizes = placed.where(F.col("parts") > 1).groupBy("cluster", "root").count()
-    main = sizes.groupBy("cluster").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
-    known = F.when(F.col("root") == F.col("main"), F.col("main")).alias("known")
-    rows = lookup(placed, materialize_table(main), "cluster", deal_by="key")
-    rows = materialize_table(rows.select("key", "size", "cluster", known))
-    return materialize_table(_blocks(rows, block_rows))
-
-
-def _possible_tiles(blocks: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The pairs of blocks that may hold a link, less those within one known component."""
-    reach = prefixes.select("shingle", "cluster").distinct()
-    neighbours = (
-        reach.join(reach.toDF("shingle", "other"), "shingle")
-        .where(F.col("cluster") <= F.col("other"))
-        .select("cluster", "other")
-        .distinct()
-    )
-    own = blocks.select("cluster", "block", "known").distinct()
-    pairs = neighbours.join(own, "cluster").join(own.toDF("other", "facing", "also_known"), "other")
-    unknown = F.coalesce(F.col("known") != F.col("also_known"), F.lit(True))
-    return _tiles(pairs.where(unknown).select("block", "facing"))
+def _blocks(places: DataFrame, block_rows: int) -> DataFrame:
+    """Deal the rows into numbered blocks. ``firsts`` has the borders between the roles' blocks."""
+    role, weight = F.col("role"), 1 + F.floor(F.col("size") / _SHINGLES_PER_ROW)
+    needed = [
+        F.ceil(F.sum(F.when(role == each, weight).otherwise(0)) / block_rows)
+        for each in (_SETTLED, _OPEN, _GUEST)
+    ]
+    firsts = F.array(*accumulate(needed, initial=F.lit(0))).alias("firsts")
+    first, stop = F.col("firsts")[role], F.col("firsts")[role + 1]
+    sized = lookup(places, places.groupBy("cluster").agg(firsts), "cluster", deal_by="key")
+    return sized.withColumn("block", first + F.pmod(F.xxhash64("key"), stop - first))
+
 
+def _every_partner() -> Column:
+    """The blocks that a row must meet for none of its links to be lost."""
+    role, firsts = F.col("role"), F.col("firsts")
+    first = F.when(role == _SETTLED, firsts[_OPEN]).otherwise(0)
+    stop = F.when(role == _GUEST, firsts[_GUEST]).otherwise(firsts[_GUEST + 1])
+    return F.when(first < stop, F.sequence(first, stop - 1))
 
-def _tiles(pairs: DataFrame) -> DataFrame:
-    """Each unordered pair of blocks once, as one row for each of its one or two blocks."""
-    sides = pairs.select(F.array_sort(F.array_distinct(F.array(*pairs.columns))).alias("blocks"))
-    return sides.distinct().select(
-        F.xxhash64("blocks").alias("tile"), F.posexplode("blocks").alias("side", "block")
+
+def _tree_partners() -> Column:
+    """A block's parent and children in a binary tree: enough to connect most near copies."""
+    block = F.col("block")
+    family = F.array_distinct(F.array(F.shiftright(block, 1), 2 * block, 2 * block + 1))
+    return F.filter(family, lambda other: other < F.col("firsts")[_GUEST])
+
+
+def _with_settled_rows(
+    places: DataFrame, sets: DataFrame, bound: Fraction, block_rows: int
+) -> DataFrame:
+    """Find the main component of each cluster of several blocks, and mark its rows as settled."""
+    at_home = F.col("role") == _OPEN
+    crowds = _blocks(places.where(at_home), block_rows).where(F.col("firsts")[_GUEST] > 1)
+    crowds = materialize_table(crowds)
+    if crowds.isEmpty():
+        return places
+    links = _multiply(crowds, _tree_partners(), sets, bound)
+    roots = connected_components(links.select("key", "root")).toDF("key", "reached")
+
+    sizes = crowds.join(roots, "key").groupBy("cluster", "reached").count()
+    largest = F.max_by("reached", F.struct("count", "reached"))
+    main = sizes.groupBy("cluster").agg(largest.alias("main"))
+    is_settled = at_home & (F.col("reached") == F.col("main"))
+    marked = lookup(places.join(roots, "key", "left"), main, "cluster", deal_by="key").withColumns(
+        {
+            "role": F.when(is_settled, _SETTLED).otherwise(F.col("role")),
+            "root": F.coalesce("reached", "root"),
+        }
     )
+    return materialize_table(marked.select(places.columns))
 
 
-def _multiply(tiles: DataFrame, blocks: DataFrame, sets: DataFrame, bound: Fraction) -> DataFrame:
+def _multiply(blocks: DataFrame, partners: Column, sets: DataFrame, bound: Fraction) -> DataFrame:
     """Per tile and linked set: the documents that it links to there, and the first it reaches."""
 
     def multiply_tiles(batches: Batches) -> Results:
@@ -198,9 +203,15 @@ def _multiply(tiles: DataFrame, blocks: DataFrame, sets: DataFrame, bound: Fract
             found = [_tile_links(ordered.slice(first, count), bound) for first, count in spans]
             yield dict(zip(("key", "links", "root"), map(np.concatenate, zip(*found))))
 
-    seats = blocks.join(tiles, "block").select("key", "tile", "side")
+    pair = F.array_sort(F.array("block", "partner"))
+    seats = blocks.withColumn("partner", F.explode(partners)).select(
+        "key",
+        F.xxhash64("cluster", pair).alias("tile"),
+        (F.col("block") - F.col("partner")).alias("side"),
+    )
     seated = sets.select("key", "copies", "shingles").join(seats, "key")
-    return map_groups(seated, "tile", multiply_tiles, "key long, links long, root long")
+    schema = "key long, links long, root long"
+    return materialize_table(map_groups(seated, "tile", multiply_tiles, schema))
 
 
 def _tile_links(tile: pa.RecordBatch, bound: Fraction) -> tuple[np.ndarray, ...]:
@@ -212,7 +223,8 @@ def _tile_links(tile: pa.RecordBatch, bound: Fraction) -> tuple[np.ndarray, ...]
         entries = columns.indices.to_numpy()[np.repeat(is_member, sizes)]
         return Block(owners(sizes[is_member]), entries, int(is_member.sum()))
 
-    on_left, on_right = sides == 0, sides == sides.max()
+    # A block that meets itself is on both sides.
+    on_left, on_right = sides <= 0, sides >= 0
     overlaps = overlap_counts(block(on_left), block(on_right), len(columns.dictionary))
     size_sums = sizes[on_left, None] + sizes[on_right]
     at_left, at_right = np.nonzero(

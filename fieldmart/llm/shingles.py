@@ -24,8 +24,8 @@ from fieldmart.llm.batches import Batches, Results, map_batches, map_groups
 from fieldmart.llm.words import lower_case_words, ngram_hashes
 from fieldmart.runtime import shuffle_partitions
 
-# A bucket holds the shingles of so much text, which is at most two million of them.
-_TEXT_BYTES_PER_BUCKET = 4 << 20
+# A bucket holds the shingles of so much text, which is at most four million of them.
+_TEXT_BYTES_PER_BUCKET = 8 << 20
 
 
 def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
@@ -53,7 +53,8 @@ def unlinkable(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     instead of a row each, and by part of their hash: a clash can only make a shingle seem shared.
     """
     text_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET, shuffle_partitions(texts.sparkSession))
+    buckets = text_bytes // _TEXT_BYTES_PER_BUCKET + 1
+    tasks = min(buckets, shuffle_partitions(texts.sparkSession))
 
     def deal_shingles(batches: Batches) -> Results:
         for batch in batches:
@@ -83,8 +84,8 @@ def unlinkable(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
 
     packs = "bucket long, values binary, holders binary"
     dealt = map_batches(texts, deal_shingles, packs)
-    counted = map_groups(dealt, "bucket", find_private, packs)
-    return map_groups(counted, "bucket", total_private, "key long, size long")
+    counted = map_groups(dealt, "bucket", find_private, packs, tasks)
+    return map_groups(counted, "bucket", total_private, "key long, size long", tasks)
 
 
 def _distinct_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
