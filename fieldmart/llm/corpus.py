@@ -76,7 +76,10 @@ class KeyedDocuments:
         return lookup(rows, ids, of, deal_by="key")
 
     def with_results(self, results: DataFrame) -> DataFrame:
-        """The documents with the other columns of ``results``, null where it lacks their key."""
-        found = results.withColumnRenamed("key", self._key)
+        """The documents with the other columns of ``results``, null where it lacks their key.
+
+        Results grow with the corpus, so they are never broadcast, and the texts are never sorted.
+        """
+        found = results.withColumnRenamed("key", self._key).hint("shuffle_hash")
         others = self._docs.drop(*results.drop("key").columns)
         return others.join(found, self._key, "left").drop(self._key)

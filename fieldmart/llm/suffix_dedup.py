@@ -34,7 +34,6 @@ from fieldmart.llm.arrays import (
     list_sums,
     owners,
     portions,
-    ranges,
     runs,
 )
 from fieldmart.llm.batches import Batches, Results, map_batches, map_groups, numbers, with_computed
@@ -44,7 +43,7 @@ from fieldmart.operators.joins import lookup
 from fieldmart.runtime import materialize_table, spread
 
 # The lengths of the anchors that are tried in turn, as shares of the window.
-_ANCHOR_SHARES = (0.32, 0.84, 0.96, 1.0)
+_ANCHOR_SHARES = (0.32, 0.92, 1.0)
 _ARRAY_BYTES = 1 << 18
 
 # UTF-8 never holds this byte, so no match runs from one piece into the next.
@@ -152,7 +151,7 @@ def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
         .groupBy("key")
         .agg(F.collect_list("run").alias("cleared"))
     )
-    marked = texts.join(cleared, "key", "left")
+    marked = texts.join(cleared.hint("shuffle_hash"), "key", "left")
     return map_batches(marked, cut_stretches, "key long, run long, bytes binary")
 
 
@@ -236,14 +235,15 @@ def _covered_spans(suspects: DataFrame, singles: DataFrame, window: int) -> Data
             apart[1:-1] = (text[1:] != text[:-1]) | (start[1:] > stop[:-1])
             spans = pa.record_batch({"start": start[apart[:-1]], "stop": stop[apart[1:]]})
             counts = np.bincount(text[apart[:-1]], minlength=len(batch))
-            yield {"key": batch["key"], "removed_spans": list_column(spans.to_struct_array(), counts)}
+            listed = list_column(spans.to_struct_array(), counts)
+            yield {"key": batch["key"], "removed_spans": listed}
 
     both = suspects.select("key", F.col("run").alias("suspect")).unionByName(
         singles.withColumnRenamed("run", "single"), allowMissingColumns=True
     )
     lists = [F.collect_list(name).alias(name) for name in ("suspect", "single")]
-    listed = both.repartition("key").groupBy("key").agg(*lists)
-    return map_batches(listed, merge_spans, f"key long, removed_spans {_SPANS}")
+    per_document = both.repartition("key").groupBy("key").agg(*lists)
+    return map_batches(per_document, merge_spans, f"key long, removed_spans {_SPANS}")
 
 
 def _anchor_lengths(window: int) -> list[int]:
