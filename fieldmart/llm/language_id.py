@@ -19,7 +19,6 @@ from fieldmart.runtime import spread
 UNDETERMINED = "und"
 
 _MOST_LANGUAGES = 256
-_EXCERPT_BYTES = 512
 _WINDOW_BYTES = 64
 _WINDOWS_PER_STEP = 128
 _WINDOWS_AT_ONCE = 1024
@@ -34,6 +33,7 @@ class LanguageModel(NamedTuple):
 def fit_language_model(
     docs: DataFrame,
     examples_per_language: int = 1000,
+    excerpt_bytes: int = 512,
     hidden: int = 8,
     steps: int = 400,
     seed: int = 0,
@@ -41,13 +41,14 @@ def fit_language_model(
     """Learn to tell the values of ``lang`` from ``text``.
 
     The network is fitted on a bounded sample: of each language at most ``examples_per_language``
-    documents, picked by hash, and of each of those 512 bytes from anywhere in the text. Rows with a
-    null ``lang`` or without a letter are ignored; if none is left, the model knows no language.
+    documents, picked by hash, and of each of those ``excerpt_bytes`` from anywhere in the text.
+    Rows with a null ``lang`` or without a letter are ignored; if none is left, the model knows no
+    language. More than 256 languages are refused.
 
     ``hidden`` is the size of each direction's state. The default suits a handful of languages, and
     the time to identify them grows about in proportion.
     """
-    sample = _excerpts(docs, examples_per_language, seed)
+    sample = _excerpts(docs, examples_per_language, excerpt_bytes, seed)
     coded = sample["lang"].combine_chunks().dictionary_encode()
     languages = coded.dictionary.to_pylist()
     random = np.random.default_rng(seed)
@@ -81,7 +82,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_computed(spread(docs), label_bytes, "lang_pred string, score double", text=text)
 
 
-def _excerpts(docs: DataFrame, per_language: int, seed: int) -> pa.Table:
+def _excerpts(docs: DataFrame, per_language: int, excerpt_bytes: int, seed: int) -> pa.Table:
     """The training sample, in an order that is the same for any partitioning."""
     usable = docs.where(F.col("lang").isNotNull() & text_column().rlike(_LETTER))
     labelled = usable.select(
@@ -96,8 +97,8 @@ def _excerpts(docs: DataFrame, per_language: int, seed: int) -> pa.Table:
     # Thinning each language to a few times its quota first keeps the ranking small.
     strides = [(lang, max(size // (2 * per_language), 1)) for lang, size in sizes]
     stride_table = docs.sparkSession.createDataFrame(strides, "lang string, stride long")
-    starts = F.greatest(F.length("text") - _EXCERPT_BYTES + 1, F.lit(1))
-    excerpt = F.substring("text", F.pmod(F.hash("draw"), starts) + 1, _EXCERPT_BYTES)
+    starts = F.greatest(F.length("text") - excerpt_bytes + 1, F.lit(1))
+    excerpt = F.substring("text", F.pmod(F.hash("draw"), starts) + 1, excerpt_bytes)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     sample = (
         labelled.join(F.broadcast(stride_table), "lang")
