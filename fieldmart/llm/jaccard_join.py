@@ -12,7 +12,9 @@ of every two documents. Only the tiles of that product in which a link can lie a
    have. A row also visits, as a *guest*, each earlier cluster with which it shares such a column.
 4. A cluster's own rows and its guests are cut into *blocks* of bounded size, and two blocks make a
    *tile*. Its task accumulates the overlaps, and discards the pairs below the bound that their two
-   sizes set. Any two rows that may link meet in exactly one tile.
+   sizes set.
+5. In a cluster of several blocks, the rows whose outcome among each other is proven beforehand are
+   *settled*. Any other two rows that may link meet in exactly one tile.
 
 A tile reports one row per document, never its pairs: a count of links, and a neighbour that stands
 for all it can reach within the tile.
@@ -65,9 +67,10 @@ def jaccard_join(
     - ``is_first``, true for exactly one row of each component, which has that id;
     - ``n_links``, how many other documents it links to, if ``count_links`` is true.
 
-    Counting takes every tile of a group of distinct near copies, and their number grows with the
-    square of the group's size. Without it, tiles within a known component are skipped.
-    ``block_rows`` bounds the size of a tile and does not change the result.
+    In a large group of near copies, those close to the group's common text are counted in linear
+    time, while each of the others is compared with the whole group. Without counting, all tiles
+    within a known component are skipped. ``block_rows`` bounds the size of a tile and does not
+    change the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -80,13 +83,15 @@ def jaccard_join(
         sets = materialize_table(_distinct_sets(members))
         prefixes = materialize_table(_prefixes(sets, bound))
         places = materialize_table(_places(prefixes))
-        if not count_links:
-            places = _with_settled_rows(places, sets, bound, block_rows)
-        links = _multiply(_blocks(places, block_rows), _every_partner(), sets, bound)
-
-        settled = places.where(F.col("role") == _SETTLED)
-        edges = links.select("key", "root").union(settled.select("key", "root"))
-        linked = _per_document(members, sets, links, connected_components(edges))
+        crowds = materialize_table(_crowds(places, block_rows))
+        if not crowds.isEmpty():
+            settle = _settle_cliques if count_links else _settle_components
+            places = materialize_table(settle(places, crowds, sets, bound).select(places.columns))
+        found = _multiply(_blocks(places, block_rows), _every_partner(), sets, bound)
+
+        links = found.union(places.where(F.col("role") == _SETTLED).select(found.columns))
+        roots = connected_components(links.select("key", "root"))
+        linked = _per_document(members, sets, links, roots)
         results = keep(linked.unionByName(loners, allowMissingColumns=True))
 
     rooted = results.withColumn("root", F.coalesce("root", "key"))
@@ -137,6 +142,7 @@ def _places(prefixes: DataFrame) -> DataFrame:
         .where(F.col("cluster") <= F.col("home"))
         .select("key", "size", "cluster", role.alias("role"), F.col("key").alias("root"))
         .distinct()
+        .withColumn("links", F.lit(0).cast("long"))
     )
 
 
@@ -149,7 +155,8 @@ def _blocks(places: DataFrame, block_rows: int) -> DataFrame:
     ]
     firsts = F.array(*accumulate(needed, initial=F.lit(0))).alias("firsts")
     first, stop = F.col("firsts")[role], F.col("firsts")[role + 1]
-    sized = lookup(places, places.groupBy("cluster").agg(firsts), "cluster", deal_by="key")
+    clusters = places.groupBy("cluster").agg(firsts, F.count("*").alias("height"))
+    sized = lookup(places, clusters, "cluster", deal_by="key")
     return sized.withColumn("block", first + F.pmod(F.xxhash64("key"), stop - first))
 
 
@@ -168,29 +175,63 @@ def _tree_partners() -> Column:
     return F.filter(family, lambda other: other < F.col("firsts")[_GUEST])
 
 
-def _with_settled_rows(
-    places: DataFrame, sets: DataFrame, bound: Fraction, block_rows: int
+def _crowds(places: DataFrame, block_rows: int) -> DataFrame:
+    """The rows whose home has more than one block of rows of its own."""
+    at_home = _blocks(places.where(F.col("role") == _OPEN), block_rows)
+    return at_home.where(F.col("firsts")[_GUEST] > 1)
+
+
+def _settle_cliques(
+    places: DataFrame, crowds: DataFrame, sets: DataFrame, bound: Fraction
+) -> DataFrame:
+    """Settle the rows of each crowd that all link to each other, and give them those links."""
+    rows = materialize_table(sets.join(crowds.select("key", "cluster", "height"), "key"))
+    close = materialize_table(_close_to_centre(rows, bound).select("key", "cluster", "copies"))
+    cliques = close.groupBy("cluster").agg(F.min("key").alias("main"), F.sum("copies").alias("all"))
+    members = lookup(close, cliques, "cluster", deal_by="key")
+    return places.join(members, ["key", "cluster"], "left").withColumns(
+        {
+            "role": F.when(F.col("main").isNotNull(), _SETTLED).otherwise(F.col("role")),
+            "root": F.coalesce("main", "root"),
+            "links": F.coalesce(F.col("all") - F.col("copies"), "links"),
+        }
+    )
+
+
+def _close_to_centre(rows: DataFrame, bound: Fraction) -> DataFrame:
+    """The rows that have so much of their cluster's *centre* that any two of them must link.
+
+    The centre is the shingles that most rows have, so it is less than twice the mean row. Two rows
+    overlap by at least what each has of it beyond one half. Each of these rows thereby brings the
+    part of the needed overlap that its own size calls for.
+    """
+    entries = rows.select("cluster", "height", F.explode("shingles").alias("shingle"))
+    common = entries.groupBy(entries.columns).count().where(2 * F.col("count") > F.col("height"))
+    centres = common.groupBy("cluster").agg(F.collect_list("shingle").alias("centre"))
+    held = F.size(F.array_intersect("shingles", "centre")).cast("long")
+    surplus = 2 * held - F.size("centre")
+    return lookup(rows, materialize_table(centres), "cluster", "inner", deal_by="key").where(
+        surplus * (bound.numerator + bound.denominator) >= 2 * F.col("size") * bound.numerator
+    )
+
+
+def _settle_components(
+    places: DataFrame, crowds: DataFrame, sets: DataFrame, bound: Fraction
 ) -> DataFrame:
-    """Find the main component of each cluster of several blocks, and mark its rows as settled."""
-    at_home = F.col("role") == _OPEN
-    crowds = _blocks(places.where(at_home), block_rows).where(F.col("firsts")[_GUEST] > 1)
-    crowds = materialize_table(crowds)
-    if crowds.isEmpty():
-        return places
+    """Settle the rows of each crowd's main component, whose links then go uncounted."""
     links = _multiply(crowds, _tree_partners(), sets, bound)
     roots = connected_components(links.select("key", "root")).toDF("key", "reached")
 
     sizes = crowds.join(roots, "key").groupBy("cluster", "reached").count()
     largest = F.max_by("reached", F.struct("count", "reached"))
     main = sizes.groupBy("cluster").agg(largest.alias("main"))
-    is_settled = at_home & (F.col("reached") == F.col("main"))
-    marked = lookup(places.join(roots, "key", "left"), main, "cluster", deal_by="key").withColumns(
+    is_settled = (F.col("role") == _OPEN) & (F.col("reached") == F.col("main"))
+    return lookup(places.join(roots, "key", "left"), main, "cluster", deal_by="key").withColumns(
         {
             "role": F.when(is_settled, _SETTLED).otherwise(F.col("role")),
             "root": F.coalesce("reached", "root"),
         }
     )
-    return materialize_table(marked.select(places.columns))
 
 
 def _multiply(blocks: DataFrame, partners: Column, sets: DataFrame, bound: Fraction) -> DataFrame:

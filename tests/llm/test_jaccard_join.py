@@ -91,6 +91,22 @@ def test_a_large_group_of_near_copies_is_split_into_tiles(spark, as_if_large, co
     assert max(Counter(row.component_id for row in found.values()).values()) > 40
 
 
+def test_close_copies_are_counted_without_comparing_them_all(spark):
+    # In blocks of two, comparing them all would take over a million tiles.
+    rows = [(n, f"{prose(60, 1)} {n % 3000}") for n in range(3100)]
+    joined = jaccard_join(documents(spark, rows), block_rows=2)
+    assert joined.groupBy("component_id", "n_links").count().collect() == [(0, 3099, 3100)]
+
+
+def test_copies_on_both_sides_of_the_bound_for_closeness(spark):
+    def version(n):
+        lacks, adds = divmod(n % 35, 7)
+        common = random.Random(n).sample(range(28), 28 - lacks)
+        return " ".join([*map(str, common), *(f"{n}-{word}" for word in range(adds))])
+
+    assert_as_brute_force(spark, [(n, version(n)) for n in range(105)], 1, block_rows=16)
+
+
 def test_other_widths_and_thresholds(spark):
     assert_as_brute_force(spark, [(n, " ".join(prose(3, n))) for n in range(60)], 2, 0.4)
 
