@@ -32,6 +32,7 @@ def map_batches(rows: DataFrame, step: Step, schema: str) -> DataFrame:
     def run(batches: Batches) -> Batches:
         for columns in step(batches):
             yield pa.record_batch(dict(columns), schema=layout)
+        _release_memory()
 
     run.__name__ = step.__name__
     return rows.mapInArrow(run, schema)
@@ -67,6 +68,7 @@ def with_computed(rows: DataFrame, step: Step, schema: str, **inputs: Column) ->
     def run(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for columns in step(map(pa.RecordBatch.from_struct_array, structs)):
             yield pa.record_batch(dict(columns), schema=layout).to_struct_array()
+        _release_memory()
 
     run.__name__ = step.__name__
     # Spark would otherwise compute the result a second time for a filter on it.
@@ -108,6 +110,12 @@ def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and neither Arrow nor NumPy can use what the other has freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _whole_groups(batches: Batches, key: str) -> Batches:
     """Hold back the last group of each batch, since the next batch may continue it."""
     held: list[pa.RecordBatch] = []
