@@ -7,18 +7,20 @@ texts and empty tables are treated as the operators in :mod:`fieldmart.llm` desc
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmart.llm.jaccard_join import jaccard_join
 from fieldmart.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
-from fieldmart.llm.packing import pack_documents
+from fieldmart.llm.packing import assemble_sequences, pack_documents
 from fieldmart.llm.queries import read_table
 from fieldmart.llm.secret_scan import frequent_identifiers, scan_secrets
 from fieldmart.llm.suffix_dedup import mark_repeats, with_kept_text
 from fieldmart.runtime import materialize_table, scratch_scope
+from fieldmart.session import open_session
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -89,6 +91,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return keep(last(spark, docs, sf_dir))
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Clean a corpus and write it as padded training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--source", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    parser.add_argument("--local-cores", type=int, help="run on this machine, not on a cluster")
+    options = parser.parse_args(arguments)
+    pieces = run(open_session(options.local_cores), options.source)
+    assemble_sequences(pieces).write.parquet(options.output)
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """An operator's input, with the whole row set aside so that no added column replaces one."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
@@ -105,3 +118,7 @@ def _with_new_text(shielded: DataFrame) -> DataFrame:
             "n_chars", F.when(changed, length).otherwise(F.col("document.n_chars"))
         )
     return shielded.select(document.alias("document")).select("document.*")
+
+
+if __name__ == "__main__":
+    main()
