@@ -61,3 +61,12 @@ def test_a_run_packs_what_is_kept(spark, tmp_path, rows):
     ids = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist()
     assert {piece.doc_id for piece in pieces} == ({1} if rows else set())
     assert tokenizer.decode(ids[:-1]) == (PASSAGE if rows else "")
+
+
+def test_the_command_writes_padded_sequences(spark, tmp_path):
+    corpus(spark, [(1, PASSAGE), (2, prose(40, 2))]).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.main([f"--source={tmp_path}", f"--output={tmp_path}/out", "--local-cores=4"])
+
+    sequences = spark.read.parquet(f"{tmp_path}/out").collect()
+    ids = np.array([np.frombuffer(row.ids, "<u4") for row in sequences])
+    assert ids.shape[1] == 2048 and (ids == 1).sum() == 2
