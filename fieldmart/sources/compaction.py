@@ -26,8 +26,21 @@ class AppendedTable(PartitionedTable):
     :meth:`compact` writes merged files aside and records that, before Spark's writer replaces any
     folder. While such a record is open, :meth:`read` takes those partitions from the merged files,
     so it sees every row once wherever a run stopped. Rows without a partition value are kept too.
+
+    Each file is sorted by ``order``, so that a filter on those columns skips most of it.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        column: str = "date",
+        order: Sequence[str] = (),
+    ) -> None:
+        super().__init__(spark, path, schema, column)
+        self.order = order
+
     @classmethod
     def open_dated(cls, spark: SparkSession, path: str) -> AppendedTable:
         """A dataset with one folder per date, under all the columns that its files have."""
@@ -41,7 +54,8 @@ class AppendedTable(PartitionedTable):
 
     def append(self, rows: DataFrame) -> None:
         self._finish()
-        writer = rows.select(self.schema.names).hint("rebalance", self.column).write
+        dealt = rows.select(self.schema.names).hint("rebalance", self.column)
+        writer = dealt.sortWithinPartitions(self.column, *self.order).write
         writer.partitionBy(self.column).parquet(self.path, mode="append")
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
@@ -103,6 +117,7 @@ class AppendedTable(PartitionedTable):
             rows.join(F.broadcast(tasks), self._folder_name() == F.col("_folder"))
             .repartitionById(sum(plan.values()), task)
             .select(*rows.drop(self.column).columns, F.col("_folder").alias(self.column))
+            .sortWithinPartitions(self.column, *self.order)
             .write.partitionBy(self.column)
             .option("partitionOverwriteMode", overwrite)
             .parquet(path, mode="overwrite")

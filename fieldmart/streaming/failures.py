@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,40 +11,43 @@ from fieldmart.operators.failures import pre_failure_profiles
 from fieldmart.operators.joins import lookup
 from fieldmart.runtime import materialize_table
 from fieldmart.sources.compaction import AppendedTable
-from fieldmart.sources.partitioned import JournaledTable, id_range
+from fieldmart.sources.files import count_matches
+from fieldmart.sources.partitioned import JournaledTable
 from fieldmart.streaming.job import Inputs, StreamJob, file_batch, output_path, rewriting
 
-_READING = ["record_id", "pump_id", "timestamp", "vibration", "temperature", "day", "cell"]
-_FAILURE = ["failure_id", "pump_id", "failure_date", "failure_type", "day", "cell"]
+_READING = ["record_id", "pump_id", "timestamp", "vibration", "temperature", "day"]
+_FAILURE = ["failure_id", "pump_id", "failure_date", "failure_type", "day"]
 _PROFILES = (
     "failure_id long, pump_id long, failure_date timestamp_ntz, failure_type string,"
-    " avg_vibration double, max_vibration double, avg_temperature double, cell string"
+    " avg_vibration double, max_vibration double, avg_temperature double, day date"
 )
 _PUMP_DAY = ["pump_id", "day"]
-_PUMPS_PER_CELL_LOG2 = 14
 
 
 def stream_pre_failure(inputs: Inputs, folder: str) -> StreamJob:
     """Keep the profile of the 24 hours before each failure current.
 
     A failure may be logged weeks after its readings, or before them. A stream-to-stream join
-    would have to hold every reading in its state for ever. Instead each stream is filed in cells of
-    one day and one range of pumps. A batch finds the failures that it affects, and opens only the
-    readings of their own day and the day before; if it affects none, it opens no reading at all.
+    would have to hold every reading in its state for ever. Instead each stream is filed in one
+    folder per day, however many pumps there are, in files that are sorted by pump. A batch finds
+    the failures that it affects, and opens only the readings of their own day and the day before;
+    if it affects none, it opens no reading at all.
     """
+    if count_matches(inputs.spark, f"{folder}/{{readings,failures}}/cell=*"):
+        raise RuntimeError(f"{folder} is filed by ranges of pumps; start the job in a new folder")
     events = (
         inputs.stream("pump_sensors")
         .unionByName(inputs.stream("pump_failures"), allowMissingColumns=True)
         .withColumn("day", calendar_day(F.coalesce("timestamp", "failure_date")))
         .dropna(subset=_PUMP_DAY)
-        .withColumn("cell", _cell(F.col("day")))
+        .select(*dict.fromkeys(_READING + _FAILURE))
     )
     readings, failures = (
-        AppendedTable(inputs.spark, f"{folder}/{name}", events.select(columns).schema, "cell")
+        AppendedTable(inputs.spark, f"{folder}/{name}", events[columns].schema, "day", ["pump_id"])
         for name, columns in (("readings", _READING), ("failures", _FAILURE))
     )
     schema = StructType.fromDDL(_PROFILES)
-    profiles = JournaledTable(inputs.spark, output_path(folder), schema, "cell")
+    profiles = JournaledTable(inputs.spark, output_path(folder), schema, "day")
 
     def apply(batch: DataFrame, number: int) -> None:
         file_batch(readings, batch.where(F.col("failure_id").isNull()))
@@ -53,15 +56,10 @@ def stream_pre_failure(inputs: Inputs, folder: str) -> StreamJob:
         if affected.isEmpty():
             return
         fresh = pre_failure_profiles(_filed_around(affected, -1, readings, "record_id"), affected)
-        cell = _cell(calendar_day("failure_date"))
-        profiles.upsert(fresh.withColumn("cell", cell), "failure_id", number)
+        profiles.upsert(fresh.withColumn("day", calendar_day("failure_date")), "failure_id", number)
 
     writer = rewriting(events, profiles, apply)
-    return StreamJob(folder, writer, lambda: profiles.read().drop("cell"))
-
-
-def _cell(day: Column) -> Column:
-    return F.concat_ws("_pumps", day, id_range("pump_id", _PUMPS_PER_CELL_LOG2))
+    return StreamJob(folder, writer, lambda: profiles.read().drop("day"))
 
 
 def _filed_around(events: DataFrame, step: int, filed: AppendedTable, key: str) -> DataFrame:
@@ -71,5 +69,6 @@ def _filed_around(events: DataFrame, step: int, filed: AppendedTable, key: str)
     """
     days = F.explode(F.array("day", F.date_add("day", step))).alias("day")
     wanted = materialize_table(events.select("pump_id", days).distinct())
-    cells = filed.partitions_of(wanted.select(_cell(F.col("day")).alias("cell")))
-    return lookup(filed.read(cells), wanted, _PUMP_DAY, "left_semi", deal_by=key).distinct()
+    lowest, highest = wanted.select(F.min("pump_id"), F.max("pump_id")).first()
+    near = filed.read(filed.partitions_of(wanted)).where(F.col("pump_id").between(lowest, highest))
+    return lookup(near, wanted, _PUMP_DAY, "left_semi", deal_by=key).distinct()

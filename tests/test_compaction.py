@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,19 @@ def test_a_stop_shows_every_row_once_and_the_next_run_finishes(spark, rows, lake
     assert_same_rows(lake.read(), rows)
 
 
+def test_appended_and_merged_files_are_in_the_order_of_the_table(spark, rows, tmp_path):
+    def files_in_order():
+        files = [pq.read_table(tmp_path / file) for file in data_files(tmp_path)]
+        return [file.equals(file.sort_by("note")) for file in files]
+
+    table = AppendedTable(spark, str(tmp_path), rows.schema, order=["note"])
+    for batch in range(2):
+        table.append(rows.where(f"day(date) = 1 AND id % 2 = {batch}"))
+    assert files_in_order() == [True, True]
+    table.compact()
+    assert files_in_order() == [True]
+
+
 def test_a_folder_larger_than_the_target_keeps_several_files(spark, rows, tmp_path):
     one_day = rows.where("day(date) = 1")
     one_day.repartition(20).write.partitionBy("date").parquet(f"{tmp_path}/lake")

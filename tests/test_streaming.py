@@ -13,7 +13,7 @@ from fieldmart.plans.pumps import sensor_isolation_scores
 from fieldmart.sources.compaction import AppendedTable
 from fieldmart.streaming import failures, logistics, production, pumps
 from fieldmart.streaming.job import Inputs
-from tests.support import arrow_table, assert_same_rows, data_files, run_sql
+from tests.support import arrow_table, assert_same_rows, data_files, run_sql, write_source
 
 
 def land(inputs, name, rows, number):
@@ -141,6 +141,28 @@ def test_a_failure_may_arrive_before_or_after_readings_of_another_week(spark, tm
         running.stop()
 
 
+def test_a_day_of_pre_failure_rows_is_one_folder_however_many_pumps_it_has(spark, tmp_path, folder):
+    fleet = [{"pump_id": n << 40} for n in range(-20, 20)]
+    reading, failure = {"timestamp": "2024-03-15T10:00"}, {"failure_date": "2024-03-15T12:00"}
+    source = write_source(
+        tmp_path / "source",
+        pump_sensors=[p | reading | {"record_id": n, "vibration": n} for n, p in enumerate(fleet)],
+        pump_failures=[p | failure | {"failure_id": n} for n, p in enumerate(fleet)],
+    )
+    inputs, tables = Inputs(spark, f"{tmp_path}/landing", source), ["pump_sensors", "pump_failures"]
+    profiles = run_unevenly(failures.stream_pre_failure, inputs, folder, *tables)
+
+    assert_same_rows(profiles, run_sql(source, marts_sql.PRE_FAILURE_PROFILES))
+    for name in ("readings", "failures", "table"):
+        assert len({Path(file).parent for file in data_files(folder / name)}) == 1
+
+
+def test_a_job_folder_that_is_filed_by_pump_ranges_is_refused(spark, tmp_path, folder):
+    (folder / "readings/cell=2024-03-15_pumps0").mkdir(parents=True)
+    with pytest.raises(RuntimeError, match="start the job in a new folder"):
+        failures.stream_pre_failure(Inputs(spark, f"{tmp_path}/landing", source=""), str(folder))
+
+
 @pytest.mark.parametrize(
     ("define", "days_read"),
     [(failures.stream_pre_failure, {14, 15, 16}), (pumps.stream_anomalies_per_day, {15})],
