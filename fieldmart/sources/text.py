@@ -1,12 +1,13 @@
 """Comma-separated text files that carry every value through unchanged.
 
 The files have a header and follow RFC 4180. An empty field is null, and a quoted empty field
-is empty text. Values may span lines, so a file is read by one task: export a large table as
-many files.
+is empty text. Values may span lines, so a file is read by one task: a large table must come as
+many files, which is how :func:`write_text` exports it.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from functools import reduce
 from operator import or_
@@ -28,11 +29,20 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# About what a number or a time takes with its comma. Text takes its own length on top.
+_FIELD_BYTES = 12
+
 
 def write_text(rows: DataFrame, path: str) -> None:
-    """Export a table to a new folder of text files."""
+    """Export a table to a new folder of text files, each small enough for one task to read.
+
+    Text is many times as large as the Parquet that it comes from. So a task starts a new file at
+    about half of ``spark.sql.files.maxPartitionBytes``, going by the table's mean record.
+    """
+    task_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    records = math.ceil(task_bytes / 2 / _mean_record_bytes(rows))
     as_text = rows.select([F.col(name).cast("string") for name in rows.columns])
-    as_text.write.options(**_DIALECT).csv(path)
+    as_text.write.options(**_DIALECT, maxRecordsPerFile=records).csv(path)
 
 
 def read_text(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -63,6 +73,12 @@ def read_text(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return fields.withColumns(typed | {UNREADABLE_TEXT: unreadable})
 
 
+def _mean_record_bytes(rows: DataFrame) -> float:
+    texts = [F.coalesce(name, F.lit("")) for name, kind in rows.dtypes if kind == "string"]
+    means = rows.select([F.avg(F.octet_length(text)) for text in texts]).first() if texts else ()
+    return _FIELD_BYTES * len(rows.columns) + sum(mean or 0 for mean in means)
+
+
 def _parse(column: StructField) -> Column:
     strict = {DATE: parse_date, TIME: parse_timestamp}.get(column.dataType)
     return strict(column.name) if strict else F.col(column.name).try_cast(column.dataType)

@@ -9,7 +9,15 @@ from fieldmart.sources.tables import read_table
 from fieldmart.sources.target import Target
 from fieldmart.sources.text import UNREADABLE_TEXT, read_text, write_text
 from fieldmart.sources.warehouse import Release
-from tests.support import assert_same_rows, column, data_files, run_sql, table, write_source
+from tests.support import (
+    assert_same_rows,
+    column,
+    data_files,
+    largest_task_share,
+    run_sql,
+    table,
+    write_source,
+)
 
 
 @pytest.mark.parametrize("spec", SOURCE_TABLES, ids=lambda spec: spec.name)
@@ -35,6 +43,21 @@ def test_text_files_return_any_mix_of_special_characters(spark, tmp_path):
     assert_same_rows(back.drop(UNREADABLE_TEXT), rows)
 
 
+@pytest.mark.parametrize(("count", "lines"), [(20_000, 0), (500, 100)])
+def test_a_large_export_is_read_back_by_many_tasks(spark, configure, tmp_path, count, lines):
+    task_bytes = 32 << 10
+    configure({"spark.sql.files.maxPartitionBytes": str(task_bytes)})
+    # Made-up names that span many lines.
+    drivers = [{"driver_id": n, "name": 'a "long",\nname' * lines} for n in range(count)]
+    rows = table(spark, "drivers", drivers).coalesce(1)
+    write_text(rows, f"{tmp_path}/text")
+
+    back = read_text(spark, f"{tmp_path}/text", SPECS["drivers"])
+    assert max(file.stat().st_size for file in tmp_path.glob("text/*.csv")) <= task_bytes
+    assert largest_task_share(back) < 0.2
+    assert_same_rows(back.drop(UNREADABLE_TEXT), rows)
+
+
 def test_loading_keeps_bad_rows_apart_with_their_reason(spark, tmp_path):
     # Made-up records, several of them deliberately broken.
     records = {
