@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -101,3 +103,20 @@ def largest_task_share(rows: DataFrame) -> float:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def scanned_paths(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds each path once for every query that scanned it there."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(store.executionsList())
+        return {each.executionId(): each for each in found}
+
+    paths, earlier = [], executions()
+    yield paths
+    for number, query in executions().items():
+        if number not in earlier:
+            paths += set(re.findall(r"Location: \w+ \[(.*)\]", query.physicalPlanDescription()))

@@ -5,11 +5,21 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from fieldmart.plans import lake, lake_sql, logistics, marts, marts_sql, production, pumps, refresh
+from fieldmart.plans import (
+    flow_sql,
+    lake,
+    lake_sql,
+    logistics,
+    marts,
+    marts_sql,
+    production,
+    pumps,
+    refresh,
+)
 from fieldmart.sources.partitioned import JournaledTable
 from fieldmart.sources.tables import read_table
 from fieldmart.sources.target import Target
-from tests.support import assert_same_rows, data_files, run_sql, table, write_source
+from tests.support import assert_same_rows, data_files, run_sql, scanned_paths, table, write_source
 
 
 class Stop(Exception):
@@ -54,6 +64,25 @@ def test_lake_and_marts_agree_although_the_source_changes_midway(spark, minimal_
     assert days.select("lake_rows", "mart_rows", "mart_oil_ton").collect() == [(1, 1, 5)]
 
 
+def test_one_roll_up_of_the_telemetry_serves_lake_and_features(spark, awkward_source, tmp_path):
+    with scanned_paths(spark) as scans:
+        refresh.full_refresh(spark, awkward_source, tmp_path)
+    assert sum(path.endswith("/raw/well_telemetry") for path in scans) == 1
+
+    # These tables have null wells, times and measures, and rows that were entered twice.
+    features = run_sql(awkward_source, flow_sql.FLOW_FEATURES)
+    assert_same_rows(spark.table("mart_ml_predictions").select(features.column_names), features)
+    days = run_sql(awkward_source, lake_sql.DAILY_TELEMETRY)
+    stored = spark.read.parquet(f"{tmp_path}/{lake.TELEMETRY_DAILY}")
+    assert set(stored.columns) == set(days.column_names)
+    assert_same_rows(stored.select(days.column_names), days)
+
+
+def test_a_refresh_of_empty_tables_publishes_empty_marts(spark, empty_source, tmp_path):
+    assert refresh.full_refresh(spark, empty_source, tmp_path).isEmpty()
+    assert [rows.count() for rows in Target(spark, tmp_path).marts.tables().values()] == [0] * 9
+
+
 def test_each_zone_holds_only_its_own_datasets(spark, minimal_source, tmp_path):
     zones = [tmp_path / name for name in ("a", "b", "c")]
     report = refresh.fill_zones(spark, minimal_source, *zones)
