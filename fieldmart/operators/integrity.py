source_load: write a table without bad rows only once

Symptom: Every table was parsed into a scratch copy, which was then read in full twice more, to write its rejected rows and to write all others again, even when nothing was rejected.
Evidence: On 0.01 GB the load read 5,551,097 rows, seven times its input, in 84 scans and 152 stages. On 0.11 GB it ran out of its 0.75 GB of disk.
Fix: The text is parsed into a draft inside the release, and all rules are checked as before. Without rejected rows the draft becomes the table; otherwise the good rows are written and the draft is removed. With sound keys the search for bad rows is a null test that Parquet answers from its statistics.
Effect: at 1 GB of input CPU 1201 -> 1071 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 10.96 -> 8.19 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6219 -> 4944 s, shuffle 2.59 -> 2.59 GB, spill 2.48 -> 2.48 GB, read 67.20 -> 50.39 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1379 -> 1183 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 10.82 -> 8.09 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -95,22 +95,34 @@ def _offending_values(
 def screen_rows(
     rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], row_id: str
 ) -> DataFrame:
-    """Add each row's ``reject_reason``: the first rule that it breaks, or null.
+    """Add ``is_rejected`` and each row's ``reject_reason``: the first rule that it breaks, or null.
 
     All rows that share a key are rejected, since nothing tells which of them is right.
     ``parents`` holds the accepted rows of the tables that this one points at. ``row_id``
     tells even exact copies apart, so that they can be dealt out over tasks.
+
+    Filter by ``is_rejected``: unless a key is repeated or unknown it only tests for nulls, so
+    Parquet skips the row groups that have none.
     """
     key = spec.primary_key
     required = [key, *spec.required] if key else spec.required
     reasons = [F.when(F.col(name).isNull(), f"missing_{name}") for name in required]
+    breaches = [F.col(name).isNull() for name in required]
     marked = rows
     for column, rule, values in _offending_values(spec, {**parents, spec.name: rows}):
         if fault := _KEY_FAULTS.get(rule):
             # Offending keys are usually few. Once their size is known, the rows need no shuffle.
             reason = f"{fault}_{column}"
             keys = materialize_table(values.select(column)).withColumn(reason, F.lit(reason))
+            if keys.isEmpty():
+                # Told that there are none, Spark leaves the join out of the plan.
+                keys = keys.limit(0)
+            else:
+                breaches.append(F.col(reason).isNotNull())
             marked = lookup(marked, keys, column, deal_by=row_id)
             reasons.append(F.col(reason))
-    first_reason = F.coalesce(*reasons, F.lit(None).cast("string"))
-    return marked.select(*rows.columns, first_reason.alias("reject_reason"))
+    return marked.select(
+        *rows.columns,
+        F.coalesce(*reasons, F.lit(None).cast("string")).alias("reject_reason"),
+        reduce(or_, breaches, F.lit(False)).alias("is_rejected"),
+    )

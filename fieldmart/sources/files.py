@@ -78,12 +78,16 @@ def create_record(spark: SparkSession, path: str, record: Record) -> None:
 class ScratchFolder:
     """A new folder with a name of its own, which is removed when Spark exits at the latest."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "scratch") -> None:
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self._system, self._made = _locate(spark, self.path)
         self._system.mkdirs(self._made)
         self._system.deleteOnExit(self._made)
 
+    def keep(self) -> None:
+        """Make the folder permanent."""
+        self._system.cancelDeleteOnExit(self._made)
+
     def remove(self) -> None:
         self._system.delete(self._made, True)
         self._system.cancelDeleteOnExit(self._made)

@@ -6,7 +6,7 @@ release is never pointed at, so it needs no clean-up and the earlier tables stay
 A table can be kept in buckets; a release then writes only those that change, and points at the
 others where they are.
 
-Nothing is ever deleted here; :meth:`Warehouse.unused_folders` tells what may go.
+A release deletes only its own discarded drafts; :meth:`Warehouse.unused_folders` tells what may go.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldmart.runtime import concurrently
-from fieldmart.sources.files import Ledger, Record, matches
+from fieldmart.sources.files import Ledger, Record, ScratchFolder, matches
 from fieldmart.sources.partitioned import no_rows
 
 
@@ -64,6 +64,30 @@ class Release:
         self.entries[name]["schema"] = rows.schema.jsonValue()
         return _open(self._spark, self._root, self.entries[name])
 
+    def write_checked(
+        self,
+        name: str,
+        rows: DataFrame,
+        schema: StructType,
+        correct: Callable[[DataFrame], DataFrame | None],
+    ) -> DataFrame:
+        """Like :meth:`write`, for rows that are costly to compute and have yet to be checked.
+
+        They are stored as a draft, for which ``correct`` returns the rows to write instead. If it
+        returns None, the draft itself becomes the table and shows the columns of ``schema``.
+        """
+        draft = ScratchFolder(self._spark, f"{self._root}/{self._folder}", name)
+        rows.write.parquet(draft.path, mode="append")
+        corrected = correct(self._spark.read.schema(rows.schema).parquet(draft.path))
+        if corrected is not None:
+            written = self.write(name, corrected)
+            draft.remove()
+            return written
+        draft.keep()
+        folder = draft.path.removeprefix(f"{self._root}/")
+        self.entries[name] = {"folder": folder, "schema": schema.jsonValue()}
+        return _open(self._spark, self._root, self.entries[name])
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         written = concurrently(self._spark, lambda name: self.write(name, tables[name]), tables)
         return dict(zip(tables, written))

@@ -3,6 +3,7 @@ from itertools import product
 
 import pytest
 
+from fieldmart.operators.integrity import screen_rows
 from fieldmart.plans import ingest, ingest_sql, production
 from fieldmart.sources.schemas import SOURCE_TABLES, SPECS
 from fieldmart.sources.tables import read_table
@@ -14,7 +15,9 @@ from tests.support import (
     column,
     data_files,
     largest_task_share,
+    physical_plan,
     run_sql,
+    scanned_paths,
     table,
     write_source,
 )
@@ -94,6 +97,49 @@ def test_loading_keeps_bad_rows_apart_with_their_reason(spark, tmp_path):
     assert production.well_outages(spark, f"warehouse:{tmp_path}/out/tables").isEmpty()
 
 
+def load_records(spark, folder, **records):
+    """Load the given lines of text, with all other tables empty, and return the warehouse."""
+    for spec in SOURCE_TABLES:
+        lines = [",".join(spec.schema.names), *records.get(spec.name, [])]
+        (folder / f"{spec.name}.csv").write_text("\n".join(lines))
+    ingest.load_text_files(spark, str(folder), folder / "out")
+    return Target(spark, folder / "out").tables
+
+
+def test_only_a_table_with_bad_rows_is_written_again(spark, as_if_large, tmp_path):
+    # Made-up records. Pumps and targets deliberately have repeated, missing and unknown keys.
+    with scanned_paths(spark) as scans:
+        stored = load_records(
+            spark,
+            tmp_path,
+            wells=["1,first,,,,,", '2,"",,,,,'],
+            pumps=["1,1,,,,", "2,,,,,", *["3,1,,,,"] * 900, ",1,,,,", ",9,,,,", "4,9,,,,"],
+            well_targets=["1,,", "1,,", "9,,", "9,never,"],
+        )
+
+    def reasons(name):
+        return dict(stored.read(f"{name}_rejected").groupBy("reject_reason").count().collect())
+
+    assert sum(path.endswith("/wells.csv") for path in scans) == 1
+    assert f"file:{stored.folder('drivers')}" in scans
+    assert stored.unused_folders() == []
+    assert all(stored.read(spec.name).schema == spec.schema for spec in SOURCE_TABLES)
+    assert column(stored.read("wells"), "name", "well_id") == ["first", ""]
+    assert column(stored.read("pumps"), "well_id", "pump_id") == [1, None]
+    assert column(stored.read("well_targets"), "well_id", "well_id") == [1, 1]
+    assert stored.read("drivers").isEmpty() and reasons("drivers") == reasons("wells") == {}
+    assert reasons("pumps") == {"repeated_pump_id": 900, "missing_pump_id": 2, "unknown_well_id": 1}
+    assert reasons("well_targets") == {"unknown_well_id": 1, "unreadable": 1}
+
+
+def test_with_sound_keys_the_search_for_bad_rows_reaches_the_scan(spark, minimal_source):
+    reports, wells = (read_table(spark, minimal_source, name) for name in ("production", "wells"))
+    screened = screen_rows(reports, SPECS["production"], {"wells": wells}, "prod_id")
+
+    plan = physical_plan(screened.where("is_rejected"))
+    assert "Join" not in plan and "PushedFilters: [Or(IsNull(prod_id),IsNull(date))]" in plan
+
+
 def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("driver_id,region,experience_years,name\n1,North,3,Kim\n")
     with pytest.raises(Exception, match="header does not conform"):
