@@ -27,6 +27,9 @@ from fieldmart.sources.schemas import PUMP_MEASURES
 # The score of a reading that is neither easier nor harder to isolate than any other.
 _NEUTRAL_SCORE = 0.5
 
+# Scores lie in (0, 1], so even a histogram this fine has fewer than 12,000 bins.
+_SCORE_BINS_PER_LOG_UNIT = 2**14
+
 
 @dataclass(frozen=True)
 class IsolationForest:
@@ -121,5 +124,6 @@ def _tree_samples(
 
 
 def _upper_quantile(scored: DataFrame, share_above: float) -> float:
-    found = quantiles(single_values(scored, ["anomaly_score"]), [1 - Fraction(str(share_above))])
+    scores = single_values(scored, ["anomaly_score"])
+    found = quantiles(scores, [1 - Fraction(str(share_above))], _SCORE_BINS_PER_LOG_UNIT)
     return float(found["anomaly_score"][0]) if found else _NEUTRAL_SCORE

@@ -136,17 +136,22 @@ class _Bin(NamedTuple):
         return self.highest if rank == self.last else None
 
 
-def quantiles(table: DataFrame, shares: Sequence[float]) -> dict[str, list[Fraction]]:
+def quantiles(
+    table: DataFrame, shares: Sequence[float], bins_per_log_unit: int = _BINS_PER_LOG_UNIT
+) -> dict[str, list[Fraction]]:
     """Exact, linearly interpolated quantiles of each measure that has values, all finite.
 
     Spark's ``percentile`` gathers all distinct values in one task. This counts the values in
     coarse bins instead, then zooms into the few bins that hold a wanted rank until it is found.
     That takes two to four passes, each of which returns a bounded number of bins, so ``table``
     should be cheap to read again. A value may occur in it more than once.
+
+    ``bins_per_log_unit`` sets how fine the first pass is, and never changes the result. Values that
+    are known to lie in a narrow range can afford more bins, and then need fewer passes.
     """
     value = F.col("value")
     values = table.withColumn("value", value.cast("double")).where(value.isNotNull())
-    on_log_scale = F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT
+    on_log_scale = F.signum(value) * F.log1p(F.abs(value)) * bins_per_log_unit
     bins = _count_bins(values, _placement(0, on_log_scale))
 
     last_ranks = {found.measure: found.last for found in bins}

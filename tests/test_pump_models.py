@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldmart.models.failure_risk import failure_probabilities
-from fieldmart.models.isolation_forest import IsolationForest
+from fieldmart.models.isolation_forest import IsolationForest, _upper_quantile
 from fieldmart.models.regimes import operating_regimes
 from fieldmart.operators.anomalies import trailing_anomalies
 from fieldmart.plans import marts, pumps, pumps_sql
+from fieldmart.runtime import materialize_table
 from fieldmart.sources.schemas import PUMP_MEASURES
 from fieldmart.sources.tables import read_table, read_tables
-from tests.support import assert_same_rows, column, run_sql, table
+from tests.support import assert_same_rows, column, run_sql, scanned_paths, table
 
 MEASURES = list(PUMP_MEASURES)
 
@@ -48,6 +49,24 @@ def test_the_strangest_tenth_is_flagged_and_holds_the_extremes(spark, medium_sou
     assert scored.iso_anomaly[lengths > np.quantile(lengths, 0.99)].mean() >= 0.9
 
 
+def test_the_threshold_among_many_scores_takes_two_passes(spark):
+    count = 400_000
+    evenly = (0.4 + 0.1 * F.col("id") / count).alias("anomaly_score")
+    scored = materialize_table(spark.range(count + 1).select(evenly))
+
+    with scanned_paths(spark) as scans:
+        assert _upper_quantile(scored, 0.1) == 0.4 + 0.1 * 360_000 / count
+    assert len(scans) == 2
+
+
+@pytest.mark.parametrize(
+    ("scores", "threshold"), [([], 0.5), ([None], 0.5), ([0.7] * 20 + [None, 1.0], 0.7)]
+)
+def test_the_threshold_of_missing_and_repeated_scores(spark, scores, threshold):
+    scored = spark.createDataFrame([(score,) for score in scores], "anomaly_score double")
+    assert _upper_quantile(scored, 0.1) == threshold
+
+
 def test_scores_depend_on_the_measures_alone_and_survive_storage(spark, awkward_source, tmp_path):
     sensors = read_table(spark, awkward_source, "pump_sensors")
     _, scored = IsolationForest.fit_and_score(sensors)
