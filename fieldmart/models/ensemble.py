@@ -62,19 +62,21 @@ class TreeEnsemble:
     """Trees that are sent to every task.
 
     They must be small by their method, as isolation trees are, or one of :func:`tree_groups`.
+    Only the broadcast holds them, which Spark can move to disk, so an ensemble is cheap to keep.
     """
 
     def __init__(self, trees: DataFrame) -> None:
         self._spark = trees.sparkSession
-        self._table = trees.toArrow().sort_by("tree")
+        table = trees.toArrow().sort_by("tree")
+        self._schema, self._numbers = table.schema, table["tree"].to_pylist()
         arrays = [
-            [self._table[name][row].values.to_numpy() for name in Tree._fields]
+            [table[name][row].values.to_numpy() for name in Tree._fields]
             for row in range(len(self))
         ]
         self._broadcast = self._spark.sparkContext.broadcast(arrays)
 
     def __len__(self) -> int:
-        return self._table.num_rows
+        return len(self._numbers)
 
     def leaf_value_sum(self, features: Sequence[Column]) -> Column:
         """The sum of a row's leaves' values. ``features`` are doubles and never null."""
@@ -89,7 +91,12 @@ class TreeEnsemble:
         return score_rows(F.struct(*[value.alias(f"x{n}") for n, value in enumerate(features)]))
 
     def save(self, path: str) -> None:
-        self._spark.createDataFrame(self._table, _SCHEMA).write.parquet(path)
+        rows = [
+            {"tree": number, **Tree(*arrays)._asdict()}
+            for number, arrays in zip(self._numbers, self._broadcast.value)
+        ]
+        table = pa.Table.from_pylist(rows, self._schema)
+        self._spark.createDataFrame(table, _SCHEMA).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeEnsemble:

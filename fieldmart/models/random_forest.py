@@ -63,6 +63,7 @@ class RandomForest:
     """Bootstrap trees that try every feature at every split.
 
     A forest of more than ``nodes_at_once`` is applied in several passes, each with some trees.
+    Each such group is read and broadcast once, however often the forest is applied.
     """
 
     trees: DataFrame
@@ -104,7 +105,7 @@ class RandomForest:
     def predict(self, rows: DataFrame, features: Sequence[Column], name: str) -> DataFrame:
         """Add the mean of the trees, which lies within the training labels; 0 without any."""
         summed, trees = rows.withColumn(name, F.lit(0.0)), 0
-        for group in [self._whole] if len(self._groups) == 1 else map(TreeEnsemble, self._groups):
+        for group in self._groups:
             so_far = materialize_table(summed) if trees else summed
             summed = so_far.withColumn(name, F.col(name) + group.leaf_value_sum(features))
             trees += len(group)
@@ -118,12 +119,8 @@ class RandomForest:
         return cls(read_trees(spark, f"{folder}/trees"))
 
     @cached_property
-    def _groups(self) -> list[DataFrame]:
-        return tree_groups(self.trees, self.nodes_at_once)
-
-    @cached_property
-    def _whole(self) -> TreeEnsemble:
-        return TreeEnsemble(self.trees)
+    def _groups(self) -> list[TreeEnsemble]:
+        return [TreeEnsemble(group) for group in tree_groups(self.trees, self.nodes_at_once)]
 
 
 def _bootstrap_cells(located: DataFrame, trees: int, seed: int) -> DataFrame:

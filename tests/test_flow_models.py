@@ -10,6 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from fieldmart.models.ensemble import TreeEnsemble, read_trees
 from fieldmart.models.flow import FOREST, LINEAR, FlowContest, FlowExamples, FlowModel
 from fieldmart.models.least_squares import LinearModel
 from fieldmart.models.random_forest import ForestSettings, RandomForest
@@ -17,7 +18,7 @@ from fieldmart.operators.features import EXAMPLE_KEY, FEATURES, LABEL, holdout_s
 from fieldmart.plans import flow, flow_sql, marts
 from fieldmart.sources.tables import read_table
 from fieldmart.sources.target import Target
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, scanned_paths
 
 
 def frame(rows):
@@ -154,6 +155,30 @@ def test_trees_reach_their_depth_on_many_examples_and_score_alike_in_groups(spar
     np.testing.assert_allclose(rows.in_groups, rows.at_once)
 
 
+def test_a_forest_in_groups_reads_its_trees_only_for_its_first_use(spark):
+    examples = planted(spark, lambda rows: rows.prod(axis=1), count=300)
+    settings = ForestSettings(bins=[8] * 4, trees=3)
+    forest = RandomForest.fit(examples, ["well_id"], FEATURES, LABEL, settings)
+    in_groups, inputs = replace(forest, nodes_at_once=1), list(map(F.col, FEATURES))
+    first = in_groups.predict(examples, inputs, "oil").toArrow()
+
+    with scanned_paths(spark) as scans:
+        assert_same_rows(in_groups.predict(examples, inputs, "oil"), first)
+    stored = Path(forest.trees.inputFiles()[0]).parent.name
+    assert scans and not any(path.endswith(stored) for path in scans)
+
+
+@pytest.mark.parametrize("chosen", ["tree > 0", "tree < 0"])
+def test_an_ensemble_saves_the_trees_that_it_was_given_even_if_none(spark, tmp_path, chosen):
+    examples = planted(spark, lambda rows: rows.prod(axis=1), count=300)
+    settings = ForestSettings(bins=[8] * 4, trees=3)
+    trees = RandomForest.fit(examples, ["well_id"], FEATURES, LABEL, settings).trees.where(chosen)
+
+    TreeEnsemble(trees).save(f"{tmp_path}/trees")
+    saved = read_trees(spark, f"{tmp_path}/trees")
+    assert saved.exceptAll(trees).isEmpty() and saved.count() == trees.count()
+
+
 def test_the_forest_resolves_the_tail_of_a_skewed_feature(spark):
     skewed = planted(spark, lambda rows: np.exp(rows.avg_pressure / 4 + rows.power_kw / 2), 8000)
     examples = skewed.withColumn("avg_pressure", F.col(LABEL).cast("double") ** 2)
